@@ -1,0 +1,118 @@
+"""Read CSV files in parallel blocks, although quoted fields may hold line breaks.
+
+Spark's multi-line reader gives each file to one task, which a ledger of many gigabytes cannot wait for.
+A line break ends a record exactly when an even number of quotes precedes it in the file. So the file is
+read as plain lines, which split freely; a first pass counts the quotes in each block, and a second uses
+the running count to join lines into records.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from claimtally.functions.csv_text import split_fields
+from claimtally.functions.money import or_zero
+from claimtally.functions.text import blank_to_null
+
+# A longer record is taken for the effect of a stray quote, and stops the job before it fills a task.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+
+_BLOCK = ["file", "block"]
+
+
+def read_split_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The records of the files at ``path`` as text columns, in no particular order.
+
+    Every file must start with ``header``. Broken quoting or a record of another width fails the job.
+    """
+    lines = _lines(spark, path)
+    records = _records(lines.repartition(*_BLOCK).join(_block_starts(lines), _BLOCK))
+    fields = F.col("fields")
+    checked = (
+        F.when(F.col("is_header") & (fields != F.lit(list(header))), _fail("has a different header"))
+        .when(F.size(fields) == len(header), fields)
+        .otherwise(_fail("has a row of the wrong width or with broken quoting"))
+    )
+    return (
+        records.withColumn("fields", split_fields(F.col("record")))
+        # A generator is never pruned, so the checks run whichever columns are read.
+        .select("is_header", F.explode(F.array(checked)).alias("fields"))
+        .where(~F.col("is_header"))
+        .select(*(blank_to_null(fields[index]).alias(name) for index, name in enumerate(header)))
+    )
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, in order within its block. ``flip`` is 1 if the line has an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        (quotes % 2).alias("flip"),
+    )
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: whether it ``starts_inside`` quotes, and the ``seam`` that its first record belongs to.
+
+    Seams number the records that touch the edges of blocks: a new one begins in each block that ends a
+    record.
+    """
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.col("flips")
+    ends_a_record = F.when(F.col("starts_inside") == 1, flips > 0).otherwise(
+        (F.col("first_flip") == 0) | (flips > 1)
+    )
+    unclosed = F.sum(flips).over(Window.partitionBy("file")) % 2 == 1
+    quoted_bytes = F.sum(F.when(~ends_a_record, F.col("bytes"))).over(Window.partitionBy("file", "seam"))
+    seam = (
+        F.when(unclosed, _fail("ends inside quotes"))
+        .when(quoted_bytes > MAX_RECORD_BYTES, _fail("has a quote that is not closed in time"))
+        .otherwise(F.col("seam"))
+    )
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.sum("flip").alias("flips"),
+            F.min_by("flip", "line").alias("first_flip"),
+            F.sum(F.octet_length("text")).alias("bytes"),
+        )
+        .withColumn("starts_inside", or_zero(F.sum(flips).over(earlier)) % 2)
+        .withColumn("seam", F.count_if(ends_a_record).over(earlier))
+        .select(*_BLOCK, "starts_inside", seam.alias("seam"))
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join lines into records. Only the lines of multi-line records are shuffled a second time."""
+    block = Window.partitionBy(*_BLOCK).orderBy("line")
+    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quotes_before = F.col("starts_inside") + or_zero(F.sum("flip").over(earlier))
+    ended = F.count_if("ends_record").over(earlier)
+    runs_on = (ended > 0) & (ended == F.count_if("ends_record").over(whole))
+    placed = lines.withColumn("ends_record", (quotes_before + F.col("flip")) % 2 == 0).withColumns(
+        {"seam": F.col("seam") + runs_on.cast("int"), "number": F.when(runs_on, 0).otherwise(ended)}
+    )
+
+    key = ["file", "seam", "number"]
+    is_whole = F.col("ends_record") & (F.col("flip") == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    joined = placed.where(~is_whole).groupBy(*key).agg(F.array_join(pieces["text"], "\n").alias("text"))
+    return joined.unionByName(placed.where(is_whole).select(*key, "text")).select(
+        "file",
+        ((F.col("seam") == 0) & (F.col("number") == 0)).alias("is_header"),
+        without_carriage_return(F.col("text")).alias("record"),
+    )
+
+
+def without_carriage_return(text: Column) -> Column:
+    """``text`` less the CR that remains when a CRLF line is cut at its LF."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _fail(fault: str) -> Column:
+    return F.raise_error(F.concat(F.col("file"), F.lit(f" {fault}")))
