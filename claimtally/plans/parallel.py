@@ -1,0 +1,17 @@
+"""Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def for_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]) -> dict[str, Result]:
+    """Run ``step`` for every name. If any fails, the first failure is raised once all have ended."""
+    with ThreadPoolExecutor() as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in dict.fromkeys(names)}
+    return {name: run.result() for name, run in runs.items()}
