@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("claimtally").setLevel(logging.INFO)
     try:
-        args.run(build_session(args.master), args)
+        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     except ExportError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -1,10 +1,12 @@
 """Forecast the monthly spend of each site of care from its own history.
 
-The model is a linear trend times an index for the calendar month. A few dear visits can swamp a month, so
-trend and season are each given the credibility that their number of visits earns. With little history the
+The model is a linear trend times a season made of a few waves. A few dear visits can swamp a month, so the
+trend and each wave get only the credibility that the number of visits earns. With little history the
 forecast falls back to the recent mean.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from claimtally.sources.typed import distinct_visits
 
 # The age in months at which an observation counts half.
 _HALF_LIFE = 24
-# The numbers of visits at which an observed trend, and an observed month effect, are half believed.
+# The number of visits at which an observed trend is half believed, and the same for a wave by its number of
+# cycles in a year.
 _TREND_HALF_CREDIBLE = 300
-_SEASON_HALF_CREDIBLE = 150
+_WAVE_HALF_CREDIBLE = {1: 300, 2: 5_000, 3: 25_000}
 
 _SERIES = "encounter_class"
 
@@ -65,22 +68,26 @@ def _with_trend(series: DataFrame) -> DataFrame:
         return _past_sum(value * weight) / _past_sum(weight)
 
     slope = (mean(ahead * cost) - mean(ahead) * mean(cost)) / (mean(ahead * ahead) - mean(ahead) ** 2)
-    believed_slope = slope * _credibility(_past_sum(F.col("visits")), _TREND_HALF_CREDIBLE)
+    believed_slope = slope * _credibility(_TREND_HALF_CREDIBLE)
     return series.withColumn("trend", F.greatest(mean(cost) + believed_slope * (ahead - mean(ahead)), F.lit(0.0)))
 
 
 def _with_season(series: DataFrame) -> DataFrame:
-    """How far each calendar month has run above or below the trend."""
-    month = F.pmod("ahead", 12)
-    observed = ratio(_past_sum(F.col("cost"), month), _past_sum(F.col("trend"), month))
-    credibility = _credibility(_past_sum(F.col("visits"), month), _SEASON_HALF_CREDIBLE)
-    return series.withColumn("season", 1 + credibility * or_zero(observed - 1))
+    """The factor by which each time of year has run above or below the trend."""
+    residual, season = F.col("cost") - F.col("trend"), F.lit(1.0)
+    for cycles, half_credible in _WAVE_HALF_CREDIBLE.items():
+        angle = F.col("ahead") * (2 * math.pi * cycles / 12)
+        for wave in (F.sin(angle), F.cos(angle)):
+            amplitude = ratio(2 * _past_sum(residual * wave), _past_sum(F.col("trend")))
+            season += _credibility(half_credible) * or_zero(amplitude) * wave
+    return series.withColumn("season", season)
 
 
-def _past_sum(value: Column, *within: Column) -> Column:
+def _past_sum(value: Column) -> Column:
     """The sum over the months before the forecast, which is the only way that a fit sees any data."""
-    return F.sum(F.when(F.col("ahead") < 0, value)).over(Window.partitionBy(_SERIES, *within))
+    return F.sum(F.when(F.col("ahead") < 0, value)).over(Window.partitionBy(_SERIES))
 
 
-def _credibility(visits: Column, half_credible: int) -> Column:
+def _credibility(half_credible: int) -> Column:
+    visits = _past_sum(F.col("visits"))
     return visits / (visits + half_credible)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _EVERY_TOKEN = 2**31 - 1
 
 # Up to this many tokens, one pass solves the normal equations. Their matrix grows with its square.
-_MAX_TOKENS_SOLVED_DIRECTLY = 2048
+MAX_TOKENS_SOLVED_DIRECTLY = 2048
 
 
 def fit_token_ridge(examples: DataFrame, penalty: float) -> PipelineModel:
@@ -26,7 +26,7 @@ def fit_token_ridge(examples: DataFrame, penalty: float) -> PipelineModel:
         # MLlib averages the squared errors, and divides its penalty by the spread of the label.
         regParam=penalty * spread / row_count,
         standardization=False,
-        solver="normal" if len(vocabulary.vocabulary) <= _MAX_TOKENS_SOLVED_DIRECTLY else "l-bfgs",
+        solver="normal" if len(vocabulary.vocabulary) <= MAX_TOKENS_SOLVED_DIRECTLY else "l-bfgs",
         maxIter=500,
         tol=1e-8,
     )

@@ -50,15 +50,18 @@ def utilization_segments(encounters: DataFrame, segments: int = 5, seed: int = 1
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    """MLlib fails unless it finds a different seed point for every segment, hence the guard and the steps."""
+    if profiles.count() <= segments:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("point"))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, weightCol="patients", predictionCol="cluster")
+    k_means = KMeans(
+        k=segments, seed=seed, initSteps=segments, maxIter=100, weightCol="patients", predictionCol="cluster"
+    )
     return k_means.fit(points).transform(points).drop("features")
 
 
 def _with_segments(clustered: DataFrame, segments: int) -> DataFrame:
-    """Number the clusters. While k-means has left one unused, it goes to the profile that fits worst."""
+    """Number the clusters. While a number is unused, it goes to the profile that fits worst."""
     while True:
         means = _cluster_means(clustered)
         measured = _measure(clustered, means)
@@ -80,7 +83,7 @@ def _cluster_means(clustered: DataFrame) -> dict[int, list[float]]:
 
 def _measure(clustered: DataFrame, means: dict[int, list[float]]) -> DataFrame:
     segment = F.array_position(F.lit(list(means)).cast("array<int>"), F.col("cluster"))
-    mean = F.element_at(F.lit(list(means.values())).cast("array<array<double>>"), segment.cast("int"))
+    mean = F.get(F.lit(list(means.values())).cast("array<array<double>>"), segment.cast("int") - 1)
     squares = F.zip_with("point", mean, lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return clustered.withColumns({"segment": segment, "distance": distance})

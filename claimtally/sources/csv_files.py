@@ -42,12 +42,12 @@ def read_text_csv(
     if not files:
         raise ExportError(f"{path} is missing")
     largest = max(files, key=lambda file: file.size)
-    header, ends_in_crlf = _read_header(spark, largest.path)
+    header, header_text = _read_header(spark, largest.path)
     names = _clean_names(header, source=path)
     if multiline and largest.size > split_above:
         rows = read_split_csv(spark, path, header)
     else:
-        rows = _read_with_spark(spark, path, header, multiline, ends_in_crlf)
+        rows = _read_with_spark(spark, path, header, multiline, header_text)
     rows = rows.toDF(*names)
     return rows.fillna("") if keep_blanks else rows
 
@@ -83,8 +83,8 @@ def _read_export_table(spark: SparkSession, export_dir: str, name: str) -> DataF
     return table.toDF(*columns)
 
 
-def _read_header(spark: SparkSession, file: str) -> tuple[list[str], bool]:
-    """The header's fields as written, and whether it ends in CRLF. Spark would rename clashing fields."""
+def _read_header(spark: SparkSession, file: str) -> tuple[list[str], str]:
+    """The header's fields, which Spark would rename if they clash, and its text with the line end."""
     lines = [row.value + "\n" for row in spark.read.text(file, lineSep="\n").head(_MAX_HEADER_LINES)]
     reader = csv.reader(lines, strict=True)
     try:
@@ -93,7 +93,7 @@ def _read_header(spark: SparkSession, file: str) -> tuple[list[str], bool]:
         raise ExportError(f"{file} has a broken header: {error}") from error
     if not header:
         raise ExportError(f"{file} has no header")
-    return header, lines[reader.line_num - 1].endswith("\r\n")
+    return header, "".join(lines[: reader.line_num])
 
 
 def _clean_names(raw_names: Sequence[str], source: str) -> list[str]:
@@ -109,12 +109,17 @@ def _clean_names(raw_names: Sequence[str], source: str) -> list[str]:
 
 
 def _read_with_spark(
-    spark: SparkSession, path: str, header: Sequence[str], multiline: bool, ends_in_crlf: bool
+    spark: SparkSession, path: str, header: Sequence[str], multiline: bool, header_text: str
 ) -> DataFrame:
-    # Left to detect CRLF itself, the parser would also rewrite the line breaks inside quoted fields.
+    """Cut records at LF, and take any CR off the last column afterwards.
+
+    Told that records end in CRLF, the parser would also rewrite the line breaks inside quoted fields.
+    """
+    ends_in_crlf = header_text.endswith("\r\n")
+    last = header[-1] + ("\r" if ends_in_crlf and not header_text.endswith('"\r\n') else "")
     rows = spark.read.option("columnPruning", False).csv(
         path,
-        schema=text_schema(header),
+        schema=text_schema([*header[:-1], last]),
         header=True,
         enforceSchema=False,
         escape='"',
@@ -124,4 +129,4 @@ def _read_with_spark(
     )
     if not ends_in_crlf:
         return rows
-    return rows.withColumn(header[-1], blank_to_null(without_carriage_return(F.col(quoted(header[-1])))))
+    return rows.withColumn(last, blank_to_null(without_carriage_return(F.col(quoted(last)))))

@@ -28,17 +28,17 @@ def read_split_csv(spark: SparkSession, path: str, header: Sequence[str]) -> Dat
     """
     lines = _lines(spark, path)
     records = _records(lines.repartition(*_BLOCK).join(_block_starts(lines), _BLOCK))
-    fields = F.col("fields")
-    checked = (
-        F.when(F.col("is_header") & (fields != F.lit(list(header))), _fail("has a different header"))
-        .when(F.size(fields) == len(header), fields)
+    fields, is_header = F.col("fields"), F.col("is_header")
+    # A generator is never pruned, so these checks run whichever columns are read.
+    checked = F.explode(
+        F.when(is_header & (fields == F.lit(list(header))), F.array())
+        .when(is_header, _fail("has a different header"))
+        .when(F.size(fields) == len(header), F.array(fields))
         .otherwise(_fail("has a row of the wrong width or with broken quoting"))
     )
     return (
         records.withColumn("fields", split_fields(F.col("record")))
-        # A generator is never pruned, so the checks run whichever columns are read.
-        .select("is_header", F.explode(F.array(checked)).alias("fields"))
-        .where(~F.col("is_header"))
+        .select(checked.alias("fields"))
         .select(*(blank_to_null(fields[index]).alias(name) for index, name in enumerate(header)))
     )
 

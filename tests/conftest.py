@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from claimtally.session import build_session
 from tests import awkward_data
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +38,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of three data folders. The awkward one is run with the plans that large data would get."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return sample_dir("sf0.01") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dir")

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimtally import catalog
 from claimtally.sources.schema import ENCOUNTER_COLUMNS, LEDGER_COLUMNS
 
 
@@ -100,6 +101,11 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def select(data_dir: str, columns: str, relation: str) -> list[tuple]:
+    """Some columns of one of the library's plain SQL relations."""
+    return duckdb_rows(data_dir, f"SELECT {columns} FROM ({catalog.duckdb_sql(relation)})")[1]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows in order, with decimals as floats and instants as UTC times without a zone."""
     return [tuple(map(_plain, row)) for row in result.collect()]

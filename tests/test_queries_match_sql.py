@@ -3,26 +3,17 @@
 import pytest
 
 from claimtally import catalog
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, select
 
 QUERIES = catalog.all_queries()
 STATED = [name for name in QUERIES if name in catalog.sql_files()]
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, catalog.duckdb_sql(name))
-
-
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, name):
-    check(spark, name, sample_dir("sf0.01"))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, catalog.duckdb_sql(name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_the_awkward_data_gives_every_query_something_to_find(awkward_dir, name):
+    assert select(awkward_dir, "*", name)
