@@ -1,10 +1,8 @@
-"""The named queries of the library, and the plain SQL that states what they return."""
+"""The named queries of the library."""
 
 import importlib
 import inspect
-import re
-from collections.abc import Callable, Mapping
-from importlib import resources
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -23,45 +21,17 @@ TOPICS = (
     "learning",
 )
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
 
 def topic_queries(topic: str) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of a topic's ``queries`` module. Each takes a session and a data folder."""
     module = importlib.import_module(f"claimtally.{topic}.queries")
-    functions = (value for value in vars(module).values() if inspect.isfunction(value))
-    return {f.__name__: f for f in functions if f.__module__ == module.__name__ and not f.__name__.startswith("_")}
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every named query."""
     return {name: query for topic in TOPICS for name, query in topic_queries(topic).items()}
-
-
-def sql_files() -> dict[str, str]:
-    """The text of every file in the topics' ``sql`` folders, by name."""
-    folders = (resources.files(f"claimtally.{topic}") / "sql" for topic in TOPICS)
-    files = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
-
-
-def duckdb_sql(name: str, extra_files: Mapping[str, str] | None = None) -> str:
-    """One DuckDB statement, over views named after the tables, that returns what the query ``name`` does.
-
-    The SQL is written to be obviously right rather than fast, and the tests compare each query with it.
-    A file lists the files it builds on in a ``-- uses:`` line; they become common table expressions. Where
-    it says ``a as b``, file ``a`` stands in for ``b`` throughout.
-    """
-    files = {**sql_files(), **(extra_files or {})}
-    definitions: dict[str, str] = {}
-
-    def include_uses(text: str) -> None:
-        for use in (use for line in _USES.findall(text) for use in line.split(", ")):
-            file, _, alias = use.partition(" as ")
-            if (alias or file) not in definitions:
-                include_uses(files[file])
-                definitions[alias or file] = files[file]
-
-    include_uses(files[name])
-    definitions["result"] = files[name]
-    return "WITH " + ",\n".join(f"{alias} AS (\n{text})" for alias, text in definitions.items()) + "\nSELECT * FROM result"

@@ -21,7 +21,7 @@ def flag_cohort(patient_cost: DataFrame, fraction: float = COHORT_FRACTION) -> D
 def roster(flagged: DataFrame, encounters: DataFrame, conditions: DataFrame) -> DataFrame:
     """The cohort of :func:`flag_cohort`, with each member's main site of care, last visit and diagnoses."""
     site = F.col("encounter_class")
-    dearest_site = F.min(F.when(site.isNotNull(), F.struct((-F.col("cost")).alias("saving"), site)))
+    dearest_site = F.min(F.when(site.isNotNull(), F.struct(-F.col("cost"), site)))
     care = (
         typed_visits(encounters, "patient_id", "encounter_class", "started_at", "total_cost")
         .groupBy("patient_id", site)
@@ -30,7 +30,9 @@ def roster(flagged: DataFrame, encounters: DataFrame, conditions: DataFrame) ->
         .agg(dearest_site["encounter_class"].alias("main_class"), F.max("last_visit").alias("last_visit"))
     )
     diagnoses = (
-        distinct_diagnoses(conditions, "patient_id").groupBy("patient_id").agg(F.count("*").alias("condition_codes"))
+        distinct_diagnoses(conditions, "patient_id")
+        .groupBy("patient_id")
+        .agg(F.count("*").alias("condition_codes"))
     )
     return (
         flagged.where("in_cohort")

@@ -6,46 +6,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.dates import period_number
 from claimtally.functions.money import or_zero, sum_or_zero
 from claimtally.functions.ratios import ratio
 from claimtally.operators.itemsets import frequent_sets
 from claimtally.operators.lineage import materialize
-from claimtally.operators.ordered import running_sum, sliced_window
-from claimtally.operators.spans import merge_spans
+from claimtally.operators.spans import merge_spans, sums_within
 from claimtally.sources.typed import distinct_diagnoses, distinct_visits, typed_conditions
+from claimtally.utilization.journeys import daily_use
 
 
 def active_condition_cost(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Per diagnosis: all visits of its patients on the days it was active, each once, and their cost.
-
-    Visits are never paired with conditions. What falls in a span is the patient's running total on its
-    last day, less their running total on the day before it began.
-    """
-    conditions = typed_conditions(conditions, "patient_id", "code", "first_day", "last_day")
-    spans = merge_spans(conditions.dropna(subset=["patient_id", "code"]), ["patient_id", "code"])
-    readings = F.stack(F.lit(2), F.unix_date("first_day") - 1, F.lit(-1), F.unix_date("last_day"), F.lit(1))
-    span_ends = spans.select("patient_id", "code", readings.alias("day", "sign"))
-    daily = (
-        distinct_visits(encounters, "patient_id", "started_at", "total_cost")
-        .dropna(subset=["patient_id", "started_at"])
-        .groupBy("patient_id", period_number(F.col("started_at"), days=1).alias("day"))
-        .agg(F.count("*").alias("visits"), F.sum("total_cost").alias("cost"))
-    )
-    timeline = sliced_window(
-        daily.unionByName(span_ends, allowMissingColumns=True),
-        ["patient_id"],
-        ["day", F.asc_nulls_first("code")],
-        visits_so_far=running_sum(F.col("visits")),
-        cost_so_far=running_sum(F.col("cost")),
-    )
+    """Per diagnosis: all visits of its patients on the days it was active, each once, and their cost."""
+    records = typed_conditions(conditions, "patient_id", "code", "first_day", "last_day")
+    spans = merge_spans(records.dropna(subset=["patient_id", "code"]), ["patient_id", "code"])
     return (
-        timeline.dropna(subset="code")
-        .groupBy("code", "patient_id")
-        .agg(
-            F.sum(F.col("sign") * F.col("visits_so_far")).alias("encounters"),
-            F.sum(F.col("sign") * F.col("cost_so_far")).alias("total_cost"),
-        )
+        sums_within(spans, daily_use(encounters), "patient_id", by=["code"])
         .where(F.col("encounters") > 0)
         .groupBy("code")
         .agg(

@@ -10,6 +10,8 @@ from claimtally.sources.typed import typed_conditions, typed_visits
 HLL_SIZE = 14
 THETA_SIZE = 15
 
+_MERGE_LANES = 256
+
 
 def condition_year_sketches(conditions: DataFrame) -> DataFrame:
     """Per code and year of onset: the exact number of records, and a HyperLogLog sketch of the patients."""
@@ -40,8 +42,12 @@ def payer_overlap(encounters: DataFrame) -> DataFrame:
     sketches = (
         typed_visits(encounters, "payer_id", "patient_id")
         .dropna()
-        .groupBy("payer_id")
+        # Merged in two steps, so that no task receives a payer's sketch from every input partition.
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("payer_id", "lane")
         .agg(F.theta_sketch_agg("patient_id", THETA_SIZE).alias("sketch"))
+        .groupBy("payer_id")
+        .agg(F.theta_union_agg("sketch", THETA_SIZE).alias("sketch"))
     )
     payers = sliced_window(sketches, [], ["payer_id"], place=running_sum(F.lit(1)), payers=group_sum(F.lit(1)))
     later_places = F.sequence(F.col("place") + 1, F.col("payers"))

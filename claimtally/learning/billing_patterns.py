@@ -80,7 +80,9 @@ def _billing_cells(transactions: DataFrame, encounters: DataFrame, conditions: D
             F.avg(F.log("amount") - F.log("units")).alias("log_price"),
         )
     )
-    recorded = typed_conditions(conditions, "encounter_id", "code").groupBy("encounter_id").agg(F.min("code").alias("code"))
+    recorded = (
+        typed_conditions(conditions, "encounter_id", "code").groupBy("encounter_id").agg(F.min("code").alias("code"))
+    )
     cases = (
         distinct_visits(encounters, "organization", "encounter_class", "reason_code")
         .dropna(subset="organization")

@@ -1,5 +1,6 @@
 """Risk adjustment: what each diagnosis adds to a patient's total cost, given their other diagnoses."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,9 @@ def condition_cost_weights(
     if examples.where(F.size("tokens") > 0).isEmpty():
         return baseline
 
-    vocabulary, regression = fit_token_ridge(examples, penalty).stages
-    coefficients = list(zip(vocabulary.vocabulary, regression.coefficients.toArray().tolist()))
-    weights = examples.sparkSession.createDataFrame(coefficients, "code string, weight double")
+    vocabulary, regression = fit_token_ridge(examples, penalty, tolerance=1e-8).stages
+    coefficients = pa.table({"code": vocabulary.vocabulary, "weight": regression.coefficients.toArray()})
+    weights = examples.sparkSession.createDataFrame(coefficients)
     intercept = baseline.withColumn("weight", F.lit(regression.intercept))
     return holders.join(weights, "code").unionByName(intercept)
 

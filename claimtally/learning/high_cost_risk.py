@@ -78,7 +78,8 @@ def fit_high_cost_risk(examples: DataFrame, penalty: float = 0.05) -> PipelineMo
     """Fit a logistic regression to :func:`patient_years` whose outcome is known."""
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     classifier = LogisticRegression(family="binomial", regParam=penalty)
-    return Pipeline(stages=[assembler, classifier]).fit(examples.withColumn("label", F.col("high_cost").cast("int")))
+    labelled = examples.withColumn("label", F.col("high_cost").cast("int"))
+    return Pipeline(stages=[assembler, classifier]).fit(labelled)
 
 
 def with_risk_score(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ _EVERY_TOKEN = 2**31 - 1
 MAX_TOKENS_SOLVED_DIRECTLY = 2048
 
 
-def fit_token_ridge(examples: DataFrame, penalty: float) -> PipelineModel:
+def fit_token_ridge(examples: DataFrame, penalty: float, tolerance: float) -> PipelineModel:
     """Fit ``label`` as an intercept plus one weight per occurrence of each of a row's ``tokens``.
 
-    The fit minimizes the sum of squared errors plus ``penalty`` times the sum of squared weights. The
-    model's stages are the vocabulary and the regression.
+    The fit minimizes the sum of squared errors plus ``penalty`` times the sum of squared weights. With
+    many tokens it iterates, until the gain is below ``tolerance``. The model's stages are the vocabulary
+    and the regression.
     """
     row_count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
     vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_TOKEN).fit(examples)
@@ -28,7 +29,7 @@ def fit_token_ridge(examples: DataFrame, penalty: float) -> PipelineModel:
         standardization=False,
         solver="normal" if len(vocabulary.vocabulary) <= MAX_TOKENS_SOLVED_DIRECTLY else "l-bfgs",
         maxIter=500,
-        tol=1e-8,
+        tol=tolerance,
     )
     return PipelineModel([vocabulary, regression.fit(vocabulary.transform(examples))])
 

@@ -46,7 +46,8 @@ def utilization_segments(encounters: DataFrame, segments: int = 5, seed: int = 1
     )
     labelled = _with_segments(_cluster(profiles, segments, seed), segments)
     labels = labelled.select(*VISIT_COUNTS, "segment", "distance")
-    return lookup_join(patients, labels, VISIT_COUNTS, spread_by=["patient_id"]).select("patient_id", *labels.columns)
+    segmented = lookup_join(patients, labels, VISIT_COUNTS, spread_by=["patient_id"])
+    return segmented.select("patient_id", *labels.columns)
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -78,7 +79,8 @@ def _cluster_means(clustered: DataFrame) -> dict[int, list[float]]:
     """The mean point of each cluster's patients, lightest use first."""
     weight = F.col("patients")
     mean = F.array(*(F.sum(F.col("point")[i] * weight) / F.sum(weight) for i in range(len(VISIT_COUNTS))))
-    return dict(sorted(clustered.groupBy("cluster").agg(mean).collect(), key=lambda row: (sum(row[1]), row[1])))
+    means = clustered.groupBy("cluster").agg(mean.alias("mean")).collect()
+    return dict(sorted(means, key=lambda row: (sum(row.mean), row.mean)))
 
 
 def _measure(clustered: DataFrame, means: dict[int, list[float]]) -> DataFrame:

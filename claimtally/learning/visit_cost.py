@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimtally.diagnoses.attribution import visit_codes
 from claimtally.functions.dates import utc_day, utc_year
 from claimtally.learning.regression import fit_token_ridge
-from claimtally.operators.joins import hot_keys, salted_join
+from claimtally.operators.joins import salted_join
 from claimtally.sources.typed import distinct_patients, distinct_visits, typed_visits
 
 # A token that occurs n times is penalized n squared times less. The site of care sets the scale of a
@@ -34,7 +34,7 @@ def visit_examples(encounters: DataFrame, patients: DataFrame, conditions: DataF
         ["patient_id"],
         "left",
         spread_by=["encounter_id"],
-        hot=hot_keys(typed_visits(encounters, "patient_id"), ["patient_id"]),
+        count_keys_in=typed_visits(encounters, "patient_id"),
     )
     return described.select(
         "encounter_id",
@@ -84,4 +84,4 @@ def fit_visit_cost(examples: DataFrame, penalty: float = 20) -> PipelineModel:
     )
     in_range = f"least(greatest(prediction, {lowest!r}D), {highest!r}D)"
     to_cost = SQLTransformer(statement=f"SELECT *, exp({in_range}) AS expected_cost FROM __THIS__")
-    return PipelineModel([*fit_token_ridge(training, penalty).stages, to_cost])
+    return PipelineModel([*fit_token_ridge(training, penalty, tolerance=1e-4).stages, to_cost])

@@ -2,22 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtally.functions.ages import age_band
-from claimtally.functions.dates import utc_day
+from claimtally.functions.dates import month_label, month_number, utc_day
 from claimtally.functions.money import or_zero, sum_or_zero
 from claimtally.functions.ratios import rounded_percent
 from claimtally.operators.ordered import running_sum, sliced_window
-from claimtally.sources.typed import (
-    distinct_charges,
-    distinct_lines,
-    distinct_visits,
-    is_charge,
-    typed_lines,
-    with_payer,
-)
+from claimtally.sources.typed import distinct_charges, distinct_lines, distinct_visits, is_charge, with_payer
 
 # The payment method of insurers. Any other payment is the patient's.
 INSURER_METHOD = "ECHECK"
@@ -59,20 +52,55 @@ def claim_balances(transactions: DataFrame) -> DataFrame:
 
 def receivables_aging(transactions: DataFrame, edges: Sequence[int] = AGING_EDGES) -> DataFrame:
     """Open claims by the days from their first charge to the latest posting in the ledger, not to today."""
-    latest_posting = typed_lines(transactions, "posted_at").agg(F.max("posted_at")).scalar()
-    days = F.col("days")
-    return (
+    is_open = F.col("claim_id").isNotNull() & (F.col("balance") > 0)
+    by_billing_day = (
         distinct_lines(transactions, "claim_id", "posted_at", *_MONEY_COLUMNS)
-        .dropna(subset="claim_id")
         .groupBy("claim_id")
         .agg(
             F.sum(balance_effect()).alias("balance"),
             F.min(F.when(is_charge(), F.col("posted_at"))).alias("billed_at"),
+            F.max("posted_at").alias("last_posted"),
         )
-        .where(F.col("balance") > 0)
-        .withColumn("days", F.datediff(utc_day(latest_posting), utc_day(F.col("billed_at"))))
+        .groupBy(utc_day(F.col("billed_at")).alias("billed_on"))
+        .agg(
+            F.count_if(is_open).alias("claims"),
+            F.sum(F.when(is_open, F.col("balance"))).alias("balance"),
+            F.max("last_posted").alias("last_posted"),
+        )
+    )
+    # The window sees one row per day, and saves a second pass over the ledger.
+    latest_posting = F.max("last_posted").over(Window.partitionBy())
+    days = F.col("days")
+    return (
+        by_billing_day.withColumn("days", F.datediff(utc_day(latest_posting), "billed_on"))
+        .where(F.col("claims") > 0)
         .groupBy(F.when(days.isNull(), "unknown").otherwise(age_band(days, edges)).alias("age_bucket"))
-        .agg(F.count("*").alias("claims"), F.sum("balance").alias("balance"))
+        .agg(F.sum("claims").alias("claims"), F.sum("balance").alias("balance"))
+    )
+
+
+def payment_lag_triangle(transactions: DataFrame) -> DataFrame:
+    """How the charges of each service month were paid off in the months after it.
+
+    Recent months always look cheap because their payments are still to come. The share that older months
+    had reached at the same ``lag_months`` says by how much. Lines need both of their times; one posted
+    before its service counts at lag 0.
+    """
+    served, posted = (month_number(utc_day(F.col(time))) for time in ("served_at", "posted_at"))
+    month = Window.partitionBy("service_month")
+    return (
+        distinct_lines(transactions, "served_at", "posted_at", "type", "amount", "payments")
+        .dropna(subset=["served_at", "posted_at"])
+        .groupBy(served.alias("service_month"), F.greatest(posted - served, F.lit(0)).alias("lag_months"))
+        .agg(sum_or_zero(charged_amount()).alias("charged"), sum_or_zero("payments").alias("paid"))
+        .select(
+            month_label(F.col("service_month")).alias("service_month"),
+            F.col("lag_months").cast("bigint"),
+            F.sum("charged").over(month).alias("month_charged"),
+            "paid",
+            F.sum("paid").over(month.orderBy("lag_months")).alias("cumulative_paid"),
+        )
+        .withColumn("pct_paid", rounded_percent(F.col("cumulative_paid"), F.col("month_charged"), 1))
     )
 
 

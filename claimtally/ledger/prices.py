@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.dates import utc_day
 from claimtally.functions.money import sum_or_zero
-from claimtally.operators.joins import hot_keys, lookup_join, salted_join
+from claimtally.operators.joins import lookup_join, salted_join
 from claimtally.operators.ranking import exact_quantiles
 from claimtally.sources.typed import distinct_charges, distinct_visits, is_charge, typed_lines
 
@@ -29,8 +29,9 @@ def procedure_price_by_site(transactions: DataFrame, encounters: DataFrame, min_
     """Each procedure's median price by site of care, and the saving if all paid the cheapest site's."""
     charges = priced_charges(transactions, "encounter_id")
     sites = distinct_visits(encounters, "encounter_class").dropna()
-    hot = hot_keys(typed_lines(transactions.where(is_charge()), "encounter_id"), ["encounter_id"])
-    lines = salted_join(charges.distinct(), sites, ["encounter_id"], spread_by=["line_id"], hot=hot)
+    lines = salted_join(
+        charges.distinct(), sites, ["encounter_id"], spread_by=["line_id"], count_keys_in=charges
+    )
     keys = ["procedure_code", "encounter_class"]
     median_price = F.col("median_price")
     lowest_price = F.min(median_price).over(Window.partitionBy("procedure_code"))

@@ -17,6 +17,11 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(balances.receivables_aging(open_tables(spark, data_dir).transactions))
 
 
+def payment_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each service month's charges had been paid after each further month."""
+    return as_doubles(balances.payment_lag_triangle(open_tables(spark, data_dir).transactions))
+
+
 def patient_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger line with the patient's balance after it."""
     return as_doubles(balances.patient_running_balance(open_tables(spark, data_dir).transactions))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.text import blank_to_null
-from claimtally.operators.lineage import materialize
+from claimtally.operators.lineage import cached
 from claimtally.sinks.upsert_table import UpsertTable
 from claimtally.sources.schema import ENCOUNTER_COLUMNS, text_schema
 
@@ -54,13 +54,10 @@ class VisitStore:
         winners = changes.groupBy("id").agg(F.max(change).alias("change")).select("change.*")
         applied = self._table.read().where(F.col("changed_at").isNotNull())
         applied = applied.select("id", F.struct(*_STAMP).alias("applied"))
-        newer = materialize(
-            winners.join(applied, "id", "left")
-            .where(F.col("applied").isNull() | (F.struct(*_STAMP) > F.col("applied")))
-            .drop("applied")
-        )
-        if not newer.isEmpty():
-            self._table.upsert(newer, self.version() + 1)
+        is_newer = F.col("applied").isNull() | (F.struct(*_STAMP) > F.col("applied"))
+        with cached(winners.join(applied, "id", "left").where(is_newer).drop("applied")) as newer:
+            if newer.count():
+                self._table.upsert(newer, self.version() + 1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The visits that exist now, or that did at ``version``. Untouched ones have a null stamp."""

@@ -67,9 +67,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     shares = lookup_joiner(outgoing, nodes, ["node"], spread_by=["target"])(nodes).select(
         "node", "target", (F.col("weight") / F.col("weight_out")).alias("share")
     )
-    # A loop that passes nothing on keeps each node and its weights in the next scores, without a join.
+    # A loop that passes nothing on keeps each node and its weights in the next scores, without a join. With
+    # the shares laid out by target, an iteration sums them in place and shuffles one row per node.
     loops = nodes.withColumns({"target": F.col("node"), "share": F.lit(0.0)})
-    shares = materialize(shares.unionByName(loops, allowMissingColumns=True))
+    shares = materialize(shares.unionByName(loops, allowMissingColumns=True).repartition("target"))
 
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     with_scores = lookup_joiner(shares, scores, ["node"], spread_by=["target"])

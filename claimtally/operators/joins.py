@@ -6,7 +6,7 @@ when the lookup side is an aggregate. These joins spread the hot keys themselves
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.operators.lineage import materialize
@@ -19,13 +19,6 @@ _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold over 0.5% of ``rows``, from one pass of a fixed-size sketch."""
-    commonest = F.call_function("approx_top_k", _key_hash(keys), F.lit(_HOT_ONE_IN), F.lit(5 * _HOT_ONE_IN))
-    row_count, candidates = rows.agg(F.count("*"), commonest).first()
-    return [key_hash for key_hash, count in candidates if count * _HOT_ONE_IN > row_count]
-
-
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -33,29 +26,27 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    hot: Sequence[int] | None = None,
+    count_keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, dealing the facts of each hot key out over all partitions.
 
-    The lookup rows of a hot key are copied to every salt; other rows are not copied. A fact's salt is a
-    hash of its ``spread_by`` columns, so a retried task deals its rows the same way again. Pass ``hot`` when
-    :func:`hot_keys` is cheaper to run on some earlier form of the facts. It never affects the result.
+    A fact's salt is a hash of its ``spread_by`` columns and of the partition it comes from, which parts
+    even exact copies. Neither depends on row order, so a retried task deals its rows the same way again.
+    The lookup rows of hot keys are copied to every salt.
+
+    Hot keys are found in one pass over the key columns of the facts, or of ``count_keys_in`` if that is a
+    cheaper form of them. The pass is skipped when Spark's size check will broadcast the lookup anyway.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    hot = hot_keys(facts, keys) if hot is None else hot
-    if not hot:
-        return facts.join(lookup, list(keys), how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_key_hash(keys).isin(list(hot)), _SALTS_PER_PARTITION * partitions).otherwise(1)
-    dealt = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    counted = facts if count_keys_in is None else count_keys_in
+    hot = [] if _spark_will_broadcast(lookup) else _hot_keys(counted, keys)
+    return _join_with_salts(facts, lookup, keys, how, spread_by, hot)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit. A session that turns broadcasts off is obeyed."""
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if _broadcast_threshold(rows.sparkSession) < 0:
         return False
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= BROADCAST_LIMIT_BYTES
@@ -70,8 +61,8 @@ def lookup_joiner(
     """
     if fits_broadcast(like):
         return lambda lookup: facts.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(facts, keys)
-    return lambda lookup: salted_join(facts, lookup, keys, how, spread_by=spread_by, hot=hot)
+    hot = _hot_keys(facts, keys)
+    return lambda lookup: _join_with_salts(facts, lookup, keys, how, spread_by, hot)
 
 
 def lookup_join(
@@ -82,6 +73,39 @@ def lookup_join(
     return lookup_joiner(facts, lookup, keys, how, spread_by=spread_by)(lookup)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _spark_will_broadcast(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_threshold(rows.sparkSession)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the hot keys, from a sketch of fixed size. Which ones it finds never affects a result."""
+    commonest = F.call_function("approx_top_k", _key_hash(keys), F.lit(_HOT_ONE_IN), F.lit(5 * _HOT_ONE_IN))
+    row_count, candidates = rows.agg(F.count("*"), commonest).first()
+    return [key_hash for key_hash, count in candidates if count * _HOT_ONE_IN > row_count]
+
+
+def _join_with_salts(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    hot: list[int],
+) -> DataFrame:
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_key_hash(keys).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    dealt = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     # Hashed as text, so that equal keys hash alike when the two sides use different integer widths.
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

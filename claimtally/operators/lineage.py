@@ -1,8 +1,10 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results that survive the loss of an executor."""
 
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for one block. Lost parts are recomputed, and no file is left behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, and cut their lineage."""
     context = rows.sparkSession.sparkContext

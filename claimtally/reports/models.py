@@ -116,7 +116,7 @@ def _visit_costs(encounters: DataFrame, money: MoneyRule) -> DataFrame:
 
 def _enrich(encounters: DataFrame, payers: DataFrame, people: DataFrame, money: MoneyRule) -> DataFrame:
     visits = _visit_costs(encounters, money)
-    joined = salted_join(visits, people, ["patient_id"], "left", spread_by=["encounter_id"])
+    joined = salted_join(visits, people, ["patient_id"], "left", spread_by=["total_cost"])
     patient_resp = patient_responsibility(F.col("total_cost"), F.col("payer_coverage"))
     return with_payer(joined, payers).withColumn("patient_resp", patient_resp)
 

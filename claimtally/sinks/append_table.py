@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimtally.operators.frames import empty_frame
-from claimtally.operators.lineage import materialize
+from claimtally.operators.lineage import cached
 from claimtally.sources.files import glob
 
 Period = str | int | None
@@ -33,7 +33,7 @@ class AppendOnceTable:
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The stored rows, or only those of ``periods``, in which case no other folder is opened."""
-        folders = [entry.path for entry in glob(self.spark, f"{self.path}/{self.period}=*")]
+        folders = glob(self.spark, f"{self.path}/{self.period}=*")
         if periods is not None:
             labels = {_NULL_PARTITION if period is None else str(period) for period in periods}
             folders = [folder for folder in folders if folder.rpartition("=")[2] in labels]
@@ -44,11 +44,11 @@ class AppendOnceTable:
 
     def append(self, rows: DataFrame) -> set[Period]:
         """Store the new ones among ``rows``, and return the periods of all of them."""
-        rows = materialize(rows.to(self.schema).distinct())
-        periods = {period for (period,) in rows.select(self.period).distinct().collect()}
         keys = list(self.keys)
-        # Found from the stored side first, so that a small batch is broadcast and history is not shuffled.
-        known = self.read(periods).join(rows, keys, "left_semi")
-        new_rows = rows.join(known, keys, "left_anti").hint("rebalance", self.period)
-        new_rows.write.parquet(self.path, mode="append", partitionBy=self.period)
+        with cached(rows.to(self.schema).distinct()) as offered:
+            periods = {period for (period,) in offered.select(self.period).distinct().collect()}
+            # Looked up from the stored side, so that a small batch is broadcast and history is not shuffled.
+            known = self.read(periods).join(offered, keys, "left_semi")
+            new_rows = offered.join(known, keys, "left_anti").hint("rebalance", self.period)
+            new_rows.write.parquet(self.path, mode="append", partitionBy=self.period)
         return periods

@@ -98,7 +98,7 @@ class UpsertTable:
         return [commit.path for commit in self._commits() if commit not in snapshots + deltas]
 
     def _commits(self) -> list[_Commit]:
-        folders = (posixpath.dirname(marker.path) for marker in glob(self.spark, f"{self.path}/*/_SUCCESS"))
+        folders = (posixpath.dirname(marker) for marker in glob(self.spark, f"{self.path}/*/_SUCCESS"))
         names = ((folder, _COMMIT_NAME.fullmatch(posixpath.basename(folder))) for folder in folders)
         return sorted(_Commit(int(name[1]), name[2], folder) for folder, name in names if name)
 

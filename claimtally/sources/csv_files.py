@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.text import blank_to_null, clean_column_name, quoted
 from claimtally.sources.column_types import with_detected_types
-from claimtally.sources.files import data_files
+from claimtally.sources.files import glob, largest_file
 from claimtally.sources.schema import EXPORT_TABLES, REQUIRED_COLUMNS, ExportError, text_schema
 from claimtally.sources.split_csv import read_split_csv, without_carriage_return
 from claimtally.sources.tables import ClaimsTables
@@ -38,13 +38,14 @@ def read_text_csv(
     parallel blocks, at the cost of a shuffle. Pass ``multiline=False`` to split without one when no field
     holds a line break.
     """
-    files = data_files(spark, path)
-    if not files:
+    if not glob(spark, path):
         raise ExportError(f"{path} is missing")
-    largest = max(files, key=lambda file: file.size)
+    largest = largest_file(spark, path)
+    if largest is None:
+        raise ExportError(f"{path} has no header")
     header, header_text = _read_header(spark, largest.path)
     names = _clean_names(header, source=path)
-    if multiline and largest.size > split_above:
+    if multiline and largest.length > split_above:
         rows = read_split_csv(spark, path, header)
     else:
         rows = _read_with_spark(spark, path, header, multiline, header_text)

@@ -1,30 +1,17 @@
 """File listings on any file system that Spark can read."""
 
-from dataclasses import dataclass
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import SparkSession
 
-
-@dataclass(frozen=True)
-class Entry:
-    """A file or folder."""
-
-    path: str
-    size: int
-    is_folder: bool
-
-
-def glob(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The entries that match a Hadoop glob pattern, sorted by path."""
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a Hadoop glob pattern."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    entries = (Entry(match.getPath().toString(), match.getLen(), match.isDirectory()) for match in matches)
-    return sorted(entries, key=lambda entry: entry.path)
+    return sorted(match.getPath().toString() for match in matches)
 
 
-def data_files(spark: SparkSession, path: str) -> list[Entry]:
-    """The file at ``path``, or the files in that folder other than hidden ones such as ``_SUCCESS``."""
-    entries = glob(spark, path)
-    if any(entry.is_folder for entry in entries):
-        entries = glob(spark, f"{path}/[^_.]*")
-    return [entry for entry in entries if not entry.is_folder]
+def largest_file(spark: SparkSession, path: str) -> Row | None:
+    """The ``path`` and ``length`` of the largest data file at ``path``; None if all are empty."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    return files.where(F.col("length") > 0).orderBy(F.desc("length"), "path").first()

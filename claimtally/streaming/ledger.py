@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtally.functions.dates import SECONDS_PER_DAY, period_number, utc_day, utc_month
-from claimtally.functions.money import MONEY, MONEY_SUM, sum_or_zero
+from claimtally.functions.money import MONEY, sum_or_zero
 from claimtally.ledger.balances import charged_amount
-from claimtally.operators.frames import empty_frame
-from claimtally.operators.joins import lookup_join, salted_join
-from claimtally.operators.lineage import materialize
+from claimtally.operators.joins import lookup_joiner, salted_join
+from claimtally.operators.lineage import cached
 from claimtally.sinks.append_table import AppendOnceTable
-from claimtally.sinks.upsert_table import UpsertTable
-from claimtally.sources.schema import STREAM_SCHEMAS
 from claimtally.sources.typed import CHARGE, PAYMENT, is_charge, typed_lines
-from claimtally.streaming.runtime import StreamJob
+from claimtally.streaming.runtime import StreamJob, TotalsJob
 
 
 class LedgerIngest(StreamJob):
@@ -29,7 +26,7 @@ class LedgerIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        schema = self.transform(empty_frame(spark, STREAM_SCHEMAS[self.source_table])).schema
+        schema = self.batch_schema()
         self._lines = AppendOnceTable(spark, self.path(self.name), schema, ["line_id"], "posting_month")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -42,22 +39,11 @@ class LedgerIngest(StreamJob):
         return self._lines.read()
 
 
-class DailyReconciliation(StreamJob):
-    """Keep the charges and payments of each posting day current. Repeated lines count each time.
-
-    The state is one row per day, so every batch stores the totals whole.
-    """
+class DailyReconciliation(TotalsJob):
+    """Keep the charges and payments of each posting day current. Repeated lines count each time."""
 
     name = "daily_totals"
     source_table = "claims_transactions"
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(spark, out_dir)
-        schema = StructType.fromDDL(
-            f"posting_day date, charge_lines long, total_charged {MONEY_SUM}, total_paid {MONEY_SUM}"
-        )
-        self._totals = UpsertTable(spark, self.path(self.name), schema, ["posting_day"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -70,13 +56,6 @@ class DailyReconciliation(StreamJob):
             )
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed even when it is a replay, because that is what commits the stream's state.
-        self._totals.replace(materialize(batch).coalesce(1), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
-
 
 class ChargePayments(StreamJob):
     """Pair each charge with the payments of its charge id that are posted ``within_days`` after it.
@@ -91,9 +70,7 @@ class ChargePayments(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, within_days: int = 60):
         super().__init__(spark, out_dir)
         self._within_days = within_days
-        lines = StructType.fromDDL(
-            f"line_id string, charge_id string, type string, money {MONEY}, second long, period int"
-        )
+        lines = self.batch_schema()
         pairs = StructType.fromDDL(
             f"charge_line_id string, payment_line_id string, charged {MONEY}, paid {MONEY},"
             " lag_seconds long, period int"
@@ -116,9 +93,10 @@ class ChargePayments(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         periods = self._lines.append(batch)
         nearby = self._lines.read({period + step for period in periods for step in (-1, 0, 1)})
-        touched = batch.select("charge_id").distinct()
-        related = materialize(lookup_join(nearby, touched, ["charge_id"], "left_semi", spread_by=["line_id"]))
-        self._pairs.append(self._match(related))
+        with cached(batch.select("charge_id").distinct()) as touched:
+            among_touched = lookup_joiner(nearby, touched, ["charge_id"], "left_semi", spread_by=["line_id"])
+            with cached(among_touched(touched)) as related:
+                self._pairs.append(self._match(related))
 
     def read(self) -> DataFrame:
         return self._pairs.read().drop("period")

@@ -5,9 +5,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from claimtally.operators.frames import empty_frame
+from claimtally.sinks.upsert_table import UpsertTable
+from claimtally.sources.files import glob
 from claimtally.sources.schema import STREAM_SCHEMAS
 from claimtally.sources.tables import table_path
 
@@ -21,12 +26,28 @@ _STATE_ON_DISK = {
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of a table as a stream, with its declared schema."""
-    folder, name = posixpath.split(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    if not glob(spark, path):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # By default the source skips files that are a week older than its newest. A copied file may well be.
     reader = reader.option("maxFileAge", "36500d")
     # The source accepts a single file, as opposed to a folder, only when it is named by a pattern.
-    return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
+    return reader.parquet(posixpath.join(data_dir, f"{{{posixpath.basename(path)}}}"))
+
+
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of a stream once, however much later its copies come.
+
+    Streaming deduplication sends all copies of a row to one task. Each task therefore first drops the
+    copies that it finds side by side, which leaves few even of a row that fills a third of the input.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
 
 
 class StreamJob(ABC):
@@ -74,10 +95,31 @@ class StreamJob(ABC):
         """A path under the job's folder."""
         return posixpath.join(self.out_dir, name)
 
+    def batch_schema(self) -> StructType:
+        """The schema of the batches that :meth:`store` receives."""
+        return self.transform(empty_frame(self.spark, STREAM_SCHEMAS[self.source_table])).schema.toNullable()
+
+
+class TotalsJob(StreamJob):
+    """A streaming aggregate whose size the calendar bounds, so that every batch can store it whole."""
+
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        super().__init__(spark, out_dir)
+        self.totals = UpsertTable(spark, self.path(self.name), self.batch_schema(), keys=())
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # A replay is stored again rather than skipped, because computing it is what commits the state.
+        self.totals.replace(batch.repartition(1), self.totals.version() + 1)
+
+    def read(self) -> DataFrame:
+        return self.totals.read()
+
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a starting stream takes to copy them."""
+    """Apply the settings that the session leaves open, while a starting stream copies them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -11,35 +11,29 @@ from pyspark.sql.types import StructType
 from claimtally.functions.dates import utc_day, utc_month, utc_year
 from claimtally.functions.money import MONEY_SUM, patient_responsibility, sum_or_zero
 from claimtally.maintenance.visit_store import VisitStore
-from claimtally.operators.lineage import materialize
+from claimtally.operators.lineage import cached
 from claimtally.sinks.upsert_table import UpsertTable
 from claimtally.sources.typed import typed_visits, with_payer
-from claimtally.streaming.runtime import StreamJob
+from claimtally.streaming.runtime import StreamJob, TotalsJob, first_arrivals
 
 
-def _first_arrivals(arrivals: DataFrame, *columns: str) -> DataFrame:
-    return typed_visits(arrivals, "encounter_id", *columns).dropDuplicates(["encounter_id"])
+def _new_visits(arrivals: DataFrame, *columns: str) -> DataFrame:
+    return first_arrivals(typed_visits(arrivals, "encounter_id", *columns), "encounter_id")
 
 
-class PayerSpend(StreamJob):
+class PayerSpend(TotalsJob):
     """Keep spend and coverage by service month and payer class current."""
 
     name = "payer_spend"
     source_table = "encounters"
-    output_mode = "complete"
     has_large_state = True
 
     def __init__(self, spark: SparkSession, out_dir: str, payers: DataFrame):
-        super().__init__(spark, out_dir)
         self._payers = payers
-        schema = StructType.fromDDL(
-            f"service_month string, payer_type string, encounters long, total_cost {MONEY_SUM},"
-            f" payer_covered {MONEY_SUM}, patient_responsibility {MONEY_SUM}"
-        )
-        self._totals = UpsertTable(spark, self.path(self.name), schema, ["service_month", "payer_type"])
+        super().__init__(spark, out_dir)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        visits = _first_arrivals(arrivals, "started_at", "payer_id", "total_cost", "payer_coverage")
+        visits = _new_visits(arrivals, "started_at", "payer_id", "total_cost", "payer_coverage")
         cost, covered = F.col("total_cost"), F.col("payer_coverage")
         return (
             with_payer(visits, self._payers)
@@ -52,13 +46,6 @@ class PayerSpend(StreamJob):
             )
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed even when it is a replay, because that is what commits the stream's state.
-        self._totals.replace(materialize(batch).coalesce(1), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
-
 
 class HighCostAlerts(StreamJob):
     """Keep an alert for each patient and year whose cost to date reached ``limit`` on some day.
@@ -86,7 +73,7 @@ class HighCostAlerts(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         start = F.col("started_at")
         return (
-            _first_arrivals(arrivals, "patient_id", "started_at", "total_cost")
+            _new_visits(arrivals, "patient_id", "started_at", "total_cost")
             .dropna(subset=["patient_id", "started_at"])
             .select(
                 "patient_id",
@@ -97,10 +84,10 @@ class HighCostAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        added = materialize(self._by_day(batch))
-        years = [year for (year,) in added.select("year").distinct().collect()]
-        earlier = self._costs.rows_of(added).where(F.col("year").isin(years))
-        self._costs.upsert(self._by_day(earlier.unionByName(added)), batch_id)
+        with cached(self._by_day(batch)) as added:
+            years = [year for (year,) in added.select("year").distinct().collect()]
+            earlier = self._costs.rows_of(added).where(F.col("year").isin(years))
+            self._costs.upsert(self._by_day(earlier.unionByName(added)), batch_id)
 
         revised = self._costs.rows_written_since(self._alerts.version())
         self._alerts.upsert(self._alerts_of(revised), batch_id, clear=self._alerts.rows_of(revised))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.dates import month_number, period_number, utc_day
 from claimtally.functions.money import or_zero, sum_or_zero
+from claimtally.functions.payers import UNINSURED
 from claimtally.functions.ratios import ratio
-from claimtally.operators.joins import hot_keys, salted_join
-from claimtally.operators.spans import valid_spans
-from claimtally.sources.typed import distinct_visits, typed_enrollment, typed_visits
+from claimtally.operators.joins import salted_join
+from claimtally.operators.spans import merge_spans, sums_within, valid_spans
+from claimtally.sources.typed import distinct_visits, typed_enrollment, typed_visits, with_payer
+from claimtally.utilization.journeys import daily_use
 
 # Stands for an unnamed payer in joins, where null would match nothing.
 _NO_PAYER = ""
@@ -86,7 +88,7 @@ def enrollment_check(encounters: DataFrame, payer_transitions: DataFrame) -> Dat
         .otherwise("not_enrolled")
     )
     checked = salted_join(
-        visits.distinct(), coverage, keys, "left", spread_by=["encounter_id"], hot=hot_keys(visits, keys)
+        visits.distinct(), coverage, keys, "left", spread_by=["encounter_id"], count_keys_in=visits
     )
     return checked.select("encounter_id", status.alias("status"), or_zero("named_plans").alias("covering_payers"))
 
@@ -120,3 +122,19 @@ def _coverage_on(questions: DataFrame, payer_transitions: DataFrame) -> DataFram
         .where("asked")
         .select("patient_id", "payer_id", "day", (open_spans > 0).alias("member"), "plans", "named_plans")
     )
+
+
+def coverage_gaps(payer_transitions: DataFrame, payers: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Each run of days between two insured spans of a patient, with the visits that fell into it.
+
+    A span of self-pay is no insurance, so it does not close a gap.
+    """
+    spans = with_payer(typed_enrollment(payer_transitions).dropna(subset="patient_id"), payers)
+    insured = merge_spans(spans.where(F.col("payer_type") != UNINSURED), ["patient_id"])
+    insured_until = F.lag("last_day").over(Window.partitionBy("patient_id").orderBy("first_day"))
+    gaps = insured.withColumns(
+        {"first_day": F.date_add(insured_until, 1), "last_day": F.date_sub("first_day", 1)}
+    ).dropna()
+    days = (F.datediff("last_day", "first_day") + 1).cast("bigint")
+    used = sums_within(gaps, daily_use(encounters), "patient_id", by=["first_day", "last_day"])
+    return used.withColumn("gap_days", days)

@@ -3,13 +3,26 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.functions.dates import SECONDS_PER_DAY, period_number
+from claimtally.functions.dates import SECONDS_PER_DAY, period_number, utc_day
 from claimtally.functions.money import sum_or_zero
+from claimtally.functions.ratios import ratio
 from claimtally.operators.graphs import page_rank
+from claimtally.operators.joins import lookup_join
+from claimtally.operators.lineage import materialize
 from claimtally.operators.ordered import max_before, running_min, running_sum, sliced_window
 from claimtally.sources.typed import distinct_visits
 
 
+def daily_use(encounters: DataFrame) -> DataFrame:
+    """The visits and cost of each patient on each ``day`` on which one of their visits started."""
+    return (
+        distinct_visits(encounters, "patient_id", "started_at", "total_cost")
+        .dropna(subset=["patient_id", "started_at"])
+        .groupBy("patient_id", utc_day(F.col("started_at")).alias("day"))
+        .agg(F.count("*").alias("encounters"), sum_or_zero("total_cost").alias("total_cost"))
+    )
+
+
 def inpatient_stays(encounters: DataFrame, *columns: str) -> DataFrame:
     """Inpatient visits of a named patient that do not end before they start, with further ``columns``."""
     inpatient = encounters.where(F.col("encounterclass") == "inpatient")
@@ -17,6 +30,34 @@ def inpatient_stays(encounters: DataFrame, *columns: str) -> DataFrame:
     return stays.where(F.col("patient_id").isNotNull() & (F.col("stopped_at") >= F.col("started_at")))
 
 
+def length_of_stay_by_facility(encounters: DataFrame) -> DataFrame:
+    """Each facility's inpatient days against what stays for the same reasons take at all facilities."""
+    seconds = F.unix_seconds("stopped_at") - F.unix_seconds("started_at")
+    by_reason = materialize(
+        inpatient_stays(encounters, "organization", "reason_code", "total_cost")
+        .fillna({"reason_code": ""})
+        .groupBy("organization", "reason_code")
+        .agg(
+            F.count("*").alias("stays"),
+            (F.sum(seconds) / SECONDS_PER_DAY).alias("days"),
+            F.sum("total_cost").alias("cost"),
+        )
+    )
+    norms = by_reason.groupBy("reason_code").agg((F.sum("days") / F.sum("stays")).alias("usual_days"))
+    days, expected_days = F.sum("days"), F.sum(F.col("usual_days") * F.col("stays"))
+    return (
+        lookup_join(by_reason, norms, ["reason_code"], spread_by=["organization"])
+        .groupBy("organization")
+        .agg(
+            F.sum("stays").alias("stays"),
+            days.alias("bed_days"),
+            expected_days.alias("expected_days"),
+            ratio(days, expected_days).alias("stay_ratio"),
+            ratio(sum_or_zero("cost"), days).alias("cost_per_day"),
+        )
+    )
+
+
 def readmissions(encounters: DataFrame, within_days: int = 30) -> DataFrame:
     """Every inpatient stay, with the patient's first stay that starts after it and ``within_days`` of it.
 

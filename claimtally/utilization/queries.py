@@ -12,6 +12,11 @@ def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(journeys.readmissions(open_tables(spark, data_dir).encounters))
 
 
+def length_of_stay_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's inpatient days against what its reasons for admission predict."""
+    return journeys.length_of_stay_by_facility(open_tables(spark, data_dir).encounters)
+
+
 def frequent_emergency_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with four or more emergency visits within any 365 days."""
     return as_doubles(journeys.frequent_emergency_users(open_tables(spark, data_dir).encounters))
@@ -37,3 +42,9 @@ def enrollment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the patient of each visit was a member of the billed payer that day."""
     tables = open_tables(spark, data_dir)
     return enrollment.enrollment_check(tables.encounters, tables.payer_transitions)
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times between a patient's insured spans, and the care they needed in them."""
+    tables = open_tables(spark, data_dir)
+    return as_doubles(enrollment.coverage_gaps(tables.payer_transitions, tables.payers, tables.encounters))

@@ -163,5 +163,6 @@ def _body(make: _Maker, required: Sequence[str]) -> str:
     quoting, line_end = make.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), make.choice(["\n", "\r\n"])
     csv.writer(text, quoting=quoting, lineterminator=line_end).writerows([header, *rows])
     body = text.getvalue()
-    damaged = ["", body + '"cut off', body + line_end, body + "short", '"' + body, body + '"a"b' + "," * (len(header) - 1)]
+    misquoted = '"a"b' + "," * (len(header) - 1)
+    damaged = ["", body + '"cut off', body + line_end, body + "short", '"' + body, body + misquoted]
     return make.choice(damaged) if make.random() < 0.2 else make.choice([body, body.removesuffix(line_end)])

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimtally import catalog
+from claimtally import plain_sql
 from claimtally.sources.schema import ENCOUNTER_COLUMNS, LEDGER_COLUMNS
 
 
@@ -103,7 +103,7 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def select(data_dir: str, columns: str, relation: str) -> list[tuple]:
     """Some columns of one of the library's plain SQL relations."""
-    return duckdb_rows(data_dir, f"SELECT {columns} FROM ({catalog.duckdb_sql(relation)})")[1]
+    return duckdb_rows(data_dir, f"SELECT {columns} FROM ({plain_sql.statement(relation)})")[1]
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -59,7 +59,8 @@ def test_every_value_survives(read, tmp_path, line_end, quoting):
     draw = random.Random(3)
     rows = [(value, "x", value) for value in VALUES]
     rows += [tuple(draw.choices(VALUES[:-3], k=3)) for _ in range(300)]
-    table = read(write(tmp_path / "t.csv", [("A b", "c.d", "fee ($)"), *rows], lineterminator=line_end, quoting=quoting))
+    header = ("A b", "c.d", "fee ($)")
+    table = read(write(tmp_path / "t.csv", [header, *rows], lineterminator=line_end, quoting=quoting))
     assert table.columns == ["A_b", "c_d", "fee____"]
     assert_same_rows(rows_of(table), rows)
 

@@ -34,7 +34,8 @@ def area_under_curve(scores, outcomes):
 
 
 def test_high_cost_outcomes_are_exact(spark, data_dir):
-    costs = {(year, patient): cost for year, patient, cost in select(data_dir, "year, patient_id, cost / 100", "patient_year_costs")}
+    yearly = select(data_dir, "year, patient_id, cost / 100", "patient_year_costs")
+    costs = {(year, patient): cost for year, patient, cost in yearly}
     members = sorted((p for year, p in costs if year == 2023), key=lambda p: (-costs.get((2024, p), 0), p))
     cohort = members[: max(1, round(len(members) / 10))]
     rows = sorted(rows_of(queries.predict_high_cost_patients(spark, data_dir)))
@@ -115,7 +116,8 @@ def test_diagnosis_weights_minimize_the_ridge_loss(spark, data_dir, monkeypatch,
     costs = Counter()
     for patient, cost in select(data_dir, "patient_id, coalesce(cost, 0) / 100", "visits"):
         costs[patient] += cost
-    x = np.array([[code is None or (p, code) in held for code in codes] for p in patients], float).reshape(-1, len(codes))
+    flags = [[code is None or (patient, code) in held for code in codes] for patient in patients]
+    x = np.array(flags, float).reshape(-1, len(codes))
     y = np.array([costs[patient] for patient in patients])
     penalty = np.diag([0] + [10] * (len(codes) - 1))
 
@@ -189,8 +191,8 @@ def test_planted_billing_habits_rank_first_and_a_hard_case_mix_does_not(spark, t
             lines.append(
                 {"id": visit, "appointmentid": visit, "type": "CHARGE", "procedurecode": code, "amount": f"{price:.2f}"}
             )
-    ranking = queries.unusual_billing_facilities(spark, write_tables(tmp_path, encounters=visits, claims_transactions=lines))
-    rows = {row.organization: row for row in ranking.collect()}
+    data_dir = write_tables(tmp_path, encounters=visits, claims_transactions=lines)
+    rows = {row.organization: row for row in queries.unusual_billing_facilities(spark, data_dir).collect()}
 
     found = {name: row.main_signal for name, row in rows.items() if row.anomaly_rank <= 3}
     assert found == {"overcharges": "price", "upcodes": "intensity", "improvises": "rarity"}
@@ -200,7 +202,8 @@ def test_planted_billing_habits_rank_first_and_a_hard_case_mix_does_not(spark, t
 
 def test_every_facility_with_charges_is_ranked(spark, data_dir):
     charged = {visit for (visit,) in select(data_dir, "encounter_id", "priced_lines")}
-    facilities = {org for visit, org in select(data_dir, "encounter_id, organization", "visits") if org and visit in charged}
+    visits = select(data_dir, "encounter_id, organization", "visits")
+    facilities = {facility for visit, facility in visits if facility and visit in charged}
     rows = queries.unusual_billing_facilities(spark, data_dir).collect()
     assert {row.organization for row in rows} == facilities
     assert [row.anomaly_rank for row in rows] == list(range(1, len(facilities) + 1))

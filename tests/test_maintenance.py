@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from claimtally import catalog
+from claimtally import plain_sql
 from claimtally.maintenance import queries
 from claimtally.maintenance.summaries import PatientTotals, YearlySummary
 from claimtally.maintenance.visit_store import VisitStore
@@ -24,9 +24,9 @@ def test_changes_in_any_batches_give_the_result_of_one_merge(spark, awkward_dir,
     years.update(visits)
 
     assert visits.version() == 3
-    assert_matches_sql(visits.read().drop("changed_at"), awkward_dir, catalog.duckdb_sql("merge_encounter_changes"))
-    assert_matches_sql(totals.read(), awkward_dir, catalog.duckdb_sql("incremental_patient_totals"))
-    assert_matches_sql(years.read(), awkward_dir, catalog.duckdb_sql("restate_changed_years"))
+    assert_matches_sql(visits.read().drop("changed_at"), awkward_dir, plain_sql.statement("merge_encounter_changes"))
+    assert_matches_sql(totals.read(), awkward_dir, plain_sql.statement("incremental_patient_totals"))
+    assert_matches_sql(years.read(), awkward_dir, plain_sql.statement("restate_changed_years"))
 
 
 @pytest.mark.parametrize("query", [queries.incremental_patient_totals, queries.restate_changed_years])
@@ -45,7 +45,7 @@ def test_a_run_that_stops_between_its_commits_applies_no_change_twice(
 
     query(spark, awkward_dir, str(tmp_path))
     files = set(tmp_path.rglob("*"))
-    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), awkward_dir, catalog.duckdb_sql(query.__name__))
+    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), awkward_dir, plain_sql.statement(query.__name__))
     assert set(tmp_path.rglob("*")) == files
 
 

@@ -40,8 +40,11 @@ def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(rows_of(salted), rows_of(facts.join(lookup, "key", how)))
 
 
-def test_salted_join_spreads_hot_keys_over_the_partitions(spark, as_if_large):
-    facts = skewed(spark)
+@pytest.mark.parametrize("exact_copies", [False, True])
+def test_salted_join_spreads_hot_keys_over_the_partitions(spark, as_if_large, exact_copies):
+    facts = skewed(spark).repartition(64, "id")
+    if exact_copies:
+        facts = facts.withColumn("id", F.col("key"))
     lookup = facts.groupBy("key").agg(F.max("id").alias("last"))
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         salted = joins.salted_join(facts, lookup, ["key"], spread_by=["id"])

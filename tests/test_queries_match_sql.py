@@ -2,16 +2,16 @@
 
 import pytest
 
-from claimtally import catalog
+from claimtally import catalog, plain_sql
 from tests.support import assert_matches_sql, select
 
 QUERIES = catalog.all_queries()
-STATED = [name for name in QUERIES if name in catalog.sql_files()]
+STATED = [name for name in QUERIES if name in plain_sql.sql_files()]
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, catalog.duckdb_sql(name))
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from claimtally import catalog
+from claimtally import plain_sql
 from claimtally.sinks.append_table import AppendOnceTable
 from claimtally.sinks.upsert_table import UpsertTable
 from claimtally.streaming import queries
@@ -64,7 +64,7 @@ def test_late_repeated_and_replayed_batches(spark, awkward_dir, tmp_path, monkey
     a_year = 365 * 86_400
     last_file = deliver(data_dir, table, rows[2 * third :])
     os.utime(last_file, (last_file.stat().st_mtime - a_year,) * 2)
-    assert_matches_sql(query(spark, str(data_dir), out_dir), awkward_dir, catalog.duckdb_sql(query.__name__))
+    assert_matches_sql(query(spark, str(data_dir), out_dir), awkward_dir, plain_sql.statement(query.__name__))
 
 
 def test_late_visits_move_and_withdraw_an_alert(spark, tmp_path):
@@ -95,6 +95,11 @@ def test_a_payment_waits_for_its_charge(spark, tmp_path):
     assert pairs_after(("charge", "CHARGE", "2024-01-01T00:00:00Z")) == [("just in time", 60 * 86_400)]
 
 
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="claims_transactions.parquet"):
+        queries.stream_ledger_ingest(spark, str(tmp_path))
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     payment = raw_table("claims_transactions", [{"id": "a", "type": "PAYMENT", "payments": "2.50"}])
     deliver(tmp_path, "claims_transactions", payment)
