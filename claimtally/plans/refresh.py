@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.ages import AgeRule
 from claimtally.functions.money import MoneyRule
-from claimtally.plans.parallel import for_each
+from claimtally.operators.parallel import for_each
 from claimtally.plans.report_batch import run_reports
 from claimtally.quality.profile import load_audit
 from claimtally.reports.findings import headline_findings

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.money import MONEY_SUM, sum_or_zero
 from claimtally.operators.frames import union_all
-from claimtally.plans.parallel import for_each
+from claimtally.operators.parallel import for_each
 from claimtally.reports.models import ClaimsModel
 from claimtally.reports.spend import REPORTS
 from claimtally.sinks.report_csv import read_report_csv, report_path, write_report_csv

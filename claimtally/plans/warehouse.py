@@ -12,7 +12,7 @@ from claimtally.functions.money import MONEY, ONLY_A_NUMBER
 from claimtally.functions.payers import GOVERNMENT, PRIVATE, PUBLIC_OWNERSHIP, SELF_PAY_NAME, UNINSURED
 from claimtally.functions.text import quoted
 from claimtally.operators.lineage import materialize
-from claimtally.plans.parallel import for_each
+from claimtally.operators.parallel import for_each
 from claimtally.reports.models import ClaimsModel
 from claimtally.reports.spend import REPORTS
 from claimtally.sinks.tables import create_database, replace_table

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.text import blank_to_null, clean_column_name, quoted
+from claimtally.operators.parallel import for_each
 from claimtally.sources.column_types import with_detected_types
 from claimtally.sources.files import glob, largest_file
 from claimtally.sources.schema import EXPORT_TABLES, REQUIRED_COLUMNS, ExportError, text_schema
 from claimtally.sources.split_csv import read_split_csv, without_carriage_return
 from claimtally.sources.tables import ClaimsTables
 
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+SPLIT_ABOVE_BYTES = 1024**3
 
 _MAX_HEADER_LINES = 32
 
@@ -35,8 +36,8 @@ def read_text_csv(
     Empty fields are null, or empty text with ``keep_blanks``.
 
     Files of up to ``split_above`` bytes are each read by one task. If any is larger, all are read in
-    parallel blocks, at the cost of a shuffle. Pass ``multiline=False`` to split without one when no field
-    holds a line break.
+    parallel blocks, which takes three passes. Pass ``multiline=False`` to split in a single pass when no
+    field holds a line break.
     """
     if not glob(spark, path):
         raise ExportError(f"{path} is missing")
@@ -70,8 +71,9 @@ def load_dataset(
 
     Every file and required column is checked before anything is read in full.
     """
-    tables = {name: _read_export_table(spark, export_dir, name) for name in names}
-    return ClaimsTables(lambda name: with_detected_types(tables[name]) if infer else tables[name])
+    texts = for_each(spark, names, lambda name: _read_export_table(spark, export_dir, name))
+    tables = for_each(spark, texts, lambda name: with_detected_types(texts[name])) if infer else texts
+    return ClaimsTables(tables.__getitem__)
 
 
 def _read_export_table(spark: SparkSession, export_dir: str, name: str) -> DataFrame:

@@ -1,24 +1,28 @@
 """Read CSV files in parallel blocks, although quoted fields may hold line breaks.
 
 Spark's multi-line reader gives each file to one task, which a ledger of many gigabytes cannot wait for.
-A line break ends a record exactly when an even number of quotes precedes it in the file. So the file is
-read as plain lines, which split freely; a first pass counts the quotes in each block, and a second uses
-the running count to join lines into records.
+Here a file is read as plain lines, which split freely. Call a line *odd* if it has an odd number of quotes.
+A record of several lines starts on an odd line and ends on the next odd line, so the number of odd lines
+before a line says which record it belongs to. Only the lines of such records are shuffled.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimtally.functions.csv_text import split_fields
-from claimtally.functions.money import or_zero
 from claimtally.functions.text import blank_to_null
+from claimtally.operators.joins import lookup_join
 
 # A longer record is taken for the effect of a stray quote, and stops the job before it fills a task.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
-_BLOCK = ["file", "block"]
+_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 def read_split_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
@@ -26,8 +30,6 @@ def read_split_csv(spark: SparkSession, path: str, header: Sequence[str]) -> Dat
 
     Every file must start with ``header``. Broken quoting or a record of another width fails the job.
     """
-    lines = _lines(spark, path)
-    records = _records(lines.repartition(*_BLOCK).join(_block_starts(lines), _BLOCK))
     fields, is_header = F.col("fields"), F.col("is_header")
     # A generator is never pruned, so these checks run whichever columns are read.
     checked = F.explode(
@@ -37,81 +39,89 @@ def read_split_csv(spark: SparkSession, path: str, header: Sequence[str]) -> Dat
         .otherwise(_fail("has a row of the wrong width or with broken quoting"))
     )
     return (
-        records.withColumn("fields", split_fields(F.col("record")))
+        _records(_lines(spark, path))
+        .withColumn("fields", split_fields(without_carriage_return(F.col("text"))))
         .select(checked.alias("fields"))
         .select(*(blank_to_null(fields[index]).alias(name) for index, name in enumerate(header)))
     )
 
 
+def without_carriage_return(text: Column) -> Column:
+    """``text`` less the CR that remains when a CRLF line is cut at its LF."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line, in order within its block. ``flip`` is 1 if the line has an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    # Every pass must see the same blocks. By default their size follows the number of cores, which can change.
+    if spark.conf.get(_MIN_PARTITIONS, None) is None:
+        spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
+    file, offset, length = (F.col(f"_metadata.file_{name}") for name in ("path", "block_start", "block_length"))
+    text = F.col("value")
+    quotes = F.when(text.contains('"'), F.regexp_count(text, F.lit('"'))).otherwise(0)
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        (quotes % 2).alias("flip"),
+        file.alias("file"),
+        offset.alias("offset"),
+        F.xxhash64(file, offset, length).alias("block"),
+        text.alias("text"),
+        (quotes % 2).alias("odd"),
     )
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it ``starts_inside`` quotes, and the ``seam`` that its first record belongs to.
-
-    Seams number the records that touch the edges of blocks: a new one begins in each block that ends a
-    record.
-    """
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.col("flips")
-    ends_a_record = F.when(F.col("starts_inside") == 1, flips > 0).otherwise(
-        (F.col("first_flip") == 0) | (flips > 1)
+def _records(lines: DataFrame) -> DataFrame:
+    numbered = _number_within_blocks(lines.select("block", "text", "odd"))
+    odd_before_block = F.coalesce("odd_before_block", F.raise_error("The CSV blocks changed while being read"))
+    placed = lookup_join(numbered, _blocks(lines), ["block"], "left", spread_by=["line"]).withColumns(
+        {
+            "odd_before": odd_before_block + F.col("odd_before"),
+            "is_header": (F.col("offset") == 0) & (F.col("line") == 0),
+        }
     )
-    unclosed = F.sum(flips).over(Window.partitionBy("file")) % 2 == 1
-    quoted_bytes = F.sum(F.when(~ends_a_record, F.col("bytes"))).over(Window.partitionBy("file", "seam"))
-    seam = (
-        F.when(unclosed, _fail("ends inside quotes"))
-        .when(quoted_bytes > MAX_RECORD_BYTES, _fail("has a quote that is not closed in time"))
-        .otherwise(F.col("seam"))
+    stands_alone = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "line", "text")))
+    joined = (
+        placed.where(~stands_alone)
+        .groupBy("file", F.floor(F.col("odd_before") / 2))
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(pieces["text"], "\n").alias("text"))
+    )
+    columns = ["file", "is_header", "text"]
+    return placed.where(stands_alone).select(columns).union(joined.select(columns))
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block, with the number of odd lines in the earlier blocks of its file."""
+    odd_lines, odd_before = F.col("odd_lines"), F.col("odd_before_block")
+    file = Window.partitionBy("file")
+    all_in_quotes = (odd_lines == 0) & (odd_before % 2 == 1)
+    record_bytes = F.sum(F.when(all_in_quotes, F.col("bytes"))).over(Window.partitionBy("file", odd_before))
+    checked = (
+        F.when(F.sum(odd_lines).over(file) % 2 == 1, _fail("ends inside quotes"))
+        .when(record_bytes > MAX_RECORD_BYTES, _fail("has a quote that stays open for too long"))
+        .otherwise(odd_before)
     )
     return (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.sum("flip").alias("flips"),
-            F.min_by("flip", "line").alias("first_flip"),
-            F.sum(F.octet_length("text")).alias("bytes"),
-        )
-        .withColumn("starts_inside", or_zero(F.sum(flips).over(earlier)) % 2)
-        .withColumn("seam", F.count_if(ends_a_record).over(earlier))
-        .select(*_BLOCK, "starts_inside", seam.alias("seam"))
+        lines.groupBy("file", "offset", "block")
+        .agg(F.sum("odd").alias("odd_lines"), F.sum(F.octet_length("text")).alias("bytes"))
+        .withColumn("odd_before_block", F.sum(odd_lines).over(file.orderBy("offset")) - odd_lines)
+        .select("file", "offset", "block", checked.alias("odd_before_block"))
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join lines into records. Only the lines of multi-line records are shuffled a second time."""
-    block = Window.partitionBy(*_BLOCK).orderBy("line")
-    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
-    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    quotes_before = F.col("starts_inside") + or_zero(F.sum("flip").over(earlier))
-    ended = F.count_if("ends_record").over(earlier)
-    runs_on = (ended > 0) & (ended == F.count_if("ends_record").over(whole))
-    placed = lines.withColumn("ends_record", (quotes_before + F.col("flip")) % 2 == 0).withColumns(
-        {"seam": F.col("seam") + runs_on.cast("int"), "number": F.when(runs_on, 0).otherwise(ended)}
-    )
-
-    key = ["file", "seam", "number"]
-    is_whole = F.col("ends_record") & (F.col("flip") == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = placed.where(~is_whole).groupBy(*key).agg(F.array_join(pieces["text"], "\n").alias("text"))
-    return joined.unionByName(placed.where(is_whole).select(*key, "text")).select(
-        "file",
-        ((F.col("seam") == 0) & (F.col("number") == 0)).alias("is_header"),
-        without_carriage_return(F.col("text")).alias("record"),
-    )
+def _number_within_blocks(lines: DataFrame) -> DataFrame:
+    """Add ``line`` and ``odd_before`` as the lines are read. A window would first shuffle them all."""
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines_seen, odd_seen = Counter(), Counter()
+        for batch in batches:
+            blocks, starts, sizes = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
+            for block, start, size in zip(blocks, starts, sizes):
+                part = batch.slice(start, size)
+                odd = part["odd"].to_numpy().astype(np.int64)
+                part = part.append_column("line", pa.array(lines_seen[block] + np.arange(size)))
+                yield part.append_column("odd_before", pa.array(odd_seen[block] + odd.cumsum() - odd))
+                lines_seen[block] += size
+                odd_seen[block] += odd.sum()
 
-def without_carriage_return(text: Column) -> Column:
-    """``text`` less the CR that remains when a CRLF line is cut at its LF."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.mapInArrow(number, StructType(list(lines.schema)).add("line", "long").add("odd_before", "long"))
 
 
 def _fail(fault: str) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -45,7 +46,7 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
     return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
 

@@ -17,10 +17,6 @@ from claimtally.sources.typed import typed_visits, with_payer
 from claimtally.streaming.runtime import StreamJob, TotalsJob, first_arrivals
 
 
-def _new_visits(arrivals: DataFrame, *columns: str) -> DataFrame:
-    return first_arrivals(typed_visits(arrivals, "encounter_id", *columns), "encounter_id")
-
-
 class PayerSpend(TotalsJob):
     """Keep spend and coverage by service month and payer class current."""
 
@@ -33,7 +29,8 @@ class PayerSpend(TotalsJob):
         super().__init__(spark, out_dir)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        visits = _new_visits(arrivals, "started_at", "payer_id", "total_cost", "payer_coverage")
+        new = first_arrivals(arrivals.select("id", "start", "payer", "total_claim_cost", "payer_coverage"), "id")
+        visits = typed_visits(new, "started_at", "payer_id", "total_cost", "payer_coverage")
         cost, covered = F.col("total_cost"), F.col("payer_coverage")
         return (
             with_payer(visits, self._payers)
@@ -71,9 +68,10 @@ class HighCostAlerts(StreamJob):
         self._alerts = UpsertTable(spark, self.path(self.name), alerts, self._KEYS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        new = first_arrivals(arrivals.select("id", "patient", "start", "total_claim_cost"), "id")
         start = F.col("started_at")
         return (
-            _new_visits(arrivals, "patient_id", "started_at", "total_cost")
+            typed_visits(new, "patient_id", "started_at", "total_cost")
             .dropna(subset=["patient_id", "started_at"])
             .select(
                 "patient_id",

@@ -6,11 +6,14 @@ import random
 
 import pytest
 
+from claimtally.sources import split_csv
 from claimtally.sources.column_types import with_detected_types
 from claimtally.sources.csv_files import normalize_headers, read_inferred_csv, read_text_csv
 from claimtally.sources.schema import ExportError
 from tests.support import assert_same_rows, frame, rows_of, settings
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700"}
+
 # Awkward values, made up for the test.
 VALUES = [
     "plain",
@@ -43,7 +46,7 @@ def read(request, spark):
     if request.param == "whole files":
         yield lambda path: read_text_csv(spark, str(path))
     else:
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        with settings(spark, SMALL_BLOCKS):
             yield lambda path: read_text_csv(spark, str(path), split_above=0)
 
 
@@ -90,6 +93,13 @@ def test_a_bad_row_stops_the_job_whichever_columns_are_read(read, tmp_path, reco
             action(read(path))
 
 
+def test_stray_quotes_cannot_make_one_record_of_a_whole_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(split_csv, "MAX_RECORD_BYTES", 2000)
+    (tmp_path / "t.csv").write_text('a,b\n1,"open\n' + "2,plain\n" * 1000 + '3,shut"\n')
+    with settings(spark, SMALL_BLOCKS), pytest.raises(Exception, match="t.csv has a quote that stays open"):
+        read_text_csv(spark, str(tmp_path / "t.csv"), split_above=0).collect()
+
+
 @pytest.mark.parametrize(
     ("header", "message"),
     [("a b,A-B", "'a b' and 'A-B'"), ("id,id", "clashing"), ("id,", "without a name"), ('id,"name', "broken header")],
