@@ -10,7 +10,14 @@ from claimtally.functions.dates import month_label, month_number, utc_day
 from claimtally.functions.money import or_zero, sum_or_zero
 from claimtally.functions.ratios import rounded_percent
 from claimtally.operators.ordered import running_sum, sliced_window
-from claimtally.sources.typed import distinct_charges, distinct_lines, distinct_visits, is_charge, with_payer
+from claimtally.sources.typed import (
+    distinct_charges,
+    distinct_lines,
+    distinct_visits,
+    is_charge,
+    typed_lines,
+    with_payer,
+)
 
 # The payment method of insurers. Any other payment is the patient's.
 INSURER_METHOD = "ECHECK"

@@ -145,6 +145,20 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def blank_tables() -> dict[str, list[dict]]:
+    """All eight tables, with nothing filled that may be left out."""
+    ids = [{"id": "1"}, {"id": "2"}]
+    return {
+        **dict.fromkeys(["patients", "encounters", "claims_transactions"], ids * 2),
+        **dict.fromkeys(["conditions", "payer_transitions"], [{}, {}]),
+        "payers": ids,
+        "encounter_changes": [
+            {"id": "1", "change_id": 1, "changed_at": datetime.datetime(2025, 7, 1), "change_type": ""}
+        ],
+        "export_files": [{"file_id": 1, "export_id": 1, "file_name": "", "body": ""}],
+    }
+
+
 def _export_files(make: _Maker) -> list[dict]:
     files = [{"export_id": 0, "file_name": "Patients.csv", "body": "\n"}]
     for export_id in range(1, 25):

@@ -12,7 +12,7 @@ from tests.support import AS_IF_LARGE, sample_dir, settings, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session far from UTC, so that any dependence on its time zone fails a test."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.shuffle.partitions": "4",
@@ -35,6 +35,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_data.make_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("blank"), **awkward_data.blank_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

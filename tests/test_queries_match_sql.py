@@ -1,17 +1,34 @@
 """Every query that has a plain SQL statement returns the same rows as it does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimtally import catalog, plain_sql
-from tests.support import assert_matches_sql, select
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_dir, select, settings
 
 QUERIES = catalog.all_queries()
-STATED = [name for name in QUERIES if name in plain_sql.sql_files()]
+STATED = sorted(QUERIES.keys() & plain_sql.sql_files().keys())
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "blank", "empty"])
+def comparisons(request, spark):
+    """The finished comparisons of the selected queries on one data folder, run side by side to save time."""
+    kind = request.param
+    data_dir = sample_dir("sf0.01") if kind == "sample" else request.getfixturevalue(f"{kind}_dir")
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    names = [params["name"] for params in selected if params["comparisons"] == kind]
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
+
+    with settings(spark, AS_IF_LARGE if kind == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plain_sql.statement(name))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
