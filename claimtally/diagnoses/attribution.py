@@ -9,7 +9,7 @@ from claimtally.functions.ratios import ratio
 from claimtally.operators.joins import lookup_joiner
 from claimtally.operators.lineage import materialize
 from claimtally.reports.models import as_of_time
-from claimtally.sources.typed import distinct_patients, distinct_visits, typed_conditions
+from claimtally.sources.typed import distinct_patients, typed_conditions, visits_by_id
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -30,7 +30,7 @@ def apportioned_condition_cost(conditions: DataFrame, encounters: DataFrame) ->
     Visits without a diagnosis count under the null code.
     """
     return (
-        distinct_visits(encounters, "total_cost")
+        visits_by_id(encounters, "total_cost")
         .dropna(subset="total_cost")
         .join(visit_codes(conditions), "encounter_id", "left")
         .select(
@@ -58,7 +58,7 @@ def fitted_condition_cost(conditions: DataFrame, encounters: DataFrame, iteratio
     """
     # Visits with the same codes split alike, so the iterations run on one row per combination and code.
     members = materialize(
-        distinct_visits(encounters, "total_cost")
+        visits_by_id(encounters, "total_cost")
         .where(F.col("total_cost") > 0)
         .join(visit_codes(conditions), "encounter_id")
         .groupBy("codes")
@@ -94,7 +94,7 @@ def top_conditions_by_age_band(
     ages = distinct_patients(patients, "birthdate").select("patient_id", age.alias("age"))
     by_cost = Window.partitionBy("age_band").orderBy(F.desc("encounter_cost"), "code")
     return (
-        distinct_visits(encounters, "patient_id", "total_cost")
+        visits_by_id(encounters, "patient_id", "total_cost")
         .join(visit_codes(conditions), "encounter_id")
         .withColumn("code", F.explode("codes"))
         # A patient with very many visits reaches the join as one row per code.

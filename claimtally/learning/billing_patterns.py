@@ -24,7 +24,7 @@ from claimtally.ledger.prices import priced_charges
 from claimtally.operators.joins import lookup_join
 from claimtally.operators.lineage import materialize
 from claimtally.operators.ordered import running_sum, sliced_window
-from claimtally.sources.typed import distinct_visits, typed_conditions
+from claimtally.sources.typed import typed_conditions, visits_by_id
 
 _SIGNALS = ("price", "intensity", "rarity")
 _CASE = ("site", "diagnosis")
@@ -84,7 +84,7 @@ def _billing_cells(transactions: DataFrame, encounters: DataFrame, conditions: D
         typed_conditions(conditions, "encounter_id", "code").groupBy("encounter_id").agg(F.min("code").alias("code"))
     )
     cases = (
-        distinct_visits(encounters, "organization", "encounter_class", "reason_code")
+        visits_by_id(encounters, "organization", "encounter_class", "reason_code")
         .dropna(subset="organization")
         .join(recorded, "encounter_id", "left")
         .select(

@@ -24,9 +24,9 @@ _FEATURES = (*(f"log_{name}" for name in _LONG_TAILED), "age", "age_unknown", "d
 
 
 def patient_years(
-    encounters: DataFrame, patients: DataFrame, conditions: DataFrame, fraction: float = COHORT_FRACTION
+    encounters: DataFrame, patients: DataFrame, conditions: DataFrame, last_year: int, fraction: float = COHORT_FRACTION
 ) -> DataFrame:
-    """One row per patient and ``year`` with a visit: ``prior_cost``, the features, and ``high_cost``."""
+    """One row per patient and ``year`` with a visit, to ``last_year``: ``prior_cost``, features and ``high_cost``."""
     yearly_visits = (
         distinct_visits(encounters, "patient_id", "started_at", "encounter_class", "total_cost")
         .dropna(subset=["patient_id", "started_at"])
@@ -42,7 +42,7 @@ def patient_years(
     history = _with_history(yearly_visits.unionByName(new_diagnoses, allowMissingColumns=True))
     described = history.join(distinct_patients(patients, "born_on", "died_on"), "patient_id", "left")
     age = F.when(F.year("born_on") <= F.col("year"), F.col("year") - F.year("born_on"))
-    features = described.select(
+    features = described.where(F.col("year") <= last_year).select(
         "patient_id",
         "year",
         "prior_cost",

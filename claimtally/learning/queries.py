@@ -19,8 +19,7 @@ def predict_high_cost_patients(
     The model learns from earlier years only. Without any, everyone gets the base rate.
     """
     tables = open_tables(spark, data_dir)
-    examples = high_cost_risk.patient_years(tables.encounters, tables.patients, tables.conditions)
-    examples = materialize(examples.where(F.col("year") <= year))
+    examples = materialize(high_cost_risk.patient_years(tables.encounters, tables.patients, tables.conditions, year))
     earlier, current = examples.where(F.col("year") < year), examples.where(F.col("year") == year)
     if earlier.isEmpty():
         scored = current.withColumn("score", F.lit(COHORT_FRACTION))

@@ -13,7 +13,7 @@ from claimtally.diagnoses.attribution import visit_codes
 from claimtally.functions.dates import utc_day, utc_year
 from claimtally.learning.regression import fit_token_ridge
 from claimtally.operators.joins import salted_join
-from claimtally.sources.typed import distinct_patients, distinct_visits, typed_visits
+from claimtally.sources.typed import distinct_patients, typed_visits, visits_by_id
 
 # A token that occurs n times is penalized n squared times less. The site of care sets the scale of a
 # visit's cost, so even a rare one should hardly be pulled toward the mean.
@@ -24,7 +24,7 @@ def visit_examples(encounters: DataFrame, patients: DataFrame, conditions: DataF
     """Each dated visit with a positive ``actual_cost``: its ``year``, and ``tokens`` that tell no amount."""
     columns = ("patient_id", "started_at", "stopped_at", "organization", "encounter_class", "reason_code")
     visits = (
-        distinct_visits(encounters, *columns, "total_cost")
+        visits_by_id(encounters, *columns, "total_cost")
         .where(F.col("started_at").isNotNull() & (F.col("total_cost") > 0))
         .join(visit_codes(conditions), "encounter_id", "left")
     )

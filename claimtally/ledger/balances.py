@@ -13,9 +13,9 @@ from claimtally.operators.ordered import running_sum, sliced_window
 from claimtally.sources.typed import (
     distinct_charges,
     distinct_lines,
-    distinct_visits,
     is_charge,
     typed_lines,
+    visits_by_id,
     with_payer,
 )
 
@@ -124,7 +124,7 @@ def patient_running_balance(transactions: DataFrame) -> DataFrame:
 
 def encounter_ledger_reconciliation(encounters: DataFrame, transactions: DataFrame) -> DataFrame:
     """Visits whose stated cost differs from their charges, or that only one of the two tables knows."""
-    visits = distinct_visits(encounters, "total_cost").withColumn("is_visit", F.lit(True))
+    visits = visits_by_id(encounters, "total_cost").withColumn("is_visit", F.lit(True))
     charges = (
         distinct_charges(transactions, "encounter_id", "amount")
         .dropna(subset="encounter_id")
@@ -160,7 +160,7 @@ def collections_by_payer(transactions: DataFrame, encounters: DataFrame, payers:
         .withColumns(amounts)
         .groupBy("encounter_id")
         .agg(*totals)
-        .join(distinct_visits(encounters, "payer_id"), "encounter_id")
+        .join(visits_by_id(encounters, "payer_id"), "encounter_id")
         .groupBy("payer_id")
         .agg(*totals)
     )

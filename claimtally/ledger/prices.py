@@ -7,7 +7,7 @@ from claimtally.functions.dates import utc_day
 from claimtally.functions.money import sum_or_zero
 from claimtally.operators.joins import lookup_join, salted_join
 from claimtally.operators.ranking import exact_quantiles
-from claimtally.sources.typed import distinct_charges, distinct_visits, is_charge, typed_lines
+from claimtally.sources.typed import distinct_charges, is_charge, typed_lines, visits_by_id
 
 
 def priced_charges(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -28,7 +28,7 @@ def priced_charges(transactions: DataFrame, *columns: str) -> DataFrame:
 def procedure_price_by_site(transactions: DataFrame, encounters: DataFrame, min_lines: int = 5) -> DataFrame:
     """Each procedure's median price by site of care, and the saving if all paid the cheapest site's."""
     charges = priced_charges(transactions, "encounter_id")
-    sites = distinct_visits(encounters, "encounter_class").dropna()
+    sites = visits_by_id(encounters, "encounter_class").dropna()
     lines = salted_join(
         charges.distinct(), sites, ["encounter_id"], spread_by=["line_id"], count_keys_in=charges
     )
@@ -70,24 +70,30 @@ def outlier_charges(transactions: DataFrame, min_lines: int = 20, spreads: int =
 def recurring_procedures(transactions: DataFrame, min_days: int = 6) -> DataFrame:
     """Patients charged for one procedure on ``min_days`` or more days, with the rhythm and the total.
 
-    Lines are first summed per day, so the calendar bounds the window and the median.
+    Only the distinct days of a treatment are gathered, so the calendar bounds even the busiest one.
     """
     treatment = ["patient_id", "procedure_code"]
-    day_before = F.lag("day").over(Window.partitionBy(*treatment).orderBy("day"))
+    days, gaps = F.col("days"), F.col("gaps")
+    later_days = F.slice(days, 2, F.size(days))
+    lower_middle, upper_middle = (F.get(gaps, ((F.size(gaps) - back) / 2).cast("int")) for back in (1, 0))
     return (
         distinct_charges(transactions, *treatment, "served_at", "amount")
         .dropna(subset=[*treatment, "served_at"])
-        .groupBy(*treatment, utc_day(F.col("served_at")).alias("day"))
-        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
-        .withColumn("gap_days", F.datediff("day", day_before))
         .groupBy(*treatment)
         .agg(
-            F.count("*").alias("service_days"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.median("gap_days").alias("median_gap_days"),
-            F.sum("lines").alias("claim_lines"),
+            F.sort_array(F.collect_set(utc_day(F.col("served_at")))).alias("days"),
+            F.count("*").alias("claim_lines"),
             sum_or_zero("amount").alias("total_charged"),
         )
-        .where(F.col("service_days") >= min_days)
+        .where(F.size(days) >= min_days)
+        .withColumn("gaps", F.sort_array(F.transform(later_days, lambda day, index: F.datediff(day, days[index]))))
+        .select(
+            *treatment,
+            F.size(days).cast("bigint").alias("service_days"),
+            F.array_min(days).alias("first_day"),
+            F.array_max(days).alias("last_day"),
+            ((lower_middle + upper_middle) / 2).alias("median_gap_days"),
+            "claim_lines",
+            "total_charged",
+        )
     )

@@ -69,6 +69,8 @@ def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Join ``facts`` to a computed lookup: by broadcast if it proves small, and salted if it does not."""
+    if _spark_will_broadcast(lookup):
+        return facts.join(lookup, list(keys), how)
     lookup = materialize(lookup)
     return lookup_joiner(facts, lookup, keys, how, spread_by=spread_by)(lookup)
 

@@ -68,11 +68,14 @@ def sliced_window(
     """
     # Range bounds come from a sample, so the slices are frozen before they are read twice.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    sliced = sliced.withColumn(_GROUP, F.struct(*keys))
+    carried = _carried_across_cuts(sliced.withColumn(_GROUP, F.struct(*keys)), measures)
     within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     results = {name: measure.result(F.col(_CARRIED)[name], within) for name, measure in measures.items()}
     return (
-        sliced.join(F.broadcast(_carried_across_cuts(sliced, measures)), [_GROUP, _SLICE], "left")
+        # One slice per task, where hashing would give some tasks several and others none.
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), _SLICE)
+        .withColumn(_GROUP, F.struct(*keys))
+        .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
         .withColumns(results)
         .drop(_GROUP, _SLICE, _CARRIED)
     )

@@ -14,7 +14,7 @@ from claimtally.functions.ages import AGE_RULES, AgeRule
 from claimtally.functions.dates import service_year
 from claimtally.functions.money import MONEY_RULES, MoneyRule, or_zero, patient_responsibility
 from claimtally.functions.text import blank_to_null
-from claimtally.operators.joins import salted_join
+from claimtally.operators.joins import lookup_join, salted_join
 from claimtally.operators.lineage import materialize
 from claimtally.sources.schema import EXPORT_TABLES
 from claimtally.sources.tables import ClaimsTables
@@ -35,20 +35,30 @@ ENC_COLUMNS = (
 )
 _AMOUNTS = ("total_cost", "payer_coverage", "patient_resp")
 
+# The visits of a hot patient are spread by a column that every report reads anyway.
+_SPREAD_BY = ("total_cost",)
+
 
 def enrich_encounters(
     encounters: DataFrame, payers: DataFrame, patients: DataFrame, money: MoneyRule = "safe"
 ) -> DataFrame:
     """``enc``: every visit with its year, cost split, payer class and demographics. None is lost."""
     demographics = typed_patients(patients, "gender", "birthdate")
-    return _enrich(encounters, payers, demographics, money).select(*ENC_COLUMNS)
+    visits = salted_join(_priced_visits(encounters, money), demographics, ["patient_id"], "left", spread_by=_SPREAD_BY)
+    return with_payer(visits, payers).select(*ENC_COLUMNS)
 
 
 def counted_encounters(
     encounters: DataFrame, payers: DataFrame, patients: DataFrame, money: MoneyRule = "safe"
 ) -> DataFrame:
-    """``enc`` for aggregation: the visits of a repeated patient carry ``copies`` and are not repeated."""
-    return _enrich(encounters, payers, _registrations(patients), money).fillna({"copies": 1})
+    """``enc`` for aggregation: without demographics, and with ``copies`` in place of repeated rows.
+
+    Only the few patients who are listed more than once matter here. While they fit a broadcast, the visits
+    are not shuffled at all.
+    """
+    repeated = _registrations(patients).where(F.col("copies") > 1)
+    visits = lookup_join(_priced_visits(encounters, money), repeated, ["patient_id"], "left", spread_by=_SPREAD_BY)
+    return with_payer(visits, payers).fillna({"copies": 1})
 
 
 def spend_by(enc: DataFrame, *dimensions: str) -> DataFrame:
@@ -86,11 +96,11 @@ def patient_cost(
     Visits are summed before the join, so even a catch-all account arrives there as one row.
     """
     totals = (
-        _visit_costs(encounters, money)
+        _priced_visits(encounters, money)
         .groupBy("patient_id")
         .agg(F.count("*").alias("encounters"), F.sum("total_cost").alias("total_cost"))
     )
-    registered = _registrations(patients, attributes).join(totals, "patient_id", "left")
+    registered = _registrations(patients, "gender", "birthdate", *attributes).join(totals, "patient_id", "left")
     return registered.select(
         "patient_id",
         "gender",
@@ -101,7 +111,7 @@ def patient_cost(
     )
 
 
-def _visit_costs(encounters: DataFrame, money: MoneyRule) -> DataFrame:
+def _priced_visits(encounters: DataFrame, money: MoneyRule) -> DataFrame:
     parse_money = MONEY_RULES[money]
     return encounters.select(
         F.col("id").alias("encounter_id"),
@@ -111,19 +121,11 @@ def _visit_costs(encounters: DataFrame, money: MoneyRule) -> DataFrame:
         blank_to_null(F.col("encounterclass")).alias("encounter_class"),
         parse_money(F.col("total_claim_cost")).alias("total_cost"),
         parse_money(F.col("payer_coverage")).alias("payer_coverage"),
-    )
-
-
-def _enrich(encounters: DataFrame, payers: DataFrame, people: DataFrame, money: MoneyRule) -> DataFrame:
-    visits = _visit_costs(encounters, money)
-    joined = salted_join(visits, people, ["patient_id"], "left", spread_by=["total_cost"])
-    patient_resp = patient_responsibility(F.col("total_cost"), F.col("payer_coverage"))
-    return with_payer(joined, payers).withColumn("patient_resp", patient_resp)
+    ).withColumn("patient_resp", patient_responsibility(F.col("total_cost"), F.col("payer_coverage")))
 
 
-def _registrations(patients: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    rows = typed_patients(patients, "gender", "birthdate", *attributes)
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _registrations(patients: DataFrame, *columns: str) -> DataFrame:
+    return typed_patients(patients, *columns).groupBy("patient_id", *columns).agg(F.count("*").alias("copies"))
 
 
 class ClaimsModel:

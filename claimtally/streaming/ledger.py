@@ -80,7 +80,8 @@ class ChargePayments(StreamJob):
         self._pairs = AppendOnceTable(spark, self.path(self.name), pairs, pair_keys, "period")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        lines = typed_lines(arrivals.where(F.col("type").isin(CHARGE, PAYMENT)))
+        relevant = arrivals.where(F.col("type").isin(CHARGE, PAYMENT))
+        lines = typed_lines(relevant, "line_id", "charge_id", "type", "amount", "payments", "posted_at")
         return lines.dropna(subset=["charge_id", "posted_at"]).select(
             "line_id",
             "charge_id",

@@ -49,7 +49,7 @@ def test_risk_scores_beat_prior_cost_and_the_stored_model_repeats_them(spark, tm
     assert area_under_curve(scores, outcomes) > area_under_curve(prior_costs, outcomes)
 
     tables = open_tables(spark, sample_dir("sf0.1"))
-    examples = high_cost_risk.patient_years(tables.encounters, tables.patients, tables.conditions)
+    examples = high_cost_risk.patient_years(tables.encounters, tables.patients, tables.conditions, 2023)
     again = high_cost_risk.with_risk_score(regression.load_model(str(tmp_path), "high_cost_risk"), examples)
     assert dict(rows_of(again.where("year = 2023").select("patient_id", "score"))) == pytest.approx(
         dict(zip(patients, scores))

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from claimtally import catalog
+from tests.support import settings
 
 QUERIES = catalog.all_queries()
 
@@ -24,7 +25,7 @@ def plan_of(spark, awkward_dir, as_if_large):
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
-        ("coverage_summary", {"id", "gender", "birthdate", "patient", "payer", "total_claim_cost", "payer_coverage"}),
+        ("coverage_summary", {"id", "patient", "payer", "total_claim_cost", "payer_coverage"}),
         ("charge_reconciliation", {"type", "amount", "payments"}),
         ("duplicate_charges", {"id", "type", "amount", "procedurecode", "appointmentid"}),
         ("care_episodes", {"id", "start", "stop", "patient", "total_claim_cost"}),
@@ -59,6 +60,11 @@ def test_joins_on_a_hot_key_are_salted(plan_of, name):
     assert re.search(r"hashpartitioning\([^)]*_salt", plan_of(name))
 
 
+def test_reports_do_not_shuffle_visits_while_the_repeated_patients_are_few(spark, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "hashpartitioning(patient_id" not in plan_of("by_encounter_class")
+
+
 @pytest.mark.parametrize("name", ["patient_ages", "high_cost_patients", "report_tie_out", "approx_payer_overlap"])
 def test_totals_and_pairs_need_no_cross_join(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
