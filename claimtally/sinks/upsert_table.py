@@ -87,7 +87,8 @@ class UpsertTable:
         if clear is not None:
             markers = clear.select(*self.keys).distinct().withColumn(_REMOVED, F.lit(True))
             delta = delta.unionByName(markers, allowMissingColumns=True)
-        self._write(delta.withColumn(_VERSION, F.lit(version)).to(self._delta_schema()), version, _DELTA)
+        delta = delta.withColumn(_VERSION, F.lit(version)).to(self._delta_schema())
+        self._write(delta.hint("rebalance"), version, _DELTA)
         _, deltas = self._live_commits()
         if len(deltas) >= self.compact_after:
             self._write_snapshot(self.read(), version)

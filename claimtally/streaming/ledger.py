@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 from claimtally.functions.dates import SECONDS_PER_DAY, period_number, utc_day, utc_month
 from claimtally.functions.money import MONEY, sum_or_zero
 from claimtally.ledger.balances import charged_amount
-from claimtally.operators.joins import lookup_joiner, salted_join
-from claimtally.operators.lineage import cached
+from claimtally.operators.joins import salted_join
 from claimtally.sinks.append_table import AppendOnceTable
 from claimtally.sources.typed import CHARGE, PAYMENT, is_charge, typed_lines
 from claimtally.streaming.runtime import StreamJob, TotalsJob
@@ -61,7 +60,8 @@ class ChargePayments(StreamJob):
     """Pair each charge with the payments of its charge id that are posted ``within_days`` after it.
 
     Either side may arrive first, by any margin. Lines wait in periods as long as the time limit, so a
-    partner can only be in the same period or a neighbouring one.
+    partner can only be in the same period or a neighbouring one. Each line is marked with the batch that
+    first brought it, and a batch makes only the pairs that have one of its own lines.
     """
 
     name = "charge_payments"
@@ -70,7 +70,7 @@ class ChargePayments(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, within_days: int = 60):
         super().__init__(spark, out_dir)
         self._within_days = within_days
-        lines = self.batch_schema()
+        lines = self.batch_schema().add("first_batch", "long")
         pairs = StructType.fromDDL(
             f"charge_line_id string, payment_line_id string, charged {MONEY}, paid {MONEY},"
             " lag_seconds long, period int"
@@ -92,28 +92,29 @@ class ChargePayments(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        periods = self._lines.append(batch)
+        periods = self._lines.append(batch.withColumn("first_batch", F.lit(batch_id)))
         nearby = self._lines.read({period + step for period in periods for step in (-1, 0, 1)})
-        with cached(batch.select("charge_id").distinct()) as touched:
-            among_touched = lookup_joiner(nearby, touched, ["charge_id"], "left_semi", spread_by=["line_id"])
-            with cached(among_touched(touched)) as related:
-                self._pairs.append(self._match(related))
+        charges, payments = nearby.where(is_charge()), nearby.where(~is_charge())
+        is_new = F.col("first_batch") == batch_id
+        with_new_charge = self._match(charges.where(is_new), payments)
+        with_new_payment = self._match(charges.where(~is_new), payments.where(is_new))
+        self._pairs.append(with_new_charge.unionByName(with_new_payment))
 
     def read(self) -> DataFrame:
         return self._pairs.read().drop("period")
 
-    def _match(self, lines: DataFrame) -> DataFrame:
+    def _match(self, charges: DataFrame, payments: DataFrame) -> DataFrame:
         period = F.col("period")
-        charges = lines.where(is_charge()).select(
+        payable = charges.select(
             "charge_id",
             F.explode(F.array(period, period + 1)).alias("period"),
             F.col("line_id").alias("charge_line_id"),
             F.col("money").alias("charged"),
             F.col("second").alias("charged_at"),
         )
-        payments = lines.where(~is_charge()).withColumnsRenamed({"line_id": "payment_line_id", "money": "paid"})
         return (
-            salted_join(payments, charges, ["charge_id", "period"], spread_by=["payment_line_id"])
+            salted_join(payments, payable, ["charge_id", "period"], spread_by=["line_id"])
+            .withColumnsRenamed({"line_id": "payment_line_id", "money": "paid"})
             .withColumn("lag_seconds", F.col("second") - F.col("charged_at"))
             .where(F.col("lag_seconds").between(0, self._within_days * SECONDS_PER_DAY))
         )
