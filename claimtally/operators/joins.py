@@ -44,6 +44,11 @@ def salted_join(
     return _join_with_salts(facts, lookup, keys, how, spread_by, hot)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if the size of its files is within the limit."""
+    return F.broadcast(table) if _estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit. A session that turns broadcasts off is obeyed."""
     if _broadcast_threshold(rows.sparkSession) < 0:
@@ -79,9 +84,12 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _spark_will_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_threshold(rows.sparkSession)
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -54,8 +54,9 @@ def repeated_row_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _audit_copies(table_name: str, table: DataFrame, amount: Column) -> DataFrame:
     """Whole rows are compared by their SHA-256 digest, which keeps long notes out of the shuffle."""
-    values = F.array(*(blank_to_null(F.col(quoted(name))) for name in table.columns))
-    digest = F.unhex(F.sha2(F.to_json(values), 256))
+    values = [F.coalesce(quoted(name), F.lit("")) for name in table.columns]
+    # The lengths go first, so that no two different rows are spelled alike.
+    digest = F.unhex(F.sha2(F.concat_ws(",", *map(F.octet_length, values), *values), 256))
     copies = F.col("count")
     return (
         table.groupBy(digest.alias("digest"), amount.alias("amount"))

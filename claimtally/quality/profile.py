@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.money import or_zero, parse_money_lenient, parse_money_safe, sum_or_zero
+from claimtally.functions.money import parse_money_lenient, parse_money_safe, sum_or_zero
 from claimtally.functions.text import blank_to_null, quoted
 from claimtally.operators.frames import union_all
 
@@ -44,29 +44,38 @@ def _audit_table(table_name: str, table: DataFrame) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: its blanks, exact number of different values, longest value and commonest value."""
-    value, occurrences = F.col("value"), F.col("occurrences")
+    """Per column: its blanks, exact number of different values, longest value and commonest value.
+
+    Cells carry the number of their column, which is cheaper to hash and sort than its two names.
+    """
+    names, cells = [], []
+    for table_name, table in tables.items():
+        numbered = table.select(F.posexplode(F.array(*map(quoted, table.columns))).alias("position", "value"))
+        cells.append(numbered.select((F.col("position") + len(names)).alias("column"), "value"))
+        names += [[table_name, column_name] for column_name in table.columns]
+
+    value, occurrences = F.col("value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-occurrences).alias("rarity"), value)))
-    return (
-        union_all(_cells(name, table) for name, table in tables.items())
-        .groupBy("table_name", "column_name", blank_to_null(value).alias("value"))
-        .agg(F.sum(occurrences).alias("occurrences"))
-        .groupBy("table_name", "column_name")
+    figures = (
+        union_all(cells)
+        .groupBy("column", blank_to_null(value).alias("value"))
+        .count()
+        .groupBy("column")
         .agg(
-            sum_or_zero(F.when(value.isNull(), occurrences)).alias("missing"),
+            F.sum(F.when(value.isNull(), occurrences)).alias("missing"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).cast("bigint").alias("max_length"),
             commonest["value"].alias("top_value"),
-            or_zero(-commonest["rarity"]).alias("top_count"),
+            (-commonest["rarity"]).alias("top_count"),
         )
     )
-
-
-def _cells(table_name: str, table: DataFrame) -> DataFrame:
-    """Every cell, and one of no weight per column so that an empty table is profiled too."""
-    cells = table.unpivot([], None, "column_name", "value").withColumn("occurrences", F.lit(1))
-    columns = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
-    return cells.unionByName(columns, allowMissingColumns=True).withColumn("table_name", F.lit(table_name))
+    columns = figures.sparkSession.range(1).select(F.posexplode(F.lit(names)).alias("column", "names"))
+    return (
+        columns.select("column", F.col("names")[0].alias("table_name"), F.col("names")[1].alias("column_name"))
+        .join(figures, "column", "left")
+        .fillna(0, subset=["missing", "distinct_values", "top_count"])
+        .drop("column")
+    )
 
 
 def money_readings(encounters: DataFrame, transactions: DataFrame) -> DataFrame:

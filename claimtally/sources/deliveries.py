@@ -59,10 +59,17 @@ def inspect_files(export_files: DataFrame, table_names: Sequence[str] = EXPORT_T
 
 
 def validate_exports(export_files: DataFrame) -> DataFrame:
-    """The status of the five files that each export should have, and whether it is ``loadable``."""
+    """The status of the five files that each export should have, and whether it is ``loadable``.
+
+    Should a folder hold a name twice, the file with the greater id counts.
+    """
     exports = export_files.select("export_id").distinct()
     expected = exports.withColumn("table_name", F.explode(F.lit(list(EXPORT_TABLES))))
-    verdicts = inspect_files(export_files).select("export_id", "table_name", "status", "row_count")
+    verdicts = (
+        inspect_files(export_files)
+        .groupBy("export_id", "table_name")
+        .agg(*(F.max_by(name, "file_id").alias(name) for name in ("status", "row_count")))
+    )
     return (
         expected.join(verdicts, ["export_id", "table_name"], "left")
         .fillna({"status": "missing_file"})

@@ -14,6 +14,7 @@ from claimtally.functions.dates import parse_date, parse_time
 from claimtally.functions.money import parse_money_safe
 from claimtally.functions.payers import classify_payer
 from claimtally.functions.text import blank_to_null
+from claimtally.operators.joins import broadcast_if_small
 
 _Fields = Mapping[str, tuple[str, Callable[[Column], Column]]]
 
@@ -143,12 +144,9 @@ def typed_enrollment(payer_transitions: DataFrame) -> DataFrame:
 
 
 def with_payer(rows: DataFrame, payers: DataFrame) -> DataFrame:
-    """Replace ``payer_id`` by ``payer_name`` and ``payer_type``, keeping rows of unknown payers.
-
-    There is no hint: Spark broadcasts the payers after checking the size of their files.
-    """
+    """Replace ``payer_id`` by ``payer_name`` and ``payer_type``, keeping rows of unknown payers."""
     return (
-        rows.join(_select(payers, _PAYER_FIELDS, ()), "payer_id", "left")
+        rows.join(broadcast_if_small(_select(payers, _PAYER_FIELDS, ())), "payer_id", "left")
         .withColumn("payer_type", classify_payer(F.col("payer_name"), F.col("ownership")))
         .drop("payer_id", "ownership")
     )
