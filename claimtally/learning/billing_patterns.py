@@ -120,11 +120,11 @@ def _with_deviations(cells: DataFrame) -> DataFrame:
     site_lines = F.col("site_lines")
     usual_price = _shrunk(F.col("site_price") * site_lines, site_lines, F.col("procedure_price"))
     chance = _shrunk(F.col("choice_lines") - lines, F.col("case_lines") - lines, F.col("procedure_lines") / all_lines)
-    judged = materialize(normed.withColumns({"price": log_price - usual_price, "surprise": -F.log(chance)}))
+    assessed = materialize(normed.withColumns({"price": log_price - usual_price, "surprise": -F.log(chance)}))
 
     surprise, procedure_price = F.col("surprise"), F.col("procedure_price")
     case_norms = {"case_surprise": _line_mean(surprise), "case_price": _line_mean(procedure_price)}
-    return _with_norms(judged, judged, _CASE, case_norms).withColumns(
+    return _with_norms(assessed, assessed, _CASE, case_norms).withColumns(
         {"intensity": procedure_price - F.col("case_price"), "rarity": surprise - F.col("case_surprise")}
     )
 

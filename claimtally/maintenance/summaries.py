@@ -16,7 +16,7 @@ from claimtally.functions.dates import service_year
 from claimtally.functions.money import MONEY_SUM, parse_money_safe, sum_or_zero
 from claimtally.maintenance.visit_store import EXPORT_VERSION, VisitStore
 from claimtally.operators.lineage import materialize
-from claimtally.sinks.upsert_table import UpsertTable
+from claimtally.sinks.upsert_table import NO_VERSION, UpsertTable
 
 
 class VisitSummary(ABC):
@@ -26,11 +26,12 @@ class VisitSummary(ABC):
 
     def update(self, visits: VisitStore) -> None:
         """Summarize the export if that has not been done, and then catch up with any merges."""
-        export = visits.read(EXPORT_VERSION).withColumn("sign", F.lit(1))
-        self.table.replace(self._initial(self._totals(export)), EXPORT_VERSION)
+        if self.table.version() == NO_VERSION:
+            export = visits.read(EXPORT_VERSION).withColumn("sign", F.lit(1))
+            self.table.replace(self._initial(self._totals(export)), EXPORT_VERSION)
         reflected, current = self.table.version(), visits.version()
         if reflected < current:
-            moves = materialize(self._totals(visits.moves_since(reflected)))
+            moves = materialize(self._totals(visits.moves_between(reflected, current)))
             self.table.upsert(self._revised(self.table.rows_of(moves), moves), current, clear=moves)
 
     def read(self) -> DataFrame:

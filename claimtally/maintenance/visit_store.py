@@ -63,11 +63,11 @@ class VisitStore:
         """The visits that exist now, or that did at ``version``. Untouched ones have a null stamp."""
         return _existing(self._table.read(version))
 
-    def moves_since(self, version: int) -> DataFrame:
-        """The visits changed after ``version``: as they were with ``sign`` -1, and as they are with 1."""
-        changed = self._table.keys_changed_since(version)
-        before = self._table.rows_of(changed, version).withColumn("sign", F.lit(-1))
-        after = self._table.rows_written_since(version).withColumn("sign", F.lit(1))
+    def moves_between(self, earlier: int, later: int) -> DataFrame:
+        """The visits that changed between two versions: as they were with ``sign`` -1, and as they became with 1."""
+        changed = self._table.keys_changed_since(earlier, later)
+        before = self._table.rows_of(changed, earlier).withColumn("sign", F.lit(-1))
+        after = self._table.rows_written_since(earlier, later).withColumn("sign", F.lit(1))
         return _existing(before.unionByName(after))
 
 

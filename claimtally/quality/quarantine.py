@@ -38,8 +38,8 @@ def split_encounters(
     encounters: DataFrame, patients: DataFrame, payers: DataFrame, out_dir: str
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the clean table and the quarantine in ``out_dir``, and return both. Each visit is in one."""
-    judged = materialize(with_faults(encounters, patients, payers))
+    assessed = materialize(with_faults(encounters, patients, payers))
     sound = F.col("reasons") == ""
-    clean = store_table(typed_visits(judged.where(sound)), out_dir, "clean_encounters")
-    quarantine = store_table(judged.where(~sound), out_dir, "quarantined_encounters")
+    clean = store_table(typed_visits(assessed.where(sound)), out_dir, "clean_encounters")
+    quarantine = store_table(assessed.where(~sound), out_dir, "quarantined_encounters")
     return clean, quarantine

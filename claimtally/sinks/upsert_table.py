@@ -66,13 +66,13 @@ class UpsertTable:
         """The rows whose key occurs in ``keys``."""
         return self._match_keys(self.read(version), keys, "left_semi")
 
-    def keys_changed_since(self, version: int) -> DataFrame:
+    def keys_changed_since(self, version: int, until: int | None = None) -> DataFrame:
         """The keys that were upserted or deleted after ``version``, possibly with repeats."""
-        return self._changes_since(version).select(*self.keys)
+        return self._changes_since(version, until).select(*self.keys)
 
-    def rows_written_since(self, version: int) -> DataFrame:
+    def rows_written_since(self, version: int, until: int | None = None) -> DataFrame:
         """The latest rows of the keys that were upserted after ``version``. No snapshot is read."""
-        return self._newest(self._changes_since(version))
+        return self._newest(self._changes_since(version, until))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as the whole table."""
@@ -94,7 +94,7 @@ class UpsertTable:
             self._write_snapshot(self.read(), version)
 
     def superseded(self) -> list[str]:
-        """Folders that only earlier versions need, for a retention job to remove in its own time."""
+        """Folders that only earlier versions need. Remove them, all at once, when no follower lags behind."""
         snapshots, deltas = self._live_commits()
         return [commit.path for commit in self._commits() if commit not in snapshots + deltas]
 
@@ -103,15 +103,21 @@ class UpsertTable:
         names = ((folder, _COMMIT_NAME.fullmatch(posixpath.basename(folder))) for folder in folders)
         return sorted(_Commit(int(name[1]), name[2], folder) for folder, name in names if name)
 
+    def _commits_until(self, version: int | None) -> list[_Commit]:
+        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
+        if version not in (None, NO_VERSION, *(commit.version for commit in commits)):
+            raise LookupError(f"{self.path} does not hold version {version}")
+        return commits
+
     def _live_commits(self, version: int | None = None) -> tuple[list[_Commit], list[_Commit]]:
         """The last snapshot, if any, and the deltas after it."""
-        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
+        commits = self._commits_until(version)
         snapshots = [commit for commit in commits if commit.kind == _SNAPSHOT][-1:]
         return snapshots, [commit for commit in commits if not snapshots or commit > snapshots[0]]
 
-    def _changes_since(self, version: int) -> DataFrame:
-        deltas = [commit for commit in self._commits() if commit.kind == _DELTA and commit.version > version]
-        return self._read(deltas, self._delta_schema())
+    def _changes_since(self, version: int, until: int | None) -> DataFrame:
+        later = sorted(set(self._commits_until(until)) - set(self._commits_until(version)))
+        return self._read([commit for commit in later if commit.kind == _DELTA], self._delta_schema())
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = F.max(_VERSION).over(Window.partitionBy(*self.keys))

@@ -2,7 +2,7 @@
 
 ``export_files`` holds one whole file per row: ``file_id``, the ``export_id`` of its folder, ``file_name``
 and ``body``. Senders differ in column order, header spelling, quoting and line ends, so each file is bound
-by its own header. Files are judged where they are read, and no body is shuffled.
+by its own header. Files are assessed where they are read, and no body is shuffled.
 """
 
 from collections.abc import Sequence

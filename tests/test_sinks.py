@@ -41,6 +41,13 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_clears_others(spark, table)
     assert_same_rows(rows_of(table.rows_written_since(0)), [("a/b", 6), (None, 7), ("new", 8)])
 
 
+def test_a_version_that_is_not_held_is_an_error_and_not_an_empty_table(spark, table):
+    table.replace(frame(spark, SCHEMA, [("a", 1)]), 5)
+    for read in (table.read, table.keys_changed_since, table.rows_written_since):
+        with pytest.raises(LookupError, match="version 4"):
+            read(4)
+
+
 def test_a_replayed_version_changes_nothing(spark, table):
     table.upsert(frame(spark, SCHEMA, [("a", 1)]), 5)
     table.upsert(frame(spark, SCHEMA, [("a", 2)]), 5)
