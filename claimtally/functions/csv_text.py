@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Every quantifier is possessive, so matching takes linear time and no stack however long a field is.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED_FIELD}|[^",]*+)'
+_FIELD = rf'(?:{_QUOTED_FIELD}|[^",\n]*+)'
 _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_RECORD = r'(?!\z)((?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)*+)(?:\r?\n|\z)'
 
@@ -24,6 +24,12 @@ def first_record(body: Column) -> Column:
     return F.when(body != "", F.regexp_extract(body, _NEXT_RECORD, 1))
 
 
+def has_width(body: Column, width: Column) -> Column:
+    """Whether every record of a whole file is soundly quoted and has ``width`` fields. Nothing is split."""
+    record = F.concat(F.lit(f"{_FIELD}(?:,{_FIELD}){{"), (width - 1).cast("string"), F.lit(r"}+(?:\r?\n|\z)"))
+    return F.rlike(body, F.concat(F.lit(r"\A(?:"), record, F.lit(r")*+\z")))
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record; null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -40,19 +40,29 @@ def spend_cube(enc: DataFrame) -> DataFrame:
     """Spend by year, site of care and payer class, with every subtotal.
 
     ``level`` tells a subtotal from a real null: it adds 4 if the year is left out, 2 for the site of care
-    and 1 for the payer class. Visits are summed per patient before the cube multiplies its input by eight.
+    and 1 for the payer class.
+
+    ``cube`` with a distinct count would shuffle each patient once per subtotal. Here a patient's few sums are
+    first brought together, so the subtotals are formed and counted in place.
     """
-    return (
+    left_out = {
+        name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(CUBE_DIMENSIONS, (4, 2, 1))
+    }
+    subtotals = (
         spend_by(enc, *CUBE_DIMENSIONS, "patient_id")
-        .cube(*CUBE_DIMENSIONS)
+        .repartition("patient_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7).cast("bigint"))))
+        .withColumns(left_out)
+    )
+    return (
+        spend_by(subtotals, "level", *CUBE_DIMENSIONS, "patient_id")
+        .groupBy("level", *CUBE_DIMENSIONS)
         .agg(
-            F.grouping_id().alias("level"),
             F.sum("encounters").alias("encounters"),
-            F.count_distinct("patient_id").alias("patients"),
+            F.count("patient_id").alias("patients"),
             F.sum("total_cost").alias("total_cost"),
             F.sum("payer_coverage").alias("payer_covered"),
         )
-        .select("level", *CUBE_DIMENSIONS, "encounters", "patients", "total_cost", "payer_covered")
     )
 
 

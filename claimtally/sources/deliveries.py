@@ -2,7 +2,7 @@
 
 ``export_files`` holds one whole file per row: ``file_id``, the ``export_id`` of its folder, ``file_name``
 and ``body``. Senders differ in column order, header spelling, quoting and line ends, so each file is bound
-by its own header. Files are assessed where they are read, and no body is shuffled.
+by its own header. Files are assessed where they are read, and no whole body is shuffled.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.functions.csv_text import first_record, split_fields, split_records
+from claimtally.functions.csv_text import first_record, has_width, split_fields, split_records
 from claimtally.functions.text import blank_to_null, clean_name
 from claimtally.sources.schema import EXPORT_TABLES, REQUIRED_COLUMNS
 
@@ -32,29 +32,26 @@ def header_names(export_files: DataFrame) -> DataFrame:
 
 
 def inspect_files(export_files: DataFrame, table_names: Sequence[str] = EXPORT_TABLES) -> DataFrame:
-    """The files of the named tables, each with its lower-case ``columns``, ``row_count`` and ``status``.
+    """The files of the named tables, each with its lower-case ``columns`` and its ``status``.
 
     The status is the first that applies of ``empty_file``, ``name_clash``, ``missing_column``, ``bad_row``
     and ``ok``. Broken quoting, also in the header, is a bad row.
     """
-    records, columns = F.col("records"), F.col("columns")
+    body, columns = F.col("body"), F.col("columns")
     required = _required_columns(F.col("table_name"))
     status = (
-        F.when(F.col("body") == "", "empty_file")
+        F.when(body == "", "empty_file")
         .when(F.size(F.array_distinct(columns)) < F.size(columns), "name_clash")
         .when(F.size(F.array_except(required, columns)) > 0, "missing_column")
-        .when(F.forall(records, lambda record: F.array_size(split_fields(record)) == F.size(columns)), _OK)
+        .when(has_width(body, F.array_size(columns)), _OK)
         .otherwise("bad_row")
     )
-    header = split_fields(F.get(records, 0))
+    header = split_fields(first_record(body))
     return (
         export_files.where(F.col("file_name").isin([f"{name}.csv" for name in table_names]))
         .withColumn("table_name", F.substring_index("file_name", ".", 1))
-        .withColumn("records", split_records(F.col("body")))
         .withColumn("columns", F.transform(header, lambda name: F.lower(clean_name(name))))
         .withColumn("status", status)
-        .withColumn("row_count", F.when(F.col("status") == _OK, F.size(records) - 1).cast("bigint"))
-        .drop("records")
     )
 
 
@@ -65,8 +62,10 @@ def validate_exports(export_files: DataFrame) -> DataFrame:
     """
     exports = export_files.select("export_id").distinct()
     expected = exports.withColumn("table_name", F.explode(F.lit(list(EXPORT_TABLES))))
+    row_count = F.when(F.col("status") == _OK, F.size(split_records(F.col("body"))) - 1).cast("bigint")
     verdicts = (
         inspect_files(export_files)
+        .select("export_id", "table_name", "file_id", "status", row_count.alias("row_count"))
         .groupBy("export_id", "table_name")
         .agg(*(F.max_by(name, "file_id").alias(name) for name in ("status", "row_count")))
     )
@@ -88,6 +87,8 @@ def accepted_records(inspected: DataFrame, table_name: str) -> DataFrame:
         inspected.where((F.col("table_name") == table_name) & (F.col("status") == _OK))
         .select("file_id", "columns", F.posexplode(split_records(F.col("body"))).alias("row_no", "record"))
         .where(F.col("row_no") > 0)
+        # The records of a large file are parsed and written by many tasks.
+        .repartition("file_id", "row_no")
         .withColumn("fields", split_fields(F.col("record")))
         .select("file_id", F.col("row_no").cast("bigint"), *values)
     )

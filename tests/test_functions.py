@@ -149,6 +149,13 @@ def test_broken_quoting_spoils_only_what_follows(spark):
     assert on_text(spark, parsed, ['a\n"b', 'a\n"b"c\n', "a\n\n"]) == [[["a"], None], [["a"], None], [["a"], [""]]]
 
 
+def test_a_file_has_a_width_only_if_every_record_has(spark):
+    sound = ["a,b", 'a,b\r\n"x\n,",\r\n', "a,b\n" * 100_000]
+    faulty = ["a,b\n\n", "a,b\nc", "a,b\nc,d,e\n", 'a,b\nc,"d', 'a,b\nc,d"e\n']
+    verdicts = on_text(spark, lambda body: csv_text.has_width(body, F.lit(2)), sound + faulty)
+    assert verdicts == [True] * len(sound) + [False] * len(faulty)
+
+
 def test_a_very_long_field_is_read_whole(spark):
     field = 'a "quote",\n' * 50_000
     assert on_text(spark, parsed, ['"' + field.replace('"', '""') + '",x']) == [[[field, "x"]]]
