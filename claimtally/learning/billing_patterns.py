@@ -110,12 +110,15 @@ def _with_deviations(cells: DataFrame) -> DataFrame:
     """Add the three signals to each cell."""
     lines, log_price = F.col("lines"), F.col("log_price")
     all_lines = cells.agg(F.sum(lines)).scalar()
+    norms_by_keys = [
+        (["procedure_code"], {"procedure_lines": F.sum(lines), "procedure_price": _line_mean(log_price)}),
+        (["procedure_code", "site"], {"site_lines": F.sum(lines), "site_price": _line_mean(log_price)}),
+        (["procedure_code", *_CASE], {"choice_lines": F.sum(lines)}),
+        (_CASE, {"case_lines": F.sum(lines)}),
+    ]
     normed = cells
-    for name, keys in {"procedure": ["procedure_code"], "site": ["procedure_code", "site"]}.items():
-        norms = {f"{name}_lines": F.sum(lines), f"{name}_price": _line_mean(log_price)}
+    for keys, norms in norms_by_keys:
         normed = _with_norms(normed, cells, keys, norms)
-    normed = _with_norms(normed, cells, [*_CASE, "procedure_code"], {"choice_lines": F.sum(lines)})
-    normed = _with_norms(normed, cells, _CASE, {"case_lines": F.sum(lines)})
 
     site_lines = F.col("site_lines")
     usual_price = _shrunk(F.col("site_price") * site_lines, site_lines, F.col("procedure_price"))

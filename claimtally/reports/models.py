@@ -43,9 +43,10 @@ def enrich_encounters(
     encounters: DataFrame, payers: DataFrame, patients: DataFrame, money: MoneyRule = "safe"
 ) -> DataFrame:
     """``enc``: every visit with its year, cost split, payer class and demographics. None is lost."""
-    demographics = typed_patients(patients, "gender", "birthdate")
+    demographics = _registrations(patients, "gender", "birthdate")
     visits = salted_join(_priced_visits(encounters, money), demographics, ["patient_id"], "left", spread_by=_SPREAD_BY)
-    return with_payer(visits, payers).select(*ENC_COLUMNS)
+    each_copy = F.explode_outer(F.sequence(F.lit(1), "copies"))
+    return with_payer(visits, payers).withColumn("copy", each_copy).select(*ENC_COLUMNS)
 
 
 def counted_encounters(

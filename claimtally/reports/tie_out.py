@@ -8,7 +8,7 @@ from claimtally.functions.text import blank_to_null
 from claimtally.operators.frames import union_all
 from claimtally.reports.models import ClaimsModel, spend_by
 from claimtally.reports.spend import REPORTS
-from claimtally.sources.typed import typed_patients
+from claimtally.sources.typed import distinct_patients
 
 _VISIT_REPORTS = ("by_encounter_class", "by_payer")
 _PATIENT_REPORTS = ("high_cost_patients", "cost_by_age_sex")
@@ -37,6 +37,6 @@ def _unknown_patient_cost(model: ClaimsModel) -> DataFrame:
     return (
         model.tables.encounters.groupBy(blank_to_null(F.col("patient")).alias("patient_id"))
         .agg(F.sum(cost).alias("total_cost"))
-        .join(typed_patients(model.tables.patients), "patient_id", "left_anti")
+        .join(distinct_patients(model.tables.patients), "patient_id", "left_anti")
         .agg(sum_or_zero("total_cost"))
     )
