@@ -7,7 +7,7 @@ from claimtally.functions.ages import age_band, age_elapsed
 from claimtally.functions.money import sum_or_zero
 from claimtally.functions.ratios import ratio
 from claimtally.operators.joins import lookup_joiner
-from claimtally.operators.lineage import materialize
+from claimtally.operators.lineage import cached, materialize
 from claimtally.reports.models import as_of_time
 from claimtally.sources.typed import distinct_patients, typed_conditions, visits_by_id
 
@@ -66,24 +66,32 @@ def fitted_condition_cost(conditions: DataFrame, encounters: DataFrame, iteratio
         .select(F.unhex(F.sha2(F.to_json("codes"), 256)).alias("combination"), "codes", "visits", "cost")
         .select("combination", F.explode("codes").alias("code"), "visits", "cost")
     )
-    weights = materialize(members.groupBy("code").agg(F.sum("visits").alias("encounters"), F.lit(1.0).alias("weight")))
+    # Held by combination, so that an iteration shuffles only one sum per code and partition.
+    with cached(members.repartition("combination")) as by_combination:
+        weights = _fit_weights(by_combination, iterations)
+    return weights.select(
+        "code",
+        "encounters",
+        F.col("weight").alias("cost_per_visit"),
+        (F.col("weight") * F.col("encounters")).alias("attributed_cost"),
+    )
+
+
+def _fit_weights(members: DataFrame, iterations: int) -> DataFrame:
+    encounters = F.sum("visits").alias("encounters")
+    weights = materialize(members.groupBy("code").agg(encounters, F.lit(1.0).alias("weight")))
     with_weights = lookup_joiner(members, weights, ["code"], spread_by=["combination"])
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("combination"))
-    for iteration in range(1, iterations + 1):
+    for remaining in reversed(range(iterations)):
         weights = (
             with_weights(weights)
             .withColumn("received", F.col("cost") * share)
             .groupBy("code")
-            .agg(F.sum("visits").alias("encounters"), (F.sum("received") / F.sum("visits")).alias("weight"))
+            .agg(encounters, (F.sum("received") / F.sum("visits")).alias("weight"))
         )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
             weights = materialize(weights)
-    return weights.select(
-        "code",
-        "encounters",
-        F.col("weight").alias("cost_per_visit"),
-        (F.col("weight") * F.col("encounters")).alias("attributed_cost"),
-    )
+    return weights
 
 
 def top_conditions_by_age_band(

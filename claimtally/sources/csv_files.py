@@ -1,6 +1,7 @@
 """Read a claims export: a folder with one ``<table>.csv`` for each of five tables.
 
 A ``<table>.csv`` is a UTF-8 file with a header, or a folder of such files that all have the same header.
+Records end in LF or in CRLF, as the header does.
 """
 
 import csv

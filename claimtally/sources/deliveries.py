@@ -21,8 +21,9 @@ def header_names(export_files: DataFrame) -> DataFrame:
     """One row per header field of every file: its safe column name, and whether another field shares it."""
     column_name = clean_name(F.col("raw_name"))
     namesakes = F.count("*").over(Window.partitionBy("file_id", F.lower(column_name)))
-    fields = F.posexplode(split_fields(first_record(F.col("body")))).alias("index", "raw_name")
-    return export_files.select("file_id", fields).select(
+    fields = F.posexplode(split_fields(F.col("header"))).alias("index", "raw_name")
+    headers = export_files.withColumn("header", first_record(F.col("body")))
+    return headers.select("file_id", fields).select(
         "file_id",
         (F.col("index") + 1).cast("bigint").alias("position"),
         "raw_name",
@@ -46,12 +47,13 @@ def inspect_files(export_files: DataFrame, table_names: Sequence[str] = EXPORT_T
         .when(has_width(body, F.array_size(columns)), _OK)
         .otherwise("bad_row")
     )
-    header = split_fields(first_record(body))
     return (
         export_files.where(F.col("file_name").isin([f"{name}.csv" for name in table_names]))
         .withColumn("table_name", F.substring_index("file_name", ".", 1))
-        .withColumn("columns", F.transform(header, lambda name: F.lower(clean_name(name))))
+        .withColumn("header", first_record(body))
+        .withColumn("columns", F.transform(split_fields(F.col("header")), lambda name: F.lower(clean_name(name))))
         .withColumn("status", status)
+        .drop("header")
     )
 
 
