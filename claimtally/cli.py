@@ -25,7 +25,10 @@ _SHOWN_ROWS = 50
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and args.out_dir and not _stores_output(args.name):
+        parser.error(f"{args.name} stores nothing in --out-dir; use --csv-dir to keep its result")
     if args.command == "list":
         _list_queries()
         return 0
@@ -33,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("claimtally").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except ExportError as error:
+    except (ExportError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -78,6 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stores_output(name: str) -> bool:
+    return "out_dir" in inspect.signature(catalog.all_queries()[name]).parameters
+
+
 def _list_queries() -> None:
     for topic in catalog.TOPICS:
         print(topic)
@@ -106,8 +113,7 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = catalog.all_queries()[args.name]
-    stores = "out_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, out_dir=args.out_dir) if stores else query(spark, args.data_dir)
+    result = query(spark, args.data_dir, out_dir=args.out_dir) if args.out_dir else query(spark, args.data_dir)
     if args.csv_dir:
         write_report_csv(result, args.csv_dir, args.name)
     else:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimtally.sources.files import glob
 from claimtally.sources.schema import EXPORT_TABLES
 
 
@@ -62,6 +63,14 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """:func:`table_path` for a table that must exist."""
+    path = table_path(data_dir, name)
+    if not glob(spark, path):
+        raise FileNotFoundError(f"{path} is missing")
+    return path
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> ClaimsTables:
     """The Parquet tables in ``data_dir``."""
-    return ClaimsTables(lambda name: spark.read.parquet(table_path(data_dir, name)))
+    return ClaimsTables(lambda name: spark.read.parquet(find_table(spark, data_dir, name)))

@@ -13,9 +13,8 @@ from pyspark.sql.types import StructType
 
 from claimtally.operators.frames import empty_frame
 from claimtally.sinks.upsert_table import UpsertTable
-from claimtally.sources.files import glob
 from claimtally.sources.schema import STREAM_SCHEMAS
-from claimtally.sources.tables import table_path
+from claimtally.sources.tables import find_table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,9 +26,7 @@ _STATE_ON_DISK = {
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of a table as a stream, with its declared schema."""
-    path = table_path(data_dir, table)
-    if not glob(spark, path):
-        raise FileNotFoundError(path)
+    path = find_table(spark, data_dir, table)
     reader = spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # By default the source skips files that are a week older than its newest. A copied file may well be.
     reader = reader.option("maxFileAge", "36500d")

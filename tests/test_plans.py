@@ -177,6 +177,14 @@ def test_the_command_line_loads_an_export_and_queries_it(spark, tmp_path):
 def test_the_command_line_names_a_missing_file(spark, tmp_path, capsys):
     assert cli.main(["refresh", write_export(tmp_path / "export", patients=None), str(tmp_path / "out")]) == 1
     assert "patients.csv is missing" in capsys.readouterr().err
+    assert cli.main(["query", "readmissions", str(tmp_path)]) == 1
+    assert "encounters.parquet is missing" in capsys.readouterr().err
+
+
+def test_the_command_line_refuses_an_output_folder_that_would_stay_empty(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "by_payer", "data", "--out-dir", "out"])
+    assert "--csv-dir" in capsys.readouterr().err
 
 
 def test_the_command_line_lists_every_query(capsys):
