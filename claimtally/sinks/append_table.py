@@ -1,5 +1,6 @@
 """Insert-only Parquet tables that store each key once."""
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -49,6 +50,12 @@ class AppendOnceTable:
             periods = {period for (period,) in offered.select(self.period).distinct().collect()}
             # Looked up from the stored side, so that a small batch is broadcast and history is not shuffled.
             known = self.read(periods).join(offered, keys, "left_semi")
-            new_rows = offered.join(known, keys, "left_anti").hint("rebalance", self.period)
-            new_rows.write.parquet(self.path, mode="append", partitionBy=self.period)
+            self._write(offered.join(known, keys, "left_anti"))
         return periods
+
+    def _write(self, rows: DataFrame) -> None:
+        # Hadoop commits all it finds in the staging folder of its attempt number. With the default number,
+        # that would include the files of a killed write, whose rows are being written again here.
+        attempt = secrets.randbits(31)
+        writer = rows.hint("rebalance", self.period).write.option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path, mode="append", partitionBy=self.period)

@@ -87,6 +87,16 @@ def test_an_append_only_table_stores_each_key_once(spark, tmp_path):
     assert all("month=2020-02" in file for file in table.read(["2020-02", "2020-03"]).inputFiles())
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left_uncommitted(spark, tmp_path):
+    schema = "key string, month string"
+    rows = frame(spark, schema, [("a", "2020-01")])
+    rows.write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0001_m_000000"), partitionBy="month")
+
+    table = AppendOnceTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], "month")
+    table.append(rows)
+    assert rows_of(table.read()) == [("a", "2020-01")]
+
+
 def test_every_visit_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     for _ in range(2):
         quarantine_encounters(spark, awkward_dir, str(tmp_path))
