@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from claimtally import catalog
 from claimtally.learning import high_cost_risk, queries, regression, segments, visit_cost
 from claimtally.sources.tables import open_tables
 from tests.support import SCHEMAS, raw_frame, rows_of, sample_dir, select, write_tables
@@ -208,3 +209,19 @@ def test_every_facility_with_charges_is_ranked(spark, data_dir):
     assert {row.organization for row in rows} == facilities
     assert [row.anomaly_rank for row in rows] == list(range(1, len(facilities) + 1))
     assert all(math.isfinite(row.anomaly_score) for row in rows)
+
+
+@pytest.mark.parametrize("query", catalog.topic_queries("learning").values())
+def test_a_model_can_be_fitted_to_one_patient_with_unvarying_visits(spark, tmp_path, query):
+    visit = {"patient": "p", "organization": "o", "encounterclass": "home", "total_claim_cost": "10"}
+    charge = {"id": "l", "type": "CHARGE", "amount": "10", "procedurecode": "9", "appointmentid": "2022"}
+    data_dir = write_tables(
+        tmp_path,
+        patients=[{"id": "p"}],
+        encounters=[{**visit, "id": year, "start": f"{year}-03-01T00:00:00Z"} for year in ("2022", "2023", "2024")],
+        conditions=[{"patient": "p", "encounter": "2022", "code": "7"}],
+        claims_transactions=[charge],
+    )
+    numbers = [value for row in rows_of(query(spark, data_dir)) for value in row if isinstance(value, float)]
+    assert numbers
+    assert all(map(math.isfinite, numbers))

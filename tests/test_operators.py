@@ -64,6 +64,14 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, monkeypatch):
     assert not joins.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 20_000)))
 
 
+def test_a_stored_table_is_marked_for_broadcast_only_below_the_limit(spark, tmp_path, monkeypatch):
+    spark.range(1000).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert joins.broadcast_if_small(table) is not table
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    assert joins.broadcast_if_small(table) is table
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_window_equals_a_plain_window(spark, as_if_large, keys):
     rows, value = skewed(spark), F.when(F.col("id") % 5 != 0, F.col("value"))
