@@ -4,19 +4,23 @@ Adaptive execution splits a skewed join only when both sides come straight from
 when the lookup side is an aggregate. These joins spread the hot keys themselves.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtally.operators.frames import unused_name
 from claimtally.operators.lineage import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
-# A key is hot if it holds more than one row in this many, so there are fewer hot keys than this.
-_HOT_ONE_IN = 200
+# A key with no more rows than this is never worth splitting.
+HOT_KEY_MIN_ROWS = 100
+
 _SALTS_PER_PARTITION = 4
-_SALT = "_salt"
+_SKETCH_ENTRIES_PER_PARTITION = 20
+_SKETCH_ENTRIES = range(4096, 1_000_001)
 
 
 def salted_join(
@@ -27,12 +31,14 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     count_keys_in: DataFrame | None = None,
+    part_copies: bool = True,
 ) -> DataFrame:
-    """Join ``facts`` to ``lookup``, dealing the facts of each hot key out over all partitions.
+    """Join ``facts`` to ``lookup``, dealing the facts of each hot key out over as many salts as they need.
 
-    A fact's salt is a hash of its ``spread_by`` columns and of the partition it comes from, which parts
-    even exact copies. Neither depends on row order, so a retried task deals its rows the same way again.
-    The lookup rows of hot keys are copied to every salt.
+    A fact's salt is a hash of its ``spread_by`` columns. With ``part_copies``, the partition it comes from
+    is hashed too, which parts even exact copies but keeps Spark from pushing later filters below the join.
+    Neither depends on row order, so a retried task deals its rows the same way again. The lookup rows of a
+    hot key are copied to each of its salts.
 
     Hot keys are found in one pass over the key columns of the facts, or of ``count_keys_in`` if that is a
     cheaper form of them. The pass is skipped when Spark's size check will broadcast the lookup anyway.
@@ -40,8 +46,27 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
     counted = facts if count_keys_in is None else count_keys_in
-    hot = [] if _spark_will_broadcast(lookup) else _hot_keys(counted, keys)
-    return _join_with_salts(facts, lookup, keys, how, spread_by, hot)
+    hot = {} if _spark_will_broadcast(lookup) else hot_key_salts(counted, keys)
+    return _join_with_salts(facts, lookup, keys, how, spread_by, hot, part_copies)
+
+
+def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, listed under the number of salts that they need, a power of two.
+
+    A key is hot if it has more rows than a mean shuffle partition, and than ``HOT_KEY_MIN_ROWS``. So there
+    are fewer hot keys than partitions. They are counted in a sketch, whose errors never affect a result.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = min(max(_SKETCH_ENTRIES_PER_PARTITION * partitions, _SKETCH_ENTRIES[0]), _SKETCH_ENTRIES[-1])
+    commonest = F.call_function("approx_top_k", _key_hash(keys), F.lit(min(partitions, entries)), F.lit(entries))
+    row_count, candidates = rows.agg(F.count("*"), commonest).first()
+    fair_share = max(row_count / partitions, HOT_KEY_MIN_ROWS)
+    hot: dict[int, list[int]] = {}
+    for key_hash, count in candidates:
+        if count > fair_share:
+            salts = 2 ** math.floor(math.log2(_SALTS_PER_PARTITION * count / fair_share))
+            hot.setdefault(salts, []).append(key_hash)
+    return hot
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -66,7 +91,7 @@ def lookup_joiner(
     """
     if fits_broadcast(like):
         return lambda lookup: facts.join(F.broadcast(lookup), list(keys), how)
-    hot = _hot_keys(facts, keys)
+    hot = hot_key_salts(facts, keys)
     return lambda lookup: _join_with_salts(facts, lookup, keys, how, spread_by, hot)
 
 
@@ -92,28 +117,23 @@ def _spark_will_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, from a sketch of fixed size. Which ones it finds never affects a result."""
-    commonest = F.call_function("approx_top_k", _key_hash(keys), F.lit(_HOT_ONE_IN), F.lit(5 * _HOT_ONE_IN))
-    row_count, candidates = rows.agg(F.count("*"), commonest).first()
-    return [key_hash for key_hash, count in candidates if count * _HOT_ONE_IN > row_count]
-
-
 def _join_with_salts(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
     spread_by: Sequence[str],
-    hot: list[int],
+    hot: Mapping[int, list[int]],
+    part_copies: bool = True,
 ) -> DataFrame:
     if not hot:
         return facts.join(lookup, list(keys), how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_key_hash(keys).isin(hot), _SALTS_PER_PARTITION * partitions).otherwise(1)
-    dealt = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salt = unused_name("_salt", facts, lookup)
+    salts = F.coalesce(*(F.when(_key_hash(keys).isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    origin = [F.spark_partition_id()] if part_copies else []
+    dealt = facts.withColumn(salt, F.pmod(F.hash(*origin, *spread_by), salts))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
