@@ -8,6 +8,7 @@ in a piece of megabytes.
 
 import base64
 import hashlib
+import os
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
@@ -44,9 +45,10 @@ class Vocabulary:
     split_pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def read(cls, path: str | Path, split_pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a ``.tiktoken`` file. Executors get it by broadcast, so they need no access to the path."""
-        vocabulary = cls(Path(path).read_bytes(), split_pattern)
+    def read(cls, name: str, folder: str | Path | None = None, split_pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+        """Read a ``.tiktoken`` file, by default from ``TOKENIZER_DIR``. Executors get it by broadcast."""
+        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+        vocabulary = cls(path.read_bytes(), split_pattern)
         if sum(len(token) == 1 for token in vocabulary.ranks()) != 256:
             raise ValueError(f"{path} lacks a token for some byte")
         return vocabulary

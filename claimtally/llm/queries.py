@@ -1,12 +1,12 @@
 """The corpus operators with their production settings, each over the whole tables of a data folder."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtally.llm import byte_pairs, licenses, mixing, passages, personal_data, quality
+from claimtally.llm import byte_pairs, languages, licenses, mixing, passages, personal_data, quality, toxicity
 from claimtally.llm.license_notices import BASE_PHRASES, STANDARD_NOTICES
+from claimtally.llm.near_duplicates import NearDuplicates
+from claimtally.llm.similar_vectors import group_similar_vectors
 from claimtally.sources.tables import open_tables
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -30,8 +30,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = byte_pairs.Vocabulary.read(os.path.join(folder, VOCABULARY_FILE))
+    vocabulary = byte_pairs.Vocabulary.read(VOCABULARY_FILE, tokenizer_dir)
     encoded = byte_pairs.encode_with_digests(_documents(spark, data_dir), vocabulary)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
@@ -58,6 +57,31 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where texts link if their five-word shingles are at least 75 percent alike."""
+    return NearDuplicates(_documents(spark, data_dir)).components()
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95, and whether it is the one that its group keeps."""
+    grouped = group_similar_vectors(open_tables(spark, data_dir)["embeddings"])
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter of them."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _is_held_out())
+    model = languages.fit_languages(docs.where(~F.col("held_out")))
+    return languages.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out quarter of them."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _is_held_out())
+    model = toxicity.fit_toxicity(docs, open_tables(spark, data_dir)["labels"].where(~_is_held_out()))
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end`` spans, with counts and a digest of the seed kinds."""
 
@@ -77,3 +101,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir)["documents"]
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
