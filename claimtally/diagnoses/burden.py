@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimtally.functions.money import or_zero, sum_or_zero
 from claimtally.functions.ratios import ratio
 from claimtally.operators.itemsets import frequent_sets
+from claimtally.operators.joins import HotKeys
 from claimtally.operators.lineage import materialize
 from claimtally.operators.spans import merge_spans, sums_within
 from claimtally.sources.typed import distinct_diagnoses, distinct_visits, typed_conditions
@@ -20,7 +21,7 @@ def active_condition_cost(conditions: DataFrame, encounters: DataFrame) -> DataF
     records = typed_conditions(conditions, "patient_id", "code", "first_day", "last_day")
     spans = merge_spans(records.dropna(subset=["patient_id", "code"]), ["patient_id", "code"])
     return (
-        sums_within(spans, daily_use(encounters), "patient_id", by=["code"])
+        sums_within(spans, daily_use(encounters), "patient_id", by=["code"], hot_keys=HotKeys(records, ["patient_id"]))
         .where(F.col("encounters") > 0)
         .groupBy("code")
         .agg(

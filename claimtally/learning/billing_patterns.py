@@ -36,9 +36,9 @@ _PRIOR_LINES = 10
 def unusual_billing_facilities(transactions: DataFrame, encounters: DataFrame, conditions: DataFrame) -> DataFrame:
     """Every facility with charges, ranked from the most unusual.
 
-    ``price_index`` and ``intensity_index`` are 1 for normal billing, and ``excess_charges`` is what the
-    facility charged beyond normal prices. ``anomaly_score`` is the length of the vector of the three
-    z-scores, and ``main_signal`` names the largest of them.
+    ``price_index`` and ``intensity_index`` are 1 for normal billing. ``excess_charges`` is the sum over the
+    facility's lines of the amount less the units at their normal price. ``anomaly_score`` is the length of the
+    vector of the three z-scores, and ``main_signal`` names the largest of them.
     """
     cells = materialize(_billing_cells(transactions, encounters, conditions))
     facilities = materialize(
@@ -47,6 +47,7 @@ def unusual_billing_facilities(transactions: DataFrame, encounters: DataFrame, c
         .agg(
             F.sum("lines").alias("claim_lines"),
             F.sum("charged").alias("total_charged"),
+            F.sum("excess").alias("excess_charges"),
             *(_line_mean(F.col(signal)).alias(signal) for signal in _SIGNALS),
             *(_line_mean(F.col(signal) ** 2).alias(f"{signal}_square") for signal in _SIGNALS),
         )
@@ -59,7 +60,7 @@ def unusual_billing_facilities(transactions: DataFrame, encounters: DataFrame, c
         "total_charged",
         F.exp("price").alias("price_index"),
         F.exp("intensity").alias("intensity_index"),
-        (F.col("total_charged") * (1 - F.exp(-F.col("price")))).alias("excess_charges"),
+        "excess_charges",
         *scores,
         F.sqrt(sum(F.col(name) ** 2 for name in scores)).alias("anomaly_score"),
         strongest["name"].alias("main_signal"),
@@ -69,7 +70,7 @@ def unusual_billing_facilities(transactions: DataFrame, encounters: DataFrame, c
 
 
 def _billing_cells(transactions: DataFrame, encounters: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Lines, charges and mean log price per facility, case and procedure."""
+    """Lines, charges, units and mean log price per facility, case and procedure."""
     per_visit = (
         priced_charges(transactions, "encounter_id")
         .distinct()
@@ -77,6 +78,7 @@ def _billing_cells(transactions: DataFrame, encounters: DataFrame, conditions: D
         .agg(
             F.count("*").alias("lines"),
             F.sum("amount").alias("charged"),
+            F.sum("units").alias("units"),
             F.avg(F.log("amount") - F.log("units")).alias("log_price"),
         )
     )
@@ -101,13 +103,14 @@ def _billing_cells(transactions: DataFrame, encounters: DataFrame, conditions: D
         .agg(
             F.sum("lines").alias("lines"),
             F.sum("charged").alias("charged"),
+            F.sum("units").alias("units"),
             _line_mean(F.col("log_price")).alias("log_price"),
         )
     )
 
 
 def _with_deviations(cells: DataFrame) -> DataFrame:
-    """Add the three signals to each cell."""
+    """Add the three signals to each cell, and the ``excess`` of its charges over normal prices."""
     lines, log_price = F.col("lines"), F.col("log_price")
     all_lines = cells.agg(F.sum(lines)).scalar()
     norms_by_keys = [
@@ -123,7 +126,10 @@ def _with_deviations(cells: DataFrame) -> DataFrame:
     site_lines = F.col("site_lines")
     usual_price = _shrunk(F.col("site_price") * site_lines, site_lines, F.col("procedure_price"))
     chance = _shrunk(F.col("choice_lines") - lines, F.col("case_lines") - lines, F.col("procedure_lines") / all_lines)
-    assessed = materialize(normed.withColumns({"price": log_price - usual_price, "surprise": -F.log(chance)}))
+    excess = F.col("charged") - F.col("units") * F.exp(usual_price)
+    assessed = materialize(
+        normed.withColumns({"price": log_price - usual_price, "excess": excess, "surprise": -F.log(chance)})
+    )
 
     surprise, procedure_price = F.col("surprise"), F.col("procedure_price")
     case_norms = {"case_surprise": _line_mean(surprise), "case_price": _line_mean(procedure_price)}

@@ -44,7 +44,7 @@ def expected_encounter_cost(
         scored = later.limit(0).withColumn("expected_cost", F.col("actual_cost"))
     else:
         model = visit_cost.fit_visit_cost(earlier)
-        store_model(model, out_dir or new_folder(spark, "models"), "visit_cost")
+        model.store(out_dir or new_folder(spark, "models"))
         scored = model.transform(later)
     return scored.select("encounter_id", "actual_cost", "expected_cost")
 

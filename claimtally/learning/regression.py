@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _EVERY_TOKEN = 2**31 - 1
+_TOLERANCE = 1e-9
 
-# Up to this many tokens, one pass solves the normal equations. Their matrix grows with its square.
-MAX_TOKENS_SOLVED_DIRECTLY = 2048
 
+class NotConverged(RuntimeError):
+    """A fit was still improving when it ran out of rounds."""
 
-def fit_token_ridge(examples: DataFrame, penalty: float, tolerance: float) -> PipelineModel:
+
+def fit_token_ridge(examples: DataFrame, penalty: float, max_rounds: int = 2000) -> PipelineModel:
     """Fit ``label`` as an intercept plus one weight per occurrence of each of a row's ``tokens``.
 
-    The fit minimizes the sum of squared errors plus ``penalty`` times the sum of squared weights. With
-    many tokens it iterates, until the gain is below ``tolerance``. The model's stages are the vocabulary
-    and the regression.
+    L-BFGS minimizes the sum of squared errors plus ``penalty`` times the sum of squared weights. The model's
+    stages are the vocabulary and the regression. Both are held in memory, so tokens must come from code lists
+    and not from ids that grow with the data.
     """
     row_count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
     vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_TOKEN).fit(examples)
@@ -27,11 +29,13 @@ def fit_token_ridge(examples: DataFrame, penalty: float, tolerance: float) -> Pi
         # MLlib averages the squared errors, and divides its penalty by the spread of the label.
         regParam=penalty * spread / row_count,
         standardization=False,
-        solver="normal" if len(vocabulary.vocabulary) <= MAX_TOKENS_SOLVED_DIRECTLY else "l-bfgs",
-        maxIter=500,
-        tol=tolerance,
-    )
-    return PipelineModel([vocabulary, regression.fit(vocabulary.transform(examples))])
+        solver="l-bfgs",
+        maxIter=max_rounds,
+        tol=_TOLERANCE,
+    ).fit(vocabulary.transform(examples))
+    if regression.summary.totalIterations >= max_rounds:
+        raise NotConverged(f"The ridge regression did not converge in {max_rounds} rounds")
+    return PipelineModel([vocabulary, regression])
 
 
 def store_model(model: PipelineModel, out_dir: str, name: str) -> None:

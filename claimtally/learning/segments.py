@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.learning.regression import NotConverged
 from claimtally.operators.joins import lookup_join
 from claimtally.operators.lineage import materialize
 from claimtally.sources.typed import distinct_visits
@@ -26,7 +27,7 @@ def visit_counts() -> list[Column]:
     return [count.alias(kind) for kind, count in counts.items()]
 
 
-def utilization_segments(encounters: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def utilization_segments(encounters: DataFrame, segments: int = 5, seed: int = 1, max_rounds: int = 1000) -> DataFrame:
     """Each patient's visit counts, k-means ``segment`` and ``distance`` from the segment's mean.
 
     Patients are compared on ln(1 + count). Segments are numbered from the lightest use to the heaviest.
@@ -44,21 +45,23 @@ def utilization_segments(encounters: DataFrame, segments: int = 5, seed: int = 1
         .withColumn("point", F.array(*(F.log1p(name) for name in VISIT_COUNTS)))
         .orderBy(*VISIT_COUNTS)
     )
-    labelled = _with_segments(_cluster(profiles, segments, seed), segments)
+    labelled = _with_segments(_cluster(profiles, segments, seed, max_rounds), segments)
     labels = labelled.select(*VISIT_COUNTS, "segment", "distance")
     segmented = lookup_join(patients, labels, VISIT_COUNTS, spread_by=["patient_id"])
     return segmented.select("patient_id", *labels.columns)
 
 
-def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+def _cluster(profiles: DataFrame, segments: int, seed: int, max_rounds: int) -> DataFrame:
     """MLlib fails unless it finds a different seed point for every segment, hence the guard and the steps."""
     if profiles.count() <= segments:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("point"))
-    k_means = KMeans(
-        k=segments, seed=seed, initSteps=segments, maxIter=100, weightCol="patients", predictionCol="cluster"
-    )
-    return k_means.fit(points).transform(points).drop("features")
+    model = KMeans(
+        k=segments, seed=seed, initSteps=segments, maxIter=max_rounds, weightCol="patients", predictionCol="cluster"
+    ).fit(points)
+    if model.summary.numIter >= max_rounds:
+        raise NotConverged(f"The segments did not converge in {max_rounds} rounds")
+    return model.transform(points).drop("features")
 
 
 def _with_segments(clustered: DataFrame, segments: int) -> DataFrame:

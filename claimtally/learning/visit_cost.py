@@ -4,24 +4,59 @@ Costs spread over orders of magnitude and effects multiply, so the model is line
 A facility, site or diagnosis that training never saw has no effect.
 """
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.diagnoses.attribution import visit_codes
 from claimtally.functions.dates import utc_day, utc_year
-from claimtally.learning.regression import fit_token_ridge
-from claimtally.operators.joins import salted_join
+from claimtally.functions.money import or_zero
+from claimtally.learning.regression import fit_token_ridge, load_model, store_model
+from claimtally.operators.joins import HotKeys, lookup_join, salted_join
+from claimtally.operators.lineage import materialize_as_table
+from claimtally.sinks.tables import store_table
+from claimtally.sources.tables import open_tables
 from claimtally.sources.typed import distinct_patients, typed_visits, visits_by_id
 
 # A token that occurs n times is penalized n squared times less. The site of care sets the scale of a
 # visit's cost, so even a rare one should hardly be pulled toward the mean.
 _SITE_OCCURRENCES = 5
 
+_MODEL_NAME, _FACILITY_TABLE = "visit_cost", "facility_cost_effects"
+
+
+@dataclass(frozen=True)
+class VisitCostModel:
+    """A model of ``log_cost`` from code-list tokens, and a table of each ``organization``'s ``facility_effect``.
+
+    Facilities grow with the data, so their effects stay distributed and are joined.
+    """
+
+    case_mix: PipelineModel
+    facility_effects: DataFrame
+
+    def transform(self, examples: DataFrame) -> DataFrame:
+        """Add ``expected_cost`` to :func:`visit_examples`."""
+        placed = lookup_join(examples, self.facility_effects, ["organization"], "left", spread_by=["encounter_id"])
+        log_cost = F.col("log_cost") + or_zero("facility_effect")
+        return self.case_mix.transform(placed).withColumn("expected_cost", F.exp(log_cost))
+
+    def store(self, out_dir: str) -> None:
+        """Replace the model in ``out_dir``."""
+        store_model(self.case_mix, out_dir, _MODEL_NAME)
+        store_table(self.facility_effects, out_dir, _FACILITY_TABLE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, out_dir: str) -> "VisitCostModel":
+        """A model that :meth:`store` stored."""
+        return cls(load_model(out_dir, _MODEL_NAME), open_tables(spark, out_dir)[_FACILITY_TABLE])
+
 
 def visit_examples(encounters: DataFrame, patients: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Each dated visit with a positive ``actual_cost``: its ``year``, and ``tokens`` that tell no amount."""
+    """Each dated visit with a positive ``actual_cost``: its ``year``, ``organization`` and ``tokens``."""
     columns = ("patient_id", "started_at", "stopped_at", "organization", "encounter_class", "reason_code")
     visits = (
         visits_by_id(encounters, *columns, "total_cost")
@@ -34,11 +69,12 @@ def visit_examples(encounters: DataFrame, patients: DataFrame, conditions: DataF
         ["patient_id"],
         "left",
         spread_by=["encounter_id"],
-        count_keys_in=typed_visits(encounters, "patient_id"),
+        hot_keys=HotKeys(typed_visits(encounters, "patient_id"), ["patient_id"]),
     )
     return described.select(
         "encounter_id",
         utc_year(F.col("started_at")).alias("year"),
+        "organization",
         F.col("total_cost").cast("double").alias("actual_cost"),
         _tokens().alias("tokens"),
     )
@@ -48,9 +84,8 @@ def _tokens() -> Column:
     codes = F.coalesce("codes", F.array())
     hours = (F.unix_seconds("stopped_at") - F.unix_seconds("started_at")) / 3600
     facts = {
-        "facility": F.col("organization"),
         "reason": F.col("reason_code"),
-        "diagnoses": F.least(F.size(codes), F.lit(5)),
+        "diagnoses": F.size(codes),
         "length": F.when(hours >= 0, F.floor(F.log2(hours + 1))),
         "decade": F.floor(F.datediff(utc_day(F.col("started_at")), "born_on") / 3652.5),
         "sex": F.upper(F.trim("gender")),
@@ -69,19 +104,28 @@ def _token(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}="), value.cast("string"))
 
 
-def fit_visit_cost(examples: DataFrame, penalty: float = 20) -> PipelineModel:
-    """A model that adds ``expected_cost`` to :func:`visit_examples`, at the prices of the last year given.
+def fit_visit_cost(examples: DataFrame, penalty: float = 20) -> VisitCostModel:
+    """Fit to :func:`visit_examples`, at the prices of the last year given.
 
-    Each earlier year gets a token of its own, which takes up its lower price level. Predictions are held
-    within the range of costs seen in training.
+    Each earlier year gets a token of its own, which takes up its lower price level. The cost of a case is held
+    within the range seen in training. A facility's effect is the mean of what the cases leave unexplained,
+    shrunk as if it had ``penalty`` more visits that cost just what was expected.
     """
     last_year, lowest, highest = examples.agg(
         F.max("year"), F.min(F.log("actual_cost")), F.max(F.log("actual_cost"))
     ).first()
     price_level = _token("year", F.when(F.col("year") < last_year, F.col("year")))
     training = examples.select(
-        F.array_compact(F.array_append("tokens", price_level)).alias("tokens"), F.log("actual_cost").alias("label")
+        "organization",
+        F.array_compact(F.array_append("tokens", price_level)).alias("tokens"),
+        F.log("actual_cost").alias("label"),
     )
     in_range = f"least(greatest(prediction, {lowest!r}D), {highest!r}D)"
-    to_cost = SQLTransformer(statement=f"SELECT *, exp({in_range}) AS expected_cost FROM __THIS__")
-    return PipelineModel([*fit_token_ridge(training, penalty, tolerance=1e-4).stages, to_cost])
+    bounded = SQLTransformer(statement=f"SELECT *, {in_range} AS log_cost FROM __THIS__")
+    case_mix = PipelineModel([*fit_token_ridge(training, penalty).stages, bounded])
+    effects = (
+        case_mix.transform(training.dropna(subset="organization"))
+        .groupBy("organization")
+        .agg((F.sum(F.col("label") - F.col("log_cost")) / (F.count("*") + penalty)).alias("facility_effect"))
+    )
+    return VisitCostModel(case_mix, materialize_as_table(effects))

@@ -9,6 +9,7 @@ from claimtally.functions.ages import age_band
 from claimtally.functions.dates import month_label, month_number, utc_day
 from claimtally.functions.money import or_zero, sum_or_zero
 from claimtally.functions.ratios import rounded_percent
+from claimtally.operators.joins import HotKeys
 from claimtally.operators.ordered import running_sum, sliced_window
 from claimtally.sources.typed import (
     distinct_charges,
@@ -90,22 +91,37 @@ def payment_lag_triangle(transactions: DataFrame) -> DataFrame:
     """How the charges of each service month were paid off in the months after it.
 
     Recent months always look cheap because their payments are still to come. The share that older months
-    had reached at the same ``lag_months`` says by how much. Lines need both of their times; one posted
-    before its service counts at lag 0.
+    had reached at the same ``lag_months`` says by how much. Every lag up to the ledger's last posting month has
+    a row, also if nothing was posted then. Lines need both of their times; one posted before its service
+    counts at lag 0.
     """
-    served, posted = (month_number(utc_day(F.col(time))) for time in ("served_at", "posted_at"))
-    month = Window.partitionBy("service_month")
-    return (
+    served, posted, lag = F.col("served"), F.col("posted"), F.col("lag_months")
+    by_month = (
         distinct_lines(transactions, "served_at", "posted_at", "type", "amount", "payments")
-        .dropna(subset=["served_at", "posted_at"])
-        .groupBy(served.alias("service_month"), F.greatest(posted - served, F.lit(0)).alias("lag_months"))
+        .dropna(subset="posted_at")
+        .groupBy(*(month_number(utc_day(F.col(f"{name}_at"))).alias(name) for name in ("served", "posted")))
         .agg(sum_or_zero(charged_amount()).alias("charged"), sum_or_zero("payments").alias("paid"))
+        # The window sees one row per pair of months.
+        .withColumn("last_posted", F.max(posted).over(Window.partitionBy()))
+        .dropna(subset="served")
+        .groupBy(served, "last_posted", F.greatest(posted - served, F.lit(0)).alias("lag_months"))
+        .agg(F.sum("charged").alias("charged"), F.sum("paid").alias("paid"))
+        .groupBy(served, "last_posted")
+        .agg(
+            F.sum("charged").alias("month_charged"),
+            F.map_from_entries(F.collect_list(F.struct(lag, "paid"))).alias("paid_by_lag"),
+        )
+    )
+    paid = or_zero(F.try_element_at("paid_by_lag", lag))
+    every_lag = F.sequence(F.lit(0), F.greatest(F.col("last_posted") - served, F.lit(0)))
+    return (
+        by_month.withColumn("lag_months", F.explode(every_lag))
         .select(
-            month_label(F.col("service_month")).alias("service_month"),
-            F.col("lag_months").cast("bigint"),
-            F.sum("charged").over(month).alias("month_charged"),
-            "paid",
-            F.sum("paid").over(month.orderBy("lag_months")).alias("cumulative_paid"),
+            month_label(served).alias("service_month"),
+            lag.cast("bigint"),
+            "month_charged",
+            paid.alias("paid"),
+            F.sum(paid).over(Window.partitionBy(served).orderBy(lag)).alias("cumulative_paid"),
         )
         .withColumn("pct_paid", rounded_percent(F.col("cumulative_paid"), F.col("month_charged"), 1))
     )
@@ -119,7 +135,9 @@ def patient_running_balance(transactions: DataFrame) -> DataFrame:
         .dropna(subset=["patient_id", "posted_at"])
         .distinct()
     )
-    return sliced_window(lines, ["patient_id"], ["posted_at", "line_id"], balance=running_sum(F.col("effect")))
+    large_accounts = HotKeys(transactions, ["patientid"])
+    order = ["posted_at", "line_id"]
+    return sliced_window(lines, ["patient_id"], order, hot_keys=large_accounts, balance=running_sum(F.col("effect")))
 
 
 def encounter_ledger_reconciliation(encounters: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.dates import utc_day
 from claimtally.functions.money import sum_or_zero
-from claimtally.operators.joins import lookup_join, salted_join
+from claimtally.operators.joins import HotKeys, lookup_join, salted_join
 from claimtally.operators.ranking import exact_quantiles
 from claimtally.sources.typed import distinct_charges, is_charge, typed_lines, visits_by_id
 
@@ -30,7 +30,7 @@ def procedure_price_by_site(transactions: DataFrame, encounters: DataFrame, min_
     charges = priced_charges(transactions, "encounter_id")
     sites = visits_by_id(encounters, "encounter_class").dropna()
     lines = salted_join(
-        charges.distinct(), sites, ["encounter_id"], spread_by=["line_id"], count_keys_in=charges
+        charges.distinct(), sites, ["encounter_id"], spread_by=["line_id"], hot_keys=HotKeys(charges, ["encounter_id"])
     )
     keys = ["procedure_code", "encounter_class"]
     median_price = F.col("median_price")

@@ -5,11 +5,13 @@ when the lookup side is an aggregate. These joins spread the hot keys themselves
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtally.functions.text import quoted
 from claimtally.operators.frames import unused_name
 from claimtally.operators.lineage import materialize
 
@@ -23,6 +25,46 @@ _SKETCH_ENTRIES_PER_PARTITION = 20
 _SKETCH_ENTRIES = range(4096, 1_000_001)
 
 
+class HotKeys:
+    """The hot values of the ``keys`` of some rows. They are counted on first use, and only once.
+
+    A key is hot if it has more rows than a mean shuffle partition, and than ``HOT_KEY_MIN_ROWS``. So there
+    are fewer hot keys than partitions. They are counted in a sketch, whose errors never affect a result.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+
+    def __bool__(self) -> bool:
+        return bool(self._hashes_by_salts)
+
+    def salts_sql(self, keys: Sequence[str]) -> str:
+        """SQL for the number of parts that the key in these columns needs: by its count if it is hot, or else 1."""
+        cases = (
+            f"WHEN {_key_hash_sql(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in hashes)}) THEN {salts}"
+            for salts, hashes in self._hashes_by_salts.items()
+        )
+        return f"CASE {' '.join(cases)} ELSE 1 END" if self else "1"
+
+    def salts(self, keys: Sequence[str]) -> Column:
+        """:meth:`salts_sql` as a column."""
+        return F.expr(self.salts_sql(keys))
+
+    @cached_property
+    def _hashes_by_salts(self) -> dict[int, list[int]]:
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        entries = min(max(_SKETCH_ENTRIES_PER_PARTITION * partitions, _SKETCH_ENTRIES[0]), _SKETCH_ENTRIES[-1])
+        commonest = F.expr(f"approx_top_k({_key_hash_sql(self._keys)}, {min(partitions, entries)}, {entries})")
+        row_count, candidates = self._rows.agg(F.count("*"), commonest).first()
+        fair_share = max(row_count / partitions, HOT_KEY_MIN_ROWS)
+        hot: dict[int, list[int]] = {}
+        for key_hash, count in candidates:
+            if count > fair_share:
+                salts = 2 ** math.floor(math.log2(_SALTS_PER_PARTITION * count / fair_share))
+                hot.setdefault(salts, []).append(key_hash)
+        return hot
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -30,7 +72,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    count_keys_in: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
     part_copies: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup``, dealing the facts of each hot key out over as many salts as they need.
@@ -40,33 +82,15 @@ def salted_join(
     Neither depends on row order, so a retried task deals its rows the same way again. The lookup rows of a
     hot key are copied to each of its salts.
 
-    Hot keys are found in one pass over the key columns of the facts, or of ``count_keys_in`` if that is a
-    cheaper form of them. The pass is skipped when Spark's size check will broadcast the lookup anyway.
+    Hot keys are found in one pass over the key columns of the facts, unless ``hot_keys`` has them from a
+    cheaper form or an earlier join. The pass is skipped when Spark's size check will broadcast the lookup anyway.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    counted = facts if count_keys_in is None else count_keys_in
-    hot = {} if _spark_will_broadcast(lookup) else hot_key_salts(counted, keys)
-    return _join_with_salts(facts, lookup, keys, how, spread_by, hot, part_copies)
-
-
-def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
-    """The hashes of the hot keys, listed under the number of salts that they need, a power of two.
-
-    A key is hot if it has more rows than a mean shuffle partition, and than ``HOT_KEY_MIN_ROWS``. So there
-    are fewer hot keys than partitions. They are counted in a sketch, whose errors never affect a result.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = min(max(_SKETCH_ENTRIES_PER_PARTITION * partitions, _SKETCH_ENTRIES[0]), _SKETCH_ENTRIES[-1])
-    commonest = F.call_function("approx_top_k", _key_hash(keys), F.lit(min(partitions, entries)), F.lit(entries))
-    row_count, candidates = rows.agg(F.count("*"), commonest).first()
-    fair_share = max(row_count / partitions, HOT_KEY_MIN_ROWS)
-    hot: dict[int, list[int]] = {}
-    for key_hash, count in candidates:
-        if count > fair_share:
-            salts = 2 ** math.floor(math.log2(_SALTS_PER_PARTITION * count / fair_share))
-            hot.setdefault(salts, []).append(key_hash)
-    return hot
+    if _spark_will_broadcast(lookup):
+        return facts.join(lookup, list(keys), how)
+    hot_keys = HotKeys(facts, keys) if hot_keys is None else hot_keys
+    return _join_with_salts(facts, lookup, keys, how, spread_by, hot_keys, part_copies)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -83,7 +107,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_joiner(
-    facts: DataFrame, like: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    like: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    hot_keys: HotKeys | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that joins ``facts`` to any lookup of the size of ``like``, for use in a loop.
 
@@ -91,18 +121,24 @@ def lookup_joiner(
     """
     if fits_broadcast(like):
         return lambda lookup: facts.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_key_salts(facts, keys)
-    return lambda lookup: _join_with_salts(facts, lookup, keys, how, spread_by, hot)
+    hot_keys = HotKeys(facts, keys) if hot_keys is None else hot_keys
+    return lambda lookup: _join_with_salts(facts, lookup, keys, how, spread_by, hot_keys)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a computed lookup: by broadcast if it proves small, and salted if it does not."""
     if _spark_will_broadcast(lookup):
         return facts.join(lookup, list(keys), how)
     lookup = materialize(lookup)
-    return lookup_joiner(facts, lookup, keys, how, spread_by=spread_by)(lookup)
+    return lookup_joiner(facts, lookup, keys, how, spread_by=spread_by, hot_keys=hot_keys)(lookup)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
@@ -123,19 +159,19 @@ def _join_with_salts(
     keys: Sequence[str],
     how: str,
     spread_by: Sequence[str],
-    hot: Mapping[int, list[int]],
+    hot_keys: HotKeys,
     part_copies: bool = True,
 ) -> DataFrame:
-    if not hot:
+    if not hot_keys:
         return facts.join(lookup, list(keys), how)
     salt = unused_name("_salt", facts, lookup)
-    salts = F.coalesce(*(F.when(_key_hash(keys).isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    salts = hot_keys.salts(keys)
     origin = [F.spark_partition_id()] if part_copies else []
     dealt = facts.withColumn(salt, F.pmod(F.hash(*origin, *spread_by), salts))
     copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def _key_hash_sql(keys: Sequence[str]) -> str:
     # Hashed as text, so that equal keys hash alike when the two sides use different integer widths.
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    return f"xxhash64({', '.join(f'cast({quoted(key)} AS string)' for key in keys)})"

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimtally.operators.joins import HotKeys
 from claimtally.operators.lineage import materialize
 
 _SLICE = "_slice"
@@ -59,13 +60,32 @@ def group_sum(value: Column) -> Measure:
 
 
 def sliced_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    hot_keys: HotKeys | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken over the rows with the same ``keys`` in the given ``order``.
 
     Without keys, all rows are one group. ``order`` must tell the rows of a group apart, because tied rows
     cannot be cut into different slices.
+
+    Where groups are many and mostly small, pass their ``hot_keys``, counted on a cheap form of the rows. Then
+    only those are sliced. All others take one shuffle and a plain window, and are not checkpointed.
     """
+    if hot_keys is None:
+        return _in_slices(rows, keys, order, measures)
+    is_hot = hot_keys.salts(keys) > 1
+    whole_group = Window.partitionBy(*keys).orderBy(*order)
+    ordinary = rows.where(~is_hot).withColumns({name: m.result(F.lit(None), whole_group) for name, m in measures.items()})
+    return ordinary.unionByName(_in_slices(rows.where(is_hot), keys, order, measures)) if hot_keys else ordinary
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
+) -> DataFrame:
     # Range bounds come from a sample, so the slices are frozen before they are read twice.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     carried = _carried_across_cuts(sliced.withColumn(_GROUP, F.struct(*keys)), measures)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtally.operators.joins import HotKeys
 from claimtally.operators.ordered import running_sum, sliced_window
 
 OPEN_END = datetime.date.max
@@ -36,12 +37,13 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def sums_within(spans: DataFrame, daily: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+def sums_within(spans: DataFrame, daily: DataFrame, key: str, by: Sequence[str], hot_keys: HotKeys) -> DataFrame:
     """For each ``key`` and ``by``, add up the other columns of ``daily`` over the days of its spans.
 
     ``daily`` has one row per ``key`` and ``day``. Spans with the same ``key`` and non-null ``by`` must not
     overlap. Days are never paired with spans: what falls in a span is the key's running total on its last
-    day, less the running total on the day before its first.
+    day, less the running total on the day before its first. The calendar bounds a key's days, so ``hot_keys``
+    are those with many spans.
     """
     values = [name for name in daily.columns if name not in (key, "day")]
     readings = F.stack(F.lit(2), F.unix_date("first_day") - 1, F.lit(-1), F.unix_date("last_day"), F.lit(1))
@@ -50,7 +52,7 @@ def sums_within(spans: DataFrame, daily: DataFrame, key: str, by: Sequence[str])
     )
     totals = {f"{name}_so_far": running_sum(F.col(name)) for name in values}
     return (
-        sliced_window(events, [key], ["day", F.asc_nulls_first("sign"), *by], **totals)
+        sliced_window(events, [key], ["day", F.asc_nulls_first("sign"), *by], hot_keys=hot_keys, **totals)
         .dropna(subset="sign")
         .groupBy(key, *by)
         .agg(*(F.sum(F.col("sign") * F.col(f"{name}_so_far")).alias(name) for name in values))

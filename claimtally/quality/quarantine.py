@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.dates import parse_time
 from claimtally.functions.money import parse_money_safe
-from claimtally.operators.joins import broadcast_if_small, salted_join
+from claimtally.operators.joins import HotKeys, broadcast_if_small, salted_join
 from claimtally.operators.lineage import materialize
 from claimtally.sinks.tables import store_table
 from claimtally.sources.typed import typed_visits
@@ -29,7 +29,7 @@ def with_faults(encounters: DataFrame, patients: DataFrame, payers: DataFrame) -
         ["patient"],
         "left",
         spread_by=["id"],
-        count_keys_in=encounters,
+        hot_keys=HotKeys(encounters, ["patient"]),
     ).join(broadcast_if_small(known_payers.distinct()), "payer", "left")
     return linked.select(*encounters.columns, reasons.alias("reasons"))
 

@@ -14,7 +14,7 @@ from claimtally.functions.ages import AGE_RULES, AgeRule
 from claimtally.functions.dates import service_year
 from claimtally.functions.money import MONEY_RULES, MoneyRule, or_zero, patient_responsibility
 from claimtally.functions.text import blank_to_null
-from claimtally.operators.joins import lookup_join, salted_join
+from claimtally.operators.joins import HotKeys, lookup_join, salted_join
 from claimtally.operators.lineage import materialize
 from claimtally.sources.schema import EXPORT_TABLES
 from claimtally.sources.tables import ClaimsTables
@@ -35,30 +35,46 @@ ENC_COLUMNS = (
 )
 _AMOUNTS = ("total_cost", "payer_coverage", "patient_resp")
 
-# The visits of a hot patient are spread by a column that every report reads anyway.
-_SPREAD_BY = ("total_cost",)
-
 
 def enrich_encounters(
-    encounters: DataFrame, payers: DataFrame, patients: DataFrame, money: MoneyRule = "safe"
+    encounters: DataFrame,
+    payers: DataFrame,
+    patients: DataFrame,
+    money: MoneyRule = "safe",
+    hot_patients: HotKeys | None = None,
 ) -> DataFrame:
-    """``enc``: every visit with its year, cost split, payer class and demographics. None is lost."""
-    demographics = _registrations(patients, "gender", "birthdate")
-    visits = salted_join(_priced_visits(encounters, money), demographics, ["patient_id"], "left", spread_by=_SPREAD_BY)
+    """``enc``: every visit with its year, cost split, payer class and demographics. None is lost.
+
+    The visits of hot patients are spread by their ids alone, so that filters on ``enc`` still reach the scan.
+    """
+    visits = salted_join(
+        _priced_visits(encounters, money),
+        _registrations(patients, "gender", "birthdate"),
+        ["patient_id"],
+        "left",
+        spread_by=["encounter_id"],
+        hot_keys=hot_patients,
+        part_copies=False,
+    )
     each_copy = F.explode_outer(F.sequence(F.lit(1), "copies"))
     return with_payer(visits, payers).withColumn("copy", each_copy).select(*ENC_COLUMNS)
 
 
 def counted_encounters(
-    encounters: DataFrame, payers: DataFrame, patients: DataFrame, money: MoneyRule = "safe"
+    encounters: DataFrame,
+    payers: DataFrame,
+    patients: DataFrame,
+    money: MoneyRule = "safe",
+    hot_patients: HotKeys | None = None,
 ) -> DataFrame:
     """``enc`` for aggregation: without demographics, and with ``copies`` in place of repeated rows.
 
     Only the few patients who are listed more than once matter here. While they fit a broadcast, the visits
-    are not shuffled at all.
+    are not shuffled at all. Otherwise those of hot patients are spread by cost, which every report reads anyway.
     """
     repeated = _registrations(patients).where(F.col("copies") > 1)
-    visits = lookup_join(_priced_visits(encounters, money), repeated, ["patient_id"], "left", spread_by=_SPREAD_BY)
+    priced = _priced_visits(encounters, money)
+    visits = lookup_join(priced, repeated, ["patient_id"], "left", spread_by=["total_cost"], hot_keys=hot_patients)
     return with_payer(visits, payers).fillna({"copies": 1})
 
 
@@ -146,7 +162,8 @@ class ClaimsModel:
     @cached_property
     def enc(self) -> DataFrame:
         """The visits, in a form that :func:`spend_by` accepts."""
-        return counted_encounters(self.tables.encounters, self.tables.payers, self.tables.patients, self.money)
+        tables = self.tables
+        return counted_encounters(tables.encounters, tables.payers, tables.patients, self.money, self._hot_patients)
 
     @cached_property
     def spend(self) -> DataFrame:
@@ -160,6 +177,21 @@ class ClaimsModel:
         costs = patient_cost(self.tables.patients, self.tables.encounters, self.age, self.money)
         return materialize(costs) if self.shared else costs
 
+    def register_views(self, table_names: Iterable[str] = EXPORT_TABLES) -> None:
+        """Publish ``enc``, ``patient_cost`` and the named tables to the session's SQL, replacing earlier ones."""
+        tables = self.tables
+        views = {
+            **{name: tables[name] for name in table_names},
+            "enc": enrich_encounters(tables.encounters, tables.payers, tables.patients, self.money, self._hot_patients),
+            "patient_cost": patient_cost(tables.patients, tables.encounters, self.age, self.money),
+        }
+        for name, view in views.items():
+            view.createOrReplaceTempView(name)
+
+    @cached_property
+    def _hot_patients(self) -> HotKeys:
+        return HotKeys(_priced_visits(self.tables.encounters, self.money), ["patient_id"])
+
 
 def register_views(
     tables: ClaimsTables,
@@ -167,8 +199,5 @@ def register_views(
     age: AgeRule = "elapsed",
     table_names: Iterable[str] = EXPORT_TABLES,
 ) -> None:
-    """Publish ``enc``, ``patient_cost`` and the named tables to the session's SQL, replacing earlier ones."""
-    for name in table_names:
-        tables[name].createOrReplaceTempView(name)
-    enrich_encounters(tables.encounters, tables.payers, tables.patients, money).createOrReplaceTempView("enc")
-    patient_cost(tables.patients, tables.encounters, age, money).createOrReplaceTempView("patient_cost")
+    """:meth:`ClaimsModel.register_views` for a session that only wants the views."""
+    ClaimsModel(tables, money, age).register_views(table_names)

@@ -7,7 +7,7 @@ from claimtally.functions.dates import month_number, period_number, utc_day
 from claimtally.functions.money import or_zero, sum_or_zero
 from claimtally.functions.payers import UNINSURED
 from claimtally.functions.ratios import ratio
-from claimtally.operators.joins import salted_join
+from claimtally.operators.joins import HotKeys, salted_join
 from claimtally.operators.spans import merge_spans, sums_within, valid_spans
 from claimtally.sources.typed import distinct_visits, typed_enrollment, typed_visits, with_payer
 from claimtally.utilization.journeys import daily_use
@@ -88,7 +88,7 @@ def enrollment_check(encounters: DataFrame, payer_transitions: DataFrame) -> Dat
         .otherwise("not_enrolled")
     )
     checked = salted_join(
-        visits.distinct(), coverage, keys, "left", spread_by=["encounter_id"], count_keys_in=visits
+        visits.distinct(), coverage, keys, "left", spread_by=["encounter_id"], hot_keys=HotKeys(visits, keys)
     )
     return checked.select("encounter_id", status.alias("status"), or_zero("named_plans").alias("covering_payers"))
 
@@ -136,5 +136,6 @@ def coverage_gaps(payer_transitions: DataFrame, payers: DataFrame, encounters: D
         {"first_day": F.date_add(insured_until, 1), "last_day": F.date_sub("first_day", 1)}
     ).dropna()
     days = (F.datediff("last_day", "first_day") + 1).cast("bigint")
-    used = sums_within(gaps, daily_use(encounters), "patient_id", by=["first_day", "last_day"])
+    often_enrolled = HotKeys(payer_transitions, ["patient"])
+    used = sums_within(gaps, daily_use(encounters), "patient_id", ["first_day", "last_day"], often_enrolled)
     return used.withColumn("gap_days", days)

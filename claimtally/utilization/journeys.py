@@ -7,7 +7,7 @@ from claimtally.functions.dates import SECONDS_PER_DAY, period_number, utc_day
 from claimtally.functions.money import sum_or_zero
 from claimtally.functions.ratios import ratio
 from claimtally.operators.graphs import page_rank
-from claimtally.operators.joins import lookup_join
+from claimtally.operators.joins import HotKeys, lookup_join
 from claimtally.operators.lineage import materialize
 from claimtally.operators.ordered import max_before, running_min, running_sum, sliced_window
 from claimtally.sources.typed import distinct_visits
@@ -31,7 +31,10 @@ def inpatient_stays(encounters: DataFrame, *columns: str) -> DataFrame:
 
 
 def length_of_stay_by_facility(encounters: DataFrame) -> DataFrame:
-    """Each facility's inpatient days against what stays for the same reasons take at all facilities."""
+    """Each facility's inpatient days against what stays for the same reasons take at all facilities.
+
+    ``cost_per_day`` is taken over the stays with a known cost, and is null without any days of those.
+    """
     seconds = F.unix_seconds("stopped_at") - F.unix_seconds("started_at")
     by_reason = materialize(
         inpatient_stays(encounters, "organization", "reason_code", "total_cost")
@@ -41,6 +44,7 @@ def length_of_stay_by_facility(encounters: DataFrame) -> DataFrame:
             F.count("*").alias("stays"),
             (F.sum(seconds) / SECONDS_PER_DAY).alias("days"),
             F.sum("total_cost").alias("cost"),
+            (F.sum(F.when(F.isnotnull("total_cost"), seconds)) / SECONDS_PER_DAY).alias("costed_days"),
         )
     )
     norms = by_reason.groupBy("reason_code").agg((F.sum("days") / F.sum("stays")).alias("usual_days"))
@@ -53,7 +57,7 @@ def length_of_stay_by_facility(encounters: DataFrame) -> DataFrame:
             days.alias("bed_days"),
             expected_days.alias("expected_days"),
             ratio(days, expected_days).alias("stay_ratio"),
-            ratio(sum_or_zero("cost"), days).alias("cost_per_day"),
+            ratio(F.sum("cost"), F.sum("costed_days")).alias("cost_per_day"),
         )
     )
 
@@ -72,6 +76,7 @@ def readmissions(encounters: DataFrame, within_days: int = 30) -> DataFrame:
         ),
         ["patient_id"],
         [F.desc("second"), "is_admission", "encounter_id"],
+        hot_keys=HotKeys(encounters.where(F.col("encounterclass") == "inpatient"), ["patient"]),
         next_stay=running_min(F.when(F.col("is_admission"), admission)),
     )
     gap = F.col("next_stay.second") - F.col("second")
@@ -109,8 +114,9 @@ def frequent_emergency_users(encounters: DataFrame, min_visits: int = 4, within_
         )
     )
     peak = F.max(F.struct("recent", (-F.col("second")).alias("earliness")))
+    heavy_users = HotKeys(emergencies, ["patient"])
     return (
-        sliced_window(moments, ["patient_id"], ["second"], recent=running_sum(F.col("change")))
+        sliced_window(moments, ["patient_id"], ["second"], hot_keys=heavy_users, recent=running_sum(F.col("change")))
         .groupBy("patient_id")
         .agg(
             peak["recent"].alias("peak_visits"),
@@ -157,7 +163,8 @@ def facility_flow_rank(encounters: DataFrame, iterations: int = 20, damping: flo
     """Rank facilities by PageRank over the moves that patients make between consecutive visits."""
     visits = distinct_visits(encounters, "patient_id", "organization", "started_at").dropna()
     order = ["started_at", "encounter_id"]
-    linked = sliced_window(visits, ["patient_id"], order, previous=max_before(F.struct(*order, "organization")))
+    previous = max_before(F.struct(*order, "organization"))
+    linked = sliced_window(visits, ["patient_id"], order, hot_keys=HotKeys(encounters, ["patient"]), previous=previous)
     source, target = F.coalesce("previous.organization", "organization"), F.col("organization")
     moves = linked.groupBy(source.alias("source"), target.alias("target")).agg(
         F.count_if(source != target).alias("weight")

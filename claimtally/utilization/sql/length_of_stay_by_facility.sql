@@ -13,6 +13,6 @@ SELECT
     sum(seconds) / 86400 AS bed_days,
     sum(usual_seconds) / 86400 AS expected_days,
     bed_days / nullif(expected_days, 0) AS stay_ratio,
-    coalesce(sum(cost), 0) / 100 / nullif(bed_days, 0) AS cost_per_day
+    sum(cost) / 100 / nullif(sum(seconds) FILTER (cost IS NOT NULL) / 86400, 0) AS cost_per_day
 FROM lengths
 GROUP BY organization

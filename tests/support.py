@@ -1,16 +1,18 @@
 """Build small tables, and compare results."""
 
 import datetime
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -58,7 +60,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def sample_dir(scale: str) -> str:
-    """One of the sample data folders under ``TEST_DATA_DIR``."""
+    """One of the sample data folders under ``TEST_DATA_DIR``. Without that, the calling test is skipped."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -111,6 +115,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in result.collect()]
 
 
+def plan_text(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, Decimal):
         return float(value)

@@ -13,7 +13,7 @@ import pytest
 from claimtally import catalog
 from claimtally.learning import high_cost_risk, queries, regression, segments, visit_cost
 from claimtally.sources.tables import open_tables
-from tests.support import SCHEMAS, raw_frame, rows_of, sample_dir, select, write_tables
+from tests.support import SCHEMAS, frame, raw_frame, rows_of, sample_dir, select, write_tables
 
 
 def with_another_future(data_dir, folder, year):
@@ -82,7 +82,7 @@ def test_expected_costs_beat_the_site_median_and_the_stored_model_repeats_them(s
 
     tables = open_tables(spark, data_dir)
     examples = visit_cost.visit_examples(tables.encounters, tables.patients, tables.conditions)
-    again = regression.load_model(str(tmp_path), "visit_cost").transform(examples.where("year >= 2024"))
+    again = visit_cost.VisitCostModel.load(spark, str(tmp_path)).transform(examples.where("year >= 2024"))
     assert dict(rows_of(again.select("encounter_id", "expected_cost"))) == pytest.approx({r[0]: r[2] for r in rows})
 
 
@@ -108,9 +108,33 @@ def test_predictions_do_not_depend_on_the_future(spark, awkward_dir, tmp_path, q
     assert original == pytest.approx({key: altered[key] for key in original}, rel=1e-9)
 
 
-@pytest.mark.parametrize("solved_directly", [10_000, 0])
-def test_diagnosis_weights_minimize_the_ridge_loss(spark, data_dir, monkeypatch, solved_directly):
-    monkeypatch.setattr(regression, "MAX_TOKENS_SOLVED_DIRECTLY", solved_directly)
+def test_facilities_have_their_effects_without_growing_the_model(spark):
+    def fitted(facilities):
+        rows = [
+            (f"{facility}-{n}", 2023, str(facility), (200.0 if facility % 2 else 100.0) * (1 + n % 2), [f"site={n % 2}"])
+            for facility in range(facilities)
+            for n in range(20)
+        ]
+        schema = "encounter_id string, year long, organization string, actual_cost double, tokens array<string>"
+        examples = frame(spark, schema, rows)
+        return visit_cost.fit_visit_cost(examples), examples
+
+    (few, _), (many, examples) = fitted(2), fitted(500)
+    assert len(few.case_mix.stages[0].vocabulary) == len(many.case_mix.stages[0].vocabulary) == 2
+    expected = dict(rows_of(many.transform(examples).select("encounter_id", "expected_cost")))
+    assert expected["1-0"] / expected["0-0"] == pytest.approx(math.sqrt(2))
+
+
+def test_a_fit_that_runs_out_of_rounds_is_an_error(spark, awkward_dir):
+    tables = open_tables(spark, awkward_dir)
+    examples = visit_cost.visit_examples(tables.encounters, tables.patients, tables.conditions)
+    with pytest.raises(regression.NotConverged):
+        regression.fit_token_ridge(examples.withColumnRenamed("actual_cost", "label"), penalty=1, max_rounds=2)
+    with pytest.raises(regression.NotConverged):
+        segments.utilization_segments(tables.encounters, max_rounds=1)
+
+
+def test_diagnosis_weights_minimize_the_ridge_loss(spark, data_dir):
     patients = [patient for (patient,) in select(data_dir, "patient_id", "ages")]
     held = set(select(data_dir, "patient_id, code", "condition_rows"))
     codes = [None, *sorted({code for patient, code in held if code and patient in patients})]
@@ -201,6 +225,18 @@ def test_planted_billing_habits_rank_first_and_a_hard_case_mix_does_not(spark, t
     assert rows["specialist"].anomaly_score < 3
 
 
+def test_excess_charges_add_up_line_by_line(spark, tmp_path):
+    # Prices are even around the norms: 30,000 against 10,000 / 3 for a surgery, and 8 against 12.50 for a swab.
+    billed = [("dear", "surgery", 1, 30_000), ("cheap", "surgery", 3, 10_000)]
+    billed += [("dear", "swab", 1, 8), ("cheap", "swab", 2, 25)] * 20
+    columns = ("appointmentid", "procedurecode", "units", "amount")
+    lines = [{"id": str(n), "type": "CHARGE", **dict(zip(columns, map(str, line)))} for n, line in enumerate(billed)]
+    visits = [{"id": name, "organization": name} for name in ("dear", "cheap")]
+    data_dir = write_tables(tmp_path, encounters=visits, claims_transactions=lines)
+    excess = dict(rows_of(queries.unusual_billing_facilities(spark, data_dir).select("organization", "excess_charges")))
+    assert excess == pytest.approx({"dear": 20_000 - 20 * 2, "cheap": -20_000 + 20 * 5})
+
+
 def test_every_facility_with_charges_is_ranked(spark, data_dir):
     charged = {visit for (visit,) in select(data_dir, "encounter_id", "priced_lines")}
     visits = select(data_dir, "encounter_id, organization", "visits")

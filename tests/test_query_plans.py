@@ -1,25 +1,20 @@
 """Properties of the physical plans that small data would not reveal by being slow."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from claimtally import catalog
-from tests.support import settings
+from claimtally.reports.models import register_views
+from claimtally.sources.tables import open_tables
+from tests.support import plan_text, settings
 
 QUERIES = catalog.all_queries()
 
 
 @pytest.fixture
 def plan_of(spark, awkward_dir, as_if_large):
-    def explain(name):
-        with contextlib.redirect_stdout(io.StringIO()) as text:
-            QUERIES[name](spark, awkward_dir).explain("formatted")
-        return text.getvalue()
-
-    return explain
+    return lambda name: plan_text(QUERIES[name](spark, awkward_dir))
 
 
 @pytest.mark.parametrize(
@@ -68,3 +63,16 @@ def test_reports_do_not_shuffle_visits_while_the_repeated_patients_are_few(spark
 @pytest.mark.parametrize("name", ["patient_ages", "high_cost_patients", "report_tie_out", "approx_payer_overlap"])
 def test_totals_and_pairs_need_no_cross_join(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(name))
+
+
+def test_a_filter_on_the_visit_view_passes_its_salted_join(spark, awkward_dir, as_if_large):
+    register_views(open_tables(spark, awkward_dir), table_names=())
+    plan = plan_text(spark.sql("SELECT * FROM enc WHERE encounter_id = 'x'"))
+    assert "_salt" in plan and "EqualTo(id,x)" in plan
+
+
+def test_ordinary_accounts_are_shuffled_twice_and_only_large_ones_checkpointed(plan_of):
+    tree = plan_of("patient_running_balance").split("\n\n")[0]
+    ordinary, _, large = tree.partition("Scan parquet")
+    assert ordinary.count("Exchange") == 2 and "ExistingRDD" not in ordinary
+    assert "ExistingRDD" in large and "Scan parquet" not in large

@@ -136,3 +136,31 @@ def test_a_balance_ignores_transfers_and_repeats(table):
     statement = balances.patient_running_balance(ledger).orderBy("line_id")
     assert [row.balance for row in statement.collect()] == [-30, 50, 50]
     assert rows_of(balances.receivables_aging(ledger)) == [("31-60", 1, 50)]
+
+
+def test_a_month_without_postings_carries_the_paid_share_forward(table):
+    january, february, march, april = time(0), time(31), time(60), time(91)
+    lines = [
+        ("1", "CHARGE", january, january, "100", None),
+        ("2", "PAYMENT", january, march, None, "40"),
+        ("3", "CHARGE", february, march, "10", "10"),
+        ("4", "PAYMENT", None, april, None, "1"),
+    ]
+    triangle = balances.payment_lag_triangle(table("claims_transactions", "id type fromdate todate amount payments", lines))
+    assert sorted(rows_of(triangle)) == [
+        ("2024-01", 0, 100, 0, 0, 0),
+        ("2024-01", 1, 100, 0, 0, 0),
+        ("2024-01", 2, 100, 40, 40, 40),
+        ("2024-01", 3, 100, 0, 40, 40),
+        ("2024-02", 0, 10, 0, 0, 0),
+        ("2024-02", 1, 10, 10, 10, 100),
+        ("2024-02", 2, 10, 0, 10, 100),
+    ]
+
+
+def test_a_stay_without_a_cost_is_left_out_of_the_cost_per_day(table):
+    stays = [("1", "a", time(1), "1000"), ("2", "a", time(9), "N/A"), ("3", "b", time(2), None)]
+    columns = "id organization stop total_claim_cost"
+    encounters = table("encounters", columns, stays, patient="p", start=time(0), encounterclass="inpatient")
+    found = journeys.length_of_stay_by_facility(encounters).select("organization", "bed_days", "cost_per_day")
+    assert_same_rows(rows_of(found), [("a", 10, 1000), ("b", 2, None)])
