@@ -10,14 +10,13 @@ posting's ``reach`` is the greatest overlap that its set can have with one that
 """
 
 import math
-from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.components import link_components
-from claimtally.operators.joins import salted_join
+from claimtally.operators.joins import HotKeys, salted_join
 from claimtally.operators.lineage import materialize_as_table
 
 # A subset is a row to be shuffled, and costs about as much as this many steps along an inverted list.
@@ -37,6 +36,7 @@ class SetJoin:
         self._subset_size = 2 if percent > 50 else 1
         self._sets = materialize_as_table(self._with_prefixes(sets))
         self.boundary = self._cheapest_boundary() if boundary is None else boundary
+        self._long_lists = HotKeys(self._postings(self._sets), ["key"])
 
     def pairs(self) -> DataFrame:
         """Every link once, as ``node``, ``other``, ``intersection`` and ``union``."""
@@ -124,8 +124,8 @@ class SetJoin:
         hubs = postings.groupBy("key").agg(
             F.array_distinct(F.array(least(F.col("size") - F.col("reach")), least(F.xxhash64("node")))).alias("hubs")
         )
-        met = salted_join(postings, hubs, ["key"], spread_by=["node"]).withColumn("hub", F.explode("hubs"))
-        return self._candidates(met.where(F.col("node") != F.col("hub.node")), lambda name: F.col("hub")[name])
+        listed = salted_join(postings, hubs, ["key"], spread_by=["node"], hot_keys=self._long_lists)
+        return self._candidates(listed.withColumn("met", F.explode("hubs")).where(F.col("node") != F.col("met.node")))
 
     def _pairs_across_groups(self, sets: DataFrame) -> DataFrame:
         """Each set meets the smaller ones in its lists, but the members of a list's main group skip each other."""
@@ -137,7 +137,7 @@ class SetJoin:
             .agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("groups"))
             .where(F.col("groups") > 1)
         )
-        listed = salted_join(postings, main_groups, ["key"], spread_by=["node"], count_keys_in=self._postings(self._sets))
+        listed = salted_join(postings, main_groups, ["key"], spread_by=["node"], hot_keys=self._long_lists)
         listed = materialize_as_table(listed.withColumn("stray", F.col("group") != F.col("main")))
 
         size = F.col("size")
@@ -148,13 +148,13 @@ class SetJoin:
         met = salted_join(listed.where("probes"), index, ["key", "stray"], spread_by=["node"]).where(
             (F.struct("met.size", "met.node") < F.struct("size", "node")) & (F.col("met.group") != F.col("group"))
         )
-        return self._candidates(met, lambda name: F.col("met")[name])
+        return self._candidates(met)
 
-    def _candidates(self, meetings: DataFrame, other: Callable[[str], Column]) -> DataFrame:
+    def _candidates(self, meetings: DataFrame) -> DataFrame:
         """The pairs that met often enough where both could still reach the overlap that their sizes need."""
         return (
-            meetings.where(self._suffices(F.least("reach", other("reach")), F.col("size"), other("size")))
-            .groupBy("node", other("node").alias("other"))
+            meetings.where(self._suffices(F.least("reach", "met.reach"), F.col("size"), F.col("met.size")))
+            .groupBy("node", F.col("met.node").alias("other"))
             .agg(F.sum("votes").alias("votes"))
             .where(F.col("votes") >= self._subset_size)
             .drop("votes")
@@ -165,7 +165,7 @@ class SetJoin:
         sets = self._sets.select("node", "size", "shared")
         halves = salted_join(candidates, sets, ["node"], spread_by=["other"])
         others = sets.toDF("other", "other_size", "other_shared")
-        both = salted_join(halves, others, ["other"], spread_by=["node"], count_keys_in=candidates)
+        both = salted_join(halves, others, ["other"], spread_by=["node"], hot_keys=HotKeys(candidates, ["other"]))
         overlap, size, other_size = F.col("intersection"), F.col("size"), F.col("other_size")
         measured = both.withColumn("intersection", F.size(F.array_intersect("shared", "other_shared")).cast("long"))
         links = measured.where(self._suffices(overlap, size, other_size))
