@@ -1,7 +1,8 @@
 """Detect the types of text columns from all their values.
 
 Spark's own CSV inference loses data: it reads the code ``007`` as 7, ``12,50`` as 1250 and ``NaN`` as a
-number. Here a column gets a type only if every value has that type's exact form.
+number. Here a column gets a type only if every value has that type's exact form. Numbers with
+more digits than a decimal holds stay text.
 """
 
 from pyspark.sql import Column, DataFrame, Row
@@ -21,20 +22,9 @@ _INTEGER, _FRACTION, _DATE, _TIME, _TEXT = 1, 2, 4, 8, 16
 
 def detect_types(table: DataFrame) -> dict[str, str]:
     """The Spark type name for each column of a text table, from one pass over its rows."""
-    value = F.col("value")
-    cells = table.select(F.posexplode(F.array(*map(quoted, table.columns))).alias("position", "value"))
-    point = F.instr(F.concat(value, F.lit(".")), ".")
-    summaries = (
-        cells.where(value != "")
-        .groupBy("position")
-        .agg(
-            F.bit_or(_form(value)).alias("forms"),
-            F.max(point - 1).alias("whole_digits"),
-            F.max(F.length(value) - point).alias("scale"),
-        )
-    )
-    detected = {table.columns[summary.position]: _type_name(summary) for summary in summaries.collect()}
-    return {name: detected.get(name, "string") for name in table.columns}
+    values = [blank_to_null(F.col(quoted(name))) for name in table.columns]
+    summaries = table.agg(*map(_summary, values)).first()
+    return {name: _type_name(summary) for name, summary in zip(table.columns, summaries)}
 
 
 def with_detected_types(table: DataFrame) -> DataFrame:
@@ -43,13 +33,22 @@ def with_detected_types(table: DataFrame) -> DataFrame:
     return table.select(*(blank_to_null(F.col(quoted(name))).cast(types[name]).alias(name) for name in types))
 
 
+def _summary(value: Column) -> Column:
+    point = F.instr(F.concat(value, F.lit(".")), ".")
+    return F.struct(
+        F.bit_or(_form(value)).alias("forms"),
+        F.max(point - 1).alias("whole_digits"),
+        F.max(F.length(value) - point).alias("scale"),
+    )
+
+
 def _form(value: Column) -> Column:
     number = F.when(value.contains("."), _FRACTION).when(value.rlike(_ZERO_PADDED), _TEXT).otherwise(_INTEGER)
     return (
         F.when(value.rlike(PLAIN_DECIMAL), number)
         .when(parse_date(value).isNotNull(), _DATE)
         .when(parse_time(value).isNotNull(), _TIME)
-        .otherwise(_TEXT)
+        .when(value.isNotNull(), _TEXT)
     )
 
 
@@ -58,10 +57,10 @@ def _type_name(summary: Row) -> str:
         return "date"
     if summary.forms == _TIME:
         return "timestamp_ltz"
-    if summary.forms & ~(_INTEGER | _FRACTION):
+    if summary.forms is None or summary.forms & ~(_INTEGER | _FRACTION):
         return "string"
     if summary.forms == _INTEGER and summary.whole_digits <= _BIGINT_DIGITS:
         return "bigint"
     scale = max(summary.scale, 0)
     precision = summary.whole_digits + scale
-    return f"decimal({precision},{scale})" if precision <= _DECIMAL_DIGITS else "double"
+    return f"decimal({precision},{scale})" if precision <= _DECIMAL_DIGITS else "string"

@@ -1,44 +1,36 @@
 """Read a claims export: a folder with one ``<table>.csv`` for each of five tables.
 
 A ``<table>.csv`` is a UTF-8 file with a header, or a folder of such files that all have the same header.
-Records end in LF or in CRLF, as the header does.
+Records end in LF or CRLF, and blank lines between them are skipped.
 """
 
 import csv
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.text import blank_to_null, clean_column_name, quoted
+from claimtally.operators.lineage import materialize_as_table
 from claimtally.operators.parallel import for_each
 from claimtally.sources.column_types import with_detected_types
+from claimtally.sources.csv_quoting import check_quoting
 from claimtally.sources.files import glob, largest_file
 from claimtally.sources.schema import EXPORT_TABLES, REQUIRED_COLUMNS, ExportError, text_schema
-from claimtally.sources.split_csv import read_split_csv, without_carriage_return
 from claimtally.sources.tables import ClaimsTables
 
-SPLIT_ABOVE_BYTES = 1024**3
+_RAW_RECORD = "raw record"
 
-_MAX_HEADER_LINES = 32
 
-
-def read_text_csv(
-    spark: SparkSession,
-    path: str,
-    multiline: bool = True,
-    keep_blanks: bool = False,
-    split_above: int = SPLIT_ABOVE_BYTES,
-) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, multiline: bool = True, keep_blanks: bool = False) -> DataFrame:
     """Read CSV by its header, with cleaned column names and every value as unchanged text.
 
-    A row of the wrong width fails the job, naming the file, even if the query does not read its columns.
-    Empty fields are null, or empty text with ``keep_blanks``.
+    Broken quoting is refused at once. A row of the wrong width fails the job, even if the query does not read
+    its columns. Both errors name the file. Empty fields are null, or empty text with ``keep_blanks``.
 
-    Files of up to ``split_above`` bytes are each read by one task. If any is larger, all are read in
-    parallel blocks, which takes three passes. Pass ``multiline=False`` to split in a single pass when no
-    field holds a line break.
+    Each file is parsed by one task, so a large table should be a folder of files. If no field holds a line
+    break, pass ``multiline=False``, and files are split like any text.
     """
     if not glob(spark, path):
         raise ExportError(f"{path} is missing")
@@ -47,17 +39,31 @@ def read_text_csv(
         raise ExportError(f"{path} has no header")
     header, header_text = _read_header(spark, largest.path)
     names = _clean_names(header, source=path)
-    if multiline and largest.length > split_above:
-        rows = read_split_csv(spark, path, header)
-    else:
-        rows = _read_with_spark(spark, path, header, multiline, header_text)
-    rows = rows.toDF(*names)
+    has_quoted_returns = check_quoting(spark, path, multiline)
+
+    # Records are cut at LF. Told that they end in CRLF, the parser would rewrite line breaks inside quotes too.
+    # A blank line of a CRLF file is then a lone CR, and is skipped as a comment.
+    options = dict(header=True, escape='"', lineSep="\n", comment="\r", multiLine=multiline, columnPruning=False)
+    line_end = "\r" if header_text.endswith("\r\n") and not header_text.endswith('"\r\n') else ""
+    as_parsed = text_schema([*header[:-1], header[-1] + line_end])
+    rows = spark.read.options(**options).csv(path, as_parsed, enforceSchema=False, mode="FAILFAST").toDF(*names)
+    last = F.col(quoted(names[-1]))
+    is_line_end = last.endswith("\r")
+    if has_quoted_returns:
+        # Only the raw record tells whether a final CR stood in quotes. The parser keeps it for rows that lack a
+        # column, so once the true widths have been checked, the files are read with one column too many.
+        rows.count()
+        too_wide = text_schema([*names, "no such column", _RAW_RECORD])
+        rows = spark.read.options(**options).csv(path, too_wide, columnNameOfCorruptRecord=_RAW_RECORD)
+        is_line_end &= ~F.col(_RAW_RECORD).rlike(r'\r"\r?\n?\z')
+    without_line_end = F.when(is_line_end, blank_to_null(F.left(last, F.length(last) - 1))).otherwise(last)
+    rows = rows.select(*map(quoted, names[:-1]), without_line_end.alias(names[-1]))
     return rows.fillna("") if keep_blanks else rows
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """:func:`read_text_csv` with column types detected from all values."""
-    return with_detected_types(read_text_csv(spark, path))
+    return _typed(read_text_csv(spark, path, multiline))
 
 
 def normalize_headers(table: DataFrame) -> DataFrame:
@@ -66,20 +72,29 @@ def normalize_headers(table: DataFrame) -> DataFrame:
 
 
 def load_dataset(
-    spark: SparkSession, export_dir: str, infer: bool = False, names: Iterable[str] = EXPORT_TABLES
+    spark: SparkSession,
+    export_dir: str,
+    infer: bool = False,
+    names: Iterable[str] = EXPORT_TABLES,
+    multiline: bool = True,
 ) -> ClaimsTables:
     """Open the named tables of an export, with column names in lower case.
 
-    Every file and required column is checked before anything is read in full.
+    Every file, its quoting and its required columns are checked before any is parsed.
     """
-    texts = for_each(spark, names, lambda name: _read_export_table(spark, export_dir, name))
-    tables = for_each(spark, texts, lambda name: with_detected_types(texts[name])) if infer else texts
+    texts = for_each(spark, names, lambda name: _read_export_table(spark, export_dir, name, multiline))
+    tables = for_each(spark, texts, lambda name: _typed(texts[name])) if infer else texts
     return ClaimsTables(tables.__getitem__)
 
 
-def _read_export_table(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
+def _typed(text: DataFrame) -> DataFrame:
+    """Parse the files once, into Parquet, and detect the types there."""
+    return with_detected_types(materialize_as_table(text))
+
+
+def _read_export_table(spark: SparkSession, export_dir: str, name: str, multiline: bool) -> DataFrame:
     path = posixpath.join(export_dir, f"{name}.csv")
-    table = read_text_csv(spark, path)
+    table = read_text_csv(spark, path, multiline)
     columns = [column.lower() for column in table.columns]
     missing = [column for column in REQUIRED_COLUMNS.get(name, ()) if column not in columns]
     if missing:
@@ -89,8 +104,14 @@ def _read_export_table(spark: SparkSession, export_dir: str, name: str) -> DataF
 
 def _read_header(spark: SparkSession, file: str) -> tuple[list[str], str]:
     """The header's fields, which Spark would rename if they clash, and its text with the line end."""
-    lines = [row.value + "\n" for row in spark.read.text(file, lineSep="\n").head(_MAX_HEADER_LINES)]
-    reader = csv.reader(lines, strict=True)
+    text, lines = spark.read.text(file, lineSep="\n"), []
+
+    def as_many_lines_as_needed() -> Iterator[str]:
+        while more := [row.value + "\n" for row in text.head(4 * len(lines) + 1)[len(lines) :]]:
+            lines.extend(more)
+            yield from more
+
+    reader = csv.reader(as_many_lines_as_needed(), strict=True)
     try:
         header = next(reader, None)
     except csv.Error as error:
@@ -110,27 +131,3 @@ def _clean_names(raw_names: Sequence[str], source: str) -> list[str]:
             raise ExportError(f"{source} has the clashing columns {seen[name.lower()]!r} and {raw_name!r}")
         seen[name.lower()] = raw_name
     return names
-
-
-def _read_with_spark(
-    spark: SparkSession, path: str, header: Sequence[str], multiline: bool, header_text: str
-) -> DataFrame:
-    """Cut records at LF, and take any CR off the last column afterwards.
-
-    Told that records end in CRLF, the parser would also rewrite the line breaks inside quoted fields.
-    """
-    ends_in_crlf = header_text.endswith("\r\n")
-    last = header[-1] + ("\r" if ends_in_crlf and not header_text.endswith('"\r\n') else "")
-    rows = spark.read.option("columnPruning", False).csv(
-        path,
-        schema=text_schema([*header[:-1], last]),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        lineSep="\n",
-        multiLine=multiline,
-        mode="FAILFAST",
-    )
-    if not ends_in_crlf:
-        return rows
-    return rows.withColumn(last, blank_to_null(without_carriage_return(F.col(quoted(last)))))

@@ -1,17 +1,36 @@
-"""File listings on any file system that Spark can read."""
+"""Listing and naming files on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    matches = _file_system(spark, pattern).globStatus(_hadoop_path(spark, pattern)) or []
     return sorted(match.getPath().toString() for match in matches)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken."""
+    if not _file_system(spark, path).rename(_hadoop_path(spark, path), _hadoop_path(spark, new_path)):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def is_machine_local(spark: SparkSession, path: str) -> bool:
+    """Whether a path, as Spark resolves it, is on the own disk of whichever machine opens it."""
+    return _file_system(spark, path).getUri().getScheme() == "file"
+
+
 def largest_file(spark: SparkSession, path: str) -> Row | None:
     """The ``path`` and ``length`` of the largest data file at ``path``; None if all are empty."""
     files = spark.read.format("binaryFile").load(path).select("path", "length")
     return files.where(F.col("length") > 0).orderBy(F.desc("length"), "path").first()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _file_system(spark: SparkSession, path: str) -> JavaObject:
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,4 +1,4 @@
-"""Reading CSV: both readers must give back exactly what was written, or stop."""
+"""Reading CSV: the reader must give back exactly what was written, or stop."""
 
 import csv
 import gzip
@@ -6,7 +6,6 @@ import random
 
 import pytest
 
-from claimtally.sources import split_csv
 from claimtally.sources.column_types import with_detected_types
 from claimtally.sources.csv_files import normalize_headers, read_inferred_csv, read_text_csv
 from claimtally.sources.schema import ExportError
@@ -40,14 +39,11 @@ VALUES = [
 ]
 
 
-@pytest.fixture(params=["whole files", "blocks"])
+@pytest.fixture(params=[{}, SMALL_BLOCKS], ids=["whole files", "blocks"])
 def read(request, spark):
-    """Read a path with either reader. Blocks are so small that records and fields straddle many of them."""
-    if request.param == "whole files":
-        yield lambda path: read_text_csv(spark, str(path))
-    else:
-        with settings(spark, SMALL_BLOCKS):
-            yield lambda path: read_text_csv(spark, str(path), split_above=0)
+    """Read a path, also with blocks so small that the quoting check meets fields that straddle many of them."""
+    with settings(spark, request.param):
+        yield lambda path, **options: read_text_csv(spark, str(path), **options)
 
 
 def write(path, rows, **dialect):
@@ -93,11 +89,49 @@ def test_a_bad_row_stops_the_job_whichever_columns_are_read(read, tmp_path, reco
             action(read(path))
 
 
-def test_stray_quotes_cannot_make_one_record_of_a_whole_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(split_csv, "MAX_RECORD_BYTES", 2000)
-    (tmp_path / "t.csv").write_text('a,b\n1,"open\n' + "2,plain\n" * 1000 + '3,shut"\n')
-    with settings(spark, SMALL_BLOCKS), pytest.raises(Exception, match="t.csv has a quote that stays open"):
-        read_text_csv(spark, str(tmp_path / "t.csv"), split_above=0).collect()
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_carriage_return_at_the_end_of_a_record_survives(read, tmp_path, line_end):
+    rows = [("x", value) for value in [*VALUES, "ends\r", "\r", 'quote"\r', "\r\n\r", "long " * 300_000 + "\r"] * 2]
+    fields = (value if value and value.isalnum() else '"' + (value or "").replace('"', '""') + '"' for _, value in rows)
+    (tmp_path / "t.csv").write_bytes(line_end.join(["a,b", *(f"x,{field}" for field in fields)]).encode())
+    assert_same_rows(rows_of(read(tmp_path / "t.csv")), rows)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    ("text", "rows"),
+    [
+        ("a,b,c\n1,2,3\n\n4,5,6\n\n", [("1", "2", "3"), ("4", "5", "6")]),
+        ("a,b,c\r\n1,2,3\r\n\r\n4,5,\r\n\r\n", [("1", "2", "3"), ("4", "5", None)]),
+        ('a,b,c\n1,5" tube,3\n4,"5",6"\n', [("1", '5" tube', "3"), ("4", "5", '6"')]),
+        ("a,b,c\n1,2,12.50\r\n", [("1", "2", "12.50")]),
+        ('a,b,c\r\n1,2,"x\r"\r\n4,5,y\r\n', [("1", "2", "x\r"), ("4", "5", "y")]),
+    ],
+)
+def test_blank_lines_inch_marks_and_mixed_line_ends(read, tmp_path, multiline, text, rows):
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    table = read(tmp_path / "t.csv", multiline=multiline)
+    assert (rows_of(table), table.count()) == (rows, len(rows))
+
+
+# Deliberately broken records.
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("broken", ['1,2,"open', '1,"x"y,3', '1,2,"open\n1,2,"sound"', '1,5" tube,"open""'])
+def test_broken_quoting_is_refused_and_never_swallows_later_rows(read, tmp_path, multiline, broken):
+    (tmp_path / "sound.csv").write_text('a,b,c\n"1",2,3\n')
+    (tmp_path / "ledger.csv").write_text(f"a,b,c\n{broken}\n" + "4,5,6\n" * 1000)
+    with pytest.raises(ExportError, match="ledger.csv has a quote"):
+        read(tmp_path, multiline=multiline)
+
+
+def test_a_line_break_in_a_field_is_refused_where_none_was_promised(read, tmp_path):
+    with pytest.raises(ExportError, match="end of a line"):
+        read(write(tmp_path / "t.csv", [("a", "b"), ("x", "1\n2,3")]), multiline=False)
+
+
+def test_a_header_may_have_any_number_of_lines(read, tmp_path):
+    table = read(write(tmp_path / "t.csv", [("a\n" * 100, "b"), ("1", "2")]))
+    assert (table.columns, rows_of(table)) == (["a_" * 100, "b"], [("1", "2")])
 
 
 @pytest.mark.parametrize(
@@ -125,6 +159,7 @@ def test_a_type_is_detected_only_if_every_value_has_it(spark, tmp_path):
         "whole": (["-12", "7", ""], "bigint"),
         "money": (["12.5", "-0.125", "3"], "decimal(5,3)"),
         "huge": (["9" * 25, "1", "2"], "decimal(25,0)"),
+        "too_long": (["9" * 39, "1", "2"], "string"),
         "day": (["2020-02-29", "", "1961-01-01"], "date"),
         "time": (["2020-02-29T23:00:00Z", "", ""], "timestamp"),
         "code": (["007", "7", "8"], "string"),
