@@ -49,19 +49,18 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the named queries")
 
     command = commands.add_parser("refresh", help="load a CSV export; write tables, reports and findings")
-    command.add_argument("export_dir")
+    _add_export(command)
     command.add_argument("out_dir")
-    command.add_argument("--money", choices=MONEY_RULES, default="lenient", help="how to read amounts")
-    command.add_argument("--age", choices=AGE_RULES, default="elapsed", help="how to take ages")
+    _add_rules(command, money="lenient")
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("load", help="turn a CSV export into a data folder, and audit it")
-    command.add_argument("export_dir")
+    _add_export(command)
     command.add_argument("data_dir")
     command.set_defaults(run=_load)
 
     command = commands.add_parser("warehouse", help="publish a CSV export, views and reports in a database")
-    command.add_argument("export_dir")
+    _add_export(command)
     command.add_argument("database")
     command.add_argument("--location", help="folder for a new database")
     command.set_defaults(run=_warehouse)
@@ -70,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("data_dir")
     command.add_argument("out_dir")
     command.add_argument("--only", nargs="+", choices=ALL_REPORTS, default=ALL_REPORTS, metavar="REPORT")
+    _add_rules(command, money="safe")
     command.set_defaults(run=_reports)
 
     command = commands.add_parser("query", help="run a named query on a data folder")
@@ -81,6 +81,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_export(command: argparse.ArgumentParser) -> None:
+    command.add_argument("export_dir")
+    command.add_argument(
+        "--no-multiline",
+        dest="multiline",
+        action="store_false",
+        help="no field holds a line break, so that large files can be split",
+    )
+
+
+def _add_rules(command: argparse.ArgumentParser, money: str) -> None:
+    command.add_argument("--money", choices=MONEY_RULES, default=money, help=f"how to read amounts (default: {money})")
+    command.add_argument("--age", choices=AGE_RULES, default="elapsed", help="how to take ages (default: elapsed)")
+
+
 def _stores_output(name: str) -> bool:
     return "out_dir" in inspect.signature(catalog.all_queries()[name]).parameters
 
@@ -93,22 +108,24 @@ def _list_queries() -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = refresh(spark, args.export_dir, args.out_dir, args.money, args.age)
+    result = refresh(spark, args.export_dir, args.out_dir, args.money, args.age, args.multiline)
     result.manifest.select("report", "row_count").show(truncate=False)
     result.findings.show(_SHOWN_ROWS, truncate=False)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = load_tables(spark, args.export_dir, args.data_dir).export()
+    tables = load_tables(spark, args.export_dir, args.data_dir, args.multiline).export()
     column_audit(tables).show(sum(len(table.columns) for table in tables.values()), truncate=False)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
-    load_audit(refresh_warehouse(spark, args.export_dir, args.database, args.location)).show(truncate=False)
+    reports = refresh_warehouse(spark, args.export_dir, args.database, args.location, args.multiline)
+    load_audit(reports).show(truncate=False)
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_report_batch(spark, args.data_dir, args.out_dir, args.only).drop("header").show(truncate=False)
+    manifest = run_report_batch(spark, args.data_dir, args.out_dir, args.only, args.money, args.age)
+    manifest.drop("header").show(truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -19,16 +19,26 @@ MONEY_SUM = "decimal(38,2)"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"{_DECIMAL}(?:[eE][+-]?[0-9]++)?"
 PLAIN_DECIMAL = rf"\A{_DECIMAL}\z"
-ONLY_A_NUMBER = rf"\A *{_NUMBER} *\z"
+_ONLY_A_NUMBER = rf"\A *{_NUMBER} *\z"
 _LEADING_NUMBER = rf"\A *{_NUMBER}"
 
+# A decimal cast would write out an exponent such as e-999999999 in full, so sizes beyond these never reach it.
+_NEGLIGIBLE, _TOO_LARGE = 0.001, 1e17
+
 
 def parse_money_safe(text: Column) -> Column:
     """The amount if the whole text is a number, outer spaces aside, and otherwise null.
 
     Halves of a cent go away from zero. Sizes from 10^16 are null.
     """
-    return _plain_amount(text).when(text.rlike(ONLY_A_NUMBER), _to_cents(text))
+    return _plain_amount(text).when(text.rlike(_ONLY_A_NUMBER), _to_cents(text))
+
+
+def safe_money_sql(text: str) -> str:
+    """:func:`parse_money_safe` as SQL, for views that a catalog stores."""
+    size = f"abs(try_cast({text} AS double))"
+    number = f"CASE WHEN {size} < {_NEGLIGIBLE}D THEN '0' WHEN {size} < {_TOO_LARGE}D THEN {text} END"
+    return f"if({text} RLIKE r'{_ONLY_A_NUMBER}', try_cast({number} AS {MONEY}), NULL)"
 
 
 def parse_money_lenient(text: Column) -> Column:
@@ -51,9 +61,8 @@ def _plain_amount(text: Column) -> Column:
 
 
 def _to_cents(number: Column) -> Column:
-    # A decimal cast would write out an exponent such as e-999999999 in full, so the size is checked first.
     size = F.abs(number.try_cast("double"))
-    return F.when(size < 0.001, "0").when(size < 1e17, number).try_cast(MONEY)
+    return F.when(size < _NEGLIGIBLE, "0").when(size < _TOO_LARGE, number).try_cast(MONEY)
 
 
 def patient_responsibility(total: Column, covered: Column) -> Column:

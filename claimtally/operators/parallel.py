@@ -1,7 +1,8 @@
 """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,9 +10,22 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SECONDS_BETWEEN_CANCELS = 0.1
+
 
 def for_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], Result]) -> dict[str, Result]:
-    """Run ``step`` for every name. If any fails, the first failure is raised once all have ended."""
+    """Run ``step`` for every name. The first failure cancels the jobs of all other steps, and is then raised."""
+    tag = f"claimtally-{uuid.uuid4().hex}"
+
+    def tagged_step(name: str) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return step(name)
+
     with ThreadPoolExecutor() as pool:
-        runs = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in dict.fromkeys(names)}
-    return {name: run.result() for name, run in runs.items()}
+        runs = {name: pool.submit(inheritable_thread_target(spark)(tagged_step), name) for name in dict.fromkeys(names)}
+        ended, running = wait(runs.values(), return_when=FIRST_EXCEPTION)
+        # A step that is between two jobs starts the next, so one cancellation is not enough.
+        while running := [run for run in running if not run.cancel() and not run.done()]:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            wait(running, _SECONDS_BETWEEN_CANCELS)
+    return {name: run.result() for name, run in runs.items() if run in ended}

@@ -1,12 +1,11 @@
 """Report files for a data folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.functions.money import as_doubles
+from claimtally.functions.ages import AgeRule
+from claimtally.functions.money import MoneyRule, as_doubles
 from claimtally.operators.lineage import new_folder
-from claimtally.plans.report_batch import REPORTS_WITHOUT_LEDGER, run_reports
+from claimtally.plans.report_batch import REPORTS_WITHOUT_LEDGER, ReportChoice, run_reports
 from claimtally.reports.models import ClaimsModel
 from claimtally.reports.spend import high_cost_patients
 from claimtally.sinks.report_csv import read_numbered_report, write_report_csv
@@ -17,10 +16,12 @@ def run_report_batch(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    reports: Sequence[str] = REPORTS_WITHOUT_LEDGER,
+    reports: ReportChoice = REPORTS_WITHOUT_LEDGER,
+    money: MoneyRule = "safe",
+    age: AgeRule = "elapsed",
 ) -> DataFrame:
     """Write named reports as dashboard CSV, by default the five that need no ledger, and list the files."""
-    model = ClaimsModel(open_tables(spark, data_dir), shared=True)
+    model = ClaimsModel(open_tables(spark, data_dir), money, age, shared=True)
     manifest = run_reports(spark, model, out_dir or new_folder(spark, "reports"), reports)
     return as_doubles(manifest.select("report", "header", "row_count", "max_cost"))
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally.functions.ages import AgeRule
 from claimtally.functions.money import MoneyRule
 from claimtally.operators.parallel import for_each
-from claimtally.plans.report_batch import run_reports
+from claimtally.plans.report_batch import ALL_REPORTS, ReportChoice, run_reports
 from claimtally.quality.profile import load_audit
 from claimtally.reports.findings import headline_findings
-from claimtally.reports.models import ClaimsModel, register_views
+from claimtally.reports.models import ClaimsModel
 from claimtally.sinks.tables import store_table
 from claimtally.sources.csv_files import load_dataset
 from claimtally.sources.schema import EXPORT_TABLES
@@ -33,31 +33,37 @@ class Refresh:
     findings: DataFrame
 
 
-def load_tables(spark: SparkSession, export_dir: str, data_dir: str) -> ClaimsTables:
+def load_tables(spark: SparkSession, export_dir: str, data_dir: str, multiline: bool = True) -> ClaimsTables:
     """Replace the five text tables in ``data_dir`` by the CSV files of an export, extra columns included.
 
-    No table is touched unless all five files are there with their required columns.
+    No table is touched unless all five files are there, soundly quoted and with their required columns.
     """
-    export = load_dataset(spark, export_dir)
+    export = load_dataset(spark, export_dir, multiline=multiline)
     stored = for_each(spark, EXPORT_TABLES, lambda name: store_table(export[name], data_dir, name))
     return ClaimsTables(stored.__getitem__)
 
 
 def refresh(
-    spark: SparkSession, export_dir: str, out_dir: str, money: MoneyRule = "lenient", age: AgeRule = "elapsed"
+    spark: SparkSession,
+    export_dir: str,
+    out_dir: str,
+    money: MoneyRule = "lenient",
+    age: AgeRule = "elapsed",
+    multiline: bool = True,
+    reports: ReportChoice = ALL_REPORTS,
 ) -> Refresh:
     """Load an export and run the analysis on it.
 
     ``out_dir`` receives ``tables/``, which is a data folder for any other query, ``reports/`` and
     ``findings.parquet``. The session is left with the views ``enc`` and ``patient_cost`` and the five tables.
     """
-    tables = load_tables(spark, export_dir, posixpath.join(out_dir, "tables"))
+    tables = load_tables(spark, export_dir, posixpath.join(out_dir, "tables"), multiline)
     row_counts = dict(load_audit(tables.export()).collect())
     for name, row_count in row_counts.items():
         _log.info("Loaded %s: %d rows", name, row_count)
 
-    register_views(tables, money, age)
     model = ClaimsModel(tables, money, age, shared=True)
-    manifest = run_reports(spark, model, posixpath.join(out_dir, "reports"))
+    model.register_views()
+    manifest = run_reports(spark, model, posixpath.join(out_dir, "reports"), reports)
     findings = store_table(headline_findings(model).repartition(1), out_dir, "findings")
     return Refresh(row_counts, manifest, findings)

@@ -1,7 +1,7 @@
 """Write a chosen set of reports as dashboard CSV, and account for what was written."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,43 +10,47 @@ from claimtally.functions.money import MONEY_SUM, sum_or_zero
 from claimtally.operators.frames import union_all
 from claimtally.operators.parallel import for_each
 from claimtally.reports.models import ClaimsModel
-from claimtally.reports.spend import REPORTS
+from claimtally.reports.spend import REPORTS, Report
 from claimtally.sinks.report_csv import read_report_csv, report_path, write_report_csv
 
 _log = logging.getLogger(__name__)
 
+# Names of standard reports, or any reports by name.
+ReportChoice = Sequence[str] | Mapping[str, Report]
+
 ALL_REPORTS = tuple(REPORTS)
 REPORTS_WITHOUT_LEDGER = tuple(name for name in REPORTS if name != "top_procedures_by_charges")
 
 
 def run_reports(
-    spark: SparkSession, model: ClaimsModel, out_dir: str, names: Sequence[str] = ALL_REPORTS
+    spark: SparkSession, model: ClaimsModel, out_dir: str, reports: ReportChoice = ALL_REPORTS
 ) -> DataFrame:
-    """Replace ``<name>.csv`` in ``out_dir`` for each named report. Only the tables they need are read.
+    """Replace ``<name>.csv`` in ``out_dir`` for each report. Only the tables they need are read.
 
     Returns a manifest measured on the files: each ``report`` with its ``header``, ``row_count``, the
     ``count_sum`` and ``cost_sum`` of its main columns, and its ``max_cost``.
     """
-    if not names or not set(names) <= set(REPORTS):
-        raise ValueError(f"Choose reports from {', '.join(REPORTS)}; got {', '.join(names) or 'none'}")
-    reports = {name: REPORTS[name].build(model) for name in names}
+    known = reports if isinstance(reports, Mapping) else REPORTS
+    if not reports or not set(reports) <= set(known):
+        raise ValueError(f"Choose reports from {', '.join(REPORTS)}; got {', '.join(reports) or 'none'}")
+    built = {name: known[name].build(model) for name in reports}
 
     def write(name: str) -> DataFrame:
-        write_report_csv(reports[name], out_dir, name, REPORTS[name].single_file)
+        write_report_csv(built[name], out_dir, name, known[name].single_file)
         _log.info("Wrote %s", report_path(out_dir, name))
-        return _manifest_row(spark, out_dir, name)
+        return _manifest_row(spark, out_dir, name, known[name])
 
-    return union_all(for_each(spark, names, write).values())
+    return union_all(for_each(spark, reports, write).values())
 
 
-def _manifest_row(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+def _manifest_row(spark: SparkSession, out_dir: str, name: str, report: Report) -> DataFrame:
     records = read_report_csv(spark, out_dir, name)
-    cost = F.col(REPORTS[name].cost_column).cast(MONEY_SUM)
+    cost = F.col(report.cost_column).cast(MONEY_SUM)
     return records.agg(
         F.lit(name).alias("report"),
         F.lit(",".join(records.columns)).alias("header"),
         F.count("*").alias("row_count"),
-        sum_or_zero(F.col(REPORTS[name].count_column).cast("bigint")).alias("count_sum"),
+        sum_or_zero(F.col(report.count_column).cast("bigint")).alias("count_sum"),
         sum_or_zero(cost).alias("cost_sum"),
         F.max(cost).alias("max_cost"),
     )

@@ -8,10 +8,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.functions.money import MONEY, ONLY_A_NUMBER
+from claimtally.functions.money import safe_money_sql
 from claimtally.functions.payers import GOVERNMENT, PRIVATE, PUBLIC_OWNERSHIP, SELF_PAY_NAME, UNINSURED
 from claimtally.functions.text import quoted
-from claimtally.operators.lineage import materialize
+from claimtally.operators.joins import HotKeys
+from claimtally.operators.lineage import materialize, materialize_as_table
 from claimtally.operators.parallel import for_each
 from claimtally.reports.models import ClaimsModel
 from claimtally.reports.spend import REPORTS
@@ -21,7 +22,11 @@ from claimtally.sources.schema import EXPORT_TABLES, REQUIRED_COLUMNS
 from claimtally.sources.tables import ClaimsTables
 
 _ENC_VIEW = """
-    WITH visits AS (SELECT *, {total_cost} AS cost, {payer_coverage} AS covered FROM ({encounters}))
+    WITH visits AS (
+        SELECT *, {total_cost} AS cost, {payer_coverage} AS covered, pmod(hash(id), {visit_salts}) AS salt
+        FROM ({encounters})
+    ),
+    people AS (SELECT *, explode(sequence(0, {patient_salts} - 1)) AS salt FROM ({patients}))
     SELECT
         visits.id AS encounter_id,
         visits.patient AS patient_id,
@@ -35,7 +40,7 @@ _ENC_VIEW = """
         people.gender,
         people.birthdate
     FROM visits
-    LEFT JOIN ({patients}) AS people ON people.id = visits.patient
+    LEFT JOIN people ON people.id = visits.patient AND people.salt = visits.salt
     LEFT JOIN ({payers}) AS plans ON plans.id = visits.payer
 """
 
@@ -59,9 +64,11 @@ _PAYER_TYPE = (
     f" if(plans.ownership = '{PUBLIC_OWNERSHIP}', '{GOVERNMENT}', '{PRIVATE}'))"
 )
 
+_UNREPORTED_COLUMNS = ("patient_id", "year", "gender", "birthdate")
+
 
 class PublishedModel(ClaimsModel):
-    """The models as they are published in a database."""
+    """The models as they are published in a database, each computed once for all reports."""
 
     def __init__(self, spark: SparkSession, database: str):
         tables = ClaimsTables(lambda name: spark.sql(_text_query(spark, database, name)))
@@ -71,7 +78,7 @@ class PublishedModel(ClaimsModel):
 
     @cached_property
     def enc(self) -> DataFrame:
-        return self._spark.table(f"{self._database}.enc")
+        return materialize_as_table(self._spark.table(f"{self._database}.enc").drop(*_UNREPORTED_COLUMNS))
 
     @cached_property
     def patient_cost(self) -> DataFrame:
@@ -79,13 +86,13 @@ class PublishedModel(ClaimsModel):
 
 
 def refresh_warehouse(
-    spark: SparkSession, export_dir: str, database: str, location: str | None = None
+    spark: SparkSession, export_dir: str, database: str, location: str | None = None, multiline: bool = True
 ) -> dict[str, DataFrame]:
     """Replace the five tables, the two views and the six report tables of ``database``; return the reports.
 
-    A failed step ends the run before the next begins, and running again completes the work.
+    The first failure ends the run, and running again completes the work.
     """
-    export = load_dataset(spark, export_dir, infer=True)
+    export = load_dataset(spark, export_dir, infer=True, multiline=multiline)
     create_database(spark, database, location)
     for_each(spark, EXPORT_TABLES, lambda name: replace_table(export[name], name, database))
     create_views(spark, database)
@@ -96,11 +103,18 @@ def refresh_warehouse(
 
 
 def create_views(spark: SparkSession, database: str) -> None:
-    """Define ``enc`` and ``patient_cost`` over the tables of ``database``, whatever types they have."""
+    """Define ``enc`` and ``patient_cost`` over the tables of ``database``, whatever types they have.
+
+    ``enc`` spreads the visits of the patients who are hot now. It stays right if others become so later.
+    """
+    tables = {name: _text_query(spark, database, name) for name in ("encounters", "patients", "payers")}
+    hot_patients = HotKeys(spark.sql(tables["encounters"]), ["patient"])
     parts = {
-        **{name: _text_query(spark, database, name) for name in ("encounters", "patients", "payers")},
-        "total_cost": _amount("total_claim_cost"),
-        "payer_coverage": _amount("payer_coverage"),
+        **tables,
+        "visit_salts": hot_patients.salts_sql(["patient"]),
+        "patient_salts": hot_patients.salts_sql(["id"]),
+        "total_cost": safe_money_sql("total_claim_cost"),
+        "payer_coverage": safe_money_sql("payer_coverage"),
         "payer_type": _PAYER_TYPE,
     }
     for name, query in {"enc": _ENC_VIEW, "patient_cost": _PATIENT_COST_VIEW}.items():
@@ -120,7 +134,3 @@ def _as_text(column: str, data_type: str) -> str:
         return f"cast({column} AS string)"
     in_utc = f"TIMESTAMP_NTZ '1970-01-01' + unix_seconds({column}) * INTERVAL 1 SECOND"
     return f"replace(cast({in_utc} AS string), ' ', 'T') || 'Z'"
-
-
-def _amount(column: str) -> str:
-    return f"if({column} RLIKE r'{ONLY_A_NUMBER}', try_cast({column} AS {MONEY}), NULL)"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from claimtally.operators.ordered import running_sum, sliced_window
+from claimtally.sources.files import glob, rename
 
 # At least one decimal, no zeros after the last significant one, and never an exponent: 16302592.0, 3.25.
 _NUMBER_FORMAT = "0.0" + "#" * 30
@@ -33,11 +34,15 @@ def write_csv(rows: DataFrame, out_dir: str, name: str) -> None:
 def write_report_csv(report: DataFrame, out_dir: str, name: str, single_file: bool = False) -> None:
     """Write a sorted report so that its files, taken in name order, hold the rows in order.
 
+    They are named ``part-000000.csv`` and onward in every run, so that a dashboard can point at them.
     Use ``single_file`` only for a report that stays small however much data there is.
     """
     numbers = [field.name for field in report.schema if isinstance(field.dataType, FractionalType)]
     text = report.withColumns({column: _plain_number(F.col(column)) for column in numbers})
     write_csv(text.coalesce(1) if single_file else text, out_dir, name)
+    written = glob(report.sparkSession, posixpath.join(report_path(out_dir, name), "part-*"))
+    for number, path in enumerate(sorted(written, key=len)):
+        rename(report.sparkSession, path, posixpath.join(posixpath.dirname(path), f"part-{number:06d}.csv"))
 
 
 def read_report_csv(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

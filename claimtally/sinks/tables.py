@@ -5,6 +5,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.text import quoted
+from claimtally.session import is_local
+from claimtally.sources.files import is_machine_local
 from claimtally.sources.tables import table_path
 
 
@@ -16,7 +18,16 @@ def store_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a catalog database unless it exists. Without ``location`` it lies in the warehouse folder."""
+    """Create a catalog database unless it exists. Without ``location`` it lies in the warehouse folder.
+
+    A cluster refuses a database on a machine's own disk, where each executor would keep its part to itself.
+    """
+    if not is_local(spark):
+        exists = spark.catalog.databaseExists(quoted(database))
+        folder = spark.catalog.getDatabase(quoted(database)).locationUri if exists else location
+        folder = folder or spark.conf.get("spark.sql.warehouse.dir")
+        if is_machine_local(spark, folder):
+            raise ValueError(f"{folder} is not shared by the executors; give the database another location")
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", {"path": location})
     else:

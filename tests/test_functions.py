@@ -43,6 +43,7 @@ AMOUNTS = [
     ("1e16", None, None),
     ("10000000000000000", None, None),
     ("0e100", 0, 0),
+    ("0.0001e18", 1e14, 1e14),
     ("1e-999999999", 0, 0),
     ("1e2147483647", None, None),
 ]

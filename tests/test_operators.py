@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimtally.operators import joins, lineage, ordered, ranking
 from claimtally.operators.graphs import connected_components, page_rank
 from claimtally.operators.itemsets import frequent_sets
+from claimtally.operators.parallel import for_each
 from claimtally.operators.spans import OPEN_END, merge_spans
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_of, settings
 
@@ -52,6 +53,25 @@ def test_salted_join_spreads_hot_keys_over_the_partitions(spark, as_if_large, ex
         assert largest_partition_share(salted) < 0.15
 
 
+def test_keys_are_hot_against_the_mean_partition_and_get_salts_by_their_count(spark):
+    row = F.col("id")
+    facts = spark.range(100_000).select(F.when(row < 400, -1).when(row < 30_000, -2).otherwise(row).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        salts = joins.HotKeys(facts, ["key"]).salts(["key"])
+        assert not joins.HotKeys(spark.range(150), ["id"])
+    assert dict(rows_of(facts.where(salts > 1).select("key", salts).distinct())) == {-1: 16, -2: 1024}
+
+
+def test_the_first_failure_cancels_the_other_steps(spark):
+    def step(name):
+        if name == "fails":
+            raise InterruptedError
+        spark.range(10**13, numPartitions=1).select(F.bit_xor(F.xxhash64("id"))).collect()
+
+    with pytest.raises(InterruptedError):
+        for_each(spark, ["endless", "fails"], step)
+
+
 def test_salted_join_refuses_joins_that_would_expose_its_copies(spark):
     with pytest.raises(ValueError, match="full"):
         joins.salted_join(skewed(spark), skewed(spark), ["key"], "full", spread_by=["id"])
@@ -72,8 +92,8 @@ def test_a_stored_table_is_marked_for_broadcast_only_below_the_limit(spark, tmp_
     assert joins.broadcast_if_small(table) is table
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_sliced_window_equals_a_plain_window(spark, as_if_large, keys):
+@pytest.mark.parametrize(("keys", "only_hot"), [(["key"], True), (["key"], False), ([], False)])
+def test_sliced_window_equals_a_plain_window(spark, as_if_large, keys, only_hot):
     rows, value = skewed(spark), F.when(F.col("id") % 5 != 0, F.col("value"))
     window = Window.partitionBy(*keys).orderBy(F.desc("id"))
     expected = rows.select(
@@ -88,6 +108,7 @@ def test_sliced_window_equals_a_plain_window(spark, as_if_large, keys):
             rows,
             keys,
             [F.desc("id")],
+            hot_keys=joins.HotKeys(rows, keys) if only_hot else None,
             so_far=ordered.running_sum(value),
             least=ordered.running_min(value),
             greatest_before=ordered.max_before(value),
@@ -96,9 +117,12 @@ def test_sliced_window_equals_a_plain_window(spark, as_if_large, keys):
         assert_same_rows(rows_of(sliced), rows_of(expected))
 
 
-def test_sliced_window_spreads_a_hot_group(spark, as_if_large):
+@pytest.mark.parametrize("only_hot", [True, False])
+def test_sliced_window_spreads_a_hot_group(spark, as_if_large, only_hot):
+    rows = skewed(spark)
+    hot_keys = joins.HotKeys(rows, ["key"]) if only_hot else None
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        sliced = ordered.sliced_window(skewed(spark), ["key"], ["id"], place=ordered.running_sum(F.lit(1)))
+        sliced = ordered.sliced_window(rows, ["key"], ["id"], hot_keys=hot_keys, place=ordered.running_sum(F.lit(1)))
         assert largest_partition_share(sliced.where(F.col("place") > 0)) < 0.15
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import re
 import uuid
 from pathlib import Path
 
@@ -14,13 +15,15 @@ from claimtally.plans.refresh import load_tables, refresh
 from claimtally.plans.warehouse import refresh_warehouse
 from claimtally.quality.profile import column_audit
 from claimtally.reports import models
-from claimtally.reports.spend import REPORTS
+from claimtally.reports.spend import REPORTS, Report
+from claimtally.sinks import tables as table_sinks
 from claimtally.sinks.report_csv import write_csv
 from claimtally.sources.schema import ExportError
 from claimtally.sources.tables import open_tables
 from tests import small_export
 from tests.small_export import FILES, report_text, write_export
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_text, rows_of
+from tests.test_functions import AMOUNTS
 
 FINDINGS = [
     ("dataset_counts", "patients", None, 4),
@@ -80,11 +83,13 @@ def test_a_refresh_after_an_older_one_and_a_failed_one_leaves_nothing_stale(spar
     older = FILES["encounters"] + "e7,2019-01-01T00:00:00Z,p3,y1,hospice,12.50 USD,1\n"
     refresh(spark, write_export(tmp_path / "older", encounters=older), out_dir)
     assert "hospice,1,13.0" in written_reports(tmp_path / "out")["by_encounter_class"]
+    report_files = set((tmp_path / "out" / "reports").rglob("*"))
 
     with pytest.raises(Exception, match="conditions.csv"):
         refresh(spark, write_export(tmp_path / "broken", conditions=FILES["conditions"] + "p1,e1\n"), out_dir)
 
     refresh(spark, write_export(tmp_path / "reversed", **{n: reverse(t) for n, t in FILES.items()}), out_dir)
+    assert set((tmp_path / "out" / "reports").rglob("*")) == report_files
     assert written_reports(tmp_path / "out") == small_export.REPORTS
 
 
@@ -106,6 +111,13 @@ def test_nothing_is_loaded_from_an_incomplete_export(spark, tmp_path, payers, me
     assert not (tmp_path / "out").exists()
 
 
+def test_an_unclosed_quote_in_the_last_column_stops_the_load(spark, tmp_path):
+    ledger = 'type,procedurecode,amount,payments,notes\nCHARGE,1,1,0,"open\n' + "CHARGE,1,1,0,sound\n" * 1000
+    with pytest.raises(ExportError, match="claims_transactions.csv has a quote"):
+        load_tables(spark, write_export(tmp_path / "export", claims_transactions=ledger), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_loading_loses_nothing(spark, awkward_dir, awkward_export, tmp_path):
     loaded = load_tables(spark, awkward_export, str(tmp_path)).export()
     source = open_tables(spark, awkward_dir).export()
@@ -142,6 +154,43 @@ def test_the_warehouse_replaces_earlier_tables_and_agrees_with_the_dataframe_mod
         assert_same_rows(rows_of(reports[name]), rows_of(report.build(model)))
 
 
+def test_the_warehouse_reads_amounts_strictly_and_spreads_a_hot_patient(spark, as_if_large, tmp_path, database):
+    amounts = dict(enumerate(AMOUNTS * 10))
+    visits = io.StringIO()
+    csv.writer(visits).writerows((f"e{n}", "", "p1", "", "", text, text) for n, (text, _, _) in amounts.items())
+    header = "id,start,patient,payer,encounterclass,total_claim_cost,payer_coverage\r\n"
+    refresh_warehouse(spark, write_export(tmp_path / "export", encounters=header + visits.getvalue()), database)
+
+    found = spark.table(f"{database}.enc").select("encounter_id", "total_cost", "payer_coverage")
+    assert_same_rows(rows_of(found), [(f"e{n}", strict, strict) for n, (_, strict, _) in amounts.items()])
+    plan = plan_text(found.where("encounter_id = 'e1'"))
+    assert re.search(r"hashpartitioning\(patient[^)]*salt", plan) and "EqualTo(id,e1)" in plan
+
+
+@pytest.mark.parametrize("location", [None, "/data/claims", "file:///data/claims"])
+def test_a_cluster_refuses_a_database_on_a_local_disk(spark, monkeypatch, database, location):
+    monkeypatch.setattr(table_sinks, "is_local", lambda _: False)
+    with pytest.raises(ValueError, match="not shared"):
+        table_sinks.create_database(spark, database, location)
+    assert not spark.catalog.databaseExists(database)
+
+
+def test_a_report_batch_takes_reports_of_ones_own(spark, tmp_path):
+    load_tables(spark, write_export(tmp_path / "export"), str(tmp_path))
+    men = Report(lambda model: model.patient_cost.where("gender = 'M'").select("gender", "encounters", "total_cost"))
+    manifest = queries.run_report_batch(spark, str(tmp_path), str(tmp_path / "out"), {"men": men})
+    assert rows_of(manifest.drop("max_cost")) == [("men", "gender,encounters,total_cost", 2)]
+
+
+def test_reports_under_the_lenient_rule_equal_those_of_a_refresh(spark, tmp_path):
+    dirty = FILES["encounters"] + "e7,2019-01-01T00:00:00Z,p3,y1,hospice,12.50 USD,1\n"
+    export, first, second = write_export(tmp_path / "export", encounters=dirty), tmp_path / "first", tmp_path / "second"
+    rules = ["--money", "lenient", "--age", "calendar_year"]
+    assert cli.main(["refresh", export, str(first), "--no-multiline", *rules]) == 0
+    assert cli.main(["reports", str(first / "tables"), str(second / "reports"), *rules]) == 0
+    assert written_reports(first) == written_reports(second)
+
+
 def test_a_report_batch_needs_no_ledger_and_can_be_run_again(spark, awkward_dir, tmp_path):
     for name in ("patients", "payers", "encounters", "conditions"):
         os.symlink(Path(awkward_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
