@@ -8,12 +8,12 @@ between the merge and the update.
 import posixpath
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtally.functions.dates import service_year
-from claimtally.functions.money import MONEY_SUM, parse_money_safe, sum_or_zero
+from claimtally.functions.money import MONEY_SUM, or_zero, parse_money_safe, sum_or_zero
 from claimtally.maintenance.visit_store import EXPORT_VERSION, VisitStore
 from claimtally.operators.lineage import materialize
 from claimtally.sinks.upsert_table import NO_VERSION, UpsertTable
@@ -39,10 +39,11 @@ class VisitSummary(ABC):
         return self.table.read()
 
     def _totals(self, signed_visits: DataFrame) -> DataFrame:
+        return self._group(signed_visits).agg(*self._measures())
+
+    def _measures(self) -> list[Column]:
         cost = parse_money_safe(F.col("total_claim_cost")) * F.col("sign")
-        return self._group(signed_visits).agg(
-            F.sum("sign").alias("encounters"), sum_or_zero(cost).alias("total_cost")
-        )
+        return [F.sum("sign").alias("encounters"), sum_or_zero(cost).alias("total_cost")]
 
     @abstractmethod
     def _group(self, visits: DataFrame) -> GroupedData:
@@ -58,7 +59,10 @@ class VisitSummary(ABC):
 
 
 class PatientTotals(VisitSummary):
-    """Visits and cost per patient, and how far each has moved since the export."""
+    """Visits and cost per patient, and how far each has moved since the export.
+
+    A patient has a row if they had a visit in the export or have one now, not if one only passed through.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         schema = StructType.fromDDL(
@@ -76,35 +80,49 @@ class PatientTotals(VisitSummary):
     def _revised(self, stored: DataFrame, moves: DataFrame) -> DataFrame:
         moves = moves.withColumns({"encounters_change": F.col("encounters"), "cost_change": F.col("total_cost")})
         sums = (F.sum(name).alias(name) for name in stored.columns if name != "patient_id")
-        return stored.unionByName(moves).groupBy("patient_id").agg(*sums)
+        totals = stored.unionByName(moves).groupBy("patient_id").agg(*sums)
+        return totals.where((F.col("encounters") != 0) | (F.col("encounters_change") != 0))
 
 
 class YearlySummary(VisitSummary):
-    """Visits and cost by service year and site of care. A year is ``restated`` once a change touches it.
+    """Visits and cost by service year and site of care.
 
-    Only touched years are rewritten, and one whose last visit is gone is removed.
+    A year is ``restated`` if a changed visit was in it in the export or is in it now. Its stored rows carry the
+    number of both as ``changed_visits``, so a visit that only passed through leaves no mark. Only touched years
+    are rewritten, and one whose last visit is gone is removed.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         schema = StructType.fromDDL(
-            f"year string, encounter_class string, encounters long, total_cost {MONEY_SUM}, restated boolean"
+            f"year string, encounter_class string, encounters long, total_cost {MONEY_SUM}, changed_visits long"
         )
         path = posixpath.join(out_dir, "yearly_summary")
         self.table = UpsertTable(spark, path, schema, ["year"], partition_by=["year"])
 
+    def read(self) -> DataFrame:
+        return super().read().withColumn("restated", F.col("changed_visits") > 0).drop("changed_visits")
+
+    def _measures(self) -> list[Column]:
+        # A visit without a stamp counts from when it is taken out, and one with a stamp for as long as it stays.
+        sign = F.col("sign")
+        change = F.when(F.isnull("last_change_id"), (sign < 0).cast("int")).otherwise(sign)
+        return [*super()._measures(), F.sum(change).alias("changed_visits")]
+
     def _group(self, visits: DataFrame) -> GroupedData:
         year = service_year(F.col("start")).alias("year")
         return visits.groupBy(year, F.col("encounterclass").alias("encounter_class"))
 
     def _initial(self, totals: DataFrame) -> DataFrame:
-        return totals.withColumn("restated", F.lit(False))
+        return totals
 
     def _revised(self, stored: DataFrame, moves: DataFrame) -> DataFrame:
+        year = Window.partitionBy("year")
+        changed_visits = or_zero(F.max("changed_before").over(year)) + or_zero(F.sum("changed_visits").over(year))
         return (
-            stored.drop("restated")
-            .unionByName(moves)
-            .groupBy("year", "encounter_class")
+            stored.withColumnRenamed("changed_visits", "changed_before")
+            .unionByName(moves, allowMissingColumns=True)
+            .withColumn("changed_visits", changed_visits)
+            .groupBy("year", "encounter_class", "changed_visits")
             .agg(F.sum("encounters").alias("encounters"), F.sum("total_cost").alias("total_cost"))
             .where(F.col("encounters") > 0)
-            .withColumn("restated", F.lit(True))
         )

@@ -66,3 +66,24 @@ def test_only_touched_years_are_rewritten_and_an_emptied_year_goes(spark, tmp_pa
 
     assert_same_rows(rows_of(years.read()), [("2020", "home", 1, 1, False), ("2022", "home", 2, 20, True)])
     assert set(rows_of(years.table.keys_changed_since(0))) == {("2021",), ("2022",), (None,)}
+
+
+@pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[0], [1], [0, 1]], [[1], [0]]])
+def test_a_visit_that_passes_through_a_patient_and_a_year_leaves_no_mark(spark, tmp_path, batches):
+    def visit(visit_id, patient, year):
+        return {"id": visit_id, "patient": patient, "start": year, "encounterclass": visit_id, "total_claim_cost": "5"}
+
+    stamp = {"changed_at": datetime.datetime(2025, 7, 1), "change_type": "UPSERT"}
+    changes = [{**visit("v", "b", "2021"), **stamp, "change_id": 1}, {**visit("v", "c", "2022"), **stamp, "change_id": 2}]
+    export = [visit("v", "a", "2020"), visit("w", "z", "2020"), visit("x", "z", "2021")]
+    visits, totals, years = (kind(spark, str(tmp_path)) for kind in (VisitStore, PatientTotals, YearlySummary))
+    visits.load_export(raw_frame(spark, "encounters", export))
+    for batch in batches:
+        visits.merge(raw_frame(spark, "encounter_changes", [changes[index] for index in batch]))
+        totals.update(visits)
+        years.update(visits)
+
+    assert_same_rows(rows_of(totals.read()), [("a", 0, 0, -1, -5), ("c", 1, 5, 1, 5), ("z", 2, 10, 0, 0)])
+    assert_same_rows(
+        rows_of(years.read()), [("2020", "w", 1, 5, True), ("2021", "x", 1, 5, False), ("2022", "v", 1, 5, True)]
+    )
