@@ -3,20 +3,24 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimtally.operators.frames import empty_frame
+from claimtally.operators.frames import empty_frame, union_all
 from claimtally.sources.files import glob
 
 NO_VERSION = -1
 
 _DELTA, _SNAPSHOT = "delta", "snapshot"
 _COMMIT_NAME = re.compile(rf"(\d+)-({_DELTA}|{_SNAPSHOT})-[0-9a-f]+")
+_VERSION_DIGITS = 10
+# Commits lie in nested folders that are named after so many leading digits of their versions.
+_FOLDER_DIGITS = (5, 7, 9)
 _VERSION, _REMOVED, _KEY = "_version", "_removed", "_key"
 
 
@@ -35,7 +39,8 @@ class UpsertTable:
 
     Each commit is a new folder, which counts once Spark has marked it with ``_SUCCESS``. No file is ever
     changed or deleted, so a stop at any moment leaves the old or the new version readable. A delta replaces
-    all rows of the keys it holds; a key may have several rows, and null is a key like any other.
+    all rows of the keys it holds; a key may have several rows, and null is a key like any other. Commits are
+    filed in a tree of folders, so the latest are found without listing the table's history.
 
     The caller numbers the versions, usually after the batch or the source version that they reflect. A
     commit that is not newer than the table is skipped, which makes a replay harmless. There must be only
@@ -51,20 +56,24 @@ class UpsertTable:
 
     def version(self) -> int:
         """The latest committed version, or :data:`NO_VERSION`."""
-        return max((commit.version for commit in self._commits()), default=NO_VERSION)
+        return next((commit.version for commit in self._newest_first(self.path)), NO_VERSION)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of an earlier one."""
+    def read(self, version: int | None = None, where: Column | None = None) -> DataFrame:
+        """The rows of the latest version, or of an earlier one.
+
+        ``where`` is a condition on key columns. No file is opened in a partition that it rules out.
+        """
+        wanted = F.lit(True) if where is None else where
         snapshots, deltas = self._live_commits(version)
-        rows = self._read(snapshots, self.schema)
+        rows = self._read(snapshots, self.schema).where(wanted)
         if not deltas:
             return rows
-        changes = self._read(deltas, self._delta_schema())
+        changes = self._read(deltas, self._delta_schema()).where(wanted)
         return self._match_keys(rows, changes, "left_anti").unionByName(self._newest(changes))
 
-    def rows_of(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``keys``."""
-        return self._match_keys(self.read(version), keys, "left_semi")
+    def rows_of(self, keys: DataFrame, version: int | None = None, where: Column | None = None) -> DataFrame:
+        """The rows of :meth:`read` whose key occurs in ``keys``."""
+        return self._match_keys(self.read(version, where), keys, "left_semi")
 
     def keys_changed_since(self, version: int, until: int | None = None) -> DataFrame:
         """The keys that were upserted or deleted after ``version``, possibly with repeats."""
@@ -88,7 +97,7 @@ class UpsertTable:
             markers = clear.select(*self.keys).distinct().withColumn(_REMOVED, F.lit(True))
             delta = delta.unionByName(markers, allowMissingColumns=True)
         delta = delta.withColumn(_VERSION, F.lit(version)).to(self._delta_schema())
-        self._write(delta.hint("rebalance"), version, _DELTA)
+        self._write(delta.hint("rebalance", *self.partition_by), version, _DELTA)
         _, deltas = self._live_commits()
         if len(deltas) >= self.compact_after:
             self._write_snapshot(self.read(), version)
@@ -96,27 +105,42 @@ class UpsertTable:
     def superseded(self) -> list[str]:
         """Folders that only earlier versions need. Remove them, all at once, when no follower lags behind."""
         snapshots, deltas = self._live_commits()
-        return [commit.path for commit in self._commits() if commit not in snapshots + deltas]
-
-    def _commits(self) -> list[_Commit]:
-        folders = (posixpath.dirname(marker) for marker in glob(self.spark, f"{self.path}/*/_SUCCESS"))
-        names = ((folder, _COMMIT_NAME.fullmatch(posixpath.basename(folder))) for folder in folders)
-        return sorted(_Commit(int(name[1]), name[2], folder) for folder, name in names if name)
-
-    def _commits_until(self, version: int | None) -> list[_Commit]:
-        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
-        if version not in (None, NO_VERSION, *(commit.version for commit in commits)):
-            raise LookupError(f"{self.path} does not hold version {version}")
-        return commits
+        return sorted(commit.path for commit in self._newest_first(self.path) if commit not in snapshots + deltas)
+
+    def _newest_first(self, folder: str, depth: int = len(_FOLDER_DIGITS)) -> Iterator[_Commit]:
+        """The commits below a folder. Older folders are listed only when the caller gets that far."""
+        if depth:
+            for child in reversed(glob(self.spark, f"{folder}/*")):
+                if posixpath.basename(child).isdigit():
+                    yield from self._newest_first(child, depth - 1)
+        finished = (posixpath.dirname(marker) for marker in glob(self.spark, f"{folder}/*-*/_SUCCESS"))
+        names = ((path, _COMMIT_NAME.fullmatch(posixpath.basename(path))) for path in finished)
+        yield from sorted((_Commit(int(name[1]), name[2], path) for path, name in names if name), reverse=True)
+
+    def _back_from(self, version: int | None) -> Iterator[_Commit]:
+        """The commits up to a version that the table must hold, newest first."""
+        if version == NO_VERSION:
+            return
+        commits = (commit for commit in self._newest_first(self.path) if version is None or commit.version <= version)
+        if version is not None:
+            newest = next(commits, None)
+            if newest is None or newest.version != version:
+                raise LookupError(f"{self.path} does not hold version {version}")
+            yield newest
+        yield from commits
 
     def _live_commits(self, version: int | None = None) -> tuple[list[_Commit], list[_Commit]]:
         """The last snapshot, if any, and the deltas after it."""
-        commits = self._commits_until(version)
-        snapshots = [commit for commit in commits if commit.kind == _SNAPSHOT][-1:]
-        return snapshots, [commit for commit in commits if not snapshots or commit > snapshots[0]]
+        deltas = []
+        for commit in self._back_from(version):
+            if commit.kind == _SNAPSHOT:
+                return [commit], deltas
+            deltas.append(commit)
+        return [], deltas
 
     def _changes_since(self, version: int, until: int | None) -> DataFrame:
-        later = sorted(set(self._commits_until(until)) - set(self._commits_until(version)))
+        reflected = next(self._back_from(version), None)
+        later = takewhile(lambda commit: reflected is None or commit > reflected, self._back_from(until))
         return self._read([commit for commit in later if commit.kind == _DELTA], self._delta_schema())
 
     def _newest(self, changes: DataFrame) -> DataFrame:
@@ -134,12 +158,19 @@ class UpsertTable:
     def _read(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
         if not commits:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits)).select(schema.names)
+        # Spark finds partitions below one root at a time.
+        roots = [[commit.path] for commit in commits] if self.partition_by else [[commit.path for commit in commits]]
+        return union_all(self.spark.read.schema(schema).parquet(*paths).select(schema.names) for paths in roots)
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        self._write(rows.to(self.schema), version, _SNAPSHOT, self.partition_by)
+        rows = rows.to(self.schema)
+        self._write(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, version, _SNAPSHOT)
 
-    def _write(self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()) -> None:
-        folder = posixpath.join(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, partitionBy=list(partition_by))
+        writer.parquet(self._new_folder(version, kind), partitionBy=list(self.partition_by))
+
+    def _new_folder(self, version: int, kind: str) -> str:
+        number = f"{version:0{_VERSION_DIGITS}d}"
+        parents = (number[:digits] for digits in _FOLDER_DIGITS)
+        return posixpath.join(self.path, *parents, f"{number}-{kind}-{uuid.uuid4().hex[:12]}")

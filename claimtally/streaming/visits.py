@@ -49,23 +49,25 @@ class HighCostAlerts(StreamJob):
 
     A late visit or a reversal can move or withdraw an alert, so the cost of every patient day is stored.
     A batch is summed by day before it is shuffled by patient, and revises only the patient years it touches.
+    Both tables are laid out by year and by a hash bucket of the patient, and it opens only those that it needs.
     """
 
     name = "alerts"
     source_table = "encounters"
     has_large_state = True
 
-    _KEYS = ("patient_id", "year")
+    _BUCKETS = 16
+    _LAYOUT = ("year", "bucket")
+    _KEYS = ("patient_id", *_LAYOUT)
 
     def __init__(self, spark: SparkSession, out_dir: str, limit: int = 25_000):
         super().__init__(spark, out_dir)
         self._limit = limit
-        costs = StructType.fromDDL(f"patient_id string, year long, day date, cost {MONEY_SUM}")
-        alerts = StructType.fromDDL(
-            f"patient_id string, year long, alert_day date, cost_at_alert {MONEY_SUM}, year_cost {MONEY_SUM}"
-        )
-        self._costs = UpsertTable(spark, self.path("daily_costs"), costs, self._KEYS, partition_by=["year"])
-        self._alerts = UpsertTable(spark, self.path(self.name), alerts, self._KEYS)
+        keys = "patient_id string, year long, bucket int"
+        costs = StructType.fromDDL(f"{keys}, day date, cost {MONEY_SUM}")
+        alerts = StructType.fromDDL(f"{keys}, alert_day date, cost_at_alert {MONEY_SUM}, year_cost {MONEY_SUM}")
+        self._costs = UpsertTable(spark, self.path("daily_costs"), costs, self._KEYS, self._LAYOUT)
+        self._alerts = UpsertTable(spark, self.path(self.name), alerts, self._KEYS, self._LAYOUT)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         new = first_arrivals(arrivals.select("id", "patient", "start", "total_claim_cost"), "id")
@@ -76,6 +78,7 @@ class HighCostAlerts(StreamJob):
             .select(
                 "patient_id",
                 utc_year(start).alias("year"),
+                F.pmod(F.xxhash64("patient_id"), self._BUCKETS).cast("int").alias("bucket"),
                 utc_day(start).alias("day"),
                 F.col("total_cost").alias("cost"),
             )
@@ -83,15 +86,16 @@ class HighCostAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._by_day(batch)) as added:
-            years = [year for (year,) in added.select("year").distinct().collect()]
-            earlier = self._costs.rows_of(added).where(F.col("year").isin(years))
+            part = F.col("year") * self._BUCKETS + F.col("bucket")
+            touched = part.isin([number for (number,) in added.select(part).distinct().collect()])
+            earlier = self._costs.rows_of(added, where=touched)
             self._costs.upsert(self._by_day(earlier.unionByName(added)), batch_id)
 
         revised = self._costs.rows_written_since(self._alerts.version())
-        self._alerts.upsert(self._alerts_of(revised), batch_id, clear=self._alerts.rows_of(revised))
+        self._alerts.upsert(self._alerts_of(revised), batch_id, clear=self._alerts.rows_of(revised, where=touched))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("bucket")
 
     def _by_day(self, costs: DataFrame) -> DataFrame:
         return costs.groupBy(*self._KEYS, "day").agg(sum_or_zero("cost").alias("cost"))

@@ -1,15 +1,18 @@
 """Stored tables: what a commit, a replay and a stop leave behind."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtally.quality.queries import quarantine_encounters
+from claimtally.sinks import upsert_table
 from claimtally.sinks.append_table import AppendOnceTable
 from claimtally.sinks.report_csv import write_report_csv
 from claimtally.sinks.upsert_table import NO_VERSION, UpsertTable
+from claimtally.sources.files import glob
 from claimtally.sources.queries import load_export_ledgers, validate_exports
 from claimtally.sources.tables import open_tables
 from tests.small_export import report_text
@@ -77,6 +80,24 @@ def test_compaction_keeps_the_rows_and_the_history(spark, table):
     assert not any(name in file for name in superseded for file in table.read().inputFiles())
 
 
+def test_a_commit_lists_no_more_folders_after_thousands_of_versions(spark, table, monkeypatch):
+    listed = []
+
+    def listed_by_a_commit_after(history):
+        for version in history:
+            folder = Path(table._new_folder(version, "snapshot"))
+            folder.mkdir(parents=True)
+            (folder / "_SUCCESS").touch()
+        listed.clear()
+        table.upsert(frame(spark, SCHEMA, [("a", history.stop)]), table.version() + 1)
+        assert (table.version(), rows_of(table.read())) == (history.stop, [("a", history.stop)])
+        return sum(path.endswith("_SUCCESS") for path in listed)
+
+    monkeypatch.setattr(upsert_table, "glob", lambda *args: listed.extend(paths := glob(*args)) or paths)
+    assert listed_by_a_commit_after(range(25)) == listed_by_a_commit_after(range(26, 3025))
+    assert len(listed) < 100
+
+
 def test_an_append_only_table_stores_each_key_once(spark, tmp_path):
     schema = "key string, month string"
     table = AppendOnceTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], "month")

@@ -1,6 +1,7 @@
 """Streams end with the same result however their input is cut up, and wherever they are stopped."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -80,6 +81,26 @@ def test_late_visits_move_and_withdraw_an_alert(spark, tmp_path):
     assert alerts_after("01-01", "-30000.01") == []
 
 
+def test_an_alerts_batch_opens_only_the_buckets_it_touches(spark, tmp_path):
+    def take_in(*patients):
+        visit = {"start": "2024-06-01T00:00:00Z", "total_claim_cost": "30000"}
+        visits = [{**visit, "id": uuid.uuid4().hex, "patient": patient} for patient in patients]
+        deliver(tmp_path, "encounters", raw_table("encounters", visits))
+        return queries.stream_high_cost_alerts(spark, str(tmp_path), str(tmp_path / "out"))
+
+    take_in("p0")
+    (own_bucket,) = {folder.name for folder in tmp_path.rglob("bucket=*")}
+    take_in(*(f"p{number}" for number in range(1, 20)))
+    others = {file: file.read_bytes() for file in tmp_path.rglob("bucket=*/part-*") if file.parent.name != own_bucket}
+    assert len(others) > 10
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    take_in("p0")
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert sorted(row.year_cost for row in take_in().collect()) == [30_000] * 19 + [60_000]
+
+
 def test_a_payment_waits_for_its_charge(spark, tmp_path):
     def pairs_after(*lines):
         rows = [{"id": name, "type": kind, "todate": time, "chargeid": "1"} for name, kind, time in lines]
