@@ -5,6 +5,7 @@ diagonal: its place in the text less its place in the notice. An exact copy puts
 Added or dropped words move the later votes to a neighbouring one, so those are merged before a span is verified.
 """
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -35,8 +36,8 @@ def scan_licenses(
 
     A null or empty text has no words, no matches and the score 0. A notice needs ``GRAM_WORDS`` words.
     """
-    if not notices:
-        raise ValueError("There are no notices to look for")
+    if min((len(re.findall(_WORD_IN_ANY_CASE, notice.text)) for notice in notices), default=0) < GRAM_WORDS:
+        raise ValueError(f"There must be notices, and each needs {GRAM_WORDS} words")
     templates = _templates(docs.sparkSession, notices)
     small = sum(len(notice.text) for notice in notices) <= _BROADCAST_NOTICE_CHARS
 
@@ -70,8 +71,7 @@ def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
     """One row per notice, with its words and the offsets of its key words."""
     listed = F.lit([[notice.label, notice.text, notice.key_words] for notice in notices])
     label, text, key_words = (F.col("fields")[index] for index in range(3))
-    too_short = F.raise_error(F.concat(F.lit(f"A notice needs {GRAM_WORDS} words: "), text))
-    words = F.when(F.size(_words(text)) >= GRAM_WORDS, _words(text)).otherwise(too_short)
+    words = _words(text)
     key_offsets = F.transform(_words(key_words), lambda word: (F.array_position(words, word) - 1).cast("int"))
     return (
         spark.range(1, numPartitions=1)

@@ -156,13 +156,19 @@ def _matches(docs: DataFrame) -> DataFrame:
         )
     )
     rank, match, index = F.col("rank"), F.col("match"), F.col("index")
-    before, after = F.col("gaps")[index], F.col("gaps")[index + 1]
+    before, after = F.col("before"), F.col("after")
+    matches, gaps = F.col("search.matches"), F.col("search.gaps")
+    in_context = F.arrays_zip(
+        matches.alias("match"),
+        F.slice(gaps, 1, F.size(matches)).alias("before"),
+        F.slice(gaps, 2, F.size(matches)).alias("after"),
+    )
     valid = F.coalesce(*(F.when(rank == number, kind.is_valid(match)) for number, kind in enumerate(_KINDS)))
     return (
         docs.where(text.rlike("[0-9@]"))
         .select(document_key().alias("document"), F.posexplode(searches).alias("rank", "search"))
-        .select("document", rank, "search.*")
-        .select("document", rank, "gaps", F.posexplode("matches").alias("index", "match"))
+        .select("document", rank, F.posexplode(in_context).alias("index", "found"))
+        .select("document", rank, index, "found.*")
         .withColumn("valid", valid)
         .select(
             "document",

@@ -2,7 +2,6 @@ import random
 import re
 
 import pytest
-from pyspark.errors import PySparkException
 
 from claimtally.llm import licenses, queries
 from claimtally.llm.license_notices import STANDARD_NOTICES, Notice
@@ -76,8 +75,8 @@ def test_scattered_fragments_and_related_licenses_are_not_matches(spark):
 
 
 def test_a_notice_must_fill_a_window(spark):
-    with pytest.raises(PySparkException, match="needs 3 words"):
-        scan_licenses(documents(spark, [(1, "some more words")]), [Notice("short", "two words")]).collect()
+    with pytest.raises(ValueError, match="needs 3 words"):
+        scan_licenses(documents(spark, [(1, "some more words")]), [Notice("short", "two words")])
 
 
 def test_sample_documents(spark):
