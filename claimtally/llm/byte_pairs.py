@@ -10,6 +10,7 @@ import base64
 import hashlib
 import os
 from array import array
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.batches import expose_library, list_array, map_texts, slices
+from claimtally.llm.batches import expose_library, list_array, map_texts, slices, struct_array
 from claimtally.llm.columns import with_fields
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, symbols and spaces.
@@ -65,13 +66,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens are ordinary text, and bytes that are not UTF-8 are encoded as U+FFFD.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode_texts(texts: list[bytes]) -> pa.Array:
-        encoder = _encoder(shared.value)
-        packed = [encoder.encode(text.decode(errors="replace")) for text in texts]
-        return list_array(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
-
-    return with_fields(docs, F.struct(map_texts(docs.sparkSession, encode_texts, "array<int>").alias("token_ids")))
+    token_ids = map_texts(docs.sparkSession, lambda texts: _encode_texts(texts, shared.value), "array<int>")
+    return with_fields(docs, F.struct(token_ids.alias("token_ids")))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,29 +77,45 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode_ids(ids: pa.Array) -> pa.Array:
-        tokens = _tokens_by_id(shared.value)
-        return pa.concat_arrays([_join_tokens(part, tokens) for part in slices(ids, pc.list_value_length(ids))])
+        return pa.concat_arrays([_decode_lists(part, shared.value) for part in slices(ids, pc.list_value_length(ids))])
 
     return rows.withColumn("decoded", decode_ids("token_ids"))
 
 
-def encode_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode and decode again, adding ``n_tokens`` and two hex SHA-256 digests to check shards against.
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, keep_ids: bool = True) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, with digests to check training shards against.
 
-    ``ids_sha256`` is that of the ids as little-endian unsigned 32-bit integers, ``decoded_sha256`` that of ``decoded``.
+    Adds ``n_tokens``; ``ids_sha256``, the hex SHA-256 of the ids as little-endian unsigned 32-bit integers;
+    ``decoded_sha256``, that of the bytes they decode to; and with ``keep_ids`` the ``token_ids``.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: list[bytes]) -> pa.StructArray:
+        lists = _encode_texts(texts, shared.value)
+        return struct_array(
+            n_tokens=pc.list_value_length(lists).cast(pa.int64()),
+            ids_sha256=_digests(ids.values.to_numpy().astype("<u4") for ids in lists),
+            decoded_sha256=_digests(_decode_lists(lists, shared.value).to_pylist()),
+            **({"token_ids": lists} if keep_ids else {}),
+        )
+
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" + (", token_ids array<int>" if keep_ids else "")
+    return with_fields(docs, map_texts(docs.sparkSession, there_and_back, schema))
+
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+class _PieceMemo(dict):
+    """The encodings of short pieces. It starts afresh when full, and the common pieces are soon back."""
 
-    return decode(encode(docs, vocabulary), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": digest("token_ids"),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
-    )
+    def __init__(self, encode_piece: Callable[[str], bytes]):
+        self._encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._encode_piece(piece)
+        if len(self) >= _MEMO_PIECES:
+            self.clear()
+        if len(piece) <= _MEMO_PIECE_LENGTH:
+            self[piece] = ids
+        return ids
 
 
 class Encoder:
@@ -127,13 +139,11 @@ class Encoder:
         self._automaton.make_automaton()
 
         self._compatible = lru_cache(_MEMO_PAIRS)(self._stay_apart)
-        self._encode_short_piece = lru_cache(_MEMO_PIECES)(self._encode_piece)
+        self._encoded = _PieceMemo(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as 32-bit integers."""
-        pieces = self._split(text)
-        short, long = self._encode_short_piece, self._encode_piece
-        return b"".join([short(piece) if len(piece) <= _MEMO_PIECE_LENGTH else long(piece) for piece in pieces])
+        return b"".join(map(self._encoded.__getitem__, self._split(text, concurrent=False)))
 
     def _recover_merges(self) -> dict[str, int]:
         """Find the two tokens that each token is merged from, and return the tokens that merges can reach."""
@@ -197,8 +207,18 @@ def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
-def _join_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
-    ids = lists.flatten()
+def _digests(values: Iterable[bytes | np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
+
+
+def _encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
+    encoder = _encoder(vocabulary)
+    packed = [encoder.encode(text.decode(errors="replace")) for text in texts]
+    return list_array(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
+
+
+def _decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids, tokens = lists.flatten(), _tokens_by_id(vocabulary)
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
     joined = pc.binary_join(list_array(tokens.take(known), pc.list_value_length(lists).fill_null(0).to_numpy()), b"")
     return pc.if_else(lists.is_valid(), joined, None)

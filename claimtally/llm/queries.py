@@ -31,7 +31,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = byte_pairs.Vocabulary.read(VOCABULARY_FILE, tokenizer_dir)
-    encoded = byte_pairs.encode_with_digests(_documents(spark, data_dir), vocabulary)
+    encoded = byte_pairs.round_trip(_documents(spark, data_dir), vocabulary, keep_ids=False)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
