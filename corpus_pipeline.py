@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, with digests of them and of the text that they decode to."""
-    encoded = byte_pairs.encode_with_digests(docs, byte_pairs.Vocabulary.read(VOCABULARY_FILE))
+    encoded = byte_pairs.round_trip(docs, byte_pairs.Vocabulary.read(VOCABULARY_FILE))
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "ids_sha256", "decoded_sha256")
 
 
