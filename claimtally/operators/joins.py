@@ -21,6 +21,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 HOT_KEY_MIN_ROWS = 100
 
 _SALTS_PER_PARTITION = 4
+_SAMPLE_ROWS_PER_PARTITION = 250
 _SKETCH_ENTRIES_PER_PARTITION = 20
 _SKETCH_ENTRIES = range(4096, 1_000_001)
 
@@ -29,7 +30,8 @@ class HotKeys:
     """The hot values of the ``keys`` of some rows. They are counted on first use, and only once.
 
     A key is hot if it has more rows than a mean shuffle partition, and than ``HOT_KEY_MIN_ROWS``. So there
-    are fewer hot keys than partitions. They are counted in a sketch, whose errors never affect a result.
+    are fewer hot keys than partitions. They are counted in a sample whose size depends on the partitions alone,
+    and its errors only ever affect how evenly rows are spread.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -53,15 +55,18 @@ class HotKeys:
     @cached_property
     def _hashes_by_salts(self) -> dict[int, list[int]]:
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        row_count = self._rows.count()
+        fair_share = max(row_count / partitions, HOT_KEY_MIN_ROWS)
+        if row_count <= fair_share:
+            return {}
+        fraction = min(_SAMPLE_ROWS_PER_PARTITION / fair_share, 1.0)
         entries = min(max(_SKETCH_ENTRIES_PER_PARTITION * partitions, _SKETCH_ENTRIES[0]), _SKETCH_ENTRIES[-1])
         commonest = F.expr(f"approx_top_k({_key_hash_sql(self._keys)}, {min(partitions, entries)}, {entries})")
-        row_count, candidates = self._rows.agg(F.count("*"), commonest).first()
-        fair_share = max(row_count / partitions, HOT_KEY_MIN_ROWS)
+        sample = self._rows.select(*map(quoted, self._keys)).sample(fraction, seed=0)
         hot: dict[int, list[int]] = {}
-        for key_hash, count in candidates:
-            if count > fair_share:
-                salts = 2 ** math.floor(math.log2(_SALTS_PER_PARTITION * count / fair_share))
-                hot.setdefault(salts, []).append(key_hash)
+        for key_hash, count in sample.agg(commonest).first()[0]:
+            if (shares := count / fraction / fair_share) > 1:
+                hot.setdefault(2 ** math.floor(math.log2(_SALTS_PER_PARTITION * shares)), []).append(key_hash)
         return hot
 
 
