@@ -25,12 +25,13 @@ class SpanRule:
     """Which runs of sentences are long enough for a repeat to be no accident.
 
     A run needs ``sentences`` sentences that hold ``min_words`` words together, which spares stock phrases.
-    With ``enough_words`` words it counts however few sentences they form.
+    With ``enough_words`` words it counts however few sentences they form. That is about what remains in whole
+    sentences of a 50-word passage that starts and ends in the middle of one.
     """
 
     sentences: int = 3
-    min_words: int = 30
-    enough_words: int = 40
+    min_words: int = 20
+    enough_words: int = 30
 
 
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
