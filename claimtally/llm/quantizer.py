@@ -39,14 +39,17 @@ class Quantizer:
         random = np.random.default_rng(settings.seed)
         self.dimensions = sample.shape[1]
         self._radius = math.sqrt(max(2 - 2 * min_cosine, 0))
-        points = self.points(sample)
+        # Points lie nearer to centroids that they helped to fit, so probes are tried out on others.
+        shuffled = random.permutation(self.points(sample))
+        held_out = min(_TRIAL_PAIRS, len(shuffled) // 4)
+        trials, points = shuffled[: max(held_out, 1)], shuffled[held_out:]
 
         per_half = math.ceil(math.sqrt(population / settings.list_size))
         self._halves = [k_means(half, per_half, random) for half in np.array_split(points, 2, axis=1)]
         residuals = points - self._centres(self.home_lists(points))
         subspaces = np.array_split(residuals, math.ceil(self.dimensions / settings.subspace_dimensions), axis=1)
         self._codebooks = [k_means(part, _CODES_PER_SUBSPACE, random) for part in subspaces]
-        self._margin = self._sufficient_margin(points, min_cosine, settings.recall, random)
+        self._margin = self._sufficient_margin(trials, min_cosine, settings.recall, random)
 
     def points(self, vectors: np.ndarray) -> np.ndarray:
         """Unit vectors, cut or filled up to the index's dimensions. That never moves two of them further apart."""
@@ -99,11 +102,14 @@ class Quantizer:
     def _sufficient_margin(
         self, points: np.ndarray, min_cosine: float, recall: float, random: np.random.Generator
     ) -> float:
-        """Turn sample points by the greatest allowed angle, and see what gap lets one of each pair probe the other."""
-        starts = points[random.integers(len(points), size=_TRIAL_PAIRS)]
-        aside = random.standard_normal(starts.shape, np.float32)
+        """Turn points by the greatest allowed angle, and see what gap lets one of each pair probe the other.
+
+        Each turns towards another point, since real pairs differ in the directions in which the data varies.
+        """
+        starts, aside = points[random.integers(len(points), size=(2, _TRIAL_PAIRS))]
+        aside += _ROUNDING * random.standard_normal(starts.shape, np.float32)
         aside -= starts * (aside * starts).sum(axis=1, keepdims=True)
-        aside /= np.linalg.norm(aside, axis=1, keepdims=True) + _ROUNDING
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True) + np.finfo(np.float32).tiny
         turned = min_cosine * starts + math.sqrt(max(1 - min_cosine**2, 0)) * aside
 
         def gap(queries: np.ndarray, members: np.ndarray) -> np.ndarray:

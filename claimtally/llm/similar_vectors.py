@@ -22,7 +22,7 @@ from claimtally.llm.quantizer import IndexSettings, Quantizer
 from claimtally.operators.joins import lookup_join
 from claimtally.operators.lineage import materialize_as_table
 
-_VECTORS_AT_ONCE = 1024
+_VECTORS_AT_ONCE = 256
 
 
 def group_similar_vectors(
@@ -77,7 +77,8 @@ def _is_usable() -> Column:
 
 def _fingerprint() -> Column:
     # Hashes skip null numbers, so an unusable vector could otherwise pass for a shorter, usable one.
-    return F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")), _is_usable().alias("usable"))
+    halves = (F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low"))
+    return F.struct(*halves, _is_usable().alias("usable"))
 
 
 def _fit(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> Quantizer:
@@ -166,7 +167,7 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.
     queries, members = queries[asking], members[asked]
     rows, columns = np.nonzero(close[asking][:, asked] & (vectors[queries] @ vectors[members].T >= min_cosine))
     first, second = queries[rows], members[columns]
-    links = np.bincount(local[first], copies[second], len(nodes)) + np.bincount(local[second], copies[first], len(nodes))
+    links = np.bincount(local[np.append(first, second)], copies[np.append(second, first)], len(nodes))
     roots = least_connected(local[first], local[second], len(nodes))
     return pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[roots]}).filter(links > 0)
 

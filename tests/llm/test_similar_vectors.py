@@ -28,11 +28,12 @@ def true_links(vectors: np.ndarray) -> np.ndarray:
     return (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
 
-@pytest.mark.parametrize("dimensions", [16, 64])
-def test_recall_at_the_threshold_and_no_link_below_it(spark, dimensions):
+@pytest.mark.parametrize(("dimensions", "embedded_in"), [(16, 16), (64, 64), (10, 128)])
+def test_recall_at_the_threshold_and_no_link_below_it(spark, dimensions, embedded_in):
     rng = np.random.default_rng(dimensions)
     starts = unit(rng.standard_normal((2000, dimensions)))
     vectors = np.vstack([starts, 3 * turned(starts, rng.uniform(0.945, 0.955, len(starts)), rng)])
+    vectors = vectors @ np.linalg.qr(rng.standard_normal((embedded_in, dimensions))).Q.T
     found = grouped(spark, vectors, settings=IndexSettings(list_size=32, sample_rows=1000))[:, 0]
     expected = true_links(vectors).sum(axis=1)
     assert (found <= expected).all()
