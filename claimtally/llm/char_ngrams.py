@@ -11,6 +11,7 @@ import numpy as np
 from claimtally.llm.hashing import run_starts
 
 _BOUNDARY = 0x20
+_CHARS_AT_ONCE = 1 << 19
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -53,31 +54,42 @@ class CharNgrams:
     categories: str
 
     def bags(self, texts: Sequence[bytes]) -> Bags:
-        """The n-grams of whole texts."""
+        """The n-grams of whole texts. Long ones are counted a window at a time, which bounds the memory."""
         spaced = [f"{text.decode(errors='replace')} " for text in texts]
-        code_points = np.frombuffer("".join([" ", *spaced]).encode("utf-32-le"), "<u4")
-        chars = _folding(self.categories).take(code_points)
-        in_word = chars != _BOUNDARY
-        # An n-gram that starts at the boundary before a text belongs to that text.
+        joined, ends = "".join([" ", *spaced]), np.cumsum([0, *map(len, spaced)])
         key_type = np.min_scalar_type(len(texts) << max(self.bits, 16)).type
         text_keys = np.arange(len(texts) + 1, dtype=key_type) << key_type(self.bits)
-        owners = np.repeat(text_keys[:-1], [len(text) for text in spaced])
 
+        keys, counts = np.empty(0, key_type), np.empty(0, np.int64)
+        for start in range(0, ends[-1], _CHARS_AT_ONCE):
+            # An n-gram that starts at the boundary before a text belongs to that text.
+            owners = np.repeat(text_keys[:-1], np.diff(ends.clip(start, start + _CHARS_AT_ONCE)))
+            found = np.sort(self._keys(joined[start : start + len(owners) + max(self.lengths)], owners))
+            opens = np.flatnonzero(run_starts(found))
+            keys, counts = np.append(keys, found[opens]), np.append(counts, np.diff(opens, append=len(found)))
+            if start:
+                order = np.argsort(keys, kind="stable")
+                opens = np.flatnonzero(run_starts(keys[order]))
+                keys, counts = keys[order[opens]], np.add.reduceat(counts[order], opens)
+        features = (keys & key_type((1 << self.bits) - 1)).astype(np.int32)
+        return Bags(np.searchsorted(keys, text_keys), features, counts.astype(np.float32))
+
+    def _keys(self, window: str, owners: np.ndarray) -> np.ndarray:
+        """The owner and feature, in one number, of each n-gram that starts at one of the owned characters."""
+        padded = window.ljust(len(owners) + max(self.lengths))
+        chars = _folding(self.categories).take(np.frombuffer(padded.encode("utf-32-le"), "<u4"))
+        in_word = chars != _BOUNDARY
         keys = []
-        hashes, whole = chars[:-1] * _MULTIPLIER, in_word[:-1]
+        hashes, in_one_word = np.zeros(len(owners), np.uint32), in_word[: len(owners)].copy()
         for length in range(1, max(self.lengths) + 1):
-            if length > 1:
-                hashes = hashes[: max(len(chars) - length + 1, 0)]
-                hashes = (hashes ^ (hashes >> np.uint32(15)) ^ chars[length - 1 :]) * _MULTIPLIER
-                whole = whole | in_word[1:] if length == 2 else whole[:-1] & in_word[length - 2 : -1]
+            hashes = (hashes ^ (hashes >> np.uint32(15)) ^ chars[length - 1 :][: len(owners)]) * _MULTIPLIER
+            if length == 2:
+                in_one_word |= in_word[1:][: len(owners)]
+            elif length > 2:
+                in_one_word &= in_word[length - 2 :][: len(owners)]
             if length in self.lengths:
-                keys.append((owners[: len(hashes)] | hashes >> np.uint32(32 - self.bits)).compress(whole))
-        ordered = np.sort(np.concatenate(keys))
-        opens = np.flatnonzero(run_starts(ordered))
-        distinct = ordered[opens]
-        features = (distinct & key_type((1 << self.bits) - 1)).astype(np.int32)
-        counts = np.diff(opens, append=len(ordered)).astype(np.float32)
-        return Bags(np.searchsorted(distinct, text_keys), features, counts)
+                keys.append((owners | hashes >> np.uint32(32 - self.bits)).compress(in_one_word))
+        return np.concatenate(keys)
 
 
 @cache

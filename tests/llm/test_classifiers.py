@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimtally.llm import queries
+from claimtally.llm import char_ngrams, queries
 from claimtally.llm.char_ngrams import CharNgrams
 from claimtally.llm.fitting import MAX_LABELS, sample_per_label
 from claimtally.llm.languages import fit_languages, identify_languages
@@ -24,7 +24,9 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
-def test_bags_count_the_ngrams_of_each_word():
+@pytest.mark.parametrize("window", [1, 7, 1000])
+def test_bags_count_the_ngrams_of_each_word(monkeypatch, window):
+    monkeypatch.setattr(char_ngrams, "_CHARS_AT_ONCE", window)
     texts = ["", "a", "Ab ab, ÉÉé!", "12 ...", "banana  bandana\n", "中文 x"]
     bags = CharNgrams((1, 2, 3, 5), 24, "L").bags([text.encode() for text in texts])
     for row, text in enumerate(texts):
