@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.columns import attach, uniform_draw, whole_text, word_count
+from claimtally.operators.frames import unused_name
 from claimtally.operators.lineage import materialize_as_table
 from claimtally.operators.ordered import group_sum, running_sum, sliced_window
 
@@ -53,10 +54,11 @@ def plan_mix(
     size = word_count(whole_text()) if size is None else F.coalesce(size.cast("long"), F.lit(0))
     sized = docs.withColumn("size", size)
     sources = materialize_as_table(sized.groupBy(_source()).agg(F.sum("size").alias("source_size")))
-    planned = attach(sized, F.struct(_source()), _rates(weighting(sources), budget, max_repeats))
+    draw = unused_name("_draw", docs)
+    drawn = sized.withColumn(draw, uniform_draw(F.lit(seed), F.col("doc_id").cast("long"), whole_text()))
+    planned = attach(drawn, F.struct(_source()), _rates(weighting(sources), budget, max_repeats))
     whole = F.floor("rate")
-    extra = uniform_draw(F.lit(seed), F.col("doc_id").cast("long"), whole_text()) < F.col("rate") - whole
-    return planned.withColumn("copies", whole + extra.cast("long"))
+    return planned.withColumn("copies", whole + (F.col(draw) < F.col("rate") - whole).cast("long")).drop(draw)
 
 
 def mix_sources(docs: DataFrame, weighting: Weighting, *, size: Column | None = None, **options: float) -> DataFrame:

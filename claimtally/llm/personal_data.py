@@ -102,7 +102,9 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """
     name = unused_name("_cuts", docs)
     cuts = _per_document(_spans(docs, bootstrap).where(~F.col("nested")), "kind", "from_byte", "to_byte")
-    masked = splice(F.col("text"), F.col(name), lambda cut: F.concat(F.lit("["), F.upper(cut.kind), F.lit("]")))
+    # Offsets refer to the text as patterns see it, with U+FFFD for any bytes that are not UTF-8.
+    text = F.when(F.isnull(name), F.col("text")).otherwise(F.regexp_extract("text", "(?s).*+", 0))
+    masked = splice(text, F.col(name), lambda cut: F.concat(F.lit("["), F.upper(cut.kind), F.lit("]")))
     return attach(docs, document_key(), cuts.withColumnRenamed("spans", name)).withColumn("text", masked).drop(name)
 
 

@@ -99,6 +99,12 @@ def test_masking_covers_overlapping_spans_and_leaves_other_texts(spark):
     assert_same_rows(rows_of(masked), [*expected, *expected, *odd_documents()])
 
 
+def test_broken_utf8_does_not_shift_a_mask(spark):
+    # A deliberately corrupted text.
+    docs = spark.sql("SELECT 1L AS doc_id, cast(X'FFE280FF' AS string) || ' ann@example.com!' AS text")
+    assert mask_personal_data(docs).first().text.lstrip("\ufffd") == " [EMAIL]!"
+
+
 def test_sample_documents(spark):
     found = queries.personal_data_spans(spark, sample_dir("sf0.01")).drop("spans")
     assert_same_rows(rows_of(found), [brute_force(row["doc_id"], row["text"]) for row in sample_rows("documents")])
