@@ -22,6 +22,7 @@ from claimtally.operators.lineage import materialize_as_table
 # A subset is a row to be shuffled, and costs about as much as this many steps along an inverted list.
 _SUBSET_COST = 50
 _SIZE_CLASSES_PER_DOUBLING = 4
+_PARITY_WORDS = 8
 
 
 class SetJoin:
@@ -58,14 +59,22 @@ class SetJoin:
         return 100 * overlap >= self._percent * (size + other_size - overlap)
 
     def _with_prefixes(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``size``, the elements that it has ``shared`` with any other, and its ``prefix`` of these."""
+        """Each set's ``size``, the elements that it has ``shared`` with any other, and its ``prefix`` of these.
+
+        Its ``sketch`` counts its ``own`` elements, and has bits of ``parities`` of which each shared one flips one.
+        """
         entries = sets.select("node", F.size("elements").cast("long").alias("size"), F.explode("elements").alias("key"))
         lists = entries.groupBy("key").agg(F.count("*").alias("length"), F.min("size").alias("least_size"))
+        word, bit = F.pmod(F.hash("key"), _PARITY_WORDS), F.expr("shiftleft(1L, hash(key, 1))")
+        parities = F.array(*(F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_PARITY_WORDS)))
         rarest_first = (
             salted_join(entries, lists.where(F.col("length") > 1), ["key"], spread_by=["node"])
             .repartition("node")
             .groupBy("node", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("length", "key", "least_size"))).alias("shared"))
+            .agg(
+                F.sort_array(F.collect_list(F.struct("length", "key", "least_size"))).alias("shared"),
+                F.struct((F.col("size") - F.count("*")).alias("own"), parities.alias("parities")).alias("sketch"),
+            )
         )
         size, shared = F.col("size"), F.col("shared")
 
@@ -129,7 +138,7 @@ class SetJoin:
 
     def _pairs_across_groups(self, sets: DataFrame) -> DataFrame:
         """Each set meets the smaller ones in its lists, but the members of a list's main group skip each other."""
-        postings = self._postings(sets, "group")
+        postings = self._postings(sets, "group", "sketch")
         main_groups = (
             postings.groupBy("key", "group")
             .count()
@@ -143,12 +152,21 @@ class SetJoin:
         size = F.col("size")
         met_by = F.when(F.col("stray"), F.lit([True, False])).otherwise(F.lit([True]))
         index = listed.where(self._suffices(F.col("reach"), size, size)).select(
-            "key", F.struct("size", "node", "reach", "group").alias("met"), F.explode(met_by).alias("stray")
+            "key", F.struct("size", "node", "reach", "group", "sketch").alias("met"), F.explode(met_by).alias("stray")
         )
         met = salted_join(listed.where("probes"), index, ["key", "stray"], spread_by=["node"]).where(
             (F.struct("met.size", "met.node") < F.struct("size", "node")) & (F.col("met.group") != F.col("group"))
         )
-        return self._candidates(met)
+        return self._candidates(met.where(self._sketches_allow()))
+
+    def _sketches_allow(self) -> Column:
+        """Two sets differ in their own elements, and in at least one more for each parity that differs.
+
+        This stops most pairs of a large family of merely related sets inside the join, before they become rows.
+        """
+        first, second, sizes = F.col("sketch"), F.col("met.sketch"), (F.col("size"), F.col("met.size"))
+        flipped = (F.bit_count(first.parities[word].bitwiseXOR(second.parities[word])) for word in range(_PARITY_WORDS))
+        return self._suffices((sum(sizes) - first.own - second.own - sum(flipped)) / 2, *sizes)
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
         """The pairs that met often enough where both could still reach the overlap that their sizes need."""
