@@ -5,7 +5,7 @@ Spark job runs it. Amounts are whole cents until the last step.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from importlib import resources
 
 from claimtally.catalog import TOPICS
@@ -13,9 +13,9 @@ from claimtally.catalog import TOPICS
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def sql_files() -> dict[str, str]:
+def sql_files(topics: Iterable[str] = TOPICS) -> dict[str, str]:
     """The text of every file in the topics' ``sql`` folders, by name."""
-    folders = (resources.files(f"claimtally.{topic}") / "sql" for topic in TOPICS)
+    folders = (resources.files(f"claimtally.{topic}") / "sql" for topic in topics)
     files = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
 
