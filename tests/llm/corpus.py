@@ -6,11 +6,13 @@ import string
 from collections.abc import Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import frame, sample_dir
+from claimtally import plain_sql
+from tests.support import assert_same_rows, frame, rows_of, sample_dir
 
 Document = tuple[int | None, str | None]
 
@@ -77,6 +79,14 @@ def write_corpus(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(Path(data_dir, "documents.parquet"))).create_view("documents")
+        expected = connection.sql(plain_sql.sql_files(["llm"])[name])
+        assert result.columns == expected.columns
+        assert_same_rows(rows_of(result), expected.fetchall())
+
+
 def least_reachable(ids: Sequence[int | None], links: Sequence[tuple[int, int]]) -> list[int | None]:
     """For each row, the least id among the rows that links between row numbers lead to."""
     groups = [{row} for row in range(len(ids))]

@@ -8,7 +8,15 @@ from claimtally.llm.components import link_components
 from claimtally.llm.near_duplicates import NearDuplicates
 from claimtally.llm.set_join import SetJoin
 from claimtally.llm.shingles import Similarity
-from tests.llm.corpus import ascii_lower, documents, least_reachable, made_up_words, odd_documents, sample_rows, words_of
+from tests.llm.corpus import (
+    ascii_lower,
+    assert_matches_sql,
+    documents,
+    least_reachable,
+    made_up_words,
+    odd_documents,
+    words_of,
+)
 from tests.support import assert_same_rows, frame, rows_of, sample_dir
 
 
@@ -93,5 +101,5 @@ def test_components_span_tasks(spark):
 
 
 def test_sample_documents(spark):
-    rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
-    assert_same_rows(rows_of(queries.near_duplicate_groups(spark, sample_dir("sf0.01"))), brute_force(rows, Similarity()))
+    data_dir = sample_dir("sf0.01")
+    assert_matches_sql(queries.near_duplicate_groups(spark, data_dir), data_dir, "near_duplicate_groups")

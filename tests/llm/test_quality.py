@@ -3,7 +3,7 @@ from collections import Counter
 
 from claimtally.llm import queries
 from claimtally.llm.quality import QualityRules, drop_low_quality, judge_quality
-from tests.llm.corpus import documents, made_up_words, odd_documents, prose, sample_rows, words_of
+from tests.llm.corpus import assert_matches_sql, documents, made_up_words, odd_documents, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of, sample_dir
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -65,8 +65,7 @@ def test_a_text_exactly_at_a_limit_passes(spark):
 
 def test_sample_documents_are_measured_right_and_good_ones_kept(spark):
     verdicts = queries.quality_verdicts(spark, sample_dir("sf0.01"))
-    expected = [(row["doc_id"], *brute_force(row["text"])) for row in sample_rows("documents")]
-    assert_same_rows(rows_of(verdicts.select("doc_id", *MEASURES, *SHARES)), expected)
+    assert_matches_sql(verdicts, sample_dir("sf0.01"), "quality_verdicts")
     good = {row["doc_id"] for row in sample_rows("labels") if row["quality"] == 1}
     kept = [row.kept for row in verdicts.where("NOT base_failed").collect() if row.doc_id in good]
     assert sum(kept) >= 0.99 * len(kept)
