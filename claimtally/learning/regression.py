@@ -13,10 +13,10 @@ _TOLERANCE = 1e-9
 
 
 class NotConverged(RuntimeError):
-    """A fit was still improving when it ran out of rounds."""
+    """A fit was still improving when it ran out of iterations."""
 
 
-def fit_token_ridge(examples: DataFrame, penalty: float, max_rounds: int = 2000) -> PipelineModel:
+def fit_token_ridge(examples: DataFrame, penalty: float, max_iterations: int = 2000) -> PipelineModel:
     """Fit ``label`` as an intercept plus one weight per occurrence of each of a row's ``tokens``.
 
     L-BFGS minimizes the sum of squared errors plus ``penalty`` times the sum of squared weights. The model's
@@ -30,11 +30,11 @@ def fit_token_ridge(examples: DataFrame, penalty: float, max_rounds: int = 2000)
         regParam=penalty * spread / row_count,
         standardization=False,
         solver="l-bfgs",
-        maxIter=max_rounds,
+        maxIter=max_iterations,
         tol=_TOLERANCE,
     ).fit(vocabulary.transform(examples))
-    if regression.summary.totalIterations >= max_rounds:
-        raise NotConverged(f"The ridge regression did not converge in {max_rounds} rounds")
+    if regression.summary.totalIterations >= max_iterations:
+        raise NotConverged(f"The ridge regression did not converge in {max_iterations} iterations")
     return PipelineModel([vocabulary, regression])
 
 

@@ -27,7 +27,9 @@ def visit_counts() -> list[Column]:
     return [count.alias(kind) for kind, count in counts.items()]
 
 
-def utilization_segments(encounters: DataFrame, segments: int = 5, seed: int = 1, max_rounds: int = 1000) -> DataFrame:
+def utilization_segments(
+    encounters: DataFrame, segments: int = 5, seed: int = 1, max_iterations: int = 1000
+) -> DataFrame:
     """Each patient's visit counts, k-means ``segment`` and ``distance`` from the segment's mean.
 
     Patients are compared on ln(1 + count). Segments are numbered from the lightest use to the heaviest.
@@ -45,22 +47,22 @@ def utilization_segments(encounters: DataFrame, segments: int = 5, seed: int = 1
         .withColumn("point", F.array(*(F.log1p(name) for name in VISIT_COUNTS)))
         .orderBy(*VISIT_COUNTS)
     )
-    labelled = _with_segments(_cluster(profiles, segments, seed, max_rounds), segments)
+    labelled = _with_segments(_cluster(profiles, segments, seed, max_iterations), segments)
     labels = labelled.select(*VISIT_COUNTS, "segment", "distance")
     segmented = lookup_join(patients, labels, VISIT_COUNTS, spread_by=["patient_id"])
     return segmented.select("patient_id", *labels.columns)
 
 
-def _cluster(profiles: DataFrame, segments: int, seed: int, max_rounds: int) -> DataFrame:
+def _cluster(profiles: DataFrame, segments: int, seed: int, max_iterations: int) -> DataFrame:
     """MLlib fails unless it finds a different seed point for every segment, hence the guard and the steps."""
     if profiles.count() <= segments:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("point"))
     model = KMeans(
-        k=segments, seed=seed, initSteps=segments, maxIter=max_rounds, weightCol="patients", predictionCol="cluster"
+        k=segments, seed=seed, initSteps=segments, maxIter=max_iterations, weightCol="patients", predictionCol="cluster"
     ).fit(points)
-    if model.summary.numIter >= max_rounds:
-        raise NotConverged(f"The segments did not converge in {max_rounds} rounds")
+    if model.summary.numIter >= max_iterations:
+        raise NotConverged(f"The segments did not converge in {max_iterations} iterations")
     return model.transform(points).drop("features")
 
 

@@ -79,7 +79,8 @@ def sliced_window(
         return _in_slices(rows, keys, order, measures)
     is_hot = hot_keys.salts(keys) > 1
     whole_group = Window.partitionBy(*keys).orderBy(*order)
-    ordinary = rows.where(~is_hot).withColumns({name: m.result(F.lit(None), whole_group) for name, m in measures.items()})
+    results = {name: measure.result(F.lit(None), whole_group) for name, measure in measures.items()}
+    ordinary = rows.where(~is_hot).withColumns(results)
     return ordinary.unionByName(_in_slices(rows.where(is_hot), keys, order, measures)) if hot_keys else ordinary
 
 

@@ -111,7 +111,7 @@ def test_predictions_do_not_depend_on_the_future(spark, awkward_dir, tmp_path, q
 def test_facilities_have_their_effects_without_growing_the_model(spark):
     def fitted(facilities):
         rows = [
-            (f"{facility}-{n}", 2023, str(facility), (200.0 if facility % 2 else 100.0) * (1 + n % 2), [f"site={n % 2}"])
+            (f"{facility}-{n}", 2023, str(facility), 100.0 * (1 + facility % 2) * (1 + n % 2), [f"site={n % 2}"])
             for facility in range(facilities)
             for n in range(20)
         ]
@@ -125,13 +125,13 @@ def test_facilities_have_their_effects_without_growing_the_model(spark):
     assert expected["1-0"] / expected["0-0"] == pytest.approx(math.sqrt(2))
 
 
-def test_a_fit_that_runs_out_of_rounds_is_an_error(spark, awkward_dir):
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, awkward_dir):
     tables = open_tables(spark, awkward_dir)
     examples = visit_cost.visit_examples(tables.encounters, tables.patients, tables.conditions)
     with pytest.raises(regression.NotConverged):
-        regression.fit_token_ridge(examples.withColumnRenamed("actual_cost", "label"), penalty=1, max_rounds=2)
+        regression.fit_token_ridge(examples.withColumnRenamed("actual_cost", "label"), penalty=1, max_iterations=2)
     with pytest.raises(regression.NotConverged):
-        segments.utilization_segments(tables.encounters, max_rounds=1)
+        segments.utilization_segments(tables.encounters, max_iterations=1)
 
 
 def test_diagnosis_weights_minimize_the_ridge_loss(spark, data_dir):

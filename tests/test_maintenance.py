@@ -74,7 +74,8 @@ def test_a_visit_that_passes_through_a_patient_and_a_year_leaves_no_mark(spark,
         return {"id": visit_id, "patient": patient, "start": year, "encounterclass": visit_id, "total_claim_cost": "5"}
 
     stamp = {"changed_at": datetime.datetime(2025, 7, 1), "change_type": "UPSERT"}
-    changes = [{**visit("v", "b", "2021"), **stamp, "change_id": 1}, {**visit("v", "c", "2022"), **stamp, "change_id": 2}]
+    moves = [visit("v", "b", "2021"), visit("v", "c", "2022")]
+    changes = [{**move, **stamp, "change_id": number} for number, move in enumerate(moves)]
     export = [visit("v", "a", "2020"), visit("w", "z", "2020"), visit("x", "z", "2021")]
     visits, totals, years = (kind(spark, str(tmp_path)) for kind in (VisitStore, PatientTotals, YearlySummary))
     visits.load_export(raw_frame(spark, "encounters", export))

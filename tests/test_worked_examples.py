@@ -146,8 +146,8 @@ def test_a_month_without_postings_carries_the_paid_share_forward(table):
         ("3", "CHARGE", february, march, "10", "10"),
         ("4", "PAYMENT", None, april, None, "1"),
     ]
-    triangle = balances.payment_lag_triangle(table("claims_transactions", "id type fromdate todate amount payments", lines))
-    assert sorted(rows_of(triangle)) == [
+    ledger = table("claims_transactions", "id type fromdate todate amount payments", lines)
+    assert sorted(rows_of(balances.payment_lag_triangle(ledger))) == [
         ("2024-01", 0, 100, 0, 0, 0),
         ("2024-01", 1, 100, 0, 0, 0),
         ("2024-01", 2, 100, 40, 40, 40),
