@@ -213,7 +213,8 @@ def _digests(values: Iterable[bytes | np.ndarray]) -> pa.Array:
 
 def _encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     encoder = _encoder(vocabulary)
-    packed = [encoder.encode(text.decode(errors="replace")) for text in texts]
+    encoded = {text: encoder.encode(text.decode(errors="replace")) for text in dict.fromkeys(texts)}
+    packed = [encoded[text] for text in texts]
     return list_array(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
 
 

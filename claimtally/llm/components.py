@@ -29,7 +29,7 @@ def least_connected(first: np.ndarray, second: np.ndarray, count: int) -> np.nda
 def link_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """The ``component``, its least node, of every ``node`` in a stored table of links between two longs.
 
-    Each task first contracts its share of the links to stars, which saves most of the distributed rounds.
+    Each task first contracts its share of the links to stars, which saves most of the distributed iterations.
     """
     expose_library(links.sparkSession)
     shares = links.repartition(links.count() // links_per_task + 1)

@@ -43,10 +43,10 @@ def nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(block, centroids).argmin(axis=1) for block in blocks])
 
 
-def k_means(points: np.ndarray, count: int, random: np.random.Generator, rounds: int = 10) -> np.ndarray:
-    """Up to ``count`` distinct centroids after a fixed number of Lloyd's rounds. Those without points are dropped."""
+def k_means(points: np.ndarray, count: int, random: np.random.Generator, iterations: int = 10) -> np.ndarray:
+    """Up to ``count`` distinct centroids after a fixed number of Lloyd's iterations. Empty clusters are dropped."""
     centroids = points[random.choice(len(points), min(count, len(points)), replace=False)]
-    for _ in range(rounds):
+    for _ in range(iterations):
         labels = nearest(points, centroids)
         order = np.argsort(labels, kind="stable")
         _, starts, sizes = np.unique(labels[order], return_index=True, return_counts=True)

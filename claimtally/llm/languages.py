@@ -17,7 +17,7 @@ UNDETERMINED = "und"
 
 _NGRAMS = CharNgrams(lengths=(1, 2, 3, 4), bits=16, categories="LM")
 _FEATURES = 1 << _NGRAMS.bits
-_CLUSTER_ROUNDS = 5
+_CLUSTER_ITERATIONS = 5
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,7 @@ def _spherical_k_means(texts: pa.Array, idf: np.ndarray, count: int) -> tuple[np
     parts = [(bags, _unit_tf_idf(bags, idf)) for bags in map(_NGRAMS.bags, text_slices(texts))]
     random = np.random.default_rng(0)
     cosines = [random.random((len(bags.bounds) - 1, count)) for bags, _ in parts]
-    for _ in range(_CLUSTER_ROUNDS):
+    for _ in range(_CLUSTER_ITERATIONS):
         _, clusters = np.unique(np.vstack(cosines).argmax(axis=1), return_inverse=True)
         sums = np.zeros((clusters.max() + 1, _FEATURES))
         for (bags, weights), own in zip(parts, np.split(clusters, np.cumsum([len(part) for part in cosines]))):

@@ -49,9 +49,13 @@ STANDARD_NOTICES = (
         "is hereby granted",
     ),
     Notice("gpl-2", "GNU General Public License, version 2", "GNU 2"),
-    Notice("gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2", "GNU 2"),
+    Notice(
+        "gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2", "GNU 2"
+    ),
     Notice("gpl-3", "GNU General Public License, version 3", "GNU 3"),
-    Notice("gpl-3", "GNU General Public License as published by the Free Software Foundation, either version 3", "GNU 3"),
+    Notice(
+        "gpl-3", "GNU General Public License as published by the Free Software Foundation, either version 3", "GNU 3"
+    ),
     Notice("lgpl", "GNU Lesser General Public License", "Lesser"),
     Notice("agpl", "GNU Affero General Public License", "Affero"),
     Notice("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla 2"),

@@ -1,7 +1,7 @@
 """Find and mask personal data, with DataFrame operations only.
 
 Values of a known form, such as e-mail addresses, are the seeds. The words around them become lexical patterns.
-Patterns and the identifiers that fill them then score each other for some rounds, after Brin (1998) and Pantel
+Patterns and the identifiers that fill them then score each other for some iterations, after Brin (1998) and Pantel
 and Pennacchiotti (2006), which finds identifiers of forms that no rule describes.
 """
 
@@ -73,10 +73,10 @@ class Bootstrap:
 
     A pattern's confidence is the summed confidence of the distinct values that fill it, over their number plus
     ``doubt``. A seed has confidence 1. Any other value has that of its best pattern, if this reaches
-    ``min_confidence``, and otherwise 0. Each of the ``rounds`` reaches one step further from the seeds.
+    ``min_confidence``, and otherwise 0. Each of the ``iterations`` reaches one step further from the seeds.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.6
     doubt: float = 2.0
 
@@ -207,7 +207,7 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     discovered = seed_links.select("value", "confidence").limit(0)
     # Decimals add up alike in any order, so a pattern at the threshold is judged alike in every run.
     evidence = F.sum(F.col("confidence").cast("decimal(7,6)")).cast("double")
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         trusted = (
             seed_links.unionByName(salted_join(open_links, discovered, ["value"], "left", spread_by=["pattern"]))
             .groupBy("pattern")

@@ -37,7 +37,10 @@ lines AS (
     GROUP BY row_no, line
 ),
 repeated_lines AS (
-    SELECT row_no, sum(repeats) AS dup_lines, sum(repeats * chars) AS line_chars FROM lines WHERE chars > 0 GROUP BY row_no
+    SELECT row_no, sum(repeats) AS dup_lines, sum(repeats * chars) AS line_chars
+    FROM lines
+    WHERE chars > 0
+    GROUP BY row_no
 ),
 measures AS (
     SELECT

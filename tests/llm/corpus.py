@@ -53,7 +53,7 @@ def odd_documents() -> list[Document]:
         (9004, "one"),
         (9005, "x" * 300_000),
         (9006, prose(rng, 60_000)),
-        (9007, "\x00 a b \U0001f600\U0001f600 K İ   中文 \x1c"),
+        (9007, "\x00 a\u00a0b \U0001f600\U0001f600 \u212a İ \u2028 中文 \x1c"),
         (9008, twice),
         (9008, twice),
         (9009, prose(rng, 70)),

@@ -20,7 +20,8 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKEN
 
 
 def library_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    return tiktoken.Encoding("", pat_str=vocabulary.split_pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    ranks = vocabulary.ranks()
+    return tiktoken.Encoding("", pat_str=vocabulary.split_pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def ids_of(encoder: Encoder, text: str) -> list[int]:
@@ -43,14 +44,14 @@ def encoders(request) -> tuple[Encoder, tiktoken.Encoding]:
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text() | st.text("ab= \n\t'sé0\x1c\x85 ", max_size=200) | st.text("etaoinshr", max_size=300))
+@given(st.text() | st.text("ab= \n\t'sé0\x1c\x85\u00a0", max_size=200) | st.text("etaoinshr", max_size=300))
 def test_any_text_gets_the_ids_of_the_library(encoders, text):
     assert ids_of(encoders[0], text) == encoders[1].encode_ordinary(text)
 
 
 def test_every_assigned_character_is_split_like_the_library(encoders):
-    chars = [char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
-    text = "".join(f"  {char}'s" for char in chars)
+    chars = map(chr, range(sys.maxunicode + 1))
+    text = "".join(f"  {char}'s" for char in chars if unicodedata.category(char) not in ("Cn", "Cs", "Co"))
     assert ids_of(encoders[0], text) == encoders[1].encode_ordinary(text)
 
 
@@ -80,7 +81,7 @@ def test_odd_documents_make_the_round_trip(spark, vocabulary):
 def test_broken_utf8_is_encoded_as_the_replacement_character(spark, vocabulary):
     # A deliberately corrupted text.
     docs = spark.sql("SELECT 1L AS doc_id, cast(X'61FF62' AS string) AS text")
-    assert decode(encode(docs, vocabulary), vocabulary).select("decoded").first()[0] == "a�b".encode()
+    assert decode(encode(docs, vocabulary), vocabulary).select("decoded").first()[0] == "a\ufffdb".encode()
 
 
 def test_null_and_unknown_ids_decode_to_null(spark, vocabulary):

@@ -53,7 +53,7 @@ def test_a_language_in_two_scripts_an_unknown_one_and_texts_without_letters(spar
     model = fit_languages(frame(spark, "text string, lang string", examples))
     assert set(model.languages) == {"one", "two"} and model.languages.count("two") > 1
 
-    texts = [*(prose(rng, 200, letters) for _, letters in scripts), None, "", "12 + 3.5 \U0001f600 ́"]
+    texts = [*(prose(rng, 200, letters) for _, letters in scripts), None, "", "12 + 3.5 \U0001f600 \u0301"]
     found = identify_languages(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.rejected) for row in found[:3]] == [("two", False), ("two", False), ("one", False)]
     assert found[3].rejected and found[3].lang_pred in model.languages
@@ -82,7 +82,7 @@ def test_unseen_misspellings_score_like_the_words_they_stand_for(spark):
         return " ".join([*made_up_words(rng, 20), *words, *made_up_words(rng, 20)])
 
     rows = [(index, text_with(*rng.choices(INSULTS, k=index % 2 * 2))) for index in range(600)]
-    labels = frame(spark, "doc_id long, toxic int", [(index, index % 2) for index in range(600)] + [(0, None), (None, 1)])
+    labels = frame(spark, "doc_id long, toxic int", [(n, n % 2) for n in range(600)] + [(0, None), (None, 1)])
     model = fit_toxicity(documents(spark, rows), labels, Training(steps=100))
     misspelt = [text_with("z0rkwhacker", "Quaxxjawed"), text_with("vyxwombats", "ZORKWHAKER")]
     unseen = [*enumerate([*misspelt, text_with(), text_with()]), *odd_documents()]

@@ -32,7 +32,8 @@ def scanned(spark, *texts: str) -> list:
 
 def test_exact_places_equal_brute_force(spark, as_if_large, tmp_path):
     rng = random.Random(5)
-    pieces = ["under the", "MIT", "License", "the mit license", "Apache License,", "version 2.0", "CC BY-NC", "cc", "é", "MİT"]
+    pieces = ["under the", "MIT", "License", "the mit license", "Apache License,", "version 2.0", "CC BY-NC"]
+    pieces += ["cc", "é", "MİT"]
     rows = [(index, rng.choice(" \n_").join(rng.choices(pieces, k=index % 25))) for index in range(200)]
     rows += [*odd_documents(), *rows[20:24], (None, "cc by nc"), (20, "CC BY NC " * 3000)]
     folder = write_corpus(tmp_path, documents=[{"doc_id": doc_id, "text": text} for doc_id, text in rows])

@@ -36,7 +36,7 @@ def expected_plan(rows: list[tuple]) -> list[tuple]:
 
 
 def uneven_corpus() -> list[tuple]:
-    counts = {"B": 3, "a": 4000, "b": 900, "c": 420, "é": 150, "￿": 700, "\U0001f600": 20, "": 60, None: 300}
+    counts = {"B": 3, "a": 4000, "b": 900, "c": 420, "é": 150, "\uffff": 700, "\U0001f600": 20, "": 60, None: 300}
     sources = [source for source, count in counts.items() for _ in range(count)]
     return [*((index, "word " * (5 + index % 7), source) for index, source in enumerate(sources)), (-1, "", "blank")]
 
@@ -47,7 +47,8 @@ def test_targets_equal_repeated_resharing_and_are_nearly_met(spark, as_if_large)
     assert_same_rows(rows_of(plan.select("doc_id", "size", "source_size", "target")), expected_plan(rows))
     assert plan.where("copies > 3 OR copies < floor(rate) OR copies > ceil(rate)").isEmpty()
     spread = F.sqrt(F.sum(F.col("size") ** 2)) / 2
-    for _, target, taken, deviation in rows_of(plan.groupBy("source", "target").agg(F.expr("sum(size * copies)"), spread)):
+    sources = plan.groupBy("source", "target").agg(F.expr("sum(size * copies)"), spread)
+    for _, target, taken, deviation in rows_of(sources):
         assert abs(taken - target) <= 4 * deviation
 
 
@@ -63,7 +64,8 @@ def test_the_mix_holds_the_planned_copies_however_it_is_partitioned(spark):
 def test_named_weights_a_budget_and_counted_tokens(spark):
     rows = [(1, "", "a", 100), (2, "", "b", 10), (3, "", None, 50), (4, "", "unlisted", 40), (5, "", "a", None)]
     weights = named_weights({"a": 1, "b": 8, None: 1})
-    plan = plan_mix(frame(spark, f"{SCHEMA}, tokens int", rows), weights, size=F.col("tokens"), budget=0.5, max_repeats=2)
+    docs = frame(spark, f"{SCHEMA}, tokens int", rows)
+    plan = plan_mix(docs, weights, size=F.col("tokens"), budget=0.5, max_repeats=2)
     assert [rate for (rate,) in rows_of(plan.orderBy("doc_id").select("rate"))] == pytest.approx([0.4, 2, 0.8, 0, 0.4])
 
 

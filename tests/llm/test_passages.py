@@ -45,10 +45,8 @@ def brute_force(rows: list[tuple], rule: SpanRule, longest_run: int) -> list[tup
 def test_cuts_equal_brute_force(spark, as_if_large, rule):
     rng = random.Random(3)
     pool = [" ".join(made_up_words(rng, count)) + rng.choice([".", "!", '?"']) for count in (1, 1, 2, 3, 5, 8, 14, 45)]
-    rows = [
-        (rng.choice([index, index, index, 7, None]), "".join(rng.choice("  \n") + s for s in rng.choices(pool, k=index % 12)))
-        for index in range(150)
-    ]
+    texts = ["".join(rng.choice("  \n") + sentence for sentence in rng.choices(pool, k=n % 12)) for n in range(150)]
+    rows = [(rng.choice([index, index, index, 7, None]), text) for index, text in enumerate(texts)]
     rows += odd_documents()
     cleaned = remove_repeated_passages(documents(spark, rows), rule)
     assert_same_rows(rows_of(cleaned.select("doc_id", "text")), brute_force(rows, rule, longest_run=12))

@@ -77,7 +77,7 @@ def test_patterns_lead_from_seeds_to_new_forms_and_on_to_new_patterns(spark, as_
         *(f"We shipped order ZX-{index:05} early" for index in range(40)),
         "We shipped order +1 555 010 0001 early",
     ]
-    assert discovered(spark, texts, Bootstrap(rounds=1)) == set(local_numbers)
+    assert discovered(spark, texts, Bootstrap(iterations=1)) == set(local_numbers)
     assert discovered(spark, texts) == {*local_numbers, "PG-77-XQ-1"}
 
 

@@ -69,7 +69,7 @@ def test_every_row_of_nulls_gets_a_result(spark, tmp_path, query):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_documents(spark, name, stage):
-    nulls = {"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    nulls = {**dict.fromkeys(["lang", "source"], F.lit(None).cast("string")), "n_chars": F.lit(None).cast("long")}
     docs = documents(spark, odd_documents()).withColumns({**nulls, "kept": F.lit("extra")})
     assert len(stage(spark, docs, "unused").collect()) == {"quality_rules": 7, "near_duplicates": 13}.get(name, 14)
 
