@@ -85,9 +85,9 @@ def possibly_linked(docs: DataFrame, sets: DataFrame, similarity: Similarity) ->
     )
     shared = (
         packets.groupBy("bucket")
-        .applyInArrow(_count_shared, "owner long, shared long")
+        .applyInArrow(_sharing_owners, "owner long")
         .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.count("*").alias("shared"))
     )
     own = F.col("screened") - F.coalesce("shared", F.lit(0))
     counted = sets.join(shared, F.col("fingerprint.high") == F.col("owner"), "left")
@@ -142,13 +142,12 @@ def _deal(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     )
 
 
-def _count_shared(packets: pa.Table) -> pa.Table:
-    """How many of a bucket's shingles each set shares with a different set. Copies may count some twice."""
+def _sharing_owners(packets: pa.Table) -> pa.Table:
+    """A set's ``owner`` for each shingle here that it shares with a different set. Copies may add some twice."""
     keys = flat_values(packets["keys"])
     order = np.argsort(keys)
     owners = flat_values(packets["owners"])[order]
     opens = np.flatnonzero(run_starts(keys[order]))
     several = np.minimum.reduceat(owners, opens) != np.maximum.reduceat(owners, opens)
     sharing = owners[np.repeat(several, np.diff(opens, append=len(keys)))]
-    owner, shared = np.unique(np.append(sharing, flat_values(packets["known_shared"])), return_counts=True)
-    return pa.table({"owner": owner, "shared": shared})
+    return pa.table({"owner": np.append(sharing, flat_values(packets["known_shared"]))})
