@@ -22,7 +22,8 @@ from claimtally.operators.lineage import materialize_as_table
 # A subset is a row to be shuffled, and costs about as much as this many steps along an inverted list.
 _SUBSET_COST = 50
 _SIZE_CLASSES_PER_DOUBLING = 4
-_PARITY_WORDS = 8
+_TILE_SETS = 2048
+_PARITIES = [f"parity_{word}" for word in range(8)]
 
 
 class SetJoin:
@@ -61,19 +62,19 @@ class SetJoin:
     def _with_prefixes(self, sets: DataFrame) -> DataFrame:
         """Each set's ``size``, the elements that it has ``shared`` with any other, and its ``prefix`` of these.
 
-        Its ``sketch`` counts its ``own`` elements, and has bits of ``parities`` of which each shared one flips one.
+        As a sketch, it also gets the number of its ``own`` elements, and parity bits that the shared ones flip.
         """
         entries = sets.select("node", F.size("elements").cast("long").alias("size"), F.explode("elements").alias("key"))
         lists = entries.groupBy("key").agg(F.count("*").alias("length"), F.min("size").alias("least_size"))
-        word, bit = F.pmod(F.hash("key"), _PARITY_WORDS), F.expr("shiftleft(1L, hash(key, 1))")
-        parities = F.array(*(F.bit_xor(F.when(word == index, bit).otherwise(0)) for index in range(_PARITY_WORDS)))
+        word, bit = F.pmod(F.hash("key"), len(_PARITIES)), F.expr("shiftleft(1L, hash(key, 1))")
         rarest_first = (
             salted_join(entries, lists.where(F.col("length") > 1), ["key"], spread_by=["node"])
             .repartition("node")
             .groupBy("node", "size")
             .agg(
                 F.sort_array(F.collect_list(F.struct("length", "key", "least_size"))).alias("shared"),
-                F.struct((F.col("size") - F.count("*")).alias("own"), parities.alias("parities")).alias("sketch"),
+                (F.col("size") - F.count("*")).alias("own"),
+                *(F.bit_xor(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_PARITIES)),
             )
         )
         size, shared = F.col("size"), F.col("shared")
@@ -128,51 +129,47 @@ class SetJoin:
         postings = self._postings(self._sets)
 
         def least(order: Column) -> Column:
-            return F.min(F.struct(order.alias("order"), F.struct("node", "size", "reach").alias("hub")))["hub"]
+            hub = F.struct(*_as_other("node", "size", "reach"))
+            return F.min(F.struct(order.alias("order"), hub.alias("hub")))["hub"]
 
         hubs = postings.groupBy("key").agg(
             F.array_distinct(F.array(least(F.col("size") - F.col("reach")), least(F.xxhash64("node")))).alias("hubs")
         )
         listed = salted_join(postings, hubs, ["key"], spread_by=["node"], hot_keys=self._long_lists)
-        return self._candidates(listed.withColumn("met", F.explode("hubs")).where(F.col("node") != F.col("met.node")))
+        return self._candidates(listed.select("*", F.inline("hubs")).where(F.col("node") != F.col("other_node")))
 
     def _pairs_across_groups(self, sets: DataFrame) -> DataFrame:
         """Each set meets the smaller ones in its lists, but the members of a list's main group skip each other."""
-        postings = self._postings(sets, "group", "sketch")
-        main_groups = (
+        postings = self._postings(sets, "group", "own", *_PARITIES)
+        lists = (
             postings.groupBy("key", "group")
             .count()
             .groupBy("key")
-            .agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("groups"))
-            .where(F.col("groups") > 1)
+            .agg(
+                F.max(F.struct("count", "group"))["group"].alias("main"),
+                F.sum("count").alias("length"),
+                (F.sum("count") - F.max("count")).alias("strays"),
+            )
+            .where(F.col("strays") > 0)
         )
-        listed = salted_join(postings, main_groups, ["key"], spread_by=["node"], hot_keys=self._long_lists)
+        listed = salted_join(postings, lists, ["key"], spread_by=["node"], hot_keys=self._long_lists)
         listed = materialize_as_table(listed.withColumn("stray", F.col("group") != F.col("main")))
 
-        size = F.col("size")
-        met_by = F.when(F.col("stray"), F.lit([True, False])).otherwise(F.lit([True]))
-        index = listed.where(self._suffices(F.col("reach"), size, size)).select(
-            "key", F.struct("size", "node", "reach", "group", "sketch").alias("met"), F.explode(met_by).alias("stray")
-        )
-        met = salted_join(listed.where("probes"), index, ["key", "stray"], spread_by=["node"]).where(
-            (F.struct("met.size", "met.node") < F.struct("size", "node")) & (F.col("met.group") != F.col("group"))
-        )
-        return self._candidates(met.where(self._sketches_allow()))
-
-    def _sketches_allow(self) -> Column:
-        """Two sets differ in their own elements, and in at least one more for each parity that differs.
-
-        This stops most pairs of a large family of merely related sets inside the join, before they become rows.
-        """
-        first, second, sizes = F.col("sketch"), F.col("met.sketch"), (F.col("size"), F.col("met.size"))
-        flipped = (F.bit_count(first.parities[word].bitwiseXOR(second.parities[word])) for word in range(_PARITY_WORDS))
-        return self._suffices((sum(sizes) - first.own - second.own - sum(flipped)) / 2, *sizes)
+        size, other_size = F.col("size"), F.col("other_size")
+        is_larger = (size > other_size) | ((size == other_size) & (F.col("node") > F.col("other_node")))
+        # Two sets differ in their own elements, and in at least one more for each parity bit that differs. That
+        # stops most pairs of a family of merely related sets inside the join, before they become rows.
+        flipped = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _PARITIES)
+        different = F.col("own") + F.col("other_own") + flipped
+        may_link = (100 + self._percent) * different <= (100 - self._percent) * (size + other_size)
+        met = _meetings(listed.where("probes"), listed.where(self._suffices(F.col("reach"), size, size)))
+        return self._candidates(met.where(is_larger & (F.col("group") != F.col("other_group")) & may_link))
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
         """The pairs that met often enough where both could still reach the overlap that their sizes need."""
         return (
-            meetings.where(self._suffices(F.least("reach", "met.reach"), F.col("size"), F.col("met.size")))
-            .groupBy("node", F.col("met.node").alias("other"))
+            meetings.where(self._suffices(F.least("reach", "other_reach"), F.col("size"), F.col("other_size")))
+            .groupBy("node", F.col("other_node").alias("other"))
             .agg(F.sum("votes").alias("votes"))
             .where(F.col("votes") >= self._subset_size)
             .drop("votes")
@@ -189,3 +186,32 @@ class SetJoin:
         links = measured.where(self._suffices(overlap, size, other_size))
         result = links.select("node", "other", overlap, (size + other_size - overlap).alias("union"))
         return materialize_as_table(result.hint("rebalance"))
+
+
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
+
+
+def _meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Within each list, a stray with every indexed posting, and a member of the main group with the strays.
+
+    Both sides are cut into blocks, and each pair of blocks is a tile, so a long list is shared among many tasks.
+    """
+    stray, strays, length = F.col("stray"), F.col("strays"), F.col("length")
+    blocks = {
+        "probe_block": F.ceil(F.when(stray, strays).otherwise(length - strays) / _TILE_SETS),
+        "index_block": F.ceil(F.when(stray, length).otherwise(strays) / _TILE_SETS),
+    }
+    tile = ["key", "stray", *blocks]
+    # A tile's work is out of all proportion to its bytes, so Spark must not merge partitions by their size.
+    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(postings: DataFrame, own: str, opposite: str) -> DataFrame:
+        placed = postings.withColumn(own, F.pmod(F.xxhash64("node"), blocks[own]))
+        copied = placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), blocks[opposite] - 1)))
+        return copied.repartition(partitions, *tile)
+
+    met_by = F.explode(F.when(stray, F.lit([True, False])).otherwise(F.lit([True])))
+    others = dealt(index.withColumn("stray", met_by), "index_block", "probe_block")
+    others = others.select(*tile, *_as_other("node", "size", "reach", "group", "own", *_PARITIES))
+    return dealt(probes, "probe_block", "index_block").join(others.hint("merge"), tile)

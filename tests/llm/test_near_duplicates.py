@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from claimtally.llm import queries
+from claimtally.llm import queries, set_join, shingles
 from claimtally.llm.components import link_components
 from claimtally.llm.near_duplicates import NearDuplicates
 from claimtally.llm.set_join import SetJoin
@@ -55,7 +55,8 @@ def edited_families(seed: int) -> list[tuple[int, str]]:
 
 
 @pytest.mark.parametrize("boundary", [0, 30, 10**9])
-def test_links_and_components_equal_brute_force_at_any_boundary(spark, boundary):
+def test_links_and_components_equal_brute_force_at_any_boundary(spark, monkeypatch, boundary):
+    monkeypatch.setattr(set_join, "_TILE_SETS", 8)
     rows = edited_families(boundary)
     found = NearDuplicates(documents(spark, rows), boundary=boundary)
     assert_same_rows(rows_of(found.components()), brute_force(rows, Similarity()))
@@ -68,7 +69,9 @@ def test_links_and_components_equal_brute_force_at_any_boundary(spark, boundary)
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 40), Similarity(3, 100)])
-def test_components_of_odd_documents_and_a_large_group(spark, as_if_large, similarity):
+def test_components_of_odd_documents_and_a_large_group(spark, as_if_large, monkeypatch, similarity):
+    monkeypatch.setattr(set_join, "_TILE_SETS", 32)
+    monkeypatch.setattr(shingles, "_ENTRIES_PER_BUCKET", 2000)
     rng = random.Random(7)
     base, odd = made_up_words(rng, 80), odd_documents()
     near = [" ".join(word if rng.random() < 0.97 else f"{word}{index}" for word in base) for index in range(300)]
