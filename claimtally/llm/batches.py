@@ -45,12 +45,15 @@ def text_bytes() -> Column:
 
 
 def map_texts(spark: SparkSession, compute: Callable[[list[bytes]], pa.Array], returns: str) -> Column:
-    """A column of what ``compute`` makes of each text."""
+    """A column of what ``compute`` makes of each text. The result of each slice is sent on at once."""
     expose_library(spark)
 
     @F.arrow_udf(returns)
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, text_slices(texts))
+        # The worker lives on between tasks, and should not sit on a batch's worth of memory.
+        pa.default_memory_pool().release_unused()
 
     return over_slices(text_bytes())
 
