@@ -18,8 +18,9 @@ from claimtally.operators.joins import salted_join
 
 GRAM_WORDS = 3
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the separators become a lookup table in the JVM. As ranges they would be tested in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _BROADCAST_NOTICE_CHARS = 1_000_000
 
 
@@ -36,7 +37,7 @@ def scan_licenses(
 
     A null or empty text has no words, no matches and the score 0. A notice needs ``GRAM_WORDS`` words.
     """
-    if min((len(re.findall(_WORD_IN_ANY_CASE, notice.text)) for notice in notices), default=0) < GRAM_WORDS:
+    if min((len(re.findall(_WORD, notice.text)) for notice in notices), default=0) < GRAM_WORDS:
         raise ValueError(f"There must be notices, and each needs {GRAM_WORDS} words")
     templates = _templates(docs.sparkSession, notices)
     small = sum(len(notice.text) for notice in notices) <= _BROADCAST_NOTICE_CHARS
@@ -52,7 +53,7 @@ def scan_licenses(
     spans = _merge_neighbours(join_notices(diagonals, templates.drop("words"), "notice"), max_shift)
     found = _verify(spans, min_score).groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("matches"))
 
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD_IN_ANY_CASE)).cast("long"))
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
     matches = F.coalesce("matches", F.array())
     return attach(counted, document_key(), found).withColumns(
         {
@@ -122,5 +123,6 @@ def _verify(spans: DataFrame, min_score: float) -> DataFrame:
     first, last = F.array_min("places").cast("long"), F.array_max("places").cast("long") + GRAM_WORDS - 1
     score = F.least(F.size(covered("offsets")), F.size(covered("places"))) / F.greatest("length", last - first + 1)
     has_key_words = F.size(F.array_except("key_offsets", covered("offsets"))) == 0
-    match = F.struct(first.alias("first_word"), last.alias("last_word"), "notice", "label", "exact", score.alias("score"))
+    place = first.alias("first_word"), last.alias("last_word")
+    match = F.struct(*place, "notice", "label", "exact", score.alias("score"))
     return spans.where(F.col("exact") | (has_key_words & (score >= min_score))).select("document", match.alias("match"))
