@@ -8,17 +8,17 @@ WITH RECURSIVE texts AS MATERIALIZED (
         ) AS words
     FROM documents
 ),
-sets AS MATERIALIZED (
-    SELECT
+shingles AS MATERIALIZED (
+    SELECT DISTINCT
         row_no,
-        doc_id,
-        list_distinct([
-            array_to_string(words[place + 1:place + 5], ' ')
-            FOR place IN range(greatest(len(words) - 4, least(len(words), 1)))
-        ]) AS shingles
-    FROM texts
+        list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM (SELECT row_no, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts)
+    QUALIFY len(shingle) = 5 OR place = 0
+),
+sets AS MATERIALIZED (
+    SELECT row_no, doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (row_no) GROUP BY row_no, doc_id
 ),
-entries AS (SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+entries AS (SELECT row_no, size, shingle FROM shingles JOIN sets USING (row_no)),
 links AS MATERIALIZED (
     SELECT a.row_no, b.row_no AS other
     FROM entries AS a
@@ -31,6 +31,6 @@ reached (row_no, doc_id) AS (
     UNION
     SELECT links.other, reached.doc_id FROM reached JOIN links USING (row_no)
 )
-SELECT sets.doc_id, len(shingles) AS n_shingles, component_id
+SELECT sets.doc_id, size AS n_shingles, component_id
 FROM sets
 JOIN (SELECT row_no, min(doc_id) AS component_id FROM reached GROUP BY row_no) USING (row_no)

@@ -6,14 +6,21 @@ WITH texts AS MATERIALIZED (
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
-placed_words AS (SELECT row_no, unnest(range(len(words))) AS place, length(unnest(words)) AS chars FROM texts),
-windows AS (
+placed_words AS (
+    SELECT *, length(word) AS chars
+    FROM (SELECT row_no, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts)
+),
+lookahead AS (
     SELECT
         row_no,
-        n,
-        unnest(range(len(words) - n + 1)) AS place,
-        unnest([array_to_string(words[i + 1:i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS gram
-    FROM (SELECT row_no, words, unnest([3, 5, 7, 10]) AS n FROM texts)
+        place,
+        list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM placed_words
+),
+windows AS (
+    SELECT row_no, n, place, ahead[1:n] AS gram
+    FROM (SELECT *, unnest([3, 5, 7, 10]) AS n FROM lookahead)
+    WHERE len(ahead) >= n
 ),
 covered AS (
     SELECT DISTINCT row_no, n, unnest(range(place, place + n)) AS place
