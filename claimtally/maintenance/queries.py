@@ -1,11 +1,14 @@
 """Apply the visit changes in a data folder to stored tables. A rerun on the same ``out_dir`` resumes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimtally.functions.money import as_doubles
+from claimtally.functions.money import as_doubles, parse_money_safe
+from claimtally.maintenance.history import visit_versions
 from claimtally.maintenance.summaries import PatientTotals, YearlySummary
 from claimtally.maintenance.visit_store import VisitStore
 from claimtally.operators.lineage import new_folder
+from claimtally.sinks.tables import store_table
 from claimtally.sources.tables import open_tables
 
 
@@ -30,6 +33,25 @@ def restate_changed_years(spark: SparkSession, data_dir: str, out_dir: str | Non
     return as_doubles(summary.read())
 
 
+def encounter_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version of every visit with the period in which it held, and list the versions.
+
+    The table ``visit_versions`` has all columns of a visit. Each run rebuilds it from the export and all changes.
+    """
+    tables = open_tables(spark, data_dir)
+    versions = visit_versions(tables.encounters, tables.encounter_changes)
+    return store_table(versions, out_dir or new_folder(spark, "visits"), "visit_versions").select(
+        F.col("id").alias("encounter_id"),
+        "version_no",
+        "valid_from",
+        "valid_to",
+        F.col("patient").alias("patient_id"),
+        F.col("payer").alias("payer_id"),
+        F.col("encounterclass").alias("encounter_class"),
+        parse_money_safe(F.col("total_claim_cost")).cast("double").alias("total_cost"),
+    )
+
+
 def _merged_visits(spark: SparkSession, data_dir: str, out_dir: str) -> VisitStore:
     tables = open_tables(spark, data_dir)
     visits = VisitStore(spark, out_dir)

@@ -11,8 +11,8 @@ from claimtally.sinks.upsert_table import UpsertTable
 from claimtally.sources.schema import ENCOUNTER_COLUMNS, text_schema
 
 EXPORT_VERSION = 0
+DELETE = "DELETE"
 
-_DELETE = "DELETE"
 _STAMP = ("changed_at", "last_change_id")
 _SCHEMA = (
     text_schema(ENCOUNTER_COLUMNS)
@@ -39,7 +39,7 @@ class VisitStore:
 
     def load_export(self, encounters: DataFrame) -> None:
         """Start the table from the distinct visits of an export, unless it has been started before."""
-        visits = encounters.select(*_raw_values()).distinct()
+        visits = encounters.select(*raw_values()).distinct()
         unstamped = visits.withColumns({**dict.fromkeys(_STAMP, F.lit(None)), "deleted": F.lit(False)})
         self._table.replace(unstamped, EXPORT_VERSION)
 
@@ -48,8 +48,8 @@ class VisitStore:
         change = F.struct(
             F.col("changed_at").cast("timestamp").alias("changed_at"),
             F.col("change_id").alias("last_change_id"),
-            (F.col("change_type") == _DELETE).alias("deleted"),
-            *_raw_values(),
+            (F.col("change_type") == DELETE).alias("deleted"),
+            *raw_values(),
         )
         winners = changes.groupBy("id").agg(F.max(change).alias("change")).select("change.*")
         applied = self._table.read().where(F.col("changed_at").isNotNull())
@@ -71,7 +71,8 @@ class VisitStore:
         return _existing(before.unionByName(after))
 
 
-def _raw_values() -> list[Column]:
+def raw_values() -> list[Column]:
+    """The columns of a visit as unconverted text, with null for empty text."""
     return [blank_to_null(F.col(name)).alias(name) for name in ENCOUNTER_COLUMNS]
 
 

@@ -54,6 +54,11 @@ def max_before(value: Column) -> Measure:
     return Measure(value, F.max, F.greatest, _PREVIOUS_ROW)
 
 
+def min_before(value: Column) -> Measure:
+    """The least non-null value before this row."""
+    return Measure(value, F.min, F.least, _PREVIOUS_ROW)
+
+
 def group_sum(value: Column) -> Measure:
     """The sum over the whole group."""
     return Measure(value, F.sum, F.coalesce, Window.unboundedFollowing)
