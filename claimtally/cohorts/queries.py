@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.cohorts import adjustment, care_management, concentration, linkage
+from claimtally.cohorts import adjustment, care_management, concentration, linkage, primary_care
 from claimtally.functions.money import as_doubles
+from claimtally.operators.lineage import new_folder
 from claimtally.reports.models import patient_cost
+from claimtally.sinks.tables import store_table
 from claimtally.sources.tables import open_tables
 
 
@@ -62,3 +64,10 @@ def linked_patient_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per person, after linking the patient records that share a document number."""
     tables = open_tables(spark, data_dir)
     return as_doubles(linkage.linked_patient_cost(tables.patients, tables.encounters))
+
+
+def total_cost_of_care(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each patient's usual primary-care facility per year, and total what its patients cost anywhere."""
+    attributed = primary_care.attribute_patients(open_tables(spark, data_dir).encounters)
+    stored = store_table(attributed, out_dir or new_folder(spark, "attribution"), "patient_facilities")
+    return as_doubles(primary_care.cost_of_care(stored))
