@@ -146,6 +146,13 @@ def lookup_join(
     return lookup_joiner(facts, lookup, keys, how, spread_by=spread_by, hot_keys=hot_keys)(lookup)
 
 
+def with_group_value(rows: DataFrame, values: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
+    """Give each row the last column of ``values``, which has one row per group. Without keys, all are one group."""
+    if not keys:
+        return rows.withColumn(values.columns[-1], values.scalar())
+    return lookup_join(rows, values, keys, "left", spread_by=spread_by)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

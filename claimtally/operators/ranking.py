@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtally.functions.money import or_zero
@@ -11,6 +11,14 @@ from claimtally.functions.ratios import cohort_size
 from claimtally.operators.ordered import group_sum, running_sum, sliced_window
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows of each group, in order. Each task cuts its rows down before the shuffle."""
+    if not keys:
+        return rows.orderBy(*order).limit(n)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place").orderBy(*keys, *order)
+
+
 def flag_top_share(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], fraction: float
 ) -> DataFrame:

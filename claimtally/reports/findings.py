@@ -1,13 +1,14 @@
-"""The five headline findings that close a refresh."""
+"""The five headline findings that close a refresh. With ``per``, each data set that has rows gets its own."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.money import MONEY_RULES, MoneyRule
+from claimtally.functions.money import MONEY_RULES, MoneyRule, sum_or_zero
 from claimtally.functions.ratios import rounded_percent
 from claimtally.operators.frames import union_all
-from claimtally.operators.ranking import top_share_totals
-from claimtally.quality.profile import load_audit
+from claimtally.operators.ranking import first_rows, top_share_totals
 from claimtally.reports.models import ClaimsModel, spend_by
 from claimtally.reports.spend import by_encounter_class
 from claimtally.sources.tables import ClaimsTables
@@ -17,25 +18,30 @@ from claimtally.sources.typed import is_charge
 COHORT_FRACTION = 0.10
 
 
-def dataset_counts(tables: ClaimsTables) -> DataFrame:
+def dataset_counts(tables: ClaimsTables, per: Sequence[str] = ()) -> DataFrame:
     """One row with the numbers of patient, visit and ledger rows, repeats included."""
     counted = {
         "patients": tables.patients,
         "encounters": tables.encounters,
         "claim_transactions": tables.transactions,
     }
-    return load_audit(counted).agg(
-        *(F.sum(F.when(F.col("table_name") == name, F.col("row_count"))).alias(name) for name in counted)
+    sizes = union_all(
+        table.groupBy(*per).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, table in counted.items()
+    )
+    return sizes.groupBy(*per).agg(
+        *(sum_or_zero(F.when(F.col("table_name") == name, F.col("row_count"))).alias(name) for name in counted)
     )
 
 
-def coverage_summary(enc: DataFrame) -> DataFrame:
+def coverage_summary(enc: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Total billed, and the whole percentages of it that payers and patients carry.
 
     The percentages come from the rounded totals, so a reader can check them from the same row.
     """
     cost, covered = F.round("total_cost"), F.round("payer_coverage")
-    return spend_by(enc).select(
+    return spend_by(enc, *per).select(
+        *per,
         cost.alias("total_cost"),
         covered.alias("payer_covered"),
         rounded_percent(covered, cost, 0, halves_to_even=True).alias("pct_payer"),
@@ -43,15 +49,19 @@ def coverage_summary(enc: DataFrame) -> DataFrame:
     )
 
 
-def top_sites_of_care(enc: DataFrame, n: int = 3) -> DataFrame:
+def top_sites_of_care(enc: DataFrame, n: int = 3, per: Sequence[str] = ()) -> DataFrame:
     """The ``n`` costliest sites of care, with their shares of all spend."""
-    return by_encounter_class(enc).limit(n).select("encounter_class", "total_cost", "pct_of_total_cost")
+    sites = first_rows(by_encounter_class(enc, per), per, [F.desc("total_cost"), "encounter_class"], n)
+    return sites.select(*per, "encounter_class", "total_cost", "pct_of_total_cost")
 
 
-def cost_concentration(patient_cost: DataFrame, fraction: float = COHORT_FRACTION) -> DataFrame:
+def cost_concentration(
+    patient_cost: DataFrame, fraction: float = COHORT_FRACTION, per: Sequence[str] = ()
+) -> DataFrame:
     """One row: how many patients make the costliest ``fraction``, and their share of all cost."""
     population, cohort = F.col("population"), F.col("cohort")
-    return top_share_totals(patient_cost, [], "total_cost", fraction).select(
+    return top_share_totals(patient_cost, per, "total_cost", fraction).select(
+        *per,
         population.alias("patients"),
         cohort.alias("cohort_patients"),
         F.call_function("div", cohort * 100, F.nullif(population, F.lit(0))).alias("pct_of_patients"),
@@ -59,10 +69,10 @@ def cost_concentration(patient_cost: DataFrame, fraction: float = COHORT_FRACTIO
     )
 
 
-def charge_reconciliation(transactions: DataFrame, money: MoneyRule = "safe") -> DataFrame:
+def charge_reconciliation(transactions: DataFrame, money: MoneyRule = "safe", per: Sequence[str] = ()) -> DataFrame:
     """One row that compares all charges with the payments on lines of any type."""
     parse_money = MONEY_RULES[money]
-    totals = transactions.agg(
+    totals = transactions.groupBy(*per).agg(
         F.count_if(is_charge()).alias("charge_lines"),
         F.sum(F.when(is_charge(), parse_money(F.col("amount"))).otherwise(0)).alias("total_charged"),
         F.sum(parse_money(F.col("payments"))).alias("total_paid"),
@@ -73,22 +83,23 @@ def charge_reconciliation(transactions: DataFrame, money: MoneyRule = "safe") ->
 
 def headline_findings(model: ClaimsModel) -> DataFrame:
     """All five findings as one table, with a row for each figure."""
+    per = model.per
     return union_all(
         [
-            _figures("dataset_counts", dataset_counts(model.tables)),
-            _figures("coverage_summary", coverage_summary(model.spend)),
-            _figures("top_sites_of_care", top_sites_of_care(model.spend), subject="encounter_class"),
-            _figures("cost_concentration", cost_concentration(model.patient_cost)),
-            _figures("charge_reconciliation", charge_reconciliation(model.tables.transactions, model.money)),
+            _figures("dataset_counts", dataset_counts(model.tables, per), per),
+            _figures("coverage_summary", coverage_summary(model.spend, per), per),
+            _figures("top_sites_of_care", top_sites_of_care(model.spend, per=per), per, subject="encounter_class"),
+            _figures("cost_concentration", cost_concentration(model.patient_cost, per=per), per),
+            _figures("charge_reconciliation", charge_reconciliation(model.tables.transactions, model.money, per), per),
         ]
     )
 
 
-def _figures(finding: str, result: DataFrame, subject: str | None = None) -> DataFrame:
-    measures = [F.col(name).cast("double") for name in result.columns if name != subject]
+def _figures(finding: str, result: DataFrame, per: Sequence[str], subject: str | None = None) -> DataFrame:
+    measures = [F.col(name).cast("double") for name in result.columns if name not in (subject, *per)]
     label = F.col(subject) if subject else F.lit(None).cast("string")
     return (
-        result.select(label.alias("subject"), *measures)
-        .unpivot("subject", None, "measure", "value")
-        .select(F.lit(finding).alias("finding"), "measure", "subject", "value")
+        result.select(*per, label.alias("subject"), *measures)
+        .unpivot([*per, "subject"], None, "measure", "value")
+        .select(*per, F.lit(finding).alias("finding"), "measure", "subject", "value")
     )

@@ -2,9 +2,12 @@
 
 The models take the export as it came. A repeated visit counts each time, and a patient who is listed twice
 doubles their visits. The audits in :mod:`claimtally.quality` measure how much that adds.
+
+The tables may hold many data sets side by side. ``per`` then names the columns that tell them apart in every
+table. These lead each result, and no link, age, share or ranking reaches from one data set into another.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,7 +17,7 @@ from claimtally.functions.ages import AGE_RULES, AgeRule
 from claimtally.functions.dates import service_year
 from claimtally.functions.money import MONEY_RULES, MoneyRule, or_zero, patient_responsibility
 from claimtally.functions.text import blank_to_null
-from claimtally.operators.joins import HotKeys, lookup_join, salted_join
+from claimtally.operators.joins import HotKeys, lookup_join, salted_join, with_group_value
 from claimtally.operators.lineage import materialize
 from claimtally.sources.schema import EXPORT_TABLES
 from claimtally.sources.tables import ClaimsTables
@@ -42,22 +45,23 @@ def enrich_encounters(
     patients: DataFrame,
     money: MoneyRule = "safe",
     hot_patients: HotKeys | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """``enc``: every visit with its year, cost split, payer class and demographics. None is lost.
 
     The visits of hot patients are spread by their ids alone, so that filters on ``enc`` still reach the scan.
     """
     visits = salted_join(
-        _priced_visits(encounters, money),
-        _registrations(patients, "gender", "birthdate"),
-        ["patient_id"],
+        _priced_visits(encounters, money, per),
+        _registrations(patients, per, "gender", "birthdate"),
+        [*per, "patient_id"],
         "left",
         spread_by=["encounter_id"],
         hot_keys=hot_patients,
         part_copies=False,
     )
     each_copy = F.explode_outer(F.sequence(F.lit(1), "copies"))
-    return with_payer(visits, payers).withColumn("copy", each_copy).select(*ENC_COLUMNS)
+    return with_payer(visits, payers, per).withColumn("copy", each_copy).select(*per, *ENC_COLUMNS)
 
 
 def counted_encounters(
@@ -66,16 +70,17 @@ def counted_encounters(
     patients: DataFrame,
     money: MoneyRule = "safe",
     hot_patients: HotKeys | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """``enc`` for aggregation: without demographics, and with ``copies`` in place of repeated rows.
 
     Only the few patients who are listed more than once matter here. While they fit a broadcast, the visits
     are not shuffled at all. Otherwise those of hot patients are spread by cost, which every report reads anyway.
     """
-    repeated = _registrations(patients).where(F.col("copies") > 1)
-    priced = _priced_visits(encounters, money)
-    visits = lookup_join(priced, repeated, ["patient_id"], "left", spread_by=["total_cost"], hot_keys=hot_patients)
-    return with_payer(visits, payers).fillna({"copies": 1})
+    repeated = _registrations(patients, per).where(F.col("copies") > 1)
+    priced, keys = _priced_visits(encounters, money, per), [*per, "patient_id"]
+    visits = lookup_join(priced, repeated, keys, "left", spread_by=["total_cost"], hot_keys=hot_patients)
+    return with_payer(visits, payers, per).fillna({"copies": 1})
 
 
 def spend_by(enc: DataFrame, *dimensions: str) -> DataFrame:
@@ -96,9 +101,9 @@ def spend_by(enc: DataFrame, *dimensions: str) -> DataFrame:
     return enc.groupBy(*dimensions).agg(*(F.sum(value).alias(name) for name, value in measures.items()))
 
 
-def as_of_time(encounters: DataFrame) -> DataFrame:
-    """One row with ``as_of``, the greatest start text of any visit. All ages are taken at this time."""
-    return encounters.agg(F.max(blank_to_null(F.col("start"))).alias("as_of"))
+def as_of_time(encounters: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per data set with ``as_of``, the greatest start text of any visit. All ages are taken at this time."""
+    return encounters.groupBy(*per).agg(F.max(blank_to_null(F.col("start"))).alias("as_of"))
 
 
 def patient_cost(
@@ -107,30 +112,34 @@ def patient_cost(
     age: AgeRule = "elapsed",
     money: MoneyRule = "safe",
     attributes: Sequence[str] = (),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """``patient_cost``: age, visit count and total cost of every registered patient, and any ``attributes``.
 
     Visits are summed before the join, so even a catch-all account arrives there as one row.
     """
     totals = (
-        _priced_visits(encounters, money)
-        .groupBy("patient_id")
+        _priced_visits(encounters, money, per)
+        .groupBy(*per, "patient_id")
         .agg(F.count("*").alias("encounters"), F.sum("total_cost").alias("total_cost"))
     )
-    registered = _registrations(patients, "gender", "birthdate", *attributes).join(totals, "patient_id", "left")
-    return registered.select(
+    registered = _registrations(patients, per, "gender", "birthdate", *attributes)
+    dated = with_group_value(registered, as_of_time(encounters, per), per, spread_by=["patient_id"])
+    return dated.join(totals, [*per, "patient_id"], "left").select(
+        *per,
         "patient_id",
         "gender",
-        AGE_RULES[age](F.col("birthdate"), as_of_time(encounters).scalar()).alias("age"),
+        AGE_RULES[age](F.col("birthdate"), F.col("as_of")).alias("age"),
         (or_zero("encounters") * F.col("copies")).alias("encounters"),
         (or_zero("total_cost") * F.col("copies")).alias("total_cost"),
         *attributes,
     )
 
 
-def _priced_visits(encounters: DataFrame, money: MoneyRule) -> DataFrame:
+def _priced_visits(encounters: DataFrame, money: MoneyRule, per: Sequence[str]) -> DataFrame:
     parse_money = MONEY_RULES[money]
     return encounters.select(
+        *per,
         F.col("id").alias("encounter_id"),
         blank_to_null(F.col("patient")).alias("patient_id"),
         blank_to_null(F.col("payer")).alias("payer_id"),
@@ -141,56 +150,81 @@ def _priced_visits(encounters: DataFrame, money: MoneyRule) -> DataFrame:
     ).withColumn("patient_resp", patient_responsibility(F.col("total_cost"), F.col("payer_coverage")))
 
 
-def _registrations(patients: DataFrame, *columns: str) -> DataFrame:
-    return typed_patients(patients, *columns).groupBy("patient_id", *columns).agg(F.count("*").alias("copies"))
+def _registrations(patients: DataFrame, per: Sequence[str], *columns: str) -> DataFrame:
+    typed = typed_patients(patients, *columns, per=per)
+    return typed.groupBy(*per, "patient_id", *columns).agg(F.count("*").alias("copies"))
 
 
 class ClaimsModel:
-    """What the reports read from one data set, under one rule for amounts and one for ages.
+    """What the reports read from one set of tables, under one rule for amounts and one for ages.
 
     Each part is built on first use. With ``shared``, the parts that several reports read are computed once.
     """
 
     def __init__(
-        self, tables: ClaimsTables, money: MoneyRule = "safe", age: AgeRule = "elapsed", shared: bool = False
+        self,
+        tables: ClaimsTables,
+        money: MoneyRule = "safe",
+        age: AgeRule = "elapsed",
+        shared: bool = False,
+        per: Sequence[str] = (),
     ):
         self.tables = tables
         self.money = money
         self.age = age
         self.shared = shared
+        self.per = per
 
     @cached_property
     def enc(self) -> DataFrame:
         """The visits, in a form that :func:`spend_by` accepts."""
-        tables = self.tables
-        return counted_encounters(tables.encounters, tables.payers, tables.patients, self.money, self._hot_patients)
+        return self._visits(counted_encounters)
 
     @cached_property
     def spend(self) -> DataFrame:
         """As much of ``enc`` as reports by site of care or by payer need."""
         if not self.shared:
             return self.enc
-        return materialize(spend_by(self.enc, "encounter_class", "payer_name", "payer_type"))
+        return materialize(spend_by(self.enc, *self.per, "encounter_class", "payer_name", "payer_type"))
 
     @cached_property
     def patient_cost(self) -> DataFrame:
-        costs = patient_cost(self.tables.patients, self.tables.encounters, self.age, self.money)
-        return materialize(costs) if self.shared else costs
+        return materialize(self._patient_cost) if self.shared else self._patient_cost
+
+    def sql(self, query: str) -> DataFrame:
+        """The result of one query over this model's ``enc`` and ``patient_cost``, in the query's own order.
+
+        The two names are bound for this query alone, so models with other rules can share the session.
+        """
+        body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        bound = "WITH enc AS (TABLE {enc}), patient_cost AS (TABLE {patient_cost}) (" + body + "\n)"
+        return self._enriched.sparkSession.sql(bound, enc=self._enriched, patient_cost=self.patient_cost)
 
     def register_views(self, table_names: Iterable[str] = EXPORT_TABLES) -> None:
         """Publish ``enc``, ``patient_cost`` and the named tables to the session's SQL, replacing earlier ones."""
-        tables = self.tables
         views = {
-            **{name: tables[name] for name in table_names},
-            "enc": enrich_encounters(tables.encounters, tables.payers, tables.patients, self.money, self._hot_patients),
-            "patient_cost": patient_cost(tables.patients, tables.encounters, self.age, self.money),
+            **{name: self.tables[name] for name in table_names},
+            "enc": self._enriched,
+            "patient_cost": self._patient_cost,
         }
         for name, view in views.items():
             view.createOrReplaceTempView(name)
 
+    @cached_property
+    def _enriched(self) -> DataFrame:
+        return self._visits(enrich_encounters)
+
+    @cached_property
+    def _patient_cost(self) -> DataFrame:
+        return patient_cost(self.tables.patients, self.tables.encounters, self.age, self.money, per=self.per)
+
     @cached_property
     def _hot_patients(self) -> HotKeys:
-        return HotKeys(_priced_visits(self.tables.encounters, self.money), ["patient_id"])
+        return HotKeys(_priced_visits(self.tables.encounters, self.money, self.per), [*self.per, "patient_id"])
+
+    def _visits(self, build: Callable[..., DataFrame]) -> DataFrame:
+        tables = self.tables
+        return build(tables.encounters, tables.payers, tables.patients, self.money, self._hot_patients, self.per)
 
 
 def register_views(

@@ -2,9 +2,10 @@
 
 Amounts are rounded to whole units after they are summed, each column on its own, while shares use the
 unrounded sums. Rows are sorted on the rounded figures that a reader sees, with ties in key order.
+With ``per``, each data set in the tables gets its own rows, shares and top lists, one data set after another.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,19 +15,21 @@ from claimtally.functions.ages import age_band
 from claimtally.functions.money import MONEY_RULES, MoneyRule
 from claimtally.functions.ratios import rounded_percent, rounded_ratio
 from claimtally.functions.text import blank_to_null
-from claimtally.operators.joins import salted_join
+from claimtally.operators.joins import salted_join, with_group_value
+from claimtally.operators.ranking import first_rows
 from claimtally.reports.models import ClaimsModel, spend_by
 from claimtally.sources.typed import is_charge, typed_conditions
 
 
-def by_encounter_class(enc: DataFrame) -> DataFrame:
+def by_encounter_class(enc: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Visits, cost, coverage and share of all spend by site of care, costliest first."""
     cost = F.col("total_cost")
     # The window sees one row per site of care, and saves a second pass over the visits.
-    all_cost = F.sum(cost).over(Window.partitionBy())
+    all_cost = F.sum(cost).over(Window.partitionBy(*per))
     return (
-        spend_by(enc, "encounter_class")
+        spend_by(enc, *per, "encounter_class")
         .select(
+            *per,
             "encounter_class",
             "encounters",
             F.round(cost).alias("total_cost"),
@@ -34,15 +37,16 @@ def by_encounter_class(enc: DataFrame) -> DataFrame:
             *_cost_split(),
             rounded_percent(cost, all_cost, 1).alias("pct_of_total_cost"),
         )
-        .orderBy(F.desc("total_cost"), "encounter_class")
+        .orderBy(*per, F.desc("total_cost"), "encounter_class")
     )
 
 
-def by_payer(enc: DataFrame) -> DataFrame:
+def by_payer(enc: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """What each payer covers and leaves to patients, costliest first. Ids of one name and class merge."""
     return (
-        spend_by(enc, "payer_name", "payer_type")
+        spend_by(enc, *per, "payer_name", "payer_type")
         .select(
+            *per,
             "payer_name",
             "payer_type",
             "encounters",
@@ -50,36 +54,37 @@ def by_payer(enc: DataFrame) -> DataFrame:
             *_cost_split(),
             rounded_percent(F.col("payer_coverage"), F.col("total_cost"), 1).alias("pct_covered"),
         )
-        .orderBy(F.desc("total_cost"), "payer_name", "payer_type")
+        .orderBy(*per, F.desc("total_cost"), "payer_name", "payer_type")
     )
 
 
-def top_conditions_by_cost(conditions: DataFrame, enc: DataFrame, n: int = 20) -> DataFrame:
+def top_conditions_by_cost(conditions: DataFrame, enc: DataFrame, n: int = 20, per: Sequence[str] = ()) -> DataFrame:
     """The ``n`` diagnoses whose visits cost most.
 
     Each diagnosis carries the whole cost of its visit, so the figures do not add up across diagnoses.
     """
-    records = typed_conditions(conditions, "encounter_id", "patient_id", "code", "description")
-    visits = spend_by(enc, "encounter_id")
-    return (
-        salted_join(records, visits, ["encounter_id"], spread_by=["patient_id", "code"])
-        .groupBy(F.col("description").alias("condition"), F.col("code").alias("snomed_code"))
+    records = typed_conditions(conditions, "encounter_id", "patient_id", "code", "description", per=per)
+    visits = spend_by(enc, *per, "encounter_id")
+    diagnoses = (
+        salted_join(records, visits, [*per, "encounter_id"], spread_by=["patient_id", "code"])
+        .groupBy(*per, F.col("description").alias("condition"), F.col("code").alias("snomed_code"))
         .agg(
             F.count_distinct("patient_id").alias("patients"),
             F.sum("encounters").alias("condition_records"),
             F.round(F.sum("total_cost")).alias("encounter_cost"),
         )
-        .orderBy(F.desc("encounter_cost"), "condition", "snomed_code")
-        .limit(n)
     )
+    return first_rows(diagnoses, per, [F.desc("encounter_cost"), "condition", "snomed_code"], n)
 
 
-def high_cost_patients(patient_cost: DataFrame) -> DataFrame:
+def high_cost_patients(patient_cost: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Every patient with their share of all patient cost, costliest first."""
     share = rounded_percent(F.col("total_cost"), F.col("all_cost"), 2)
+    all_cost = patient_cost.groupBy(*per).agg(F.sum("total_cost").alias("all_cost"))
     return (
-        patient_cost.withColumn("all_cost", patient_cost.agg(F.sum("total_cost")).scalar())
+        with_group_value(patient_cost, all_cost, per, spread_by=["patient_id"])
         .select(
+            *per,
             "patient_id",
             "gender",
             "age",
@@ -87,35 +92,36 @@ def high_cost_patients(patient_cost: DataFrame) -> DataFrame:
             F.round("total_cost").alias("total_cost"),
             share.alias("pct_of_total_cost"),
         )
-        .orderBy(F.desc("total_cost"), "patient_id")
+        .orderBy(*per, F.desc("total_cost"), "patient_id", "gender", "age")
     )
 
 
-def top_procedures_by_charges(transactions: DataFrame, n: int = 20, money: MoneyRule = "safe") -> DataFrame:
+def top_procedures_by_charges(
+    transactions: DataFrame, n: int = 20, money: MoneyRule = "safe", per: Sequence[str] = ()
+) -> DataFrame:
     """The ``n`` procedure codes with the highest charges, each described by its greatest note."""
-    return (
+    procedures = (
         transactions.where(is_charge() & (F.col("procedurecode") != ""))
-        .groupBy(F.col("procedurecode").alias("procedure_code"))
+        .groupBy(*per, F.col("procedurecode").alias("procedure_code"))
         .agg(
             F.max(blank_to_null(F.col("notes"))).alias("description"),
             F.count("*").alias("claim_lines"),
             F.round(F.sum(MONEY_RULES[money](F.col("amount")))).alias("total_charged"),
         )
-        .orderBy(F.desc("total_charged"), "procedure_code")
-        .limit(n)
     )
+    return first_rows(procedures, per, [F.desc("total_charged"), "procedure_code"], n)
 
 
-def cost_by_age_sex(patient_cost: DataFrame) -> DataFrame:
+def cost_by_age_sex(patient_cost: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Patients, total cost and mean cost by age band and sex. Patients without visits count."""
     return (
-        patient_cost.groupBy(age_band(F.col("age")).alias("age_band"), "gender")
+        patient_cost.groupBy(*per, age_band(F.col("age")).alias("age_band"), "gender")
         .agg(
             F.count("*").alias("patients"),
             F.round(F.sum("total_cost")).alias("total_cost"),
             rounded_ratio(F.sum("total_cost"), F.count("*")).alias("avg_cost_per_patient"),
         )
-        .orderBy("age_band", "gender")
+        .orderBy(*per, "age_band", "gender")
     )
 
 
@@ -135,20 +141,25 @@ class Report:
     cost_column: str = "total_cost"
     single_file: bool = True
 
+    @classmethod
+    def from_sql(cls, query: str, count_column: str = "encounters", cost_column: str = "total_cost") -> "Report":
+        """A report of any size that is one query over the views ``enc`` and ``patient_cost``."""
+        return cls(lambda model: model.sql(query), count_column, cost_column, single_file=False)
+
 
 REPORTS = {
-    "by_encounter_class": Report(lambda model: by_encounter_class(model.spend)),
-    "by_payer": Report(lambda model: by_payer(model.spend)),
+    "by_encounter_class": Report(lambda model: by_encounter_class(model.spend, model.per)),
+    "by_payer": Report(lambda model: by_payer(model.spend, model.per)),
     "top_conditions_by_cost": Report(
-        lambda model: top_conditions_by_cost(model.tables.conditions, model.enc),
+        lambda model: top_conditions_by_cost(model.tables.conditions, model.enc, per=model.per),
         count_column="condition_records",
         cost_column="encounter_cost",
     ),
-    "high_cost_patients": Report(lambda model: high_cost_patients(model.patient_cost), single_file=False),
+    "high_cost_patients": Report(lambda model: high_cost_patients(model.patient_cost, model.per), single_file=False),
     "top_procedures_by_charges": Report(
-        lambda model: top_procedures_by_charges(model.tables.transactions, money=model.money),
+        lambda model: top_procedures_by_charges(model.tables.transactions, money=model.money, per=model.per),
         count_column="claim_lines",
         cost_column="total_charged",
     ),
-    "cost_by_age_sex": Report(lambda model: cost_by_age_sex(model.patient_cost), count_column="patients"),
+    "cost_by_age_sex": Report(lambda model: cost_by_age_sex(model.patient_cost, model.per), count_column="patients"),
 }

@@ -2,10 +2,11 @@
 
 Rows that share an id are exact copies. The ``distinct_`` functions therefore remove repeats by the id and
 the requested columns alone, which keeps every other column out of the scan and the shuffle, and lets each
-task collapse its own copies first.
+task collapse its own copies first. Where a table holds several data sets, ``per`` names the columns that tell
+them apart, which are passed on unchanged.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,9 +119,9 @@ def distinct_charges(transactions: DataFrame, *columns: str) -> DataFrame:
     return distinct_lines(transactions.where(is_charge()), *columns)
 
 
-def typed_conditions(conditions: DataFrame, *columns: str) -> DataFrame:
+def typed_conditions(conditions: DataFrame, *columns: str, per: Sequence[str] = ()) -> DataFrame:
     """The named typed columns of every conditions row, or all of them if none is named."""
-    return _select(conditions, _CONDITION_FIELDS, columns)
+    return _select(conditions, _CONDITION_FIELDS, columns, per)
 
 
 def distinct_diagnoses(conditions: DataFrame, holder: str) -> DataFrame:
@@ -128,9 +129,9 @@ def distinct_diagnoses(conditions: DataFrame, holder: str) -> DataFrame:
     return typed_conditions(conditions, holder, "code").dropna().distinct()
 
 
-def typed_patients(patients: DataFrame, *columns: str) -> DataFrame:
+def typed_patients(patients: DataFrame, *columns: str, per: Sequence[str] = ()) -> DataFrame:
     """``patient_id`` and the named typed columns of every patients row."""
-    return _select(patients, _PATIENT_FIELDS, ["patient_id", *columns])
+    return _select(patients, _PATIENT_FIELDS, ["patient_id", *columns], per)
 
 
 def distinct_patients(patients: DataFrame, *columns: str) -> DataFrame:
@@ -143,22 +144,22 @@ def typed_enrollment(payer_transitions: DataFrame) -> DataFrame:
     return _select(payer_transitions, _ENROLLMENT_FIELDS, ())
 
 
-def with_payer(rows: DataFrame, payers: DataFrame) -> DataFrame:
+def with_payer(rows: DataFrame, payers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Replace ``payer_id`` by ``payer_name`` and ``payer_type``, keeping rows of unknown payers."""
     return (
-        rows.join(broadcast_if_small(_select(payers, _PAYER_FIELDS, ())), "payer_id", "left")
+        rows.join(broadcast_if_small(_select(payers, _PAYER_FIELDS, (), per)), [*per, "payer_id"], "left")
         .withColumn("payer_type", classify_payer(F.col("payer_name"), F.col("ownership")))
         .drop("payer_id", "ownership")
     )
 
 
-def _select(raw: DataFrame, fields: _Fields, columns: Iterable[str]) -> DataFrame:
+def _select(raw: DataFrame, fields: _Fields, columns: Iterable[str], per: Sequence[str] = ()) -> DataFrame:
     chosen = {name: fields[name] for name in columns} or fields
-    texts, parsed = [], []
+    texts, parsed = [F.col(name) for name in per], []
     for name, (source, read) in chosen.items():
         (texts if read is blank_to_null else parsed).append(read(F.col(source)).alias(name))
     if not parsed:
         return raw.select(texts)
     # Spark copies a projected expression into each filter that it pushes down. Values that come out of a
     # generator are parsed once, which saves about a quarter of a scan's time.
-    return raw.select(*texts, F.inline(F.array(F.struct(*parsed)))).select(*chosen)
+    return raw.select(*texts, F.inline(F.array(F.struct(*parsed)))).select(*per, *chosen)
