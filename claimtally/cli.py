@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ from claimtally.functions.ages import AGE_RULES
 from claimtally.functions.money import MONEY_RULES
 from claimtally.plans.queries import run_report_batch
 from claimtally.plans.refresh import load_tables, refresh
-from claimtally.plans.report_batch import ALL_REPORTS
+from claimtally.plans.report_batch import ALL_REPORTS, chosen_reports
 from claimtally.plans.warehouse import refresh_warehouse
 from claimtally.quality.profile import column_audit, load_audit
 from claimtally.session import build_session
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("claimtally").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (ExportError, FileNotFoundError) as error:
+    except (ExportError, FileNotFoundError, IsADirectoryError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -69,6 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("data_dir")
     command.add_argument("out_dir")
     command.add_argument("--only", nargs="+", choices=ALL_REPORTS, default=ALL_REPORTS, metavar="REPORT")
+    command.add_argument(
+        "--sql",
+        nargs="+",
+        type=Path,
+        default=[],
+        metavar="FILE",
+        help="further reports, each one query over enc and patient_cost, named after its file",
+    )
     _add_rules(command, money="safe")
     command.set_defaults(run=_reports)
 
@@ -124,7 +133,8 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
-    manifest = run_report_batch(spark, args.data_dir, args.out_dir, args.only, args.money, args.age)
+    reports = {**chosen_reports(args.only), **{file.stem: file.read_text(encoding="utf-8") for file in args.sql}}
+    manifest = run_report_batch(spark, args.data_dir, args.out_dir, reports, args.money, args.age)
     manifest.drop("header").show(truncate=False)
 
 

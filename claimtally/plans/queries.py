@@ -4,13 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.ages import AgeRule
 from claimtally.functions.money import MoneyRule, as_doubles
+from claimtally.operators.frames import union_all
 from claimtally.operators.lineage import new_folder
-from claimtally.plans.report_batch import REPORTS_WITHOUT_LEDGER, ReportChoice, run_reports
+from claimtally.plans import report_batch
+from claimtally.plans.report_batch import REPORTS_WITHOUT_LEDGER, SUMMARY_REPORTS, ReportChoice
+from claimtally.plans.senders import analyze_exports
 from claimtally.reports.models import ClaimsModel
-from claimtally.reports.spend import high_cost_patients
-from claimtally.sinks.report_csv import read_numbered_report, write_report_csv
+from claimtally.reports.spend import REPORTS, Report, high_cost_patients
+from claimtally.sinks.report_csv import read_numbered_report, read_published_fields, write_report_csv
 from claimtally.sources.tables import open_tables
 
+# A batch that shows the form: one standard report, and two of an analyst's own.
+EXAMPLE_BATCH = {
+    "by_encounter_class": REPORTS["by_encounter_class"],
+    "uninsured_by_year": Report.from_sql(
+        "SELECT year, count(*) AS encounters, round(sum(total_cost)) AS total_cost "
+        "FROM enc WHERE payer_type = 'Uninsured' GROUP BY year ORDER BY year"
+    ),
+    "cost_by_age": Report.from_sql(
+        "SELECT age, count(*) AS patients, round(sum(total_cost)) AS total_cost "
+        "FROM patient_cost GROUP BY age ORDER BY age",
+        count_column="patients",
+    ),
+}
+
 
 def run_report_batch(
     spark: SparkSession,
@@ -22,7 +39,7 @@ def run_report_batch(
 ) -> DataFrame:
     """Write named reports as dashboard CSV, by default the five that need no ledger, and list the files."""
     model = ClaimsModel(open_tables(spark, data_dir), money, age, shared=True)
-    manifest = run_reports(spark, model, out_dir or new_folder(spark, "reports"), reports)
+    manifest = report_batch.run_reports(spark, model, out_dir or new_folder(spark, "reports"), reports)
     return as_doubles(manifest.select("report", "header", "row_count", "max_cost"))
 
 
@@ -32,3 +49,38 @@ def write_patient_report(spark: SparkSession, data_dir: str, out_dir: str | None
     model = ClaimsModel(open_tables(spark, data_dir), shared=True)
     write_report_csv(high_cost_patients(model.patient_cost), out_dir, "high_cost_patients")
     return read_numbered_report(spark, out_dir, "high_cost_patients")
+
+
+def run_custom_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reports: ReportChoice = EXAMPLE_BATCH,
+    money: MoneyRule = "lenient",
+    age: AgeRule = "calendar_year",
+) -> DataFrame:
+    """Write an analyst's own reports beside standard ones, all under the same rules, and list their records."""
+    out_dir = out_dir or new_folder(spark, "reports")
+    model = ClaimsModel(open_tables(spark, data_dir), money, age, shared=True)
+    report_batch.write_reports(spark, model, out_dir, reports)
+    return report_batch.written_records(spark, out_dir, reports)
+
+
+def publish_dashboard_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reports: ReportChoice = SUMMARY_REPORTS,
+    money: MoneyRule = "lenient",
+    age: AgeRule = "elapsed",
+) -> DataFrame:
+    """Publish the five summary reports as plain CSV files with fixed names, and return every field in them."""
+    out_dir = out_dir or new_folder(spark, "reports")
+    report_batch.publish_reports(ClaimsModel(open_tables(spark, data_dir), money, age, shared=True), out_dir, reports)
+    return union_all(read_published_fields(spark, out_dir, name) for name in reports)
+
+
+def analyze_delivered_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load and report on every delivered export as a data set of its own, and return each one's headline figures."""
+    export_files = open_tables(spark, data_dir).export_files
+    return as_doubles(analyze_exports(export_files, out_dir or new_folder(spark, "senders")))

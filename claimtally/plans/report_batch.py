@@ -1,56 +1,107 @@
 """Write a chosen set of reports as dashboard CSV, and account for what was written."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.money import MONEY_SUM, sum_or_zero
+from claimtally.functions.text import quoted
 from claimtally.operators.frames import union_all
 from claimtally.operators.parallel import for_each
 from claimtally.reports.models import ClaimsModel
 from claimtally.reports.spend import REPORTS, Report
-from claimtally.sinks.report_csv import read_report_csv, report_path, write_report_csv
+from claimtally.sinks.report_csv import publish_report_files, read_report_csv, report_path, write_report_csv
 
 _log = logging.getLogger(__name__)
 
-# Names of standard reports, or any reports by name.
-ReportChoice = Sequence[str] | Mapping[str, Report]
+# Names of standard reports, or any reports by name. Text in place of a report is SQL over the two views.
+ReportChoice = Sequence[str] | Mapping[str, Report | str]
 
 ALL_REPORTS = tuple(REPORTS)
 REPORTS_WITHOUT_LEDGER = tuple(name for name in REPORTS if name != "top_procedures_by_charges")
+SUMMARY_REPORTS = tuple(name for name, report in REPORTS.items() if report.single_file)
 
+# A name becomes a file name, so it may not leave the output folder, be hidden, or read as a pattern.
+_REPORT_NAME = re.compile(r"[^\W_][\w .-]*")
 
-def run_reports(
-    spark: SparkSession, model: ClaimsModel, out_dir: str, reports: ReportChoice = ALL_REPORTS
-) -> DataFrame:
-    """Replace ``<name>.csv`` in ``out_dir`` for each report. Only the tables they need are read.
 
-    Returns a manifest measured on the files: each ``report`` with its ``header``, ``row_count``, the
-    ``count_sum`` and ``cost_sum`` of its main columns, and its ``max_cost``.
-    """
+def chosen_reports(reports: ReportChoice) -> dict[str, Report]:
+    """The reports of a choice, by name. An empty choice, an unknown name or an unsafe one is refused."""
     known = reports if isinstance(reports, Mapping) else REPORTS
     if not reports or not set(reports) <= set(known):
         raise ValueError(f"Choose reports from {', '.join(REPORTS)}; got {', '.join(reports) or 'none'}")
-    built = {name: known[name].build(model) for name in reports}
+    for name in reports:
+        if not _REPORT_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} cannot name a report file")
+    return {name: Report.from_sql(known[name]) if isinstance(known[name], str) else known[name] for name in reports}
+
+
+def write_reports(spark: SparkSession, model: ClaimsModel, out_dir: str, reports: ReportChoice = ALL_REPORTS) -> None:
+    """Replace the folder ``<name>.csv`` in ``out_dir`` for each report. Only the tables they need are read.
 
-    def write(name: str) -> DataFrame:
-        write_report_csv(built[name], out_dir, name, known[name].single_file)
+    Every report is planned before any is written, so a mistake in one leaves all earlier output in place.
+    """
+    chosen = chosen_reports(reports)
+    built = {name: report.build(model) for name, report in chosen.items()}
+
+    def write(name: str) -> None:
+        write_report_csv(built[name], out_dir, name, chosen[name].single_file and not model.per)
         _log.info("Wrote %s", report_path(out_dir, name))
-        return _manifest_row(spark, out_dir, name, known[name])
 
-    return union_all(for_each(spark, reports, write).values())
+    for_each(spark, chosen, write)
+
+
+def run_reports(
+    spark: SparkSession, model: ClaimsModel, out_dir: str, reports: ReportChoice = ALL_REPORTS
+) -> DataFrame:
+    """:func:`write_reports`, and a manifest measured on the files.
+
+    It has each ``report`` with its ``header``, ``row_count``, the ``count_sum`` and ``cost_sum`` of its main
+    columns, and its ``max_cost``. A main column that a report lacks counts as null.
+    """
+    chosen = chosen_reports(reports)
+    write_reports(spark, model, out_dir, chosen)
+    return union_all(for_each(spark, chosen, lambda name: _manifest_row(spark, out_dir, name, chosen[name])).values())
+
+
+def publish_reports(model: ClaimsModel, out_dir: str, reports: ReportChoice = SUMMARY_REPORTS) -> None:
+    """Replace the plain file ``<name>.csv`` in ``out_dir`` for each report. All must be of the kind that stay small."""
+    chosen = chosen_reports(reports)
+    if large := [name for name, report in chosen.items() if model.per or not report.single_file]:
+        raise ValueError(f"Too large for one file, since it grows with the data: {', '.join(large)}")
+    publish_report_files({name: report.build(model) for name, report in chosen.items()}, out_dir)
+
+
+def written_records(spark: SparkSession, out_dir: str, reports: ReportChoice) -> DataFrame:
+    """Each written record's ``report``, its first field as ``label``, and its count of ``items`` and ``total_cost``."""
+
+    def of_report(name: str, report: Report) -> DataFrame:
+        records = read_report_csv(spark, out_dir, name)
+        return records.select(
+            F.lit(name).alias("report"),
+            F.col(quoted(records.columns[0])).alias("label"),
+            _figure(records, report.count_column, "bigint").alias("items"),
+            _figure(records, report.cost_column, "double").alias("total_cost"),
+        )
+
+    return union_all(of_report(name, report) for name, report in chosen_reports(reports).items())
 
 
 def _manifest_row(spark: SparkSession, out_dir: str, name: str, report: Report) -> DataFrame:
     records = read_report_csv(spark, out_dir, name)
-    cost = F.col(report.cost_column).cast(MONEY_SUM)
+    cost = _figure(records, report.cost_column, MONEY_SUM)
     return records.agg(
         F.lit(name).alias("report"),
         F.lit(",".join(records.columns)).alias("header"),
         F.count("*").alias("row_count"),
-        sum_or_zero(F.col(report.count_column).cast("bigint")).alias("count_sum"),
+        sum_or_zero(_figure(records, report.count_column, "bigint")).alias("count_sum"),
         sum_or_zero(cost).alias("cost_sum"),
         F.max(cost).alias("max_cost"),
     )
+
+
+def _figure(records: DataFrame, column: str, data_type: str) -> Column:
+    return (F.col(quoted(column)) if column in records.columns else F.lit(None)).try_cast(data_type)

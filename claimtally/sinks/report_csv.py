@@ -1,20 +1,24 @@
 """Reports as dashboard CSV: a header, rows in order, and numbers in plain notation."""
 
 import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from claimtally.functions.text import quoted
+from claimtally.operators.lineage import new_folder
 from claimtally.operators.ordered import running_sum, sliced_window
-from claimtally.sources.files import glob, rename
+from claimtally.operators.parallel import for_each
+from claimtally.sources.files import copy_file, glob, is_folder, rename
 
 # At least one decimal, no zeros after the last significant one, and never an exponent: 16302592.0, 3.25.
 _NUMBER_FORMAT = "0.0" + "#" * 30
 
 
 def report_path(out_dir: str, name: str) -> str:
-    """The folder that holds the part files of a report."""
+    """The folder that holds the part files of a report, or its one file if it is published."""
     return posixpath.join(out_dir, f"{name}.csv")
 
 
@@ -38,13 +42,36 @@ def write_report_csv(report: DataFrame, out_dir: str, name: str, single_file: bo
     Use ``single_file`` only for a report that stays small however much data there is.
     """
     numbers = [field.name for field in report.schema if isinstance(field.dataType, FractionalType)]
-    text = report.withColumns({column: _plain_number(F.col(column)) for column in numbers})
+    text = report.withColumns({column: _plain_number(F.col(quoted(column))) for column in numbers})
     write_csv(text.coalesce(1) if single_file else text, out_dir, name)
     written = glob(report.sparkSession, posixpath.join(report_path(out_dir, name), "part-*"))
     for number, path in enumerate(sorted(written, key=len)):
         rename(report.sparkSession, path, posixpath.join(posixpath.dirname(path), f"part-{number:06d}.csv"))
 
 
+def publish_report_files(reports: Mapping[str, DataFrame], out_dir: str) -> None:
+    """Write small sorted reports as the plain files ``<name>.csv``, and leave all else in ``out_dir`` alone.
+
+    They are first written to the shared folder, so no earlier file is replaced unless all reports succeed.
+    """
+    spark = next(iter(reports.values())).sparkSession
+    for name in reports:
+        if is_folder(spark, report_path(out_dir, name)):
+            raise IsADirectoryError(f"{report_path(out_dir, name)} is a folder; publish somewhere else")
+    staged = new_folder(spark, "dashboard")
+    for_each(spark, reports, lambda name: write_report_csv(reports[name], staged, name, single_file=True))
+    for name in reports:
+        (part,) = glob(spark, posixpath.join(report_path(staged, name), "part-*"))
+        copy_file(spark, part, report_path(out_dir, name))
+
+
+def read_published_fields(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Each field of a published file: its ``file_name``, ``row_no`` from 1, ``column_name`` and ``value``."""
+    records = read_report_csv(spark, out_dir, name).coalesce(1)
+    placed = records.withColumns({"file_name": F.lit(f"{name}.csv"), "row_no": F.monotonically_increasing_id() + 1})
+    return placed.unpivot(["file_name", "row_no"], None, "column_name", "value")
+
+
 def read_report_csv(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The records of a written report, as text."""
     return spark.read.csv(report_path(out_dir, name), header=True, escape='"', multiLine=True, lineSep="\n")

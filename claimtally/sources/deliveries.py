@@ -2,7 +2,8 @@
 
 ``export_files`` holds one whole file per row: ``file_id``, the ``export_id`` of its folder, ``file_name``
 and ``body``. Senders differ in column order, header spelling, quoting and line ends, so each file is bound
-by its own header. Files are assessed where they are read, and no whole body is shuffled.
+by its own header. Files are assessed where they are read. Whole bodies are shuffled only to meet the verdicts
+on their exports, when those are too many to broadcast.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.csv_text import first_record, has_width, split_fields, split_records
 from claimtally.functions.text import blank_to_null, clean_name
+from claimtally.operators.joins import broadcast_if_small, lookup_join
 from claimtally.sources.schema import EXPORT_TABLES, REQUIRED_COLUMNS
 
 _OK = "ok"
@@ -58,7 +60,12 @@ def inspect_files(export_files: DataFrame, table_names: Sequence[str] = EXPORT_T
 
 
 def validate_exports(export_files: DataFrame) -> DataFrame:
-    """The status of the five files that each export should have, and whether it is ``loadable``.
+    """The status of the five files that each export should have, and whether it is ``loadable``."""
+    return check_exports(export_files).drop("file_id", "columns")
+
+
+def check_exports(export_files: DataFrame) -> DataFrame:
+    """:func:`validate_exports` with what a load needs: the ``file_id`` and ``columns`` of each file.
 
     Should a folder hold a name twice, the file with the greater id counts.
     """
@@ -67,9 +74,9 @@ def validate_exports(export_files: DataFrame) -> DataFrame:
     row_count = F.when(F.col("status") == _OK, F.size(split_records(F.col("body"))) - 1).cast("bigint")
     verdicts = (
         inspect_files(export_files)
-        .select("export_id", "table_name", "file_id", "status", row_count.alias("row_count"))
+        .select("export_id", "table_name", "file_id", "columns", "status", row_count.alias("row_count"))
         .groupBy("export_id", "table_name")
-        .agg(*(F.max_by(name, "file_id").alias(name) for name in ("status", "row_count")))
+        .agg(*(F.max_by(name, "file_id").alias(name) for name in ("file_id", "columns", "status", "row_count")))
     )
     return (
         expected.join(verdicts, ["export_id", "table_name"], "left")
@@ -78,8 +85,11 @@ def validate_exports(export_files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(inspected: DataFrame, table_name: str) -> DataFrame:
-    """The required columns of every record in the sound files of one table, numbered within each file."""
+def accepted_records(inspected: DataFrame, table_name: str, *carried: str) -> DataFrame:
+    """The required columns of every record in the sound files of one table, numbered within each file.
+
+    Each record is led by the ``carried`` columns of its file.
+    """
     fields, columns = F.col("fields"), F.col("columns")
     values = [
         blank_to_null(F.element_at(fields, F.array_position(columns, name).cast("int"))).alias(name)
@@ -87,12 +97,12 @@ def accepted_records(inspected: DataFrame, table_name: str) -> DataFrame:
     ]
     return (
         inspected.where((F.col("table_name") == table_name) & (F.col("status") == _OK))
-        .select("file_id", "columns", F.posexplode(split_records(F.col("body"))).alias("row_no", "record"))
+        .select(*carried, "file_id", "columns", F.posexplode(split_records(F.col("body"))).alias("row_no", "record"))
         .where(F.col("row_no") > 0)
         # The records of a large file are parsed and written by many tasks.
         .repartition("file_id", "row_no")
         .withColumn("fields", split_fields(F.col("record")))
-        .select("file_id", F.col("row_no").cast("bigint"), *values)
+        .select(*carried, "file_id", F.col("row_no").cast("bigint"), *values)
     )
 
 
@@ -103,6 +113,21 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
     )
 
 
+def loadable_records(export_files: DataFrame, checks: DataFrame, table_name: str) -> DataFrame:
+    """One table of all exports that :func:`check_exports` found loadable, each record with its ``export_id``."""
+    sound = checks.where(F.col("loadable") & (F.col("table_name") == table_name)).drop("export_id")
+    files = export_files.where(F.col("file_name") == f"{table_name}.csv").join(broadcast_if_small(sound), "file_id")
+    return accepted_records(files, table_name, "export_id")
+
+
+def rejected_exports(export_files: DataFrame, checks: DataFrame) -> DataFrame:
+    """Every file of the exports that are not loadable, whole, with the ``faulty_files`` of its export."""
+    fault = F.struct(F.concat("table_name", F.lit(".csv")).alias("file_name"), F.col("status").alias("reason"))
+    faulty = checks.where(F.col("status") != _OK)
+    faults = faulty.groupBy("export_id").agg(F.sort_array(F.collect_list(fault)).alias("faulty_files"))
+    return lookup_join(export_files, faults, ["export_id"], spread_by=["file_id"])
+
+
 def _required_columns(table_name: Column) -> Column:
     columns = F.array(*(F.lit(list(names)) for names in REQUIRED_COLUMNS.values()))
     return F.map_from_arrays(F.lit(list(REQUIRED_COLUMNS)), columns)[table_name]

@@ -1,4 +1,4 @@
-"""Listing and naming files on any file system that Spark can read."""
+"""Listing, naming and copying files on any file system that Spark can read."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Row, SparkSession
@@ -17,6 +17,24 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be renamed to {new_path}")
 
 
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write a small file's bytes to ``new_path``, over any file there and without a checksum file beside it."""
+    settings, target = spark._jsc.hadoopConfiguration(), _hadoop_path(spark, new_path)
+    # An instance of its own, since the session's other jobs still want their checksums.
+    target_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").newInstance(target.toUri(), settings)
+    try:
+        target_system.setWriteChecksum(False)
+        copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(_file_system(spark, path), _hadoop_path(spark, path), target_system, target, False, settings)
+    finally:
+        target_system.close()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists at ``path``."""
+    return _file_system(spark, path).isDirectory(_hadoop_path(spark, path))
+
+
 def is_machine_local(spark: SparkSession, path: str) -> bool:
     """Whether a path, as Spark resolves it, is on the own disk of whichever machine opens it."""
     return _file_system(spark, path).getUri().getScheme() == "file"
