@@ -12,6 +12,7 @@ from claimtally.llm.columns import attach, document_key, with_fields
 from claimtally.llm.components import least_in_component
 from claimtally.llm.set_join import SetJoin
 from claimtally.llm.shingles import Similarity, possibly_linked, set_elements, set_summary
+from claimtally.llm.text_joins import join_findings
 from claimtally.operators.joins import lookup_join
 from claimtally.operators.lineage import materialize_as_table
 
@@ -30,8 +31,9 @@ class NearDuplicates:
             .agg(F.min("document").alias("first"), F.count("*").alias("rows"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        wanted = possibly_linked(docs, self._classes, similarity).select(F.col("first").alias("document"), "node")
-        representatives = lookup_join(texts, wanted, ["document"], spread_by=["document"]).dropDuplicates(["node"])
+        wanted = possibly_linked(docs, self._classes, similarity).select("first", "node")
+        found = join_findings(texts, F.col("document"), wanted, only_found=True, spread_by="document")
+        representatives = found.dropDuplicates(["node"])
         sets = materialize_as_table(representatives.select("node", set_elements(spark, similarity).alias("elements")))
         self._join = SetJoin(sets, similarity.percent, boundary)
 
@@ -75,7 +77,7 @@ class NearDuplicates:
             .drop("count")
         )
         rows = self._docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-        marked = attach(rows, F.col("document"), contested, spread_by="document")
+        marked = join_findings(rows, F.col("document"), contested, spread_by="document")
         place = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("row")))
         winners = marked.where("stays").withColumn("place", place).where(F.col("place") == 1)
         return marked.where(F.isnull("stays")).select("row.*").union(winners.select("row.*"))

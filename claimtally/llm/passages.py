@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.batches import list_array, map_texts, struct_array
-from claimtally.llm.columns import attach, document_key, splice, whole_text, with_fields
+from claimtally.llm.columns import document_key, splice, whole_text, with_fields
 from claimtally.llm.hashing import BASE, LINE_FEED, Words, find_repeats, hash_runs, run_starts, scramble
+from claimtally.llm.text_joins import join_findings
 from claimtally.operators.joins import salted_join
 from claimtally.operators.lineage import materialize_as_table
 
@@ -63,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
         removed.alias("removed"),
         F.aggregate(removed, F.lit(0), lambda total, cut: total + cut.to_byte - cut.from_byte).alias("removed_bytes"),
     )
-    return with_fields(attach(docs, document_key(), cuts), result)
+    return with_fields(join_findings(docs, document_key(), cuts), result)
 
 
 def _later_occurrences(spans: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.llm.columns import attach, document_key, let, splice, whole_text
+from claimtally.llm.columns import document_key, let, splice, whole_text
+from claimtally.llm.text_joins import join_findings
 from claimtally.operators.frames import unused_name
 from claimtally.operators.joins import salted_join
 from claimtally.operators.lineage import materialize_as_table
@@ -92,7 +93,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A null or empty text has no spans. Copies of a text add no evidence, since values are counted once.
     """
     found = _per_document(_spans(docs, bootstrap), "kind", "start", "end", "confidence")
-    return attach(docs, document_key(), found).withColumn("spans", F.coalesce("spans", F.array()))
+    return join_findings(docs, document_key(), found).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -105,7 +106,8 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     # Offsets refer to the text as patterns see it, with U+FFFD for any bytes that are not UTF-8.
     text = F.when(F.isnull(name), F.col("text")).otherwise(F.regexp_extract("text", "(?s).*+", 0))
     masked = splice(text, F.col(name), lambda cut: F.concat(F.lit("["), F.upper(cut.kind), F.lit("]")))
-    return attach(docs, document_key(), cuts.withColumnRenamed("spans", name)).withColumn("text", masked).drop(name)
+    marked = join_findings(docs, document_key(), cuts.withColumnRenamed("spans", name))
+    return marked.withColumn("text", masked).drop(name)
 
 
 def _per_document(spans: DataFrame, *fields: str) -> DataFrame:
