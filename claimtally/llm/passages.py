@@ -19,6 +19,7 @@ _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_CLOSER = np.isin(np.arange(256), list(b"\"')]"))
 _INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 _LAST_ID = (1 << 63) - 1
+_WORDS_PER_PART = np.uint64(8)
 
 
 @dataclass(frozen=True)
@@ -28,11 +29,16 @@ class SpanRule:
     A run needs ``sentences`` sentences that hold ``min_words`` words together, which spares stock phrases.
     With ``enough_words`` words it counts however few sentences they form. That is about what remains in whole
     sentences of a 50-word passage that starts and ends in the middle of one.
+
+    Text without punctuation, such as a transcript, would be one sentence that equals no other. So a sentence of
+    over ``longest_sentence`` words also ends after each pair of words that a hash picks, about one in eight.
+    Copies of a passage are parted at the same places, whatever surrounds them.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    longest_sentence: int = 50
 
 
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -67,6 +73,11 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     return with_fields(join_findings(docs, document_key(), cuts), result)
 
 
+def ends_part(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Whether an overlong sentence is parted after a word, given its hash and that of the word before it."""
+    return scramble(previous * BASE + word) % _WORDS_PER_PART == 0
+
+
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     first_in_text = spans.where(~F.col("again"))
@@ -90,7 +101,7 @@ def _merged(spans: Column) -> Column:
 
 def _spans(texts: list[bytes], rule: SpanRule) -> pa.ListArray:
     words = Words([text.lower() for text in texts])
-    bounds = _sentence_bounds(words)
+    bounds = _sentence_bounds(words, rule.longest_sentence)
     sentence_owners = words.owners[bounds[:-1]]
     first, end = _shortest_runs(bounds, rule)
     in_one_text = sentence_owners[first] == sentence_owners[end - 1]
@@ -112,11 +123,14 @@ def _spans(texts: list[bytes], rule: SpanRule) -> pa.ListArray:
     return list_array(spans, words.per_text(owners))
 
 
-def _sentence_bounds(words: Words) -> np.ndarray:
+def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
     """The index of each sentence's first word, and then the number of words."""
     last, before_last = words.data[words.ends - 1], words.data[words.ends - 2]
     opens = np.append(True, _IS_STOP[last] | (_IS_CLOSER[last] & _IS_STOP[before_last]))
     opens[np.searchsorted(words.starts, np.flatnonzero(words.data == LINE_FEED))] = True
+    lengths = np.diff(np.flatnonzero(opens))
+    running_on = np.flatnonzero(np.repeat(lengths > longest, lengths) & ~opens[:-1])
+    opens[running_on[ends_part(words.hashes[running_on - 1], words.hashes[running_on])] + 1] = True
     return np.flatnonzero(opens)
 
 

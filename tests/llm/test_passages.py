@@ -4,7 +4,8 @@ import re
 import pytest
 
 from claimtally.llm import queries
-from claimtally.llm.passages import SpanRule, remove_repeated_passages
+from claimtally.llm.hashing import Words
+from claimtally.llm.passages import SpanRule, ends_part, remove_repeated_passages
 from tests.llm.corpus import ascii_lower, documents, made_up_words, odd_documents, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of, sample_dir
 
@@ -19,11 +20,25 @@ def sentences_of(text: str) -> list[str]:
     return [sentence for sentence in sentences if sentence]
 
 
+def parts_of(sentence: str, rule: SpanRule) -> list[str]:
+    """The sentence itself, or its parts if it is overlong."""
+    words = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", sentence)
+    if len(words) <= rule.longest_sentence:
+        return [sentence]
+    hashes = Words([ascii_lower(sentence).encode()]).hashes
+    parts = words[:1]
+    for word, ends in zip(words[1:], ends_part(hashes[:-1], hashes[1:])):
+        parts[-1] += word
+        if ends:
+            parts.append("")
+    return [part for part in parts if part]
+
+
 def brute_force(rows: list[tuple], rule: SpanRule, longest_run: int) -> list[tuple]:
     """Compare all runs of up to ``longest_run`` sentences, document by document in the order of their ids."""
     first_seen, cleaned = {}, []
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
-        sentences = sentences_of(text or "")
+        sentences = [part for sentence in sentences_of(text or "") for part in parts_of(sentence, rule)]
         plain = [" ".join(words_of(ascii_lower(sentence))) for sentence in sentences]
         own, cut = set(), set()
         for start in range(len(plain)):
@@ -41,7 +56,7 @@ def brute_force(rows: list[tuple], rule: SpanRule, longest_run: int) -> list[tup
     return cleaned
 
 
-@pytest.mark.parametrize("rule", [SpanRule(3, 6, 12), SpanRule(2, 1, 1000), SpanRule()])
+@pytest.mark.parametrize("rule", [SpanRule(3, 6, 12), SpanRule(2, 1, 1000), SpanRule(3, 6, 12, 7), SpanRule()])
 def test_cuts_equal_brute_force(spark, as_if_large, rule):
     rng = random.Random(3)
     pool = [" ".join(made_up_words(rng, count)) + rng.choice([".", "!", '?"']) for count in (1, 1, 2, 3, 5, 8, 14, 45)]
@@ -62,6 +77,21 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_if_large)
     assert_same_rows(rows_of(cleaned), [(*rows[0], 0), *expected[1:]])
 
 
+def test_passages_are_found_in_text_without_punctuation(spark):
+    rng = random.Random(5)
+    passages = [made_up_words(rng, 120) for _ in range(20)]
+    rows = [
+        (index, " ".join(made_up_words(rng, 30 + index) + passage + made_up_words(rng, 40)))
+        for index, passage in enumerate(passages * 2)
+    ]
+    cleaned = dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect())
+    assert all(cleaned[index] == text for index, text in rows[:20])
+    for index, text in rows[20:]:
+        before, after = text.split(), cleaned[index].split()
+        assert len(before) - len(after) > 70
+        assert after[: 30 + index] == before[: 30 + index] and after[-40:] == before[-40:]
+
+
 def test_sample_documents(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.001")]
     cleaned = queries.deduplicated_passages(spark, sample_dir("sf0.001"))
