@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_CLOSER = np.isin(np.arange(256), list(b"\"')]"))
 _INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 _LAST_ID = (1 << 63) - 1
-_WORDS_PER_PART = np.uint64(8)
+_PAIRS_PER_WINDOW = 10
 
 
 @dataclass(frozen=True)
@@ -31,8 +32,9 @@ class SpanRule:
     sentences of a 50-word passage that starts and ends in the middle of one.
 
     Text without punctuation, such as a transcript, would be one sentence that equals no other. So a sentence of
-    over ``longest_sentence`` words also ends after each pair of words that a hash picks, about one in eight.
-    Copies of a passage are parted at the same places, whatever surrounds them.
+    over ``longest_sentence`` words is parted by winnowing (Schleimer et al., 2003): of every ten consecutive word
+    pairs, the one with the least hash ends a part. Whatever surrounds them there, copies of a passage are parted
+    alike but for at most 20 words at the two ends. So any ``enough_words`` + 20 shared words hold a whole run.
     """
 
     sentences: int = 3
@@ -73,11 +75,6 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     return with_fields(join_findings(docs, document_key(), cuts), result)
 
 
-def ends_part(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Whether an overlong sentence is parted after a word, given its hash and that of the word before it."""
-    return scramble(previous * BASE + word) % _WORDS_PER_PART == 0
-
-
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     first_in_text = spans.where(~F.col("again"))
@@ -130,10 +127,24 @@ def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
     opens[np.searchsorted(words.starts, np.flatnonzero(words.data == LINE_FEED))] = True
     lengths = np.diff(np.flatnonzero(opens))
     running_on = np.flatnonzero(np.repeat(lengths > longest, lengths) & ~opens[:-1])
-    opens[running_on[ends_part(words.hashes[running_on - 1], words.hashes[running_on])] + 1] = True
+    opens[_part_ends(words.hashes, running_on) + 1] = True
     return np.flatnonzero(opens)
 
 
+def _part_ends(hashes: np.ndarray, running_on: np.ndarray) -> np.ndarray:
+    """The words that end a part, out of ``running_on``: those of the overlong sentences, without each one's first.
+
+    Of equal hashes the rightmost is taken, so that a run of one word is parted alike wherever it starts.
+    """
+    if len(running_on) < _PAIRS_PER_WINDOW:
+        return running_on[:0]
+    pairs = scramble(hashes[running_on - 1] * BASE + hashes[running_on])
+    from_right = sliding_window_view(pairs, _PAIRS_PER_WINDOW)[:, ::-1].argmin(axis=1)
+    left, right = running_on[: len(from_right)], running_on[-len(from_right) :]
+    in_one_sentence = right - left < _PAIRS_PER_WINDOW
+    return (right - from_right)[in_one_sentence]
+
+
 def _shortest_runs(bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """In order, the shortest long enough run from each sentence on, and that up to each sentence.
 

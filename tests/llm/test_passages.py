@@ -4,8 +4,8 @@ import re
 import pytest
 
 from claimtally.llm import queries
-from claimtally.llm.hashing import Words
-from claimtally.llm.passages import SpanRule, ends_part, remove_repeated_passages
+from claimtally.llm.hashing import BASE, Words, scramble
+from claimtally.llm.passages import SpanRule, remove_repeated_passages
 from tests.llm.corpus import ascii_lower, documents, made_up_words, odd_documents, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of, sample_dir
 
@@ -26,10 +26,12 @@ def parts_of(sentence: str, rule: SpanRule) -> list[str]:
     if len(words) <= rule.longest_sentence:
         return [sentence]
     hashes = Words([ascii_lower(sentence).encode()]).hashes
+    pairs = scramble(hashes[:-1] * BASE + hashes[1:]).tolist()
+    ends = {min(range(start, start + 10), key=lambda at: (pairs[at], -at)) for start in range(len(pairs) - 9)}
     parts = words[:1]
-    for word, ends in zip(words[1:], ends_part(hashes[:-1], hashes[1:])):
+    for pair, word in enumerate(words[1:]):
         parts[-1] += word
-        if ends:
+        if pair in ends:
             parts.append("")
     return [part for part in parts if part]
 
@@ -92,6 +94,31 @@ def test_passages_are_found_in_text_without_punctuation(spark):
         assert after[: 30 + index] == before[: 30 + index] and after[-40:] == before[-40:]
 
 
+@pytest.mark.parametrize("length", [51, 55, 60])
+def test_every_passage_of_over_fifty_words_is_found_without_punctuation(spark, length):
+    rng = random.Random(length)
+    passages = [made_up_words(rng, length) for _ in range(300)]
+    own = [(made_up_words(rng, rng.randrange(40)), made_up_words(rng, rng.randrange(40))) for _ in range(600)]
+    rows = [(index, " ".join(before + passages[index % 300] + after)) for index, (before, after) in enumerate(own)]
+    cleaned = dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect())
+    assert all(cleaned[index] == text for index, text in rows[:300])
+    for index, passage in enumerate(passages, 300):
+        before, after = own[index]
+        edges = [passage[:head] + passage[length - tail :] for head in range(12) for tail in range(10)]
+        assert cleaned[index].split() in [before + edge + after for edge in edges]
+
+
+@pytest.mark.parametrize("period", [1, 2, 3])
+def test_every_repeated_run_of_the_same_few_words_is_found(spark, period):
+    rng = random.Random(period)
+    runs = [made_up_words(rng, period) * 85 for _ in range(50)]
+    texts = [run[:length] for length in (51, 85) for run in runs]
+    rows = [(index, " ".join(made_up_words(rng, index % 7) + text)) for index, text in enumerate(texts)]
+    cleaned = dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect())
+    assert all(len(text.split()) - len(cleaned[index].split()) >= 85 - 20 for index, text in rows[50:])
+    assert all(set(cleaned[index].split()) == set(text.split()) for index, text in rows[:50])
+
+
 def test_sample_documents(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents", "sf0.001")]
     cleaned = queries.deduplicated_passages(spark, sample_dir("sf0.001"))
