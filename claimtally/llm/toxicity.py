@@ -17,6 +17,7 @@ from claimtally.llm.batches import map_texts, text_bytes, text_slices
 from claimtally.llm.char_ngrams import Bags, CharNgrams
 from claimtally.llm.columns import with_fields
 from claimtally.llm.fitting import sample_per_label
+from claimtally.operators.lineage import materialize_as_table
 
 _TINY = 1e-8
 
@@ -67,6 +68,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     Other labels are ignored, and a document with both counts as toxic. Unless there are examples of both
     labels, the model gives every text the share of toxic examples, or 0 if there are none.
+
+    The sample's bounds thin out a common label more than a rare one. Each label is weighted by the inverse of
+    its sampling rate, so that a score means the same however many documents there are.
     """
     known = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
@@ -76,10 +80,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     # Ids are drawn first. They are few enough to broadcast, so no text outside the sample is shuffled.
-    drawn = sample_per_label(known, training.sample_rows, training.sample_bytes, F.lit(0))
-    examples = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(drawn), "doc_id").drop("doc_id")
-    sample = sample_per_label(examples, training.sample_rows, training.sample_bytes, F.length("text"))
-    return _train(sample.toArrow().sort_by([("text", "ascending"), ("label", "ascending")]), training)
+    drawn = materialize_as_table(sample_per_label(known, training.sample_rows, training.sample_bytes, F.lit(0)))
+    examples = materialize_as_table(
+        docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(drawn), "doc_id").drop("doc_id")
+    )
+    sample = sample_per_label(examples, training.sample_rows, training.sample_bytes, F.length("text")).toArrow()
+
+    # Copies of a text are one example, so leaving them out does not lower a label's rate.
+    distinct = examples.select("label", F.xxhash64("text")).distinct()
+    sampled = np.bincount(sample["label"].to_numpy(), minlength=2)
+    rates = _label_counts(drawn) * sampled / np.maximum(_label_counts(known) * _label_counts(distinct), 1)
+    return _train(sample.sort_by([("text", "ascending"), ("label", "ascending")]), rates, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -98,11 +109,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _label_counts(rows: DataFrame) -> np.ndarray:
+    return np.array(rows.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first(), np.float64)
+
+
 def _shares(bags: Bags) -> np.ndarray:
     return bags.counts / bags.spread(bags.totals(bags.counts).astype(np.float32))
 
 
-def _train(sample: pa.Table, training: Training) -> ToxicityModel:
+def _train(sample: pa.Table, rates: np.ndarray, training: Training) -> ToxicityModel:
     random = np.random.default_rng(training.seed)
     counts = np.bincount(sample["label"].to_numpy(), minlength=2)
     model = ToxicityModel(
@@ -120,17 +135,17 @@ def _train(sample: pa.Table, training: Training) -> ToxicityModel:
         batch = sample.take(rows)
         parts = text_slices(batch["text"].combine_chunks())
         batches.append(([training.subwords.bags(part) for part in parts], batch["label"].to_numpy()))
-    optimizer = _Adagrad(model, training)
+    optimizer = _Adagrad(model, training, label_weights=len(sample) / (counts / rates).sum() / rates)
     for parts, labels in islice(cycle(batches), training.steps):
         optimizer.step(parts, labels)
     return model
 
 
 class _Adagrad:
-    """Descends the mean cross-entropy of both layers at once. A subword's vector has one step size."""
+    """Descends the weighted mean cross-entropy of both layers at once. A subword's vector has one step size."""
 
-    def __init__(self, model: ToxicityModel, training: Training):
-        self._model, self._training = model, training
+    def __init__(self, model: ToxicityModel, training: Training, label_weights: np.ndarray):
+        self._model, self._training, self._label_weights = model, training, label_weights
         self._vector_squares = np.zeros(len(model.vectors), np.float32)
         self._weight_squares = np.zeros_like(model.weights)
         self._bias_squares = np.zeros_like(model.bias)
@@ -139,6 +154,7 @@ class _Adagrad:
         model = self._model
         embedded = [model.embed(bags) for bags in parts]
         errors = (model.probabilities(np.vstack(embedded)) - np.eye(2)[labels]) / len(labels)
+        errors *= self._label_weights[labels, None]
 
         # The errors of two labels are opposites, so all vectors' gradients lie along one direction.
         part_errors = np.split(errors[:, 1], np.cumsum([len(part) for part in embedded]))

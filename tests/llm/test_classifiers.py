@@ -98,6 +98,15 @@ def test_without_both_labels_every_text_gets_the_known_one(spark, given, score):
     assert rows_of(score_toxicity(docs, model).select("score")) == [(score,)] * 2
 
 
+@pytest.mark.parametrize("bounds", [{}, {"sample_rows": 200}, {"sample_rows": 600, "sample_bytes": 200 * 22}])
+def test_bounds_on_the_sample_do_not_shift_toxicity_scores(spark, bounds):
+    """The texts differ only in punctuation, which the model does not see, so each must score the toxic share."""
+    docs = documents(spark, [(n, f"same words {n:011b}".translate(str.maketrans("01", ".,"))) for n in range(2000)])
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n % 10 == 0)) for n in range(2000)])
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, Training(**bounds))).first()
+    assert (scored.score, scored.predicted) == (pytest.approx(0.1, abs=0.03), 0)
+
+
 def test_held_out_toxicity_precision_and_recall(spark):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}
     found = queries.toxicity_scores(spark, sample_dir("sf0.1")).collect()
