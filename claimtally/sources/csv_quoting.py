@@ -35,11 +35,11 @@ def check_quoting(spark: SparkSession, path: str, multiline: bool) -> bool:
             (line.endswith('\r"') | line.endswith('\r"\r')).alias("ends_in_return"),
         )
     )
-    starts_open = _starts_open(lines) if multiline else lines.withColumns({"open": F.lit(0), "last": F.lit(True)})
-    ends_open = F.when(F.col("open") == 1, F.col("if_open")).otherwise(F.col("if_closed"))
-    stray, unclosed, ends_in_return = starts_open.agg(
-        F.min(F.when(ends_open.isNull(), F.col("file"))),
-        F.min(F.when(F.col("last") & (ends_open == 1), F.col("file"))),
+    # Blocks are summed up first, so that the lines of a large file never meet in one task.
+    wholes = _chained(_chained(lines, ["file", "block"], "line"), ["file"], "block") if multiline else lines
+    stray, unclosed, ends_in_return = wholes.agg(
+        F.min(F.when(F.col("if_closed").isNull(), F.col("file"))),
+        F.min(F.when(F.col("if_closed") == 1, F.col("file"))),
         F.bool_or("ends_in_return"),
     ).first()
     if stray:
@@ -54,17 +54,30 @@ def _ends_open(fields: Column) -> Column:
     return F.when(fields.rlike(rf"\A{_THEN_CLOSED}"), 0).when(fields.rlike(rf"\A{_THEN_OPEN}"), 1)
 
 
-def _starts_open(lines: DataFrame) -> DataFrame:
-    """Add whether each line starts with a quote ``open``, as 0 or 1, and whether it is the ``last`` of its file.
+def _chained(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Make one piece of the consecutive pieces of text that share ``keys``.
 
-    A line keeps the state, flips it, or settles it whatever it was. So the state follows from the last line that
-    settled it and the number of flips since.
+    ``if_closed`` and ``if_open`` tell how a piece ends, as in :func:`_ends_open`, if it starts outside or inside
+    quotes. A piece keeps the state, flips it, or settles it whatever it was. So the state follows from the last
+    piece that settled it, or else from the start, and the number of flips since.
     """
-    in_order = Window.partitionBy("file").orderBy("block", "line")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     depends = F.coalesce(F.col("if_closed") != F.col("if_open"), F.lit(False))
     flips = F.col("flips")
     settled = F.last(F.when(~depends, F.coalesce("if_closed", "if_open") - flips), ignorenulls=True).over(before)
-    return lines.withColumn("flips", F.count_if(depends & (F.col("if_closed") == 1)).over(before)).withColumns(
-        {"open": (F.coalesce(settled, F.lit(0)) + flips) % 2, "last": F.lead("line").over(in_order).isNull()}
+
+    def end_from(start: int) -> Column:
+        starts_open = (F.coalesce("settled", F.lit(start)) + flips) % 2 == 1
+        ends_open = F.when(starts_open, F.col("if_open")).otherwise(F.col("if_closed"))
+        return F.when(F.every(ends_open.isNotNull()), F.max_by(ends_open, order))
+
+    return (
+        pieces.withColumn("flips", F.count_if(depends & (F.col("if_closed") == 1)).over(before))
+        .withColumn("settled", settled)
+        .groupBy(*keys)
+        .agg(
+            end_from(0).alias("if_closed"),
+            end_from(1).alias("if_open"),
+            F.bool_or("ends_in_return").alias("ends_in_return"),
+        )
     )

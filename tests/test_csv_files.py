@@ -3,11 +3,14 @@
 import csv
 import gzip
 import random
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 from claimtally.sources.column_types import with_detected_types
 from claimtally.sources.csv_files import normalize_headers, read_inferred_csv, read_text_csv
+from claimtally.sources.csv_quoting import check_quoting
 from claimtally.sources.schema import ExportError
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -124,6 +127,26 @@ def test_broken_quoting_is_refused_and_never_swallows_later_rows(read, tmp_path,
         read(tmp_path, multiline=multiline)
 
 
+def largest_window_group(plan, spark) -> int:
+    """The most rows that any window of a logical plan has in one of its groups."""
+    children = [plan.children().apply(index) for index in range(plan.children().size())]
+    sizes = [largest_window_group(child, spark) for child in children]
+    if plan.nodeName() == "Window":
+        rows = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, *children), spark)
+        keys = [plan.partitionSpec().apply(index).name() for index in range(plan.partitionSpec().size())]
+        sizes += [group["count"] for group in rows.groupBy(*keys).count().collect()]
+    return max(sizes, default=0)
+
+
+def test_the_quoting_of_one_large_file_is_checked_block_by_block(spark, tmp_path):
+    path = write(tmp_path / "t.csv", [("a", "b"), *[("x,y", 'one\n"two"\nthree')] * 1000])
+    frame_type = type(spark.range(0))
+    with settings(spark, SMALL_BLOCKS):
+        with mock.patch.object(frame_type, "collect", autospec=True, side_effect=frame_type.collect) as collect:
+            assert not check_quoting(spark, str(path), multiline=True)
+        assert 0 < largest_window_group(collect.call_args.args[0]._jdf.queryExecution().analyzed(), spark) < 100
+
+
 def test_a_line_break_in_a_field_is_refused_where_none_was_promised(read, tmp_path):
     with pytest.raises(ExportError, match="end of a line"):
         read(write(tmp_path / "t.csv", [("a", "b"), ("x", "1\n2,3")]), multiline=False)
