@@ -3,18 +3,21 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.session import is_local
+from claimtally.sources.files import is_within, temporary_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without that setting."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = _checkpoint_folder(spark)
     if folder:
         return folder
     if not is_local(spark):
@@ -23,6 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def in_shared_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the session has a shared folder, and ``path`` lies in it."""
+    folder = _checkpoint_folder(spark)
+    return bool(folder) and is_within(spark, path, folder)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
@@ -50,6 +59,20 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan, and a loop of self-joins squares it at every step.
     """
-    path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    return _through_parquet(rows, new_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize_as_table` for bulky rows: they are compressed harder, and last for one block only."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _through_parquet(rows, posixpath.join(folder, uuid.uuid4().hex), compression="zstd")
+
+
+def _checkpoint_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def _through_parquet(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

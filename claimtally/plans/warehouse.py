@@ -12,7 +12,7 @@ from claimtally.functions.money import safe_money_sql
 from claimtally.functions.payers import GOVERNMENT, PRIVATE, PUBLIC_OWNERSHIP, SELF_PAY_NAME, UNINSURED
 from claimtally.functions.text import quoted
 from claimtally.operators.joins import HotKeys
-from claimtally.operators.lineage import materialize, materialize_as_table
+from claimtally.operators.lineage import materialize, materialize_as_table, temporary_tables
 from claimtally.operators.parallel import for_each
 from claimtally.reports.models import ClaimsModel
 from claimtally.reports.spend import REPORTS
@@ -92,9 +92,10 @@ def refresh_warehouse(
 
     The first failure ends the run, and running again completes the work.
     """
-    export = load_dataset(spark, export_dir, infer=True, multiline=multiline)
-    create_database(spark, database, location)
-    for_each(spark, EXPORT_TABLES, lambda name: replace_table(export[name], name, database))
+    with temporary_tables(spark) as store:
+        export = load_dataset(spark, export_dir, infer=True, multiline=multiline, store=store)
+        create_database(spark, database, location)
+        for_each(spark, EXPORT_TABLES, lambda name: replace_table(export[name], name, database))
     create_views(spark, database)
 
     model = PublishedModel(spark, database)

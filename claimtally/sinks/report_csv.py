@@ -22,11 +22,12 @@ def report_path(out_dir: str, name: str) -> str:
     return posixpath.join(out_dir, f"{name}.csv")
 
 
-def write_csv(rows: DataFrame, out_dir: str, name: str) -> None:
+def write_csv(rows: DataFrame, out_dir: str, name: str, compression: str | None = None) -> None:
     """Replace ``<name>.csv`` by one UTF-8 file per partition, each with a header. Text is kept as it is."""
     rows.write.csv(
         report_path(out_dir, name),
         mode="overwrite",
+        compression=compression,
         header=True,
         escape='"',
         emptyValue="",

@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.text import quoted
+from claimtally.operators.lineage import in_shared_folder
 from claimtally.session import is_local
 from claimtally.sources.files import is_machine_local
 from claimtally.sources.tables import table_path
@@ -21,12 +22,13 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     """Create a catalog database unless it exists. Without ``location`` it lies in the warehouse folder.
 
     A cluster refuses a database on a machine's own disk, where each executor would keep its part to itself.
+    A path does not show that a disk is mounted on all machines, but the folder ``spark.checkpoint.dir`` must be.
     """
     if not is_local(spark):
         exists = spark.catalog.databaseExists(quoted(database))
         folder = spark.catalog.getDatabase(quoted(database)).locationUri if exists else location
         folder = folder or spark.conf.get("spark.sql.warehouse.dir")
-        if is_machine_local(spark, folder):
+        if is_machine_local(spark, folder) and not in_shared_folder(spark, folder):
             raise ValueError(f"{folder} is not shared by the executors; give the database another location")
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", {"path": location})
@@ -41,5 +43,5 @@ def replace_table(rows: DataFrame, name: str, database: str) -> DataFrame:
     # With its path stated, a table can be written over files that a stopped run left without an entry.
     path = posixpath.join(spark.catalog.getDatabase(quoted(database)).locationUri, name)
     full_name = f"{quoted(database)}.{quoted(name)}"
-    rows.write.saveAsTable(full_name, format="parquet", mode="overwrite", path=path)
+    rows.write.saveAsTable(full_name, format="parquet", mode="overwrite", path=path, compression="zstd")
     return spark.table(full_name)

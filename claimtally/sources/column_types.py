@@ -15,6 +15,7 @@ from claimtally.functions.text import blank_to_null, quoted
 _ZERO_PADDED = r"\A0[0-9]++\z"
 _BIGINT_DIGITS = 18
 _DECIMAL_DIGITS = 38
+_DATE_BYTES, _TIME_BYTES = len("YYYY-MM-DD"), len("YYYY-MM-DDTHH:MM:SSZ")
 
 # The forms that a value can have, as bits, so that one aggregate finds all forms in a column.
 _INTEGER, _FRACTION, _DATE, _TIME, _TEXT = 1, 2, 4, 8, 16
@@ -34,11 +35,12 @@ def with_detected_types(table: DataFrame) -> DataFrame:
 
 
 def _summary(value: Column) -> Column:
-    point = F.instr(F.concat(value, F.lit(".")), ".")
+    # Digits matter only in columns of numbers, which are ASCII, and bytes are cheaper to count than characters.
+    whole_digits = F.octet_length(F.substring_index(value, ".", 1))
     return F.struct(
         F.bit_or(_form(value)).alias("forms"),
-        F.max(point - 1).alias("whole_digits"),
-        F.max(F.length(value) - point).alias("scale"),
+        F.max(whole_digits).alias("whole_digits"),
+        F.max(F.octet_length(value) - whole_digits - 1).alias("scale"),
     )
 
 
@@ -46,8 +48,8 @@ def _form(value: Column) -> Column:
     number = F.when(value.contains("."), _FRACTION).when(value.rlike(_ZERO_PADDED), _TEXT).otherwise(_INTEGER)
     return (
         F.when(value.rlike(PLAIN_DECIMAL), number)
-        .when(parse_date(value).isNotNull(), _DATE)
-        .when(parse_time(value).isNotNull(), _TIME)
+        .when((F.octet_length(value) == _DATE_BYTES) & parse_date(value).isNotNull(), _DATE)
+        .when((F.octet_length(value) == _TIME_BYTES) & parse_time(value).isNotNull(), _TIME)
         .when(value.isNotNull(), _TEXT)
     )
 

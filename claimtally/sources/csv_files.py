@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.text import blank_to_null, clean_column_name, quoted
-from claimtally.operators.lineage import materialize_as_table
+from claimtally.operators.lineage import Store, materialize_as_table
 from claimtally.operators.parallel import for_each
 from claimtally.sources.column_types import with_detected_types
 from claimtally.sources.csv_quoting import check_quoting
@@ -77,19 +77,21 @@ def load_dataset(
     infer: bool = False,
     names: Iterable[str] = EXPORT_TABLES,
     multiline: bool = True,
+    store: Store = materialize_as_table,
 ) -> ClaimsTables:
     """Open the named tables of an export, with column names in lower case.
 
     Every file, its quoting and its required columns are checked before any is parsed.
+    With ``infer``, ``store`` keeps the parsed text, and the returned tables read from there.
     """
     texts = for_each(spark, names, lambda name: _read_export_table(spark, export_dir, name, multiline))
-    tables = for_each(spark, texts, lambda name: _typed(texts[name])) if infer else texts
+    tables = for_each(spark, texts, lambda name: _typed(texts[name], store)) if infer else texts
     return ClaimsTables(tables.__getitem__)
 
 
-def _typed(text: DataFrame) -> DataFrame:
+def _typed(text: DataFrame, store: Store = materialize_as_table) -> DataFrame:
     """Parse the files once, into Parquet, and detect the types there."""
-    return with_detected_types(materialize_as_table(text))
+    return with_detected_types(store(text))
 
 
 def _read_export_table(spark: SparkSession, export_dir: str, name: str, multiline: bool) -> DataFrame:

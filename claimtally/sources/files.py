@@ -1,5 +1,10 @@
 """Listing, naming and copying files on any file system that Spark can read."""
 
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +45,24 @@ def is_machine_local(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).getUri().getScheme() == "file"
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is ``folder`` or lies below it, however the two are spelled."""
+    inner, outer = (_file_system(spark, name).makeQualified(_hadoop_path(spark, name)) for name in (path, folder))
+    return posixpath.join(inner.toString(), "").startswith(posixpath.join(outer.toString(), ""))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent`` for one block. Only that new folder is removed afterwards."""
+    path = posixpath.join(parent, f"temporary-{uuid.uuid4().hex}")
+    file_system, folder = _file_system(spark, path), _hadoop_path(spark, path)
+    file_system.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
+
+
 def largest_file(spark: SparkSession, path: str) -> Row | None:
     """The ``path`` and ``length`` of the largest data file at ``path``; None if all are empty."""
     files = spark.read.format("binaryFile").load(path).select("path", "length")

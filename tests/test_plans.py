@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from claimtally import catalog, cli
+from claimtally.operators import lineage
 from claimtally.plans import queries
 from claimtally.plans.refresh import load_tables, refresh
 from claimtally.plans.warehouse import refresh_warehouse
@@ -175,6 +176,44 @@ def test_a_cluster_refuses_a_database_on_a_local_disk(spark, monkeypatch, databa
     assert not spark.catalog.databaseExists(database)
 
 
+def test_a_cluster_publishes_in_its_shared_folder_on_a_mounted_disk(spark, monkeypatch, tmp_path, database):
+    export, location = write_export(tmp_path / "export"), lineage.new_folder(spark, "ware house")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    by_age = [("18-34", "F", 1, 101, 101), ("35-49", "F", 1, 0, 0), ("65+", "M", 2, 1300, 650)]
+    for _ in range(2):
+        assert_same_rows(rows_of(refresh_warehouse(spark, export, database, location)["cost_by_age_sex"]), by_age)
+
+
+@pytest.mark.parametrize("ending", ["-other/claims", "/../claims"])
+def test_a_cluster_refuses_a_database_beside_its_shared_folder(spark, monkeypatch, database, ending):
+    location = lineage.shared_folder(spark) + ending
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="not shared"):
+        table_sinks.create_database(spark, database, location)
+
+
+def test_the_warehouse_keeps_one_compact_copy_of_an_export(spark, monkeypatch, tmp_path, database):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(lineage, "shared_folder", lambda _: str(shared))
+    refresh_warehouse(spark, write_export(shared / "export"), database, str(shared / "database"))
+
+    folders = {file.parent for file in shared.rglob("*.parquet")}
+    ledgers = [folder for folder in folders if "procedurecode" in spark.read.parquet(str(folder)).columns]
+    assert ledgers == [shared / "database" / "claims_transactions"]
+    assert {file.suffixes[-2] for file in ledgers[0].glob("*.parquet")} == {".zstd"}
+    assert {file.stem for file in (shared / "export").iterdir()} == set(FILES)
+
+
+def test_a_row_of_the_wrong_width_leaves_no_database_and_no_parsed_copy(spark, monkeypatch, tmp_path, database):
+    monkeypatch.setattr(lineage, "shared_folder", lambda _: str(tmp_path / "shared"))
+    # The short row is made up for the test.
+    export = write_export(tmp_path / "export", payers=FILES["payers"] + "y9\n")
+    with pytest.raises(Exception, match="payers.csv"):
+        refresh_warehouse(spark, export, database)
+    assert not spark.catalog.databaseExists(database)
+    assert not list((tmp_path / "shared").rglob("_SUCCESS"))
+
+
 def test_a_report_batch_takes_reports_of_ones_own(spark, tmp_path):
     load_tables(spark, write_export(tmp_path / "export"), str(tmp_path))
     men = Report(lambda model: model.patient_cost.where("gender = 'M'").select("gender", "encounters", "total_cost"))
