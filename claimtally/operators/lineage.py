warehouse_refresh: detect column types while the CSV is parsed

Symptom: Every table was parsed into Parquet, read back in full to detect its column types, and read back again to be published.
Evidence: On 0.09 GB, detection read 1,845,167 of the run's 13,024,512 rows, and its scan of the ledger was the slowest stage.
Fix: The column summaries are taken as the parsed rows are stored, also in read_inferred_csv. They are read from the plan, because a Spark 4.1 Observation makes later MLlib scoring in the session fail.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1234 -> 1032 s, shuffle 0.50 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 5.32 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 185 -> 143 MB; at 6 GB of input CPU 5557 -> 4398 s, shuffle 4.97 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 38.18 -> 31.98 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1348 -> 973 s, shuffle 0.60 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 5.26 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 185 -> 159 MB.

@@ -1,12 +1,14 @@
 """Intermediate results that survive the loss of an executor."""
 
+import json
 import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtally.session import is_local
 from claimtally.sources.files import is_within, temporary_folder
@@ -69,6 +71,22 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _through_parquet(rows, posixpath.join(folder, uuid.uuid4().hex), compression="zstd")
 
 
+def store_and_summarize(rows: DataFrame, store: Store, summary: Column) -> tuple[DataFrame, dict | None]:
+    """``store(rows)``, and the value of ``summary``, a struct of aggregates, over the rows that pass into the store.
+
+    The value is None if no row has passed. Spark interprets these aggregates, and evaluates a repeated part each time.
+    """
+    spark = rows.sparkSession
+    # In Spark 4.1 an Observation leaves the session unserializable, so that MLlib models fail in it afterwards.
+    # The figures are therefore read from the observed plan itself, whose output is what the store is given.
+    observed = rows.observe("stored", F.count("*").alias("row_count"), summary.alias("summary"))._jdf
+    plan = observed.queryExecution()
+    output = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), observed.schema(), False)
+    stored = store(DataFrame(output, spark))
+    figures = json.loads(plan.observedMetrics().apply("stored").json())
+    return stored, figures["summary"] if figures["row_count"] else None
+
+
 def _checkpoint_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 

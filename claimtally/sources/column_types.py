@@ -5,40 +5,52 @@ number. Here a column gets a type only if every value has that type's exact form
 more digits than a decimal holds stay text.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.dates import parse_date, parse_time
 from claimtally.functions.money import PLAIN_DECIMAL
 from claimtally.functions.text import blank_to_null, quoted
+from claimtally.operators.lineage import Store, store_and_summarize
 
 _ZERO_PADDED = r"\A0[0-9]++\z"
 _BIGINT_DIGITS = 18
 _DECIMAL_DIGITS = 38
 _DATE_BYTES, _TIME_BYTES = len("YYYY-MM-DD"), len("YYYY-MM-DDTHH:MM:SSZ")
 
-# The forms that a value can have, as bits, so that one aggregate finds all forms in a column.
-_INTEGER, _FRACTION, _DATE, _TIME, _TEXT = 1, 2, 4, 8, 16
+# The forms that a filled value can have.
+_INTEGER, _FRACTION, _DATE, _TIME, _TEXT = range(5)
 
 
-def detect_types(table: DataFrame) -> dict[str, str]:
-    """The Spark type name for each column of a text table, from one pass over its rows."""
-    values = [blank_to_null(F.col(quoted(name))) for name in table.columns]
-    summaries = table.agg(*map(_summary, values)).first()
-    return {name: _type_name(summary) for name, summary in zip(table.columns, summaries)}
+def detect_types(table: DataFrame, summaries: dict | None = None) -> dict[str, str]:
+    """The Spark type name for each column of a text table, from one pass over its rows.
 
+    No row is read if an earlier pass has taken the ``summaries`` of the columns.
+    """
+    if summaries is None:
+        summaries = table.agg(_summaries(table)).first()[0].asDict(recursive=True)
+    return {name: _type_name(**summaries[name]) for name in table.columns}
 
-def with_detected_types(table: DataFrame) -> DataFrame:
-    """Cast each column of a text table to its detected type. No filled value is lost."""
-    types = detect_types(table)
+
+def with_detected_types(table: DataFrame, store: Store | None = None) -> DataFrame:
+    """Cast each column of a text table to its detected type. No filled value is lost.
+
+    With ``store``, the types are detected while the text is stored, and the result reads from there.
+    """
+    table, summaries = store_and_summarize(table, store, _summaries(table)) if store else (table, None)
+    types = detect_types(table, summaries)
     return table.select(*(blank_to_null(F.col(quoted(name))).cast(types[name]).alias(name) for name in types))
 
 
+def _summaries(table: DataFrame) -> Column:
+    return F.struct(*(_summary(F.col(quoted(name))).alias(name) for name in table.columns))
+
+
 def _summary(value: Column) -> Column:
     # Digits matter only in columns of numbers, which are ASCII, and bytes are cheaper to count than characters.
     whole_digits = F.octet_length(F.substring_index(value, ".", 1))
     return F.struct(
-        F.bit_or(_form(value)).alias("forms"),
+        F.collect_set(_form(value)).alias("forms"),
         F.max(whole_digits).alias("whole_digits"),
         F.max(F.octet_length(value) - whole_digits - 1).alias("scale"),
     )
@@ -50,19 +62,19 @@ def _form(value: Column) -> Column:
         F.when(value.rlike(PLAIN_DECIMAL), number)
         .when((F.octet_length(value) == _DATE_BYTES) & parse_date(value).isNotNull(), _DATE)
         .when((F.octet_length(value) == _TIME_BYTES) & parse_time(value).isNotNull(), _TIME)
-        .when(value.isNotNull(), _TEXT)
+        .when(value != "", _TEXT)
     )
 
 
-def _type_name(summary: Row) -> str:
-    if summary.forms == _DATE:
+def _type_name(forms: list[int], whole_digits: int, scale: int) -> str:
+    if forms == [_DATE]:
         return "date"
-    if summary.forms == _TIME:
+    if forms == [_TIME]:
         return "timestamp_ltz"
-    if summary.forms is None or summary.forms & ~(_INTEGER | _FRACTION):
+    if not forms or set(forms) - {_INTEGER, _FRACTION}:
         return "string"
-    if summary.forms == _INTEGER and summary.whole_digits <= _BIGINT_DIGITS:
+    if forms == [_INTEGER] and whole_digits <= _BIGINT_DIGITS:
         return "bigint"
-    scale = max(summary.scale, 0)
-    precision = summary.whole_digits + scale
+    scale = max(scale, 0)
+    precision = whole_digits + scale
     return f"decimal({precision},{scale})" if precision <= _DECIMAL_DIGITS else "string"

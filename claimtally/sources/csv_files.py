@@ -90,8 +90,8 @@ def load_dataset(
 
 
 def _typed(text: DataFrame, store: Store = materialize_as_table) -> DataFrame:
-    """Parse the files once, into Parquet, and detect the types there."""
-    return with_detected_types(store(text))
+    """Parse the files once, into Parquet, and detect the types in the same pass."""
+    return with_detected_types(text, store)
 
 
 def _read_export_table(spark: SparkSession, export_dir: str, name: str, multiline: bool) -> DataFrame:

@@ -6,12 +6,16 @@ import random
 from unittest import mock
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
+from claimtally.operators.lineage import materialize_as_table
 from claimtally.sources.column_types import with_detected_types
-from claimtally.sources.csv_files import normalize_headers, read_inferred_csv, read_text_csv
+from claimtally.sources.csv_files import load_dataset, normalize_headers, read_inferred_csv, read_text_csv
 from claimtally.sources.csv_quoting import check_quoting
 from claimtally.sources.schema import ExportError
+from tests.small_export import write_export
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700"}
@@ -200,3 +204,35 @@ def test_a_type_is_detected_only_if_every_value_has_it(spark, tmp_path):
 
 def test_an_empty_table_stays_text(spark):
     assert with_detected_types(frame(spark, "a string", [])).dtypes == [("a", "string")]
+
+
+def test_types_are_detected_without_reading_the_parsed_copy(spark, tmp_path):
+    def unreadable_copy(rows):
+        return materialize_as_table(rows).where("raise_error('the parsed copy was read') IS NULL")
+
+    tables = load_dataset(spark, write_export(tmp_path / "export"), infer=True, store=unreadable_copy)
+    assert {("start", "timestamp"), ("total_claim_cost", "decimal(6,2)")} < set(tables.encounters.dtypes)
+
+
+@pytest.mark.parametrize("store", [materialize_as_table, lambda rows: rows], ids=["eager", "lazy"])
+@pytest.mark.parametrize(
+    ("rows", "types"),
+    [
+        ([], ["string", "string"]),
+        ([(None, "")] * 3, ["string", "string"]),
+        ([("1", "2020-02-29")] * 20 + [(None, "")], ["bigint", "date"]),
+        ([("1", "2020-02-29")] * 20 + [("-0.125", "N/A")], ["decimal(5,3)", "string"]),
+    ],
+)
+def test_storing_the_text_changes_no_type_and_no_value(spark, store, rows, types):
+    text = frame(spark, "`a.ñ` string, cls string", rows).repartition(5)
+    typed = with_detected_types(text, store)
+    assert typed.dtypes == list(zip(text.columns, types))
+    assert_same_rows(rows_of(typed), rows_of(with_detected_types(text)))
+
+
+def test_a_model_can_be_fitted_and_applied_after_types_were_detected(spark, tmp_path):
+    table = read_inferred_csv(spark, str(write(tmp_path / "t.csv", [("x", "label"), (1, 2), (2, 4), (3, 6)])))
+    examples = VectorAssembler(inputCols=["x"], outputCol="features").transform(table)
+    scored = LinearRegression().fit(examples).transform(examples)
+    assert_same_rows(rows_of(scored.select("x", "prediction")), [(1, 2), (2, 4), (3, 6)])
