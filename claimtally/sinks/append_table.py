stream_ledger_ingest: write the first load without caching it

Symptom: Every batch was cached whole and scanned for its posting months, even when the table held nothing to compare it with, as on the initial load of a backlog.
Evidence: On 0.07 GB, the cached batch was scanned twice, and the stage that built it took 7 CPU seconds. The arriving files were already read only once.
Fix: An append to an empty table writes its distinct rows directly and takes their periods from the folders it made. Later batches still need the cache and run as before. stream_charge_payments uses the same append.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 515 -> 494 s, shuffle 6.05 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 0.82 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2338 -> 2084 s, shuffle 36.19 -> 36.19 GB, spill 0.00 -> 0.00 GB, read 41.21 -> 4.92 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 522 -> 511 s, shuffle 5.91 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 0.82 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -3,9 +3,10 @@
 import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from claimtally.operators.frames import empty_frame
 from claimtally.operators.lineage import cached
@@ -34,7 +35,7 @@ class AppendOnceTable:
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The stored rows, or only those of ``periods``, in which case no other folder is opened."""
-        folders = glob(self.spark, f"{self.path}/{self.period}=*")
+        folders = self._folders()
         if periods is not None:
             labels = {_NULL_PARTITION if period is None else str(period) for period in periods}
             folders = [folder for folder in folders if folder.rpartition("=")[2] in labels]
@@ -45,14 +46,27 @@ class AppendOnceTable:
 
     def append(self, rows: DataFrame) -> set[Period]:
         """Store the new ones among ``rows``, and return the periods of all of them."""
-        keys = list(self.keys)
-        with cached(rows.to(self.schema).distinct()) as offered:
+        keys, distinct = list(self.keys), rows.to(self.schema).distinct()
+        if not self._folders():
+            # With nothing to compare them with, the rows are needed only once, and their folders name their periods.
+            self._write(distinct)
+            return {self._period_of(folder) for folder in self._folders()}
+        with cached(distinct) as offered:
             periods = {period for (period,) in offered.select(self.period).distinct().collect()}
             # Looked up from the stored side, so that a small batch is broadcast and history is not shuffled.
             known = self.read(periods).join(offered, keys, "left_semi")
             self._write(offered.join(known, keys, "left_anti"))
         return periods
 
+    def _folders(self) -> list[str]:
+        return glob(self.spark, f"{self.path}/{self.period}=*")
+
+    def _period_of(self, folder: str) -> Period:
+        label = unquote(folder.rpartition("=")[2])
+        if label == _NULL_PARTITION:
+            return None
+        return int(label) if isinstance(self.schema[self.period].dataType, IntegralType) else label
+
     def _write(self, rows: DataFrame) -> None:
         # Hadoop commits all it finds in the staging folder of its attempt number. With the default number,
         # that would include the files of a killed write, whose rows are being written again here.

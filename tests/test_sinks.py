@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from claimtally.sources.files import glob
 from claimtally.sources.queries import load_export_ledgers, validate_exports
 from claimtally.sources.tables import open_tables
 from tests.small_export import report_text
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_text, rows_of
 
 SCHEMA = "key string, value long"
 
@@ -108,6 +109,32 @@ def test_an_append_only_table_stores_each_key_once(spark, tmp_path):
     assert all("month=2020-02" in file for file in table.read(["2020-02", "2020-03"]).inputFiles())
 
 
+def test_the_first_append_neither_caches_its_rows_nor_scans_them_for_their_periods(spark, tmp_path, monkeypatch):
+    schema = "key string, month string"
+    table = AppendOnceTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], "month")
+    rows, write = frame(spark, schema, [("a", "2020-01")]), AppendOnceTable._write
+
+    def write_uncached(self, new_rows):
+        assert "InMemoryTableScan" not in plan_text(new_rows)
+        write(self, new_rows)
+
+    monkeypatch.setattr(AppendOnceTable, "_write", write_uncached)
+    with mock.patch.object(type(rows), "collect", side_effect=AssertionError("a second pass")):
+        assert table.append(rows) == {"2020-01"}
+
+
+@pytest.mark.parametrize(("period_type", "one", "other"), [("string", "0007", "2020/01"), ("int", -3, 0)])
+def test_the_first_append_takes_null_keys_copies_and_any_period(spark, tmp_path, period_type, one, other):
+    schema = f"key string, note string, period {period_type}"
+    table = AppendOnceTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], "period")
+    assert table.append(frame(spark, schema, [])) == set()
+
+    rows = [("a", "x", one), ("a", "y", one), ("", "", other), (None, "x", one), (None, None, None)]
+    assert table.append(frame(spark, schema, rows * 2)) == {one, other, None}
+    assert table.append(frame(spark, schema, rows[:1])) == {one}
+    assert_same_rows(rows_of(table.read()), rows)
+
+
 def test_an_append_does_not_pick_up_what_a_killed_one_left_uncommitted(spark, tmp_path):
     schema = "key string, month string"
     rows = frame(spark, schema, [("a", "2020-01")])
