read_inferred_csv: stop examining columns already known to be text

Symptom: Type detection matched every value of every column against its patterns, although one text value settles a column.
Evidence: On 0.09 GB, parsing and examining the ledger took 23 CPU seconds, 14 of them in detection. Merging the two passes saved rows read but no measurable CPU in warehouse_refresh, which shares the code.
Fix: A column with a text value in its leading 1,000 rows is left out of the full pass. All other columns are still examined in every value, so the types are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 765 -> 533 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 13.77 -> 11.87 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 110 -> 143 MB; at 6 GB of input CPU 3661 -> 2479 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 82.89 -> 71.39 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 571 -> 537 MB; with hot keys, at 1 GB of input CPU 765 -> 710 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 13.73 -> 11.85 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 110 -> 152 MB.

@@ -17,6 +17,7 @@ _ZERO_PADDED = r"\A0[0-9]++\z"
 _BIGINT_DIGITS = 18
 _DECIMAL_DIGITS = 38
 _DATE_BYTES, _TIME_BYTES = len("YYYY-MM-DD"), len("YYYY-MM-DDTHH:MM:SSZ")
+_LEADING_ROWS = 1000
 
 # The forms that a filled value can have.
 _INTEGER, _FRACTION, _DATE, _TIME, _TEXT = range(5)
@@ -29,7 +30,7 @@ def detect_types(table: DataFrame, summaries: dict | None = None) -> dict[str, s
     """
     if summaries is None:
         summaries = table.agg(_summaries(table)).first()[0].asDict(recursive=True)
-    return {name: _type_name(**summaries[name]) for name in table.columns}
+    return {name: _type_name(**summaries[name]) if name in summaries else "string" for name in table.columns}
 
 
 def with_detected_types(table: DataFrame, store: Store | None = None) -> DataFrame:
@@ -43,7 +44,13 @@ def with_detected_types(table: DataFrame, store: Store | None = None) -> DataFra
 
 
 def _summaries(table: DataFrame) -> Column:
-    return F.struct(*(_summary(F.col(quoted(name))).alias(name) for name in table.columns))
+    return F.struct(*(_summary(F.col(quoted(name))).alias(name) for name in _undecided_columns(table)))
+
+
+def _undecided_columns(table: DataFrame) -> list[str]:
+    """The columns that their leading rows do not prove to be text. One text value does, whatever follows it."""
+    leading = table.select(*(_form(F.col(quoted(name))) for name in table.columns)).head(_LEADING_ROWS)
+    return [name for index, name in enumerate(table.columns) if all(forms[index] != _TEXT for forms in leading)]
 
 
 def _summary(value: Column) -> Column:

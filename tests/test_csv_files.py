@@ -10,7 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from claimtally.operators.lineage import materialize_as_table
+from claimtally.operators.lineage import materialize_as_table, store_and_summarize
+from claimtally.sources import column_types
 from claimtally.sources.column_types import with_detected_types
 from claimtally.sources.csv_files import load_dataset, normalize_headers, read_inferred_csv, read_text_csv
 from claimtally.sources.csv_quoting import check_quoting
@@ -220,6 +221,7 @@ def test_types_are_detected_without_reading_the_parsed_copy(spark, tmp_path):
     [
         ([], ["string", "string"]),
         ([(None, "")] * 3, ["string", "string"]),
+        ([("007", "plain")] * 2 + [("", None)], ["string", "string"]),
         ([("1", "2020-02-29")] * 20 + [(None, "")], ["bigint", "date"]),
         ([("1", "2020-02-29")] * 20 + [("-0.125", "N/A")], ["decimal(5,3)", "string"]),
     ],
@@ -231,6 +233,23 @@ def test_storing_the_text_changes_no_type_and_no_value(spark, store, rows, types
     assert_same_rows(rows_of(typed), rows_of(with_detected_types(text)))
 
 
+def test_a_column_that_starts_with_text_is_not_examined_further(spark):
+    text = frame(spark, "note string, amount string", [("plain", "1"), ("2", "2.5")])
+    with mock.patch.object(column_types, "store_and_summarize", side_effect=store_and_summarize) as full_pass:
+        typed = with_detected_types(text, materialize_as_table)
+    assert typed.dtypes == [("note", "string"), ("amount", "decimal(2,1)")]
+    rows, _, summary = full_pass.call_args.args
+    assert rows.agg(summary).schema[0].dataType.names == ["amount"]
+
+
+def test_the_last_of_many_rows_still_decides_a_type(spark, tmp_path):
+    header = ("text", "fraction", "day", "late", "whole")
+    rows = [("1", "1", "2020-02-29", "", "1")] * 5000 + [("N/A", "10.25", "2021-02-29", "7", "")]
+    table = read_inferred_csv(spark, str(write(tmp_path / "t.csv", [header, *rows])))
+    assert table.dtypes == list(zip(header, ["string", "decimal(4,2)", "string", "bigint", "bigint"]))
+    assert_same_rows(rows_of(table), [("1", 1, "2020-02-29", None, 1)] * 5000 + [("N/A", 10.25, "2021-02-29", 7, None)])
+
+
 def test_a_model_can_be_fitted_and_applied_after_types_were_detected(spark, tmp_path):
     table = read_inferred_csv(spark, str(write(tmp_path / "t.csv", [("x", "label"), (1, 2), (2, 4), (3, 6)])))
     examples = VectorAssembler(inputCols=["x"], outputCol="features").transform(table)
